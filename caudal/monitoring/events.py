@@ -43,14 +43,14 @@ def expectation_results(event_log: DataFrame) -> DataFrame:
 
 
 def rule_totals(event_log: DataFrame) -> DataFrame:
-    """Per flow and check, the flow's logged rows and the check's passed and failed records."""
+    """Per check of each flow that had input, the flow's logged rows and the check's passed and failed records."""
     flows = progress_events(event_log).groupBy("flow_name").agg(*_sums("input_rows", "output_rows"))
     rules = (
         expectation_results(event_log)
         .groupBy("flow_name", F.col("expectation_name").alias("rule_message"))
         .agg(*_sums("passed_records", "failed_records"))
     )
-    return rules.join(flows, "flow_name").select(
+    return rules.join(flows.where("input_rows > 0"), "flow_name").select(
         "flow_name", "rule_message", "input_rows", "output_rows", "passed_records", "failed_records"
     )
 

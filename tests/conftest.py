@@ -17,6 +17,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC, so that any date that depends on the session's zone comes out wrong.
         "spark.sql.session.timeZone": "America/Lima",
         "spark.sql.codegen.cache.maxEntries": "5000",

@@ -1,5 +1,7 @@
 """Builders for input tables. All names, documents, emails and phones are made up for the tests."""
 
+import json
+import os
 from collections.abc import Sequence
 from datetime import datetime, timezone
 from pathlib import Path
@@ -7,7 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from caudal.sources.declarations import SOURCES
+from caudal.sources.declarations import JSON, SOURCES, Source
 
 _INSTANT = pa.timestamp("us", tz="UTC")
 _ORIGIN = pa.struct({"update_id": pa.string(), "flow_name": pa.string(), "batch_id": pa.int64()})
@@ -96,6 +98,24 @@ def landing_file(path: str, text: str, arrived: str | datetime = "2024-06-01") -
     return {"file_path": path, "source_name": path.split("/")[0], "arrived_at": at(arrived), "file_text": text}
 
 
+def file_of(source: Source, name: str, records: Sequence[dict], arrived: str = "2024-06-01") -> dict:
+    """A well-formed landing file with these records."""
+    values = [{column: record[column] for column in source.columns} for record in records]
+    lines = [source.columns, *[[value or "" for value in record.values()] for record in values]]
+    text = json.dumps(values) if source.file_format == JSON else "\n".join(map(source.delimiter.join, lines))
+    return landing_file(f"{source.name}/{name}", text, arrived)
+
+
+def land(folder: Path, *files: dict) -> str:
+    """Write landing files as real files, modified at the time of their arrival."""
+    for file in files:
+        path = folder / file["file_path"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(file["file_text"].encode())
+        os.utime(path, (file["arrived_at"].timestamp(),) * 2)
+    return str(folder)
+
+
 def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
     """Write all five input tables as single files; those not given are empty."""
     folder.mkdir(exist_ok=True)
