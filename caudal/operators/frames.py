@@ -1,9 +1,9 @@
-"""Small helpers for combining and filtering DataFrames."""
+"""Small helpers for combining, filtering and measuring DataFrames."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -22,6 +22,19 @@ def row_counts(frames: Mapping[str, DataFrame], name_column: str, count_column:
     return stack({name: rows.agg(F.count("*").alias(count_column)) for name, rows in frames.items()}, name_column)
 
 
+def empty_like(rows: DataFrame) -> DataFrame:
+    """A batch DataFrame without rows that has the columns of ``rows``, which may be a stream."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema]
+    return rows.sparkSession.range(0).select(*nulls)
+
+
+def measured(action: Callable[[DataFrame], object], rows: DataFrame, aggregate: str = "count(*)") -> tuple:
+    """The result of an action on the rows, and a SQL aggregate over them that the same pass computes."""
+    observation = Observation()
+    result = action(rows.observe(observation, F.expr(f"{aggregate} AS measure")))
+    return result, observation.get["measure"]
+
+
 def keep_computed(rows: DataFrame, condition: Column) -> DataFrame:
     """The rows that meet a condition on computed columns.
 

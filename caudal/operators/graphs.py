@@ -6,7 +6,7 @@ Every pass is written to the shared folder, so a lost executor costs one pass at
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caudal.operators.frames import union_all
+from caudal.operators.frames import measured, union_all
 from caudal.operators.joins import salted_join
 from caudal.storage.workspace import materialize
 
@@ -18,22 +18,23 @@ def follow_links(links: DataFrame) -> DataFrame:
     ends. Each pass adds the target's own progress to a walk, doubling its reach. The unfinished walk
     closest to an end always finishes in the next pass, so a pass that finishes none leaves only loops.
     """
-    walking = materialize(links.selectExpr("node", "target", "1L AS steps", "false AS ended"))
-    finished = []
-    while True:
+    walking, count = measured(materialize, links.selectExpr("node", "target", "1L AS steps", "false AS ended"))
+    finished, count_before = [], None
+    while count not in (0, count_before):
         onward = union_all([walking, *finished]).selectExpr("node AS target", "struct(target, steps, ended) AS onward")
-        advanced = materialize(
-            salted_join(walking, onward, ["target"]).selectExpr(
-                "node",
-                "ifnull(onward.target, target) AS target",
-                "steps + ifnull(onward.steps, 0) AS steps",
-                "ifnull(onward.ended, true) AS ended",
-            )
+        extended = salted_join(walking, onward, ["target"], at_most=count).selectExpr(
+            "node",
+            "ifnull(onward.target, target) AS target",
+            "steps + ifnull(onward.steps, 0) AS steps",
+            "ifnull(onward.ended, true) AS ended",
         )
-        finished.append(advanced.where("ended"))
-        walking = advanced.where("NOT ended")
-        if not advanced.selectExpr("bool_or(ended) AND NOT bool_and(ended)").first()[0]:
-            return union_all(finished).drop("ended").unionByName(walking.select("node"), allowMissingColumns=True)
+        count_before = count
+        walks, count = measured(materialize, extended, "count_if(NOT ended)")
+        finished.append(walks.where("ended"))
+        walking = walks.where("NOT ended")
+    return union_all([*finished, walking]).selectExpr(
+        "node", "IF(ended, target, NULL) AS target", "IF(ended, steps, NULL) AS steps"
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -43,23 +44,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     so formed shrink to their roots. A root that attracts nobody joins in the next pass, so the nodes that
     still have edges halve every second pass at least.
     """
-    remaining = _downhill(edges)
-    components = remaining.limit(0)
-    while not remaining.isEmpty():
+    remaining, count = measured(materialize, _downhill(edges))
+    joined = [remaining.limit(0)]
+    while count:
         roots = follow_links(remaining.groupBy("node").agg(F.min("target").alias("target"))).drop("steps")
-        components = materialize(_redirect(components, roots).unionByName(roots))
-        turned = materialize(_redirect(remaining, roots).selectExpr("target AS node", "node AS target"))
-        remaining = _downhill(_redirect(turned, roots))
-    return components.withColumnRenamed("target", "component")
+        joined.append(roots)
+        turned = materialize(_redirect(remaining, count, roots).selectExpr("target AS node", "node AS target"))
+        remaining, count = measured(materialize, _downhill(_redirect(turned, count, roots)))
+    return follow_links(union_all(joined)).selectExpr("node", "target AS component")
 
 
-def _redirect(edges: DataFrame, roots: DataFrame) -> DataFrame:
-    """Point each edge at its target's root."""
-    rooted = salted_join(edges, roots.selectExpr("node AS target", "target AS root"), ["target"])
+def _redirect(edges: DataFrame, count: int, roots: DataFrame) -> DataFrame:
+    """Point each of the ``count`` stored edges at its target's root."""
+    rooted = salted_join(edges, roots.selectExpr("node AS target", "target AS root"), ["target"], at_most=count)
     return rooted.selectExpr("node", "ifnull(root, target) AS target")
 
 
 def _downhill(edges: DataFrame) -> DataFrame:
     """Each edge between two different nodes once, from the greater to the smaller."""
     oriented = edges.selectExpr("greatest(node, target) AS node", "least(node, target) AS target")
-    return materialize(oriented.where("node != target").distinct())
+    return oriented.where("node != target").distinct()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
+from caudal.operators.frames import measured
 from caudal.operators.skew import find_hot_keys
 from caudal.session import BROADCAST_BYTES, setting
 from caudal.storage.workspace import checkpoint, materialize
@@ -22,24 +23,27 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, key: Sequence[str]):
-        self._table = checkpoint(table)
+        self._table, size = measured(checkpoint, table, _bytes_sql(table))
         self._key = list(key)
-        self._fits_in_memory = _measure(self._table) <= setting(table.sparkSession, BROADCAST_BYTES)
+        self._fits_in_memory = size <= setting(table.sparkSession, BROADCAST_BYTES)
 
     def attach_to(self, rows: DataFrame) -> DataFrame:
         """The rows with the table's columns added; nulls where it lacks their key."""
         if self._fits_in_memory:
             return rows.join(F.broadcast(self._table), self._key, "left")
-        return salted_join(materialize(rows), self._table, self._key)
+        stored, count = measured(materialize, rows)
+        return salted_join(stored, self._table, self._key, at_most=count)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left", at_most: int | None = None
+) -> DataFrame:
     """Join stored rows to a table with one row per key. ``how`` is ``inner`` or any kind of left join.
 
     The rows of a hot key are dealt out by a hash of their content, and the table's row for that key is
-    repeated for each piece. All other keys are joined as usual.
+    repeated for each piece. All other keys are joined as usual. ``at_most`` bounds the number of rows.
     """
-    hot = find_hot_keys(rows, key)
+    hot = find_hot_keys(rows, key, at_most)
     if hot is None:
         return rows.join(table, list(key), how)
     pieces = F.when(hot.is_hot, hot.pieces).otherwise(1)
@@ -48,12 +52,12 @@ def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str
     return dealt.join(repeated, [*key, "salt"], how).drop("salt")
 
 
-def _measure(table: DataFrame) -> int:
-    """About how many bytes the rows take in memory. Spark's own estimate of a derived table can be far off."""
+def _bytes_sql(table: DataFrame) -> str:
+    """An aggregate for the bytes that the rows take in memory. Spark's estimate of a derived table can be far off."""
     variable = [
         f"ifnull(octet_length(string({field.name})), 0)"
         for field in table.schema
         if isinstance(field.dataType, StringType) or not isinstance(field.dataType, AtomicType)
     ]
     row_bytes = " + ".join([f"{FIELD_OVERHEAD_BYTES * len(table.columns)}L", *variable])
-    return table.selectExpr(f"ifnull(sum({row_bytes}), 0)").first()[0]
+    return f"ifnull(sum({row_bytes}), 0)"

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caudal.operators.frames import measured
 from caudal.operators.skew import find_hot_keys
 from caudal.session import shuffle_width
 from caudal.storage.workspace import materialize
@@ -16,8 +17,8 @@ def with_previous(rows: DataFrame, key: Sequence[str], order: Sequence[str], val
     Ordinary keys take one window. The rows of hot keys are cut into consecutive slices that are windowed
     side by side; a slice's first rows inherit from a summary with one row per key and slice.
     """
-    stored = materialize(rows)
-    hot = find_hot_keys(stored, key)
+    stored, count = measured(materialize, rows)
+    hot = find_hot_keys(stored, key, at_most=count)
     if hot is None:
         return stored.withColumn(name, _last_before(value, key, order))
     ordinary = stored.where(~hot.is_hot).withColumn(name, _last_before(value, key, order))

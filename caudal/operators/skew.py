@@ -4,9 +4,10 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from caudal.operators.frames import measured
 from caudal.session import HOT_KEY_ROWS, setting, shuffle_width
 
 # Pieces of a hot key land on tasks by hash, so they are cut finer than a task's share to even out.
@@ -20,19 +21,24 @@ class HotKeys(NamedTuple):
     pieces: int
 
 
-def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
+def find_hot_keys(rows: DataFrame, key: Sequence[str], at_most: int | None = None) -> HotKeys | None:
     """The keys with more rows than a task's fair share, if there are any.
 
     There are fewer of those than tasks, so their hashes are few enough to become part of a plan.
     Only the key columns are scanned; pass a stored table, or its lineage is computed once more.
+    ``at_most`` bounds the number of rows, where the caller knows it, and saves the scan of a small table.
     """
-    spark = rows.sparkSession
-    total = rows.count()
-    share = max(total / shuffle_width(spark), setting(spark, HOT_KEY_ROWS))
-    if total <= share:
+    least, tasks = setting(rows.sparkSession, HOT_KEY_ROWS), shuffle_width(rows.sparkSession)
+    if at_most is not None and at_most <= least:
         return None
+
+    def largest(counts: DataFrame) -> list[Row]:
+        return counts.where(f"count > {least}").orderBy(F.desc("count")).take(tasks)
+
     key_hash = F.xxhash64(*key)
-    hot = dict(rows.groupBy(key_hash).count().where(F.col("count") > share).collect())
+    candidates, total = measured(largest, rows.groupBy(key_hash).count(), "ifnull(sum(count), 0)")
+    share = max(total / tasks, least)
+    hot = {hashed: count for hashed, count in candidates if count > share}
     if not hot:
         return None
     return HotKeys(key_hash.isin(list(hot)), math.ceil(PIECES_PER_SHARE * max(hot.values()) / share))

@@ -7,7 +7,6 @@ table's files has to be closed by the file system's permissions.
 import json
 from collections.abc import Collection
 from dataclasses import asdict, replace
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,9 +52,10 @@ class ProtectedTable:
         policy = self.policy()
         amended = replace(policy, **changes)
         if amended != policy:
-            draft = self._table.location / "_staging" / f"{uuid4().hex}.json"
+            version = self._history / f"{len(self._history.names()) + 1:08d}.json"
+            draft = version.draft()
             draft.write_text(json.dumps(asdict(amended)))
-            draft.rename(self._history / f"{len(self._history.names()) + 1:08d}.json")
+            draft.rename(version)
 
 
 def protect_users(table: VersionedTable, authorized_group: str = ENGINEERING) -> ProtectedTable:

@@ -25,7 +25,7 @@ def ingest_files(lakehouse: Lakehouse, inlet: Inlet, source: Source) -> None:
     def write(files: DataFrame, batch: Batch) -> None:
         lakehouse.raw(source).append(audit(inlet.records(files, source), source), batch.label)
 
-    run_flows(lakehouse, Flow(f"{source.name}_files", inlet.stream(source, lakehouse.stream_inputs), write))
+    run_flows(lakehouse, Flow(f"{source.name}_files", inlet.stream(source), write))
 
 
 def ingest_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql.types import StructType
 
 from caudal.sources.declarations import Source
 from caudal.storage.locations import Location
-from caudal.storage.tables import COMMIT_PREFIX, AppendTable
 
 LANDING_FILES_SCHEMA = "file_path string, source_name string, arrived_at timestamp, file_text string"
 EVENT_LOG_SCHEMA = (
@@ -43,39 +42,49 @@ class InputTable:
         return self.spark.read.schema(self.schema).parquet(self.location.path)
 
     def read(self) -> DataFrame:
-        """All rows, for work that is heavy per row.
+        """All rows, for work that is heavy per row."""
+        return self._spread(self.scan())
 
-        A table too small to give every core a split is dealt out by row number. A larger one is not shuffled.
-        """
-        size, cores = self.location.size(), self.spark.sparkContext.defaultParallelism
-        tasks = min(cores, size // SMALLEST_TASK_BYTES)
-        if tasks < 2 or size >= cores * SMALLEST_SPLIT_BYTES:
-            return self.scan()
-        return self.scan().repartition(tasks, F.col("_metadata.row_index"))
+    def stream(self) -> DataFrame:
+        """The rows as a stream, read in place. Files added to a folder later are picked up by later runs."""
+        return self._spread(self._file_stream(self.location, MAX_FILES_PER_BATCH))
 
-    def stream(self, workspace: Location) -> DataFrame:
-        """The rows as a stream, in the order in which they were stored.
+    def stream_in_steps(self, workspace: Location) -> DataFrame:
+        """The rows as a stream that works off a backlog in several batches, so that a stop loses little work.
 
-        A folder is read in place, and files added later are picked up by later runs. A single file is
-        first cut into pieces in the workspace, once, because a stream's batches consist of whole files.
+        Batches consist of whole files. A table that is one file is therefore cut into pieces in the workspace,
+        once and in the order in which its rows were stored; a folder is read in place.
         """
         folder = self._pieces(workspace) if self.location.is_file() else self.location
-        files = len(self.spark.read.schema(self.schema).parquet(folder.path).inputFiles())
-        files_per_batch = min(max(math.ceil(files / BACKLOG_BATCHES), 1), MAX_FILES_PER_BATCH)
-        return file_stream(self.spark, files_per_batch).schema(self.schema).parquet(folder.path)
+        files = max(len(InputTable(folder, self.schema).scan().inputFiles()), 1)
+        return self._file_stream(folder, min(math.ceil(files / BACKLOG_BATCHES), MAX_FILES_PER_BATCH))
+
+    def _file_stream(self, location: Location, files_per_batch: int) -> DataFrame:
+        # A file source takes a folder or a pattern, so a single file is named by a pattern that only it matches.
+        path = f"{location.parent.path}/{{{location.name}}}" if location.is_file() else location.path
+        return file_stream(self.spark, files_per_batch).schema(self.schema).parquet(path)
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Deal out a table that is too small to give every core a split. A larger one is not shuffled."""
+        size, cores = self.location.size(), self.spark.sparkContext.defaultParallelism
+        tasks = min(cores, size // SMALLEST_TASK_BYTES)
+        if tasks < 2 or size >= cores * SMALLEST_SPLIT_BYTES:
+            return rows
+        return rows.repartition(tasks, F.col("_metadata.row_index"))
 
     def _pieces(self, workspace: Location) -> Location:
-        table = AppendTable(workspace / self.location.path.rpartition("/")[2])
-        folder = table.location / f"{COMMIT_PREFIX}pieces"
-        if not table.exists():
+        folder = workspace / self.location.name
+        if not folder.exists():
             tasks = math.ceil(self.location.size() / BACKLOG_BATCHES / SMALLEST_TASK_BYTES)
             pieces = BACKLOG_BATCHES * min(tasks, self.spark.sparkContext.defaultParallelism)
-            piece = F.floor(F.col("_metadata.row_index") * pieces / max(self.scan().count(), 1)).cast("int")
-            table.append(self.scan().withColumn("piece", piece).repartitionById(pieces, "piece").drop("piece"), "pieces")
+            piece = f"int(_metadata.row_index * {pieces} DIV {max(self.scan().count(), 1)}) AS piece"
+            draft = folder.draft()
+            self.scan().selectExpr("*", piece).repartitionById(pieces, "piece").drop("piece").write.parquet(draft.path)
             # Streams take files by modification time.
-            names = [name for name in folder.names() if name.startswith("part-")]
+            names = draft.names()
             for moment, name in enumerate(names, start=int(time.time()) - len(names)):
-                (folder / name).set_modified(moment)
+                (draft / name).set_modified(moment)
+            draft.rename(folder)
         return folder
 
 

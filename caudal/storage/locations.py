@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from functools import cached_property
 from os import PathLike
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Spark's readers skip entries whose name begins with one of these.
+HIDDEN_PREFIXES = ("_", ".")
+
 
 class Location:
     """A file or folder, with the few file system calls that the tables need. It cannot delete."""
@@ -21,30 +25,39 @@ class Location:
     def __repr__(self) -> str:
         return f"Location({self.path!r})"
 
-    @cached_property
-    def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
 
-    @cached_property
-    def _file_system(self):
-        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+    @property
+    def parent(self) -> Location:
+        """The folder in which this lies."""
+        return Location(self.spark, self.path.removesuffix(self.name) or ".")
 
     def exists(self) -> bool:
+        """Whether a file or folder lies here."""
         return self._file_system.exists(self._hadoop_path)
 
     def is_file(self) -> bool:
+        """Whether a file lies here."""
         return self._file_system.isFile(self._hadoop_path)
 
     def names(self) -> list[str]:
-        """The sorted names of the folder's entries; none if it doesn't exist yet."""
+        """The sorted names of the folder's entries other than hidden ones; none if it doesn't exist yet."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
+        names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
+        return sorted(name for name in names if not name.startswith(HIDDEN_PREFIXES))
 
     def size(self) -> int:
         """The bytes of the file, or of everything below the folder."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
+    def draft(self) -> Location:
+        """An unused place nearby that readers skip, in which to prepare what will be renamed to this one."""
+        return self.parent / "_staging" / uuid4().hex
+
     def rename(self, target: Location) -> None:
         """Move to a name that is still free, in one atomic step."""
         self._file_system.mkdirs(target._hadoop_path.getParent())
@@ -52,6 +65,7 @@ class Location:
             raise FileExistsError(f"Cannot publish {target.path}; is another job writing the same table?")
 
     def set_modified(self, epoch_seconds: int) -> None:
+        """Set the file's modification time."""
         self._file_system.setTimes(self._hadoop_path, epoch_seconds * 1000, -1)
 
     def write_text(self, content: str) -> None:
@@ -63,6 +77,7 @@ class Location:
             stream.close()
 
     def read_text(self) -> str:
+        """The content of a small file of metadata."""
         stream = self._file_system.open(self._hadoop_path)
         try:
             return stream.readAllBytes().decode()
@@ -73,3 +88,11 @@ class Location:
         """Spark SQL for the Parquet files that lie here at the moment a query reads them."""
         absolute = self._file_system.makeQualified(self._hadoop_path).toString()
         return "parquet.`{}`".format(absolute.replace("`", "``"))
+
+    @cached_property
+    def _hadoop_path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self):
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())

@@ -10,22 +10,26 @@ DataFrame keeps showing the state in which it was read.
 import json
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from caudal.operators.frames import measured
+from caudal.session import BROADCAST_BYTES, setting
 from caudal.storage.locations import Location
 
 COMMIT_PREFIX = "commit="
-SCHEMA_FILE = "_schema.json"
+SUMMARY_FILE = "_summary.json"
 FULL, CHANGES = "full", "changes"
 
 # A keyed table is rewritten once its pending changes reach this share of its size, or this number.
 COMPACTION_SHARE = 0.25
 COMPACTION_COMMITS = 32
 
+# What the 64-bit hash of one key costs in a broadcast hash table.
+BYTES_PER_KEY_HASH = 64
+
 
 class Table:
     """What all tables share. ``on_commit`` is called with the label of each new commit."""
@@ -36,25 +40,29 @@ class Table:
         self._on_commit = on_commit
 
     def exists(self) -> bool:
+        """Whether anything, even an empty batch, has been written."""
         return bool(self._folders())
 
     def _folders(self) -> list[str]:
         return [name for name in self.location.names() if name.startswith(COMMIT_PREFIX)]
 
     def _publish(self, rows: DataFrame, folder: str, label: str, partition_by: Sequence[str]) -> None:
-        staging = self.location / "_staging" / uuid4().hex
-        rows.write.parquet(staging.path, partitionBy=list(partition_by) or None)
-        (staging / SCHEMA_FILE).write_text(rows.schema.json())
+        staging = (self.location / folder).draft()
+        _, count = measured(lambda out: out.write.parquet(staging.path, partitionBy=list(partition_by) or None), rows)
+        (staging / SUMMARY_FILE).write_text(json.dumps({"rows": count, "schema": rows.schema.jsonValue()}))
         staging.rename(self.location / folder)
         if self._on_commit:
             self._on_commit(label)
 
+    def _summary(self, folder: str) -> dict:
+        """A commit's number of ``rows`` and its ``schema``."""
+        return json.loads((self.location / folder / SUMMARY_FILE).read_text())
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         """The rows of these commits, followed by a ``commit`` column."""
         if not folders:
             raise FileNotFoundError(f"Nothing has been written to {self.location.path} yet.")
-        schema = StructType.fromJson(json.loads((self.location / folders[-1] / SCHEMA_FILE).read_text()))
-        schema.add("commit", "string")
+        schema = StructType.fromJson(self._summary(folders[-1])["schema"]).add("commit", "string")
         reader = self.spark.read.schema(schema).option("basePath", self.location.path)
         return reader.parquet(*[(self.location / folder).path for folder in folders]).selectExpr(*schema.names)
 
@@ -69,9 +77,15 @@ class AppendTable(Table):
         return self._scan([COMMIT_PREFIX + label]).drop("commit")
 
     def has(self, label: str) -> bool:
+        """Whether rows have been appended under the label."""
         return (self.location / (COMMIT_PREFIX + label)).exists()
 
+    def count_under(self, label: str) -> int:
+        """How many rows were appended under the label. They were counted as they were written."""
+        return self._summary(COMMIT_PREFIX + label)["rows"]
+
     def read(self) -> DataFrame:
+        """All rows appended so far."""
         return self._scan(self._folders()).drop("commit")
 
     def count_sql(self) -> str:
@@ -100,9 +114,11 @@ class VersionedTable(Table):
         return self.read()
 
     def read(self) -> DataFrame:
+        """The latest content."""
         return self._scan(self._folders()[-1:]).drop("commit")
 
     def commits(self) -> list[Commit]:
+        """The writes so far, oldest first."""
         parts = (folder.removeprefix(COMMIT_PREFIX).split(".", 2) for folder in self._folders())
         return [Commit(int(version), kind, label) for version, kind, label in parts]
 
@@ -137,6 +153,7 @@ class KeyedTable(VersionedTable):
         self._merge = merge
 
     def has(self, label: str) -> bool:
+        """Whether rows have been written under the label."""
         return any(commit.label == label for commit in self.commits())
 
     def upsert(self, rows: DataFrame, label: str) -> None:
@@ -145,18 +162,28 @@ class KeyedTable(VersionedTable):
             self._commit(rows, CHANGES, label)
 
     def read(self) -> DataFrame:
+        """The present row of every key."""
         return self._state(self.commits())
 
     def written_under(self, label: str) -> DataFrame:
         """The rows that were written under the label, whether or not they won."""
-        return self._state([commit for commit in self.commits() if commit.label == label][:1])
+        return self._state([self._labelled(label)])
+
+    def count_under(self, label: str) -> int:
+        """How many rows were written under the label. They were counted as they were written."""
+        return self._count([self._labelled(label)])
 
     def with_old_rows(self, label: str) -> DataFrame:
         """The rows upserted under the label; struct ``old`` is what their key held before, if anything."""
-        commits = self.commits()
-        position = [commit.label for commit in commits].index(label)
-        new = self.written_under(label)
-        old = self._state(commits[:position], only=new.select(*self.key)) if position else new.limit(0)
+        upsert = self._labelled(label)
+        earlier = _in_force([commit for commit in self.commits() if commit.version < upsert.version])
+        new = self._state([upsert])
+        if not earlier:
+            old = new.limit(0)
+        elif self._touches_little([upsert], earlier):
+            old = self._merged(self._with_keys_of([upsert], self._versions(earlier), "left_semi"))
+        else:
+            old = self._state(earlier)
         return new.join(old.select(*self.key, F.struct("*").alias("old")), self.key, "left")
 
     def written_since(self, version: int) -> DataFrame:
@@ -169,8 +196,7 @@ class KeyedTable(VersionedTable):
         base, *pending = _in_force(self.commits())
         if not pending:
             return False
-        base_bytes, *pending_bytes = ((self.location / commit.folder).size() for commit in [base, *pending])
-        if len(pending) < COMPACTION_COMMITS and sum(pending_bytes) < COMPACTION_SHARE * base_bytes:
+        if len(pending) < COMPACTION_COMMITS and self._count(pending) <= COMPACTION_SHARE * self._count([base]):
             return False
         self._commit(self.read(), FULL, "compacted")
         return True
@@ -181,15 +207,41 @@ class KeyedTable(VersionedTable):
         key = ", ".join(self.key)
         return f"SELECT count(DISTINCT {key}) AS records FROM {self.location.parquet_sql()} WHERE commit >= '{base}'"
 
-    def _state(self, commits: Sequence[Commit], only: DataFrame | None = None) -> DataFrame:
+    def _labelled(self, label: str) -> Commit:
+        return next(commit for commit in self.commits() if commit.label == label)
+
+    def _count(self, commits: Sequence[Commit]) -> int:
+        return sum(self._summary(commit.folder)["rows"] for commit in commits)
+
+    def _state(self, commits: Sequence[Commit]) -> DataFrame:
+        """One row per key after these commits. Under few changes, the rows they don't touch skip the shuffle."""
         commits = _in_force(commits)
+        base, pending = commits[:1], commits[1:]
+        if not pending:
+            return self._versions(base).drop("version")
+        if not self._touches_little(pending, base):
+            return self._merged(self._versions(commits))
+        untouched = self._with_keys_of(pending, self._versions(base), "left_anti").drop("version")
+        touched = self._with_keys_of(pending, self._versions(commits), "left_semi")
+        return untouched.unionByName(self._merged(touched))
+
+    def _versions(self, commits: Sequence[Commit]) -> DataFrame:
         rows = self._scan([commit.folder for commit in commits])
-        if len(commits) == 1:
-            return rows.drop("commit")
-        if only is not None:
-            rows = rows.join(only, self.key, "left_semi")
-        versioned = rows.withColumn("version", F.substring_index("commit", ".", 1).cast("int")).drop("commit")
-        return self._merge(versioned, self.key).drop("version")
+        return rows.selectExpr("* EXCEPT (commit)", "int(substring_index(commit, '.', 1)) AS version")
+
+    def _merged(self, versions: DataFrame) -> DataFrame:
+        return self._merge(versions, self.key).drop("version")
+
+    def _touches_little(self, changes: Sequence[Commit], stored: Sequence[Commit]) -> bool:
+        """Whether the changes are few beside the stored rows, and few enough for their keys to be broadcast."""
+        most_keys = setting(self.spark, BROADCAST_BYTES) / BYTES_PER_KEY_HASH
+        return self._count(changes) <= min(most_keys, COMPACTION_SHARE * self._count(stored))
+
+    def _with_keys_of(self, changes: Sequence[Commit], rows: DataFrame, how: str) -> DataFrame:
+        """Semi or anti join on the changes' key hashes. A collision only sends one more row through the merge."""
+        key_hash = F.xxhash64(*self.key)
+        changed = self._versions(changes).select(key_hash.alias("changed_key"))
+        return rows.join(F.broadcast(changed), key_hash == F.col("changed_key"), how)
 
 
 def _in_force(commits: Sequence[Commit]) -> Sequence[Commit]:

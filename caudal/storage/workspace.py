@@ -41,7 +41,8 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     with _choosing_folder:
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(configured or _private_folder(context.master))
+            folder = configured or _private_folder(context.master)
+            context.setCheckpointDir(folder)
     return configured or context.getCheckpointDir()
 
 

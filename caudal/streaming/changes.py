@@ -34,7 +34,7 @@ def route_changes(lakehouse: Lakehouse, source: Source, records: DataFrame) -> N
 
     events = as_changes(audit(records, source))
     run_flows(lakehouse, Flow(f"{source.name}_changes", events, lambda rows, batch: changes.append(rows, batch.label)))
-    stored_events = InputTable(changes.location, events.schema).stream(lakehouse.stream_inputs)
+    stored_events = InputTable(changes.location, events.schema).stream()
     run_flows(lakehouse, Flow(f"{source.name}_validation", stored_events, split))
 
 

@@ -2,12 +2,15 @@
 
 from collections.abc import Callable
 from contextlib import ExitStack
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from caudal.lakehouse import Lakehouse
+from caudal.operators.frames import empty_like
+from caudal.session import concurrently
 from caudal.sources.declarations import SOURCES, Source
 from caudal.sources.input_tables import raw_table
 from caudal.storage.tables import KeyedTable
@@ -17,11 +20,12 @@ class Batch(NamedTuple):
     """Identifies one batch of one flow. Spark gives a retried batch the same number and the same rows."""
 
     flow: str
-    number: int
+    number: int | None
 
     @property
     def label(self) -> str:
-        return f"{self.flow}-{self.number:08d}"
+        """What tables know the batch by. The one without a number stands in until the first rows arrive."""
+        return f"{self.flow}-empty" if self.number is None else f"{self.flow}-{self.number:08d}"
 
 
 class Flow(NamedTuple):
@@ -37,10 +41,14 @@ def run_flows(lakehouse: Lakehouse, *flows: Flow) -> None:
     """Process everything that has arrived since the flows last ran, side by side, and stop.
 
     A failing flow doesn't hold back the others; its error is raised when all have ended.
+    A flow for which nothing has ever arrived writes one empty batch, so that its tables can be read.
     """
     with ExitStack() as running:
         for flow in flows:
             running.callback(_start(lakehouse, flow).awaitTermination)
+    for flow in flows:
+        if not (lakehouse.checkpoint(flow.name) / "commits").names():
+            flow.write(empty_like(flow.stream), Batch(flow.name, None))
 
 
 def keep_aggregate(lakehouse: Lakehouse, name: str, aggregate: DataFrame, table: KeyedTable) -> None:
@@ -58,13 +66,14 @@ def keep_aggregate(lakehouse: Lakehouse, name: str, aggregate: DataFrame, table:
 
 
 def raw_stream(lakehouse: Lakehouse, data_dir: str, source: Source) -> DataFrame:
-    """A source's raw table in a data folder, as a stream into this lakehouse."""
-    return raw_table(lakehouse.spark, data_dir, source).stream(lakehouse.stream_inputs)
+    """A source's raw table in a data folder, as a stream into this lakehouse in several batches."""
+    return raw_table(lakehouse.spark, data_dir, source).stream_in_steps(lakehouse.stream_inputs)
 
 
 def raw_streams(lakehouse: Lakehouse, data_dir: str) -> dict[Source, DataFrame]:
     """The same for every source."""
-    return {source: raw_stream(lakehouse, data_dir, source) for source in SOURCES}
+    streams = concurrently(lakehouse.spark, *[partial(raw_stream, lakehouse, data_dir, source) for source in SOURCES])
+    return dict(zip(SOURCES, streams, strict=True))
 
 
 def _start(lakehouse: Lakehouse, flow: Flow) -> StreamingQuery:

@@ -91,7 +91,8 @@ def stream_rejection_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_flow_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status board after streaming the whole event log."""
     lakehouse = Lakehouse.fresh(spark)
-    return keep_flow_status(lakehouse, event_log_table(spark, data_dir).stream(lakehouse.stream_inputs)).read()
+    events = event_log_table(spark, data_dir).stream_in_steps(lakehouse.stream_inputs)
+    return keep_flow_status(lakehouse, events).read()
 
 
 def run_metrics_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Pairing reversals with the transactions they undo, whichever arrives first.
 
 A stream-stream join would need a watermark, which drops late rows, and would pair every version of a
-stuck transaction with every reversal of it. Here rows wait in a stored table and are matched by time.
+stuck transaction with every reversal of it. Here rows wait in a stored table instead, reduced to *spans*:
+time is cut into periods as long as the greatest distance allowed, and a span holds a transaction's first
+and last load time within one period. Those two decide every match, however many versions lie between them.
 """
 
 from collections.abc import Sequence
@@ -12,7 +14,6 @@ from pyspark.sql import functions as F
 from caudal.functions.dates import MICROS_PER_HOUR
 from caudal.lakehouse import Lakehouse
 from caudal.operators.joins import salted_join
-from caudal.operators.ordered import as_of_join
 from caudal.operators.validation import valid_changes, validate_records
 from caudal.sources.declarations import TRANSACTIONS
 from caudal.storage.tables import KeyedTable
@@ -24,20 +25,19 @@ MAX_HOURS_APART = 720
 def keep_reversal_matches(lakehouse: Lakehouse, records: DataFrame, max_hours: int = MAX_HOURS_APART) -> KeyedTable:
     """Store each reversal's match as soon as both sides have been seen.
 
-    A batch is matched only against the waiting rows that concern its ids and lie near its own load times.
+    A batch is matched only against the waiting spans of its own periods and their neighbours. The stored
+    periods depend on ``max_hours``, so one lakehouse has to keep to one value.
     """
     waiting = lakehouse.append_table("silver.transaction_sightings")
     matches = lakehouse.keyed_table("gold.reversal_matches", ["reversal_id", "original_id"], _first_match)
     reach = max_hours * MICROS_PER_HOUR
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        new = waiting.append(sightings(rows), batch.label)
-        first, last = new.selectExpr("ifnull(min(seen_at), 0)", "ifnull(max(seen_at), 0)").first()
-        near = waiting.read().where(F.col("seen_at").between(first - reach, last + reach))
-        touched = new.select("original_id").distinct()
-        reversals = near.where("reversal_id IS NOT NULL")
-        concerned = reversals.select("original_id").distinct().join(touched, "original_id", "left_semi")
-        matches.upsert(match(salted_join(near, concerned, ["original_id"], "left_semi"), reach), batch.label)
+        new = waiting.append(spans(rows, reach).withColumn("batch", F.lit(batch.label)), batch.label)
+        # The calendar bounds the number of periods.
+        periods = {period + step for (period,) in new.select("period").distinct().collect() for step in (-1, 0, 1)}
+        near = waiting.read().where(F.col("period").isin(sorted(periods)))
+        matches.upsert(match(near.withColumn("is_new", F.col("batch") == batch.label), reach), batch.label)
 
     valid = valid_changes(validate_records(records, TRANSACTIONS), TRANSACTIONS)
     run_flows(lakehouse, Flow("reversal_matches", valid.select("transaction_id", "reference_id", "ingested_at"), write))
@@ -45,27 +45,37 @@ def keep_reversal_matches(lakehouse: Lakehouse, records: DataFrame, max_hours: i
     return matches
 
 
-def sightings(valid: DataFrame) -> DataFrame:
-    """When each transaction was loaded, in microseconds. A reversal is filed under the id that it undoes."""
-    return valid.selectExpr(
+def spans(valid: DataFrame, reach: int) -> DataFrame:
+    """The spans of valid transactions, in microseconds. A reversal is filed under the id that it undoes."""
+    sightings = valid.selectExpr(
         "ifnull(reference_id, transaction_id) AS original_id",
         "IF(reference_id IS NULL, NULL, transaction_id) AS reversal_id",
         "unix_micros(ingested_at) AS seen_at",
-    ).distinct()
+        f"(seen_at - pmod(seen_at, {reach})) DIV {reach} AS period",
+    )
+    return sightings.groupBy("original_id", "reversal_id", "period").agg(
+        F.min("seen_at").alias("first_seen"), F.max("seen_at").alias("last_seen")
+    )
 
 
 def match(seen: DataFrame, reach: int) -> DataFrame:
-    """The pairs among sightings at most ``reach`` microseconds apart, each with its earliest time.
+    """The pairs of spans at most ``reach`` apart of which one ``is_new``, each pair with its earliest time.
 
-    For one sighting of a reversal, the best partner is the original's first sighting within reach. That is
-    an as-of join on a reversed clock, so no pairs are enumerated.
+    An original has one row per period, so a reversal's span meets three partners at most.
     """
-    reversals = seen.where("reversal_id IS NOT NULL").withColumn("countdown", reach - F.col("seen_at"))
-    originals = seen.where("reversal_id IS NULL").selectExpr("original_id", "seen_at", "-seen_at AS countdown")
-    paired = as_of_join(reversals, originals, ["original_id"], at="countdown", since="countdown", name="original")
-    in_reach = paired.where(F.col("original.seen_at") <= F.col("seen_at") + reach)
-    timed = in_reach.withColumn("first_matched_at", F.timestamp_micros(F.greatest("seen_at", "original.seen_at")))
-    return _first_match(timed, ["reversal_id", "original_id"])
+    original = F.expr("struct(min(first_seen) AS first_seen, max(last_seen) AS last_seen, any(is_new) AS is_new)")
+    originals = seen.where("reversal_id IS NULL").groupBy("original_id", "period").agg(original.alias("original"))
+    neighbouring_periods = F.expr("explode(sequence(period - 1, period + 1))")
+    reversals = seen.where("reversal_id IS NOT NULL").withColumn("period", neighbouring_periods)
+
+    both_seen = F.greatest("first_seen", "original.first_seen")
+    pairs = (
+        salted_join(reversals, originals, ["original_id", "period"], "inner")
+        .where("is_new OR original.is_new")
+        .where(both_seen - F.least("last_seen", "original.last_seen") <= reach)
+        .withColumn("first_matched_at", F.timestamp_micros(both_seen))
+    )
+    return _first_match(pairs, ["reversal_id", "original_id"])
 
 
 def stream_reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:

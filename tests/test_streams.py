@@ -54,7 +54,7 @@ def alerts(lakehouse, data_dir):
 
 
 def flow_status(lakehouse, data_dir):
-    events = event_log_table(lakehouse.spark, data_dir).stream(lakehouse.stream_inputs)
+    events = event_log_table(lakehouse.spark, data_dir).stream_in_steps(lakehouse.stream_inputs)
     return health.keep_flow_status(lakehouse, events).read()
 
 
