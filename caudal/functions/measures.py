@@ -54,3 +54,13 @@ def share(condition: Column) -> Column:
 def ratio_or_zero(part: Column, whole: Column) -> Column:
     """The quotient; 0 where there is nothing to divide by."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+
+
+def log_odds(chance: Column) -> Column:
+    """The log-odds of a probability; null for a certain or an impossible event."""
+    return F.log(F.try_divide(chance, 1 - chance))
+
+
+def probability(logit: Column) -> Column:
+    """The probability that has these log-odds."""
+    return 1 / (1 + F.exp(-logit))

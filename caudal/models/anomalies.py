@@ -35,9 +35,12 @@ def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     The merchant's rating and the user's segment are shown for the analyst and play no part in the score.
     """
     feeds = open_feeds(spark, data_dir)
-    transactions = feeds.current(TRANSACTIONS, "user_id", "merchant_id", "transaction_date", "channel", "amount", "currency")
+    transactions = feeds.current(
+        TRANSACTIONS, "user_id", "merchant_id", "transaction_date", "channel", "amount", "currency"
+    )
     scored = with_review_rank(materialize(score_anomalies(materialize(transactions))))
-    in_context = user_lookup(feeds.current(USERS, "segment")).attach_to(with_merchant_codes(scored, feeds.merchant_codes()))
+    users = user_lookup(feeds.current(USERS, "segment"))
+    in_context = users.attach_to(with_merchant_codes(scored, feeds.merchant_codes()))
     return in_context.select(*scored.columns, "risk_level", "user_segment")
 
 
@@ -58,7 +61,7 @@ def score_anomalies(transactions: DataFrame) -> DataFrame:
         rows = lookup.attach_to(rows)
 
     surprises = [F.col(f"{aspect}_surprise") for aspect in ASPECTS]
-    largest = F.greatest(*[F.struct(surprise.alias("size"), F.lit(aspect).alias("aspect")) for aspect, surprise in zip(ASPECTS, surprises, strict=True)])
+    largest = F.greatest(*[F.expr(f"struct({aspect}_surprise AS size, '{aspect}' AS aspect)") for aspect in ASPECTS])
     return rows.withColumn("amount_surprise", _amount_surprise()).select(
         *transactions.columns,
         *surprises,
@@ -121,7 +124,8 @@ def _choice_surprises(transactions: DataFrame, choice: str, name: str) -> DataFr
 def _pace_surprises(transactions: DataFrame) -> DataFrame:
     """Per user and day, how far the transactions beyond the first exceed those of the user's other active days."""
     user, extra = Window.partitionBy("user_id"), F.col("count") - 1
-    expected = (F.sum(extra).over(user) - extra + PRIOR_WEIGHT * PRIOR_EXTRA_PER_DAY) / (F.count("*").over(user) - 1 + PRIOR_WEIGHT)
+    other_extras, other_days = F.sum(extra).over(user) - extra, F.count("*").over(user) - 1
+    expected = (other_extras + PRIOR_WEIGHT * PRIOR_EXTRA_PER_DAY) / (other_days + PRIOR_WEIGHT)
     excess = F.greatest(extra - F.col("expected"), F.lit(0.0)) / F.sqrt("expected")
     days = transactions.groupBy("user_id", "transaction_date").count().withColumn("expected", expected)
     return days.select("user_id", "transaction_date", _tail_surprise(excess).alias("pace_surprise"))

@@ -1,29 +1,41 @@
-"""How likely a transaction is to be declined."""
+"""How likely a transaction is to be declined.
+
+A logistic regression learns from the transaction's profile, whose few values are all common. Amount bands and
+merchants are many and most are rare, so each then corrects the estimate only as far as its own history warrants.
+Both stages learn from aggregates, so no iteration grows with the number of transactions.
+"""
 
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caudal import vocabulary as words
 from caudal.feeds import Feeds, open_feeds
-from caudal.functions.measures import has_status
+from caudal.functions.measures import has_status, indicator, log_odds, probability
+from caudal.models.regression import fit_scores
 from caudal.operators.enrichment import user_lookup, with_merchant_codes
+from caudal.operators.joins import Lookup
 from caudal.sources.declarations import TRANSACTIONS, USERS
-from caudal.storage.workspace import materialize
-from caudal.vocabulary import DECLINED, PENDING
+from caudal.storage.workspace import checkpoint, materialize
 
 TRAINED_BEFORE = date(2025, 1, 1)
 
-# All of these are known before a transaction's outcome is.
-FEATURES = ("risk_level", "merchant_category", "merchant_id", "user_segment", "channel", "transaction_type", "amount_band")
-HASHED_FEATURES = 2**15
+# All of these are known before a transaction's outcome is. The catalogs allow about a thousand profiles.
+PROFILE = {
+    "risk_level": words.RISK_LEVELS,
+    "merchant_category": words.MERCHANT_CATEGORIES,
+    "user_segment": words.USER_SEGMENTS,
+    "channel": words.CHANNELS,
+    "transaction_type": (words.WITHDRAWAL,),
+}
+CORRECTED_BY = ("amount_band", "merchant_id")
+
+RIDGE_PENALTY = 0.002
 
-# The ridge penalty, as a number of examples. A merchant needs many more before it stands out from its rating.
-PRIOR_WEIGHT = 10.0
+# A band's or merchant's share of declines starts from the estimate so far, weighted like this many transactions.
+PRIOR_TRANSACTIONS = 100
 LEAST_PROBABILITY = 1e-6
 
 
@@ -42,28 +54,41 @@ def settled_examples(feeds: Feeds) -> DataFrame:
         *("user_id", "merchant_id", "channel", "transaction_type", "amount", "currency"),
         *("transaction_date", "status", "is_reverse"),
     )
-    settled = with_merchant_codes(transactions.where(~F.col("is_reverse") & ~has_status(PENDING)), feeds.merchant_codes())
+    settled = transactions.where(~F.col("is_reverse") & ~has_status(words.PENDING))
+    users = user_lookup(feeds.current(USERS, "segment").where(F.col("segment").isin(*words.USER_SEGMENTS)))
     return (
-        user_lookup(feeds.current(USERS, "segment"))
-        .attach_to(settled)
+        users.attach_to(with_merchant_codes(settled, feeds.merchant_codes()))
         .withColumn("amount_band", F.concat_ws(" 2^", "currency", F.floor(F.log2("amount"))))
-        .select("transaction_id", "transaction_date", *FEATURES, has_status(DECLINED).alias("is_declined"))
-        .fillna("unknown", list(FEATURES))
+        .withColumn("is_declined", has_status(words.DECLINED))
+        .select("transaction_id", "transaction_date", *PROFILE, *CORRECTED_BY, "is_declined")
     )
 
 
 def score_declines(training: DataFrame, new: DataFrame) -> DataFrame:
-    """Add ``decline_probability`` to the new rows, from a ridge logistic regression on hashed categories.
-
-    Hashing needs no vocabulary, so the model has one size for any number of merchants and takes unseen ones.
-    Without examples of both outcomes nothing can be learned and the answer is one half.
-    """
-    outcomes = dict(training.groupBy("is_declined").count().collect())
-    if len(outcomes) < 2:
+    """Add ``decline_probability`` to the new rows. Without examples of both outcomes it is one half."""
+    outcomes = checkpoint(training.groupBy(*PROFILE, F.col("is_declined").cast("double").alias("label")).count())
+    if outcomes.select("label").distinct().count() < 2:
         return new.withColumn("decline_probability", F.lit(0.5))
-    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES)
-    regression = LogisticRegression(regParam=PRIOR_WEIGHT / sum(outcomes.values()), standardization=False, tol=1e-4)
-    model = Pipeline(stages=[hasher, regression]).fit(training.withColumn("label", F.col("is_declined").cast("double")))
-    estimate = vector_to_array(F.col("probability"))[1]
+
+    traits = [indicator(F.col(column) == value) for column, catalog in PROFILE.items() for value in catalog]
+    [by_profile] = fit_scores(LogisticRegression(weightCol="count", regParam=RIDGE_PENALTY, tol=1e-3), outcomes, traits)
+    training, scored = training.withColumn("log_odds", by_profile), new.withColumn("log_odds", by_profile)
+    for group in CORRECTED_BY:
+        corrections = Lookup(_corrections(training, group), [group])
+        training, scored = _corrected(training, corrections), _corrected(scored, corrections)
+
+    estimate = probability(F.col("log_odds"))
     bounded = F.greatest(F.lit(LEAST_PROBABILITY), F.least(F.lit(1 - LEAST_PROBABILITY), estimate))
-    return model.transform(new).select(*new.columns, bounded.alias("decline_probability"))
+    return scored.select(*new.columns, bounded.alias("decline_probability"))
+
+
+def _corrections(training: DataFrame, group: str) -> DataFrame:
+    """Per value of ``group``, how far the log-odds of its declines lie from the estimate so far."""
+    expected = F.avg(probability(F.col("log_odds")))
+    observed = (F.count_if("is_declined") + PRIOR_TRANSACTIONS * expected) / (F.count("*") + PRIOR_TRANSACTIONS)
+    return training.groupBy(group).agg((log_odds(observed) - log_odds(expected)).alias("correction"))
+
+
+def _corrected(rows: DataFrame, corrections: Lookup) -> DataFrame:
+    corrected = F.expr("log_odds + ifnull(correction, 0)")
+    return corrections.attach_to(rows).withColumn("log_odds", corrected).drop("correction")

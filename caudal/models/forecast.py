@@ -33,7 +33,8 @@ def forecast_counts(counts: DataFrame, fitted: Period, forecast: Period) -> Data
     within their weekday. Days without a row count as 0. The windows hold one row per day of the two periods.
     """
     days = F.explode(F.array_union(_days(fitted), _days(forecast))).alias("day")
-    series = counts.select("channel").distinct().select("channel", days).join(counts, ["channel", "day"], "left").fillna(0)
+    calendar = counts.select("channel").distinct().select("channel", days)
+    series = calendar.join(counts, ["channel", "day"], "left").fillna(0)
 
     time, is_fitted = F.unix_date("day"), F.col("day").between(*fitted)
     weekday, channel = Window.partitionBy("channel", F.weekday("day")), Window.partitionBy("channel")

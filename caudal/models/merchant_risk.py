@@ -1,12 +1,12 @@
 """Proposing a risk level for unrated merchants from how the rated ones' transactions turn out."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.feeds import open_feeds
-from caudal.functions.measures import has_status
+from caudal.functions.measures import has_status, log_odds
+from caudal.models.regression import fit_scores
 from caudal.sources.declarations import MERCHANTS, TRANSACTIONS
 from caudal.storage.workspace import checkpoint
 from caudal.vocabulary import DECLINED, MEDIUM_RISK, RISK_LEVELS
@@ -35,7 +35,8 @@ def merchant_risk_level_model(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.substring("merchant_id", -1, 1).isin(*HELD_OUT_DIGITS), "test")
         .otherwise("train")
     )
-    merchants = checkpoint(feeds.current(MERCHANTS, "risk_level").join(behaviour, "merchant_id").withColumn("data_role", role))
+    ratings = feeds.current(MERCHANTS, "risk_level").withColumn("data_role", role)
+    merchants = checkpoint(ratings.join(behaviour, "merchant_id"))
     proposed = propose_levels(merchants.where("data_role = 'train'"), merchants)
     return proposed.select("merchant_id", "data_role", "risk_level", "predicted_level")
 
@@ -52,13 +53,12 @@ def propose_levels(training: DataFrame, merchants: DataFrame) -> DataFrame:
     if len(overall.levels) < 2:
         return merchants.withColumn("predicted_level", F.lit(next(iter(overall.levels), MEDIUM_RISK)))
 
-    def log_odds(events: str) -> Column:
-        share = (F.col(events) + PRIOR_TRANSACTIONS * overall[events]) / (F.col("transactions") + PRIOR_TRANSACTIONS)
-        return F.log(share / (1 - share))
+    def share(events: str) -> Column:
+        return (F.col(events) + PRIOR_TRANSACTIONS * overall[events]) / (F.col("transactions") + PRIOR_TRANSACTIONS)
 
-    features = array_to_vector(F.array(log_odds("declines"), log_odds("reversals")))
     levels = F.lit([level for level in RISK_LEVELS if level in overall.levels])
-    examples = training.select(features.alias("features"), (F.array_position(levels, F.col("risk_level")) - 1).alias("label"))
-    model = LogisticRegression(family="multinomial", regParam=0.01, tol=1e-4).fit(examples)
-    predicted = F.get(levels, F.col("prediction").cast("int")).alias("predicted_level")
-    return model.transform(merchants.withColumn("features", features)).select(*merchants.columns, predicted)
+    examples = training.withColumn("label", F.array_position(levels, F.col("risk_level")) - 1)
+    regression = LogisticRegression(family="multinomial", regParam=0.01, tol=1e-4)
+    scores = F.array(*fit_scores(regression, examples, [log_odds(share("declines")), log_odds(share("reversals"))]))
+    best = F.array_position(scores, F.array_max(scores)).cast("int")
+    return merchants.withColumn("predicted_level", F.element_at(levels, best))

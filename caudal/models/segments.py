@@ -41,7 +41,8 @@ def with_segments(rows: DataFrame, features: list[str], segments: int) -> DataFr
 
     Segments are numbered in the order of their centres, so the first feature ranks them.
     """
-    spreads = rows.agg(*[F.when(F.min(name) < F.max(name), F.stddev_pop(name)).alias(name) for name in features]).first()
+    deviations = [F.when(F.min(name) < F.max(name), F.stddev_pop(name)).alias(name) for name in features]
+    spreads = rows.agg(*deviations).first()
     scaled = [F.col(name) / spreads[name] for name in features if spreads[name]]
     if not scaled:
         return rows.withColumn("segment_id", F.lit(0))
