@@ -48,7 +48,8 @@ def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The monthly sketches are merged for the all-time row, so the transactions are read once.
     """
-    transactions = open_feeds(spark, data_dir).current(TRANSACTIONS, "merchant_id", "user_id", "transaction_date", "status")
+    feeds = open_feeds(spark, data_dir)
+    transactions = feeds.current(TRANSACTIONS, "merchant_id", "user_id", "transaction_date", "status")
     month = ["merchant_id", "activity_month"]
     return (
         transactions.where(has_status(APPROVED))
@@ -71,7 +72,9 @@ def risk_score_at_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's risk score under the rating known when it was loaded, and under today's."""
     feeds = open_feeds(spark, data_dir)
     transactions = feeds.current(TRANSACTIONS, "merchant_id", "status", "is_reverse", "ingested_at")
-    rated_then = as_of_join(transactions, _states(feeds), ["merchant_id"], at="ingested_at", since="valid_from", name="known")
+    rated_then = as_of_join(
+        transactions, _states(feeds), ["merchant_id"], at="ingested_at", since="valid_from", name="known"
+    )
     return with_merchant_codes(rated_then, feeds.merchant_codes()).select(
         "transaction_id",
         "merchant_id",

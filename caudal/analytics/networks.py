@@ -55,7 +55,7 @@ def risk_exposure_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     of its users'.
     """
     feeds = open_feeds(spark, data_dir)
-    pairs = materialize(feeds.current(TRANSACTIONS, "user_id", "merchant_id").select("user_id", "merchant_id").distinct())
+    pairs = materialize(feeds.current(TRANSACTIONS, "user_id", "merchant_id").drop("transaction_id").distinct())
     merchants = pairs.groupBy("merchant_id").agg(F.count("*").alias("neighbour_count"))
     bases = with_merchant_codes(merchants, feeds.merchant_codes()).select(
         "merchant_id", risk_points(F.col("risk_level")).cast("double").alias("base")

@@ -58,8 +58,9 @@ def reversal_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     A chain is ``resolved`` if it gets there, ``dangling`` if it names an unknown id, and a ``cycle`` if it never ends.
     """
     transactions = materialize(open_feeds(spark, data_dir).current(TRANSACTIONS, "reference_id"))
-    links = transactions.where("reference_id IS NOT NULL").selectExpr("transaction_id AS node", "reference_id AS target")
-    roots = transactions.where("reference_id IS NULL").selectExpr("transaction_id AS target", "transaction_id AS root_id")
+    reversals, others = transactions.where("reference_id IS NOT NULL"), transactions.where("reference_id IS NULL")
+    links = reversals.selectExpr("transaction_id AS node", "reference_id AS target")
+    roots = others.selectExpr("transaction_id AS target", "transaction_id AS root_id")
     return salted_join(follow_links(links), roots, ["target"]).selectExpr(
         "node AS transaction_id",
         "CASE WHEN steps IS NULL THEN 'cycle' WHEN root_id IS NULL THEN 'dangling' ELSE 'resolved' END AS outcome",
@@ -76,7 +77,8 @@ def duplicate_charge_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
         .current(TRANSACTIONS, *charge, "transaction_type", "status", "reference_id")
         .where(has_status(APPROVED))
     )
-    undone = transactions.where("reference_id IS NOT NULL").selectExpr("reference_id AS transaction_id", "true AS undone")
+    reversals = transactions.where("reference_id IS NOT NULL")
+    undone = reversals.selectExpr("reference_id AS transaction_id", "true AS undone")
     return (
         transactions.where(is_approved_payment())
         .join(undone.distinct(), "transaction_id", "left")

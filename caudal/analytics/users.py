@@ -26,7 +26,8 @@ def user_activity_profile(spark: SparkSession, data_dir: str, report_date: date
     """Frequency, breadth and recency of every registered user's approved transactions, idle users included."""
     feeds = open_feeds(spark, data_dir)
     day = F.col("transaction_date")
-    approved = feeds.current(TRANSACTIONS, "user_id", "merchant_id", "transaction_date", "status").where(has_status(APPROVED))
+    transactions = feeds.current(TRANSACTIONS, "user_id", "merchant_id", "transaction_date", "status")
+    approved = transactions.where(has_status(APPROVED))
     days_and_merchants = approved.groupingSets(
         [["user_id", "transaction_date"], ["user_id", "merchant_id"]], "user_id", "transaction_date", "merchant_id"
     ).count()
@@ -66,7 +67,8 @@ def registration_cohort_retention(spark: SparkSession, data_dir: str) -> DataFra
         .agg(F.count("*").alias("active_users"))
         .where("months_since >= 0")
         .join(sizes, "cohort_month")
-        .selectExpr("cohort_month", "months_since", "cohort_size", "active_users", "active_users / cohort_size AS retention_rate")
+        .select("cohort_month", "months_since", "cohort_size", "active_users")
+        .withColumn("retention_rate", F.col("active_users") / F.col("cohort_size"))
     )
 
 

@@ -27,9 +27,8 @@ def approved_payments(feeds: Feeds, *columns: str) -> DataFrame:
 def star_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly volume, approvals, reversals and risk by channel group, merchant category and user segment."""
     feeds = open_feeds(spark, data_dir)
-    transactions = feeds.current(
-        TRANSACTIONS, "user_id", "merchant_id", "channel", "amount", "currency", "transaction_date", "status", "is_reverse"
-    )
+    dimension_keys = ["user_id", "merchant_id", "channel", "transaction_date"]
+    transactions = feeds.current(TRANSACTIONS, *dimension_keys, "amount", "currency", "status", "is_reverse")
     return (
         enrichment.with_merchant_codes(transactions, feeds.merchant_codes())
         .transform(enrichment.user_lookup(feeds.current(USERS, "segment")).attach_to)

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
@@ -17,6 +18,7 @@ from caudal.operators.protection import ENGINEERING
 from caudal.plans.access import protect_users
 from caudal.plans.cycle import run_cycle
 from caudal.plans.ingestion import run_load
+from caudal.plans.observability import publish_views
 from caudal.plans.star_schema import refresh_star
 from caudal.session import build_session
 from caudal.sources.declarations import USERS
@@ -28,6 +30,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in catalog.queries().items():
             print(f"{name:37}{inspect.getdoc(query).splitlines()[0]}")
     else:
+        logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+        logging.getLogger("caudal").setLevel(logging.INFO)
         options.run(SparkSession.getActiveSession() or build_session(options.master), options)
 
 
@@ -46,6 +50,12 @@ def _protect(spark: SparkSession, options: argparse.Namespace) -> None:
     protect_users(Lakehouse(spark, options.lakehouse).current(USERS), options.authorized_group)
 
 
+def _views(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the monitoring views and show how many rows each has."""
+    published = publish_views(Lakehouse(spark, options.lakehouse), options.report_date, database=options.database)
+    row_counts({view: spark.table(view) for view in published.values()}, "view_name", "total").show(truncate=False)
+
+
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
     """Refresh the dashboard's tables and show its headline figures."""
     report = LayerReport.of(open_feeds(spark, options.lakehouse), options.report_date)
@@ -62,7 +72,13 @@ def _cycle(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one query, and show its first rows or write all of them."""
-    result = catalog.queries()[options.name](spark, options.data_dir)
+    query = catalog.queries()[options.name]
+    if options.root is None:
+        result = query(spark, options.data_dir)
+    elif "root" in inspect.signature(query).parameters:
+        result = query(spark, options.data_dir, root=options.root)
+    else:
+        raise SystemExit(f"{options.name} stores no tables, so it takes no --root.")
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -80,15 +96,18 @@ def _parser() -> argparse.ArgumentParser:
         "--environment": {"default": "dev"},
         "--authorized-group": {"default": ENGINEERING, "help": "the group that may see personal data"},
         "--report-date": {"type": date.fromisoformat, "default": datetime.now(timezone.utc).date()},
+        "--database": {"help": "an existing database of the catalog (default: views for this run only)"},
+        "--root": {"help": "where the query stores its tables and progress (default: a new shared folder)"},
         "--output": {"help": "a new folder for the result as Parquet"},
     }
     commands = {
         "load": (_load, ["landing", "lakehouse", "--sources"]),
         "star": (_star, ["lakehouse"]),
         "protect": (_protect, ["lakehouse", "--authorized-group"]),
+        "views": (_views, ["lakehouse", "--report-date", "--database"]),
         "dashboard": (_dashboard, ["lakehouse", "--report-date"]),
         "cycle": (_cycle, ["landing", "root", "--environment", "--report-date", "--authorized-group"]),
-        "query": (_query, ["name", "data_dir", "--output"]),
+        "query": (_query, ["name", "data_dir", "--root", "--output"]),
     }
     parser = argparse.ArgumentParser(prog="caudal", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit has set it")

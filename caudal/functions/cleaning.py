@@ -1,12 +1,14 @@
 """Expressions that turn a sender's text into a clean, typed value. None of them can fail on a value."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from caudal import vocabulary as words
 
+Cleaning = Callable[[Column], Column]
+
 # Spellings of an amount once currency signs and spaces are gone: 2740.50, 2740,50 and 2,740.50.
 PLAIN_AMOUNT = r"-?(?:\d++\.?\d*+|\.\d++)"
 DECIMAL_COMMA_AMOUNT = r"\d++,\d{1,2}"
@@ -33,6 +35,11 @@ def text(raw: Column) -> Column:
     return F.when(~F.upper(trimmed).isin("", *words.MISSING_VALUE_WORDS), trimmed)
 
 
+def identifier(raw: Column) -> Column:
+    """Clean text that is usually an id. No word for a missing value has a hyphen, so an id skips that check."""
+    return F.when(raw.contains("-"), F.trim(raw)).otherwise(text(raw))
+
+
 def lower_text(raw: Column) -> Column:
     """Clean text in lower case."""
     return F.lower(text(raw))
@@ -43,6 +50,11 @@ def upper_text(raw: Column) -> Column:
     return F.upper(text(raw))
 
 
+def code(catalog: Iterable[str], cleaning: Cleaning) -> Cleaning:
+    """The cleaning of a coded field. Most values arrive just as the catalog spells them and need none."""
+    return lambda raw: F.when(raw.isin(*catalog), raw).otherwise(cleaning(raw))
+
+
 def amount(raw: Column) -> Column:
     """Money rounded to cents; null if the spelling is ambiguous or the number too large."""
     figures = F.regexp_replace(raw, "[^0-9,.-]+", "")

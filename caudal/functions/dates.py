@@ -15,11 +15,6 @@ def utc_date_sql(timestamp: str) -> str:
     return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / {SECONDS_PER_DAY})))"
 
 
-def utc_date(timestamp: str) -> Column:
-    """The UTC date of a timestamp column."""
-    return F.expr(utc_date_sql(timestamp))
-
-
 def utc_midnight(day: Column | date) -> Column:
     """The instant at which a date begins in UTC."""
     return F.timestamp_seconds(F.unix_date(F.lit(day)).cast("long") * SECONDS_PER_DAY)

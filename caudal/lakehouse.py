@@ -18,48 +18,62 @@ QUARANTINE = "silver.quarantine"
 ENRICHED = "gold.transactions_enriched"
 EVENT_LOG = "observability.event_log"
 
+Root = str | PathLike | None
+
 
 class Lakehouse:
     """All tables and stream checkpoints below one root.
 
-    ``on_commit`` is called with the table's name and the commit's label after each write.
+    Without a ``root`` it lies in a new folder below the cluster's shared one. ``on_commit`` is called with the
+    table's name and the commit's label after each write.
     """
 
-    def __init__(self, spark: SparkSession, root: str | PathLike, on_commit: Callable[[str, str], None] | None = None):
+    def __init__(self, spark: SparkSession, root: Root = None, on_commit: Callable[[str, str], None] | None = None):
         self.spark = spark
-        self.root = Location(spark, root)
+        self.root = new_workspace(spark, "lakehouse") if root is None else Location(spark, root)
         self._on_commit = on_commit
 
     @classmethod
-    def fresh(cls, spark: SparkSession) -> Lakehouse:
-        """An empty lakehouse in the cluster's shared folder, for a job that was given no root."""
-        return cls(spark, new_workspace(spark, "lakehouse").path)
+    def fresh(cls, spark: SparkSession, root: Root = None) -> Lakehouse:
+        """An empty lakehouse, for a job that appends whole tables and so can't continue an earlier run."""
+        lakehouse = cls(spark, root)
+        if lakehouse.root.names():
+            raise FileExistsError(f"This job starts from empty tables, but {lakehouse.root.path} is not empty.")
+        return lakehouse
 
     def raw(self, source: Source) -> AppendTable:
+        """The records as delivered, all text, with their audit columns."""
         return self.append_table(f"bronze.{source.name}")
 
     def changes(self, source: Source) -> AppendTable:
+        """Each record as an upsert event with its hash and sequence."""
         return self.append_table(f"bronze.{source.name}_changes")
 
     def valid_changes(self, source: Source) -> AppendTable:
+        """The typed events that pass every rule."""
         return self.append_table(f"bronze.{source.name}_valid_changes")
 
     def invalid_changes(self, source: Source) -> AppendTable:
+        """The typed events that break a rule, with their errors and original content."""
         return self.append_table(f"bronze.{source.name}_invalid_changes")
 
     def current(self, source: Source) -> KeyedTable:
+        """The latest valid version of every key."""
         return self.keyed_table(f"silver.{source.name}", [source.key], newer_version_wins)
 
     @property
     def quarantine(self) -> AppendTable:
+        """The rejected records of all sources."""
         return self.append_table(QUARANTINE)
 
     @property
     def enriched(self) -> KeyedTable:
+        """The current transactions with their merchant, user, calendar, channel and risk columns."""
         return self.keyed_table(ENRICHED, ["transaction_id"], newer_or_rewritten_wins)
 
     @property
     def event_log(self) -> AppendTable:
+        """What each run and batch did."""
         return self.append_table(EVENT_LOG)
 
     def data_tables(self) -> dict[str, AppendTable | KeyedTable]:
@@ -83,17 +97,21 @@ class Lakehouse:
         return self.root / "streams" / "checkpoints" / stream_name
 
     def location(self, name: str) -> Location:
+        """The folder of table ``layer.name``."""
         return self.root / name.replace(".", "/")
 
     def append_table(self, name: str) -> AppendTable:
+        """Any table that only grows."""
         return AppendTable(self.location(name), self._listener(name))
 
     def versioned_table(self, name: str) -> VersionedTable:
+        """Any table that is replaced as a whole."""
         return VersionedTable(self.location(name), self._listener(name))
 
     def keyed_table(
         self, name: str, key: Sequence[str], merge: Callable[[DataFrame, Sequence[str]], DataFrame] = last_write_wins
     ) -> KeyedTable:
+        """Any table with one row per key."""
         return KeyedTable(self.location(name), key, merge, self._listener(name))
 
     def _listener(self, name: str) -> Callable[[str], None] | None:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from caudal.feeds import open_feeds
 from caudal.functions.measures import ratio_or_zero
-from caudal.lakehouse import Lakehouse
+from caudal.lakehouse import Lakehouse, Root
 from caudal.monitoring.layers import REPORT_DATE, LayerReport, rejected_records
 from caudal.operators.frames import stack
 from caudal.session import concurrently
@@ -27,13 +27,16 @@ class Selection(NamedTuple):
     layers: Sequence[str] = ()
 
     def date_passes(self) -> Column:
+        """Whether a row passes the date filter."""
         day = F.col("event_date")
         return day.between(self.first_day or day, self.last_day or day)
 
     def layer_passes(self) -> Column:
+        """Whether a row passes the layer filter."""
         return F.col("layer").isin(*self.layers) if self.layers else F.lit(True)
 
     def apply(self, rows: DataFrame) -> DataFrame:
+        """The rows that pass both."""
         return rows.where(self.date_passes() & self.layer_passes())
 
 
@@ -50,16 +53,19 @@ class Dashboard:
         self._report = LayerReport(selection.apply(report.processed), selection.apply(report.rejected))
 
     def processed_by_layer(self) -> DataFrame:
+        """Processed records per date and layer."""
         return _total(self._report.processed, "processed_records", "event_date", "layer")
 
     def processed_by_flow(self) -> DataFrame:
+        """Processed records per layer and table."""
         return _total(self._report.processed, "processed_records", "layer", "flow_name")
 
     def rejected_by_day(self) -> DataFrame:
-        order = ["event_date", "layer", "source_name"]
-        return _total(self._report.rejected, "rejected_records", *order, "rejection_reason").orderBy(*order)
+        """Rejected records per date, layer, source and reason, ordered by the first three."""
+        return _by_day_and_reason(self._report.rejected)
 
     def rejected_by_source(self) -> DataFrame:
+        """Rejected records per source and reason."""
         return _by_source_and_reason(self._report.rejected)
 
     def rejection_rates(self) -> DataFrame:
@@ -68,6 +74,7 @@ class Dashboard:
         return self._report.rates().withColumn("chart_position", position).orderBy("chart_position")
 
     def rejection_trend(self) -> DataFrame:
+        """The mean rejection rate per date and layer."""
         return self._report.rates().groupBy("event_date", "layer").agg(F.avg("rejection_rate").alias("rejection_rate"))
 
     def filter_values(self) -> DataFrame:
@@ -105,13 +112,18 @@ class Dashboard:
             "rejection_trend": self.rejection_trend(),
             "filter_values": self.filter_values(),
         }
-        writes = [partial(lakehouse.versioned_table(f"dashboard.{name}").replace, rows) for name, rows in data_sets.items()]
-        return dict(zip(data_sets, concurrently(lakehouse.spark, *writes), strict=True))
 
+        def store(name: str) -> tuple[str, DataFrame]:
+            return name, lakehouse.versioned_table(f"dashboard.{name}").replace(data_sets[name])
 
-def dashboard_refresh_job(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+        return dict(concurrently(lakehouse.spark, *[partial(store, name) for name in data_sets]))
+
+
+def dashboard_refresh_job(
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE, root: Root = None
+) -> DataFrame:
     """Store every data set of the unfiltered dashboard and return its three headline figures."""
-    return _dashboard(spark, data_dir, report_date).refresh(Lakehouse.fresh(spark))["headline"]
+    return _dashboard(spark, data_dir, report_date).refresh(Lakehouse(spark, root))["headline"]
 
 
 def dashboard_processed_by_layer(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
@@ -129,6 +141,16 @@ def dashboard_rejected_by_source(spark: SparkSession, data_dir: str) -> DataFram
     return _by_source_and_reason(rejected_records(spark, data_dir))
 
 
+def dashboard_rejected_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected records per date, source and reason, in the order of the dashboard's table."""
+    return _by_day_and_reason(rejected_records(spark, data_dir))
+
+
+def dashboard_rejection_trend(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+    """The mean rejection rate per date and layer, for the unfiltered trend chart."""
+    return _dashboard(spark, data_dir, report_date).rejection_trend()
+
+
 def dashboard_layer_trend(
     spark: SparkSession, data_dir: str, selection: Selection = CLOSING_MONTH, report_date: date = REPORT_DATE
 ) -> DataFrame:
@@ -147,6 +169,11 @@ def _dashboard(spark: SparkSession, data_dir: str, report_date: date, selection:
     return Dashboard(LayerReport.of(open_feeds(spark, data_dir), report_date), selection)
 
 
+def _by_day_and_reason(rejected: DataFrame) -> DataFrame:
+    order = ["event_date", "layer", "source_name"]
+    return _total(rejected, "rejected_records", *order, "rejection_reason").orderBy(*order)
+
+
 def _by_source_and_reason(rejected: DataFrame) -> DataFrame:
     return _total(rejected, "rejected_records", "source_name", "rejection_reason")
 

@@ -27,17 +27,22 @@ class LayerReport(NamedTuple):
 
     @classmethod
     def of(cls, feeds: Feeds, report_date: date) -> LayerReport:
-        """Both views from one scan of each raw table."""
-        counted = checkpoint(_tally(feeds))
+        """Both views from one scan of each raw table.
+
+        The scan leaves one row per day and combination of rules. In one partition, those need no further shuffle.
+        """
+        counted = checkpoint(_tally(feeds)).coalesce(1)
         rejected = views.evaluate(views.REJECTED_RECORDS, rejections=counted.dropna(subset="rejection_reason"))
         return cls(_processed(counted, report_date), rejected)
 
     def summary(self) -> DataFrame:
+        """Processed and rejected totals per date and layer, in separate rows."""
         return views.evaluate(
             views.OBSERVABILITY_SUMMARY, processed_records_by_layer=self.processed, rejected_records=self.rejected
         )
 
     def rates(self) -> DataFrame:
+        """Both totals side by side, with their ratio."""
         return views.evaluate(views.REJECTION_RATE_BY_LAYER, observability_summary=self.summary())
 
 
@@ -76,6 +81,7 @@ def _tally(feeds: Feeds) -> DataFrame:
 
 
 def _processed(tally: DataFrame, report_date: date) -> DataFrame:
+    """The sizes that the ten main tables have once the tallied records are loaded."""
     measures = {}
     for source in SOURCES:
         own = f"source_name = '{source.name}'"
@@ -84,5 +90,8 @@ def _processed(tally: DataFrame, report_date: date) -> DataFrame:
         measures[f"silver.{source.name}"] = f"sum(keys) FILTER (WHERE {own})"
     measures[ENRICHED] = measures[f"silver.{TRANSACTIONS.name}"]
     sizes = tally.selectExpr(*[f"ifnull({measure}, 0) AS `{table}`" for table, measure in measures.items()])
-    table_sizes = sizes.unpivot([], None, "flow_name", "records")
-    return views.evaluate(views.PROCESSED_RECORDS_BY_LAYER, table_sizes=table_sizes, report_date=report_date.isoformat())
+    return views.evaluate(
+        views.PROCESSED_RECORDS_BY_LAYER,
+        table_sizes=sizes.unpivot([], None, "flow_name", "records"),
+        report_date=report_date.isoformat(),
+    )

@@ -45,12 +45,13 @@ FLOW_PROGRESS = f"""
     )
 """
 
+_EXPECTATIONS = "data_quality.expectations"
 QUALITY_EXPECTATIONS = f"""
     SELECT event_id, event_timestamp, event_date, progress.name AS flow_name, {_layer_sql("progress.name")} AS layer,
-           {member_json_sql("progress.data_quality.expectations", "details", "$.flow_progress.data_quality.expectations")}
+           {member_json_sql("progress." + _EXPECTATIONS, "details", "$.flow_progress." + _EXPECTATIONS)}
                AS expectations_json
     FROM {_progress_events_sql("name: STRING, data_quality: STRUCT<expectations: STRING>")}
-    WHERE progress.data_quality.expectations IS NOT NULL
+    WHERE progress.{_EXPECTATIONS} IS NOT NULL
 """
 
 # $table_sizes has a flow_name and its records. The report date labels the counts; it selects nothing.

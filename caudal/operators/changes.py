@@ -5,7 +5,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caudal.functions.dates import utc_date
+from caudal.functions.dates import utc_date_sql
 from caudal.sources.declarations import Source
 
 AUDIT_COLUMNS = ("source_file", "ingested_at", "load_date")
@@ -16,8 +16,8 @@ UPSERT = "UPSERT"
 
 def audit(records: DataFrame, source: Source) -> DataFrame:
     """Add each record's uncleaned content as JSON, without its nulls, and the date it was loaded."""
-    content = F.to_json(F.struct(*source.columns), {"ignoreNullFields": "true"})
-    return records.withColumns({"raw_record": content, "load_date": utc_date("ingested_at")})
+    content = f"to_json(struct({', '.join(source.columns)}), map('ignoreNullFields', 'true'))"
+    return records.selectExpr("*", f"{content} AS raw_record", f"{utc_date_sql('ingested_at')} AS load_date")
 
 
 def as_changes(audited: DataFrame) -> DataFrame:

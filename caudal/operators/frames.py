@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -33,14 +33,3 @@ def measured(action: Callable[[DataFrame], object], rows: DataFrame, aggregate:
     observation = Observation()
     result = action(rows.observe(observation, F.expr(f"{aggregate} AS measure")))
     return result, observation.get["measure"]
-
-
-def keep_computed(rows: DataFrame, condition: Column) -> DataFrame:
-    """The rows that meet a condition on computed columns.
-
-    Catalyst pushes an ordinary filter below the projections that feed it and copies their expressions
-    into every place that uses them. For cleaned columns this parses each value several times and
-    triples the cost of a scan. Exploding a one-element or null array keeps the same rows, stays where
-    it is written, and still lets column pruning and filters on stored columns reach the scan.
-    """
-    return rows.withColumn("kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("kept")

@@ -4,7 +4,7 @@ Every choice is an aggregate. Each task reduces its own rows before the shuffle,
 of all rows sends one row per task and no task ever holds all of its versions.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,17 +20,18 @@ INSERT, UPDATE, UNCHANGED = "insert", "update", "unchanged"
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str] = SEQUENCE) -> DataFrame:
     """Each key's last row in that order, whole: its nulls are not filled from other rows."""
-    return _pick(F.max, rows, key, order)
+    return _pick("max", rows, key, order)
 
 
 def earliest(rows: DataFrame, key: Sequence[str], order: Sequence[str] = SEQUENCE) -> DataFrame:
     """Each key's first row in that order, whole."""
-    return _pick(F.min, rows, key, order)
+    return _pick("min", rows, key, order)
 
 
 def winners(valid: DataFrame, source: Source) -> DataFrame:
     """Each key's latest valid change, as a current table stores it. The hash stays to judge late arrivals."""
-    return latest(valid.select(*source.typed_columns, *AUDIT_COLUMNS, "processed_at", "record_hash"), [source.key])
+    versions = valid.selectExpr(*source.typed_columns, *AUDIT_COLUMNS, "processed_at", "record_hash")
+    return latest(versions, [source.key])
 
 
 def merge_action() -> Column:
@@ -54,7 +55,7 @@ def last_write_wins(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return latest(rows, key, ["version"])
 
 
-def _pick(extreme: Callable[[Column], Column], rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _pick(extreme: str, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     rest = [column for column in rows.columns if column not in (*key, *order)]
-    picked = rows.groupBy(*key).agg(extreme(F.struct(*order, *rest)).alias("picked"))
+    picked = rows.groupBy(*key).agg(F.expr(f"{extreme}(struct({', '.join([*order, *rest])})) AS picked"))
     return picked.selectExpr(*[column if column in key else f"picked.{column}" for column in rows.columns])

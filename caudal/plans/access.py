@@ -11,7 +11,7 @@ from dataclasses import asdict, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from caudal.feeds import open_feeds
-from caudal.lakehouse import Lakehouse
+from caudal.lakehouse import Lakehouse, Root
 from caudal.operators.enrichment import ENRICHED_COLUMNS, MERCHANT_ATTRIBUTES, USER_ATTRIBUTES, Enricher
 from caudal.operators.frames import stack
 from caudal.operators.protection import ENGINEERING, PERSONAL_DATA_MASKS, Policy
@@ -66,9 +66,11 @@ def protect_users(table: VersionedTable, authorized_group: str = ENGINEERING) ->
     return protected
 
 
-def secured_users_job(spark: SparkSession, data_dir: str, authorized_group: str = ENGINEERING) -> DataFrame:
+def secured_users_job(
+    spark: SparkSession, data_dir: str, authorized_group: str = ENGINEERING, root: Root = None
+) -> DataFrame:
     """What an authorized and a risk caller see of the stored users: under the masks, then with the row filter too."""
-    table = Lakehouse.fresh(spark).current(USERS)
+    table = Lakehouse.fresh(spark, root).current(USERS)
     table.replace(open_feeds(spark, data_dir).current(USERS))
     protected = ProtectedTable(table)
 

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from caudal.feeds import Feeds
-from caudal.lakehouse import Lakehouse
+from caudal.lakehouse import Lakehouse, Root
 from caudal.operators.changes import AUDIT_COLUMNS, as_changes, audit, clean
 from caudal.operators.frames import stack
 from caudal.operators.validation import invalid_changes, valid_changes
@@ -28,24 +28,24 @@ def ingest_files(lakehouse: Lakehouse, inlet: Inlet, source: Source) -> None:
     run_flows(lakehouse, Flow(f"{source.name}_files", inlet.stream(source), write))
 
 
-def ingest_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_transaction_files(spark: SparkSession, data_dir: str, root: Root = None) -> DataFrame:
     """The all-text raw table loaded from the comma-separated transaction files."""
-    return _ingested(spark, data_dir, TRANSACTIONS)
+    return _ingested(spark, data_dir, TRANSACTIONS, root)
 
 
-def ingest_merchant_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_merchant_files(spark: SparkSession, data_dir: str, root: Root = None) -> DataFrame:
     """The all-text raw table loaded from the JSON merchant files."""
-    return _ingested(spark, data_dir, MERCHANTS)
+    return _ingested(spark, data_dir, MERCHANTS, root)
 
 
-def ingest_user_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_user_files(spark: SparkSession, data_dir: str, root: Root = None) -> DataFrame:
     """The all-text raw table loaded from the pipe-separated user files."""
-    return _ingested(spark, data_dir, USERS)
+    return _ingested(spark, data_dir, USERS, root)
 
 
-def change_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_events(spark: SparkSession, data_dir: str, root: Root = None) -> DataFrame:
     """Store each source's records as upsert events, and return the events of all three."""
-    feeds, lakehouse = Feeds(spark, data_dir), Lakehouse.fresh(spark)
+    feeds, lakehouse = Feeds(spark, data_dir), Lakehouse.fresh(spark, root)
 
     def store(source: Source) -> tuple[str, DataFrame]:
         stored = lakehouse.changes(source).append(as_changes(audit(feeds.raw(source), source)), BACKFILL.label)
@@ -70,23 +70,23 @@ def typed_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return _typed(spark, data_dir, USERS)
 
 
-def validated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def validated_transactions(spark: SparkSession, data_dir: str, root: Root = None) -> DataFrame:
     """Store the valid and the invalid transaction changes, and return both with the rules they break."""
-    return _validated(spark, data_dir, TRANSACTIONS)
+    return _validated(spark, data_dir, TRANSACTIONS, root)
 
 
-def validated_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+def validated_merchants(spark: SparkSession, data_dir: str, root: Root = None) -> DataFrame:
     """Store the valid and the invalid merchant changes, and return both with the rules they break."""
-    return _validated(spark, data_dir, MERCHANTS)
+    return _validated(spark, data_dir, MERCHANTS, root)
 
 
-def validated_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def validated_users(spark: SparkSession, data_dir: str, root: Root = None) -> DataFrame:
     """Store the valid and the invalid user changes, and return both with the rules they break."""
-    return _validated(spark, data_dir, USERS)
+    return _validated(spark, data_dir, USERS, root)
 
 
-def _ingested(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
-    lakehouse = Lakehouse.fresh(spark)
+def _ingested(spark: SparkSession, data_dir: str, source: Source, root: Root) -> DataFrame:
+    lakehouse = Lakehouse(spark, root)
     ingest_files(lakehouse, LandingTable(landing_files_table(spark, data_dir)), source)
     return lakehouse.raw(source).read().drop("raw_record")
 
@@ -96,8 +96,8 @@ def _typed(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
     return clean(records, source).select(*source.typed_columns, *AUDIT_COLUMNS)
 
 
-def _validated(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
-    validated, lakehouse = Feeds(spark, data_dir).validated(source), Lakehouse.fresh(spark)
+def _validated(spark: SparkSession, data_dir: str, source: Source, root: Root) -> DataFrame:
+    validated, lakehouse = Feeds(spark, data_dir).validated(source), Lakehouse.fresh(spark, root)
     valid, invalid = concurrently(
         spark,
         lambda: lakehouse.valid_changes(source).append(valid_changes(validated, source), BACKFILL.label),

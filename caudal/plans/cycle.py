@@ -9,7 +9,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caudal.lakehouse import ENRICHED, Lakehouse
+from caudal.lakehouse import ENRICHED, Lakehouse, Root
 from caudal.monitoring.layers import REPORT_DATE
 from caudal.operators.frames import row_counts
 from caudal.operators.protection import ENGINEERING
@@ -75,8 +75,8 @@ def with_retries(step: Callable[[], Result], wait_seconds: float) -> Result:
 
 
 def operating_cycle_job(
-    spark: SparkSession, data_dir: str, environment: str = "dev", report_date: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, environment: str = "dev", report_date: date = REPORT_DATE, root: Root = None
 ) -> DataFrame:
-    """Run one cycle over all landing files into a new lakehouse."""
-    landing = landing_files_table(spark, data_dir).location.path
-    return run_cycle(spark, landing, Lakehouse.fresh(spark).root.path, environment, report_date, retry_wait_seconds=0)
+    """Run one cycle over the landing files, and count the rows of its main outputs."""
+    landing, output = landing_files_table(spark, data_dir).location.path, Lakehouse(spark, root).root.path
+    return run_cycle(spark, landing, output, environment, report_date, retry_wait_seconds=0)

@@ -157,8 +157,8 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _outcomes(feeds: Feeds, *sources: Source) -> DataFrame:
     """Every record of these sources, reduced to its cleaned key, its verdict and when it was loaded."""
+    kept = ["is_valid", "ingested_at", "load_date"]
     narrowed = {
-        source.name: feeds.validated(source).selectExpr(f"{source.key} AS record_key", "is_valid", "ingested_at", "load_date")
-        for source in sources
+        source.name: feeds.validated(source).selectExpr(f"{source.key} AS record_key", *kept) for source in sources
     }
     return stack(narrowed, "source_name")

@@ -31,7 +31,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, hot_share: float = HOT_S
     keys = (
         open_feeds(spark, data_dir)
         .raw(TRANSACTIONS)
-        .select(merge_lane(), *[cleaning.text(F.col(column)).alias(column) for column in KEY_COLUMNS])
+        .select(merge_lane(), *[cleaning.identifier(F.col(column)).alias(column) for column in KEY_COLUMNS])
         .unpivot("lane", list(KEY_COLUMNS), "key_column", "key_value")
     )
     return (
@@ -71,5 +71,6 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             distinct_estimate("sketch").alias("distinct_values"),
         )
     )
-    declared = {source.name: spark.range(1).select(F.explode(F.lit(source.columns)).alias("column_name")) for source in SOURCES}
+    # An empty feed has no cells, but its columns are listed all the same.
+    declared = {source.name: spark.tvf.explode(F.lit(source.columns)).toDF("column_name") for source in SOURCES}
     return stack(declared, "source_name").join(profile, column, "left").fillna(0, [*counts, "distinct_values"])

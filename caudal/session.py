@@ -25,8 +25,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     defaults = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording the call site of every column expression makes building a plan several times slower.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A load runs the same stages in every batch and stream. These two let it compile each of them once.
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 

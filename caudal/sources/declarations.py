@@ -3,11 +3,9 @@
 Everything downstream is driven by these declarations.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column
-
 from caudal import vocabulary as words
 from caudal.functions import cleaning
 
@@ -25,7 +23,7 @@ class Source:
 
     name: str
     file_format: str
-    fields: Mapping[str, Callable[[Column], Column]]
+    fields: Mapping[str, cleaning.Cleaning]
     rules: Mapping[str, str]
     folder_column: str
     delimiter: str | None = None
@@ -34,14 +32,17 @@ class Source:
 
     @property
     def columns(self) -> list[str]:
+        """The business columns as they are delivered."""
         return list(self.fields)
 
     @property
     def typed_columns(self) -> list[str]:
+        """The business columns after cleaning, the derived ones included."""
         return [*self.fields, *self.derived]
 
     @property
     def key(self) -> str:
+        """The column that the versions of one record share."""
         return self.columns[0]
 
 
@@ -60,16 +61,16 @@ TRANSACTIONS = Source(
     delimiter=",",
     folder_column="transaction_date",
     fields={
-        "transaction_id": cleaning.text,
-        "user_id": cleaning.text,
-        "merchant_id": cleaning.text,
-        "channel": cleaning.lower_text,
-        "transaction_type": cleaning.lower_text,
+        "transaction_id": cleaning.identifier,
+        "user_id": cleaning.identifier,
+        "merchant_id": cleaning.identifier,
+        "channel": cleaning.code(words.CHANNELS, cleaning.lower_text),
+        "transaction_type": cleaning.code(words.TRANSACTION_TYPES, cleaning.lower_text),
         "amount": cleaning.amount,
-        "currency": cleaning.upper_text,
+        "currency": cleaning.code(words.CURRENCIES, cleaning.upper_text),
         "transaction_date": cleaning.calendar_date,
-        "status": cleaning.lower_text,
-        "reference_id": cleaning.text,
+        "status": cleaning.code(words.TRANSACTION_STATUSES, cleaning.lower_text),
+        "reference_id": cleaning.identifier,
     },
     derived={"is_reverse": f"transaction_type = '{words.REVERSAL}'"},
     rules={

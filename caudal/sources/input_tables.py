@@ -73,13 +73,13 @@ class InputTable:
         return rows.repartition(tasks, F.col("_metadata.row_index"))
 
     def _pieces(self, workspace: Location) -> Location:
+        """A folder with the file's rows in enough files to keep the cores busy in each batch."""
         folder = workspace / self.location.name
         if not folder.exists():
             tasks = math.ceil(self.location.size() / BACKLOG_BATCHES / SMALLEST_TASK_BYTES)
             pieces = BACKLOG_BATCHES * min(tasks, self.spark.sparkContext.defaultParallelism)
-            piece = f"int(_metadata.row_index * {pieces} DIV {max(self.scan().count(), 1)}) AS piece"
-            draft = folder.draft()
-            self.scan().selectExpr("*", piece).repartitionById(pieces, "piece").drop("piece").write.parquet(draft.path)
+            rows, draft = self.scan(), folder.draft()
+            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(draft.path)
             # Streams take files by modification time.
             names = draft.names()
             for moment, name in enumerate(names, start=int(time.time()) - len(names)):

@@ -13,7 +13,7 @@ HIDDEN_PREFIXES = ("_", ".")
 
 
 class Location:
-    """A file or folder, with the few file system calls that the tables need. It cannot delete."""
+    """A file or folder, with the few file system calls that the tables need."""
 
     def __init__(self, spark: SparkSession, path: str | PathLike):
         self.spark = spark
@@ -58,6 +58,13 @@ class Location:
         """An unused place nearby that readers skip, in which to prepare what will be renamed to this one."""
         return self.parent / "_staging" / uuid4().hex
 
+    def temporary_folder(self, purpose: str) -> Location:
+        """Make a new folder below this one. It is removed when the Spark application ends."""
+        folder = self / f"{purpose}-{uuid4().hex}"
+        self._file_system.mkdirs(folder._hadoop_path)
+        self._file_system.deleteOnExit(folder._hadoop_path)
+        return folder
+
     def rename(self, target: Location) -> None:
         """Move to a name that is still free, in one atomic step."""
         self._file_system.mkdirs(target._hadoop_path.getParent())

@@ -8,6 +8,7 @@ DataFrame keeps showing the state in which it was read.
 """
 
 import json
+import logging
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -30,6 +31,8 @@ COMPACTION_COMMITS = 32
 # What the 64-bit hash of one key costs in a broadcast hash table.
 BYTES_PER_KEY_HASH = 64
 
+logger = logging.getLogger(__name__)
+
 
 class Table:
     """What all tables share. ``on_commit`` is called with the label of each new commit."""
@@ -51,6 +54,7 @@ class Table:
         _, count = measured(lambda out: out.write.parquet(staging.path, partitionBy=list(partition_by) or None), rows)
         (staging / SUMMARY_FILE).write_text(json.dumps({"rows": count, "schema": rows.schema.jsonValue()}))
         staging.rename(self.location / folder)
+        logger.info("Wrote %d rows to %s as %s.", count, self.location.path, label)
         if self._on_commit:
             self._on_commit(label)
 

@@ -15,17 +15,17 @@ _choosing_folder = threading.Lock()
 
 
 def new_workspace(spark: SparkSession, purpose: str) -> Location:
-    """An unused folder below the shared one."""
-    return Location(spark, _shared_folder(spark)) / f"{purpose}-{uuid4().hex}"
+    """An unused folder below the shared one, for results that outlast the application."""
+    return _shared_folder(spark) / f"{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a Parquet table, for results that are large or read in part.
+    """Compute rows once into a temporary Parquet table, for results that are large or read in part.
 
     Unlike a checkpoint, the table tells the optimizer its true size, which keeps the estimates
     of iterated joins from growing without bound.
     """
-    path = new_workspace(rows.sparkSession, "rows").path
+    path = (_shared_folder(rows.sparkSession).temporary_folder("scratch") / "rows").path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -36,14 +36,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def _shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     with _choosing_folder:
         if context.getCheckpointDir() is None:
             folder = configured or _private_folder(context.master)
             context.setCheckpointDir(folder)
-    return configured or context.getCheckpointDir()
+    return Location(spark, configured or context.getCheckpointDir())
 
 
 def _private_folder(master: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.functions.cleaning import calendar_date
-from caudal.lakehouse import Lakehouse
+from caudal.lakehouse import Lakehouse, Root
 from caudal.operators.changes import AUDIT_COLUMNS, as_changes, audit
 from caudal.operators.frames import union_all
 from caudal.operators.validation import invalid_changes, quarantine_rows, valid_changes, validate, validate_records
@@ -14,7 +14,7 @@ from caudal.session import concurrently
 from caudal.sources.declarations import TRANSACTIONS, Source
 from caudal.sources.input_tables import InputTable
 from caudal.storage.tables import AppendTable
-from caudal.streaming.flows import Batch, Flow, raw_stream, raw_streams, run_flows
+from caudal.streaming.flows import Batch, Flow, keep_appended, raw_stream, raw_streams, run_flows
 
 
 def route_changes(lakehouse: Lakehouse, source: Source, records: DataFrame) -> None:
@@ -33,7 +33,7 @@ def route_changes(lakehouse: Lakehouse, source: Source, records: DataFrame) -> N
         )
 
     events = as_changes(audit(records, source))
-    run_flows(lakehouse, Flow(f"{source.name}_changes", events, lambda rows, batch: changes.append(rows, batch.label)))
+    keep_appended(lakehouse, f"{source.name}_changes", events, changes)
     stored_events = InputTable(changes.location, events.schema).stream()
     run_flows(lakehouse, Flow(f"{source.name}_validation", stored_events, split))
 
@@ -44,7 +44,7 @@ def keep_quarantine(lakehouse: Lakehouse, streams: Mapping[Source, DataFrame]) -
         quarantine_rows(invalid_changes(validate_records(records, source), source), source)
         for source, records in streams.items()
     )
-    run_flows(lakehouse, Flow("quarantine", rejected, lambda rows, batch: lakehouse.quarantine.append(rows, batch.label)))
+    keep_appended(lakehouse, "quarantine", rejected, lakehouse.quarantine)
 
 
 def keep_distinct_transactions(lakehouse: Lakehouse, records: DataFrame) -> AppendTable:
@@ -72,23 +72,23 @@ def keep_distinct_transactions(lakehouse: Lakehouse, records: DataFrame) -> Appe
     return table
 
 
-def stream_valid_transaction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_valid_transaction_changes(spark: SparkSession, data_dir: str, root: Root = None) -> DataFrame:
     """The stored valid changes after streaming all raw transactions through the change table."""
-    lakehouse = Lakehouse.fresh(spark)
+    lakehouse = Lakehouse(spark, root)
     route_changes(lakehouse, TRANSACTIONS, raw_stream(lakehouse, data_dir, TRANSACTIONS))
     valid = lakehouse.valid_changes(TRANSACTIONS).read()
     return valid.select(*TRANSACTIONS.typed_columns, "cdc_operation", "sequence_ts", "record_hash", *AUDIT_COLUMNS)
 
 
-def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quarantine(spark: SparkSession, data_dir: str, root: Root = None) -> DataFrame:
     """The stored quarantine after streaming all three raw tables."""
-    lakehouse = Lakehouse.fresh(spark)
+    lakehouse = Lakehouse(spark, root)
     keep_quarantine(lakehouse, raw_streams(lakehouse, data_dir))
     return lakehouse.quarantine.read().drop("quality_errors", "processed_at")
 
 
-def stream_distinct_transaction_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_distinct_transaction_records(spark: SparkSession, data_dir: str, root: Root = None) -> DataFrame:
     """Every distinct raw transaction record once, however often it was delivered."""
-    lakehouse = Lakehouse.fresh(spark)
+    lakehouse = Lakehouse(spark, root)
     table = keep_distinct_transactions(lakehouse, raw_stream(lakehouse, data_dir, TRANSACTIONS))
     return table.read().drop("business_day")

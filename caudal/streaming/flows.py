@@ -13,7 +13,7 @@ from caudal.operators.frames import empty_like
 from caudal.session import concurrently
 from caudal.sources.declarations import SOURCES, Source
 from caudal.sources.input_tables import raw_table
-from caudal.storage.tables import KeyedTable
+from caudal.storage.tables import AppendTable, KeyedTable
 
 
 class Batch(NamedTuple):
@@ -51,6 +51,11 @@ def run_flows(lakehouse: Lakehouse, *flows: Flow) -> None:
             flow.write(empty_like(flow.stream), Batch(flow.name, None))
 
 
+def keep_appended(lakehouse: Lakehouse, name: str, stream: DataFrame, table: AppendTable) -> None:
+    """Run a stream and append each of its rows exactly once."""
+    run_flows(lakehouse, Flow(name, stream, lambda rows, batch: table.append(rows, batch.label)))
+
+
 def keep_aggregate(lakehouse: Lakehouse, name: str, aggregate: DataFrame, table: KeyedTable) -> None:
     """Run a streaming aggregate and upsert the groups that each batch changes."""
 

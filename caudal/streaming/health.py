@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caudal.lakehouse import Lakehouse
+from caudal.lakehouse import Lakehouse, Root
 from caudal.monitoring.events import progress_events, rule_totals
 from caudal.monitoring.run_log import RunLog, count_outcomes, validation_progress
 from caudal.operators.frames import stack
@@ -82,21 +82,21 @@ def log_validation(lakehouse: Lakehouse, streams: Mapping[Source, DataFrame]) ->
     run_flows(lakehouse, *flows)
 
 
-def stream_rejection_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rejection_alerts(spark: SparkSession, data_dir: str, root: Root = None) -> DataFrame:
     """Every source's 24-hour periods with their rejection rate, after streaming all three raw tables."""
-    lakehouse = Lakehouse.fresh(spark)
+    lakehouse = Lakehouse(spark, root)
     return keep_rejection_alerts(lakehouse, raw_streams(lakehouse, data_dir)).read()
 
 
-def stream_flow_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_flow_status(spark: SparkSession, data_dir: str, root: Root = None) -> DataFrame:
     """The status board after streaming the whole event log."""
-    lakehouse = Lakehouse.fresh(spark)
+    lakehouse = Lakehouse(spark, root)
     events = event_log_table(spark, data_dir).stream_in_steps(lakehouse.stream_inputs)
     return keep_flow_status(lakehouse, events).read()
 
 
-def run_metrics_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_metrics_events(spark: SparkSession, data_dir: str, root: Root = None) -> DataFrame:
     """Passed and failed records per rule, totalled from the events that streaming the raw tables logs."""
-    lakehouse = Lakehouse.fresh(spark)
+    lakehouse = Lakehouse(spark, root)
     log_validation(lakehouse, raw_streams(lakehouse, data_dir))
     return rule_totals(lakehouse.event_log.read())

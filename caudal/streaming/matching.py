@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.functions.dates import MICROS_PER_HOUR
-from caudal.lakehouse import Lakehouse
+from caudal.lakehouse import Lakehouse, Root
 from caudal.operators.joins import salted_join
 from caudal.operators.validation import valid_changes, validate_records
 from caudal.sources.declarations import TRANSACTIONS
@@ -78,9 +78,9 @@ def match(seen: DataFrame, reach: int) -> DataFrame:
     return _first_match(pairs, ["reversal_id", "original_id"])
 
 
-def stream_reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reversal_matching(spark: SparkSession, data_dir: str, root: Root = None) -> DataFrame:
     """Each reversal with the transaction it undoes, if both were loaded within thirty days of each other."""
-    lakehouse = Lakehouse.fresh(spark)
+    lakehouse = Lakehouse(spark, root)
     return keep_reversal_matches(lakehouse, raw_stream(lakehouse, data_dir, TRANSACTIONS)).read()
 
 

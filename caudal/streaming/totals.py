@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.functions.measures import has_status, indicator, is_approved_payment, total_amount
-from caudal.lakehouse import Lakehouse
+from caudal.lakehouse import Lakehouse, Root
 from caudal.operators.versions import UNCHANGED, merge_action
+from caudal.session import concurrently
 from caudal.sources.declarations import TRANSACTIONS
 from caudal.storage.tables import KeyedTable
 from caudal.streaming.current import batch_winners
@@ -30,8 +31,7 @@ def keep_daily_totals(lakehouse: Lakehouse, records: DataFrame) -> None:
         totals.upsert(adjustments(current.with_old_rows(batch.label)), batch.label)
 
     run_flows(lakehouse, Flow("merchant_daily_totals", records, write))
-    current.compact()
-    totals.compact()
+    concurrently(lakehouse.spark, current.compact, totals.compact)
 
 
 def adjustments(upserted: DataFrame) -> DataFrame:
@@ -59,9 +59,9 @@ def daily_totals(lakehouse: Lakehouse) -> DataFrame:
     return _totals_table(lakehouse).read().where("transaction_count > 0").withColumn("net_amount", net_amount)
 
 
-def stream_merchant_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_merchant_daily_totals(spark: SparkSession, data_dir: str, root: Root = None) -> DataFrame:
     """Counts and amounts per merchant, business date and currency after streaming all raw transactions."""
-    lakehouse = Lakehouse.fresh(spark)
+    lakehouse = Lakehouse(spark, root)
     keep_daily_totals(lakehouse, raw_stream(lakehouse, data_dir, TRANSACTIONS))
     return daily_totals(lakehouse)
 

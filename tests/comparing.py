@@ -45,9 +45,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def _split(table: pa.Table, inexact: list[str]) -> list[tuple[tuple, tuple]]:
+    exact = [name for name in table.column_names if name not in inexact]
     rows = [
-        (tuple(_plain(value) for name, value in row.items() if name not in inexact), tuple(row[name] for name in inexact))
-        for row in table.to_pylist()
+        (tuple(_plain(row[name]) for name in exact), tuple(row[name] for name in inexact)) for row in table.to_pylist()
     ]
     return sorted(rows, key=lambda row: _sortable(row[0] + row[1])) if inexact else rows
 

@@ -20,7 +20,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC, so that any date that depends on the session's zone comes out wrong.
         "spark.sql.session.timeZone": "America/Lima",
-        "spark.sql.codegen.cache.maxEntries": "5000",
+        # The tests run thousands of tiny jobs, which end before the JVM's optimizing compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
     }

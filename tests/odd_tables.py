@@ -18,7 +18,8 @@ ODD_VALUES = {
     "amount": ["$ 2,740", "2740,5", "2e3", "2.740,50", "-2,740", "0.004", "0.005", ".5", "5.", ".", "-", "1.2.3"]
     + ["9999999999999999.99", "9999999999999999.995", "9" * 50, "0" * 50 + "1", "1." + "4" * 50],
     "currency": ["usd", "EUR"],
-    "transaction_date": ["29/02/2024", "2023-02-29", "2024/12/30", "31-12-2099", "2024-1-5", "2024-01/05", "0000-01-01"],
+    "transaction_date": ["29/02/2024", "2023-02-29", "2024/12/30", "31-12-2099"]
+    + ["2024-1-5", "2024-01/05", "0000-01-01"],
     "status": ["ACTIVE", "suspended", "inactive", "Pendiente"],
     "reference_id": ["TXN-" + "9" * 3000],
     "category": ["Educación", " MODA"],
@@ -44,7 +45,8 @@ def write_odd_tables(folder: Path) -> str:
 
 def _moment(dice: random.Random):
     """Few distinct instants around the turn of the year, so that versions tie and fall on UTC midnight."""
-    return at("2025-01-01") + timedelta(days=dice.choice([-200, -31, -30, -1, 0, 1, 29, 30, 89]), hours=dice.choice([0, 3]))
+    days = dice.choice([-200, -31, -30, -1, 0, 1, 29, 30, 89])
+    return at("2025-01-01") + timedelta(days=days, hours=dice.choice([0, 3]))
 
 
 def _spoiled(build, columns, first_number):
@@ -91,12 +93,15 @@ def _merchants(dice: random.Random) -> list[dict]:
 
 
 def _users(dice: random.Random) -> list[dict]:
+    segments, phones = ["vip", "new", None], ["1", None]
     rows = [
-        user(dice.randrange(1, 14), _moment(dice), segment=dice.choice(["vip", "new", None]), phone=dice.choice(["1", None]))
+        user(dice.randrange(1, 14), _moment(dice), segment=dice.choice(segments), phone=dice.choice(phones))
         for _ in range(50)
     ]
     order = dice.sample(range(100, 112), 12)
-    chain = [user(n, document_id=f"D{place // 2}", email=f"{(place + 1) // 2}@e.example") for place, n in enumerate(order)]
+    chain = [
+        user(n, document_id=f"D{place // 2}", email=f"{(place + 1) // 2}@e.example") for place, n in enumerate(order)
+    ]
     filler = [user(n, phone="999999999") for n in range(200, 300)]
     across_columns = [user(400, document_id="same"), user(401, email="same")]
     return rows + rows[:5] + chain + filler + across_columns + _spoiled(user, USERS.columns, 1000)
@@ -112,6 +117,7 @@ def _landing_files() -> list[dict]:
         return {column: merchant(number)[column] for column in MERCHANTS.columns} | members
 
     ragged = [header, line(4) + ",x,y", line(5) + ",", line(6)[:40], header, "TOTAL,3", ",,,,,,,,,"]
+    untyped = shop(2, status=True, merchant_name=7, country="")
     texts = {
         "transactions/plain.csv": f"{header}\n{line(1)}\n{line(1)}\n{line(2, 'gratis')}",
         "transactions/again.csv": f"{header}\n{line(1)}\n{line(1)}\n{line(2, 'gratis')}",
@@ -124,7 +130,7 @@ def _landing_files() -> list[dict]:
         "transactions/long.csv": "\n".join([header, *[line(10 + n % 700, n) for n in range(2000)]]),
         "users/a.txt": "|".join(reversed(USERS.columns)) + '\n10/05/2024|vip|PE|1|e|d|"Ana | Sol"|USR-000001\n|x\n',
         "users/quotes.txt": 'user_id|full_name|registration_date\nU1|Ana "Sol" Luz\\|2024-05-10\nU2| |2024-05-10',
-        "merchants/array.json": json.dumps([shop(1), shop(1), shop(2, status=True, merchant_name=7, country="")], indent=2),
+        "merchants/array.json": json.dumps([shop(1), shop(1), untyped], indent=2),
         "merchants/object.json": " " + json.dumps(shop(3, sede={"piso": [1]}, Risk_Level="alto", nota=None)),
         "merchants/escapes.json": json.dumps([shop(4, merchant_name='Ñ "🙂"\n', nota=None), {}]),
         "merchants/cut.json": json.dumps([shop(5), shop(6)])[:-30],
@@ -140,7 +146,10 @@ def _landing_files() -> list[dict]:
         "settlements/b.csv": "lote;monto\n1;2",
         "Transactions/a.csv": f"{header}\n{line(1)}",
     }
-    return [landing_file(path, text, at("2025-03-30") + timedelta(days=n // 2 % 2)) for n, (path, text) in enumerate(texts.items())]
+    return [
+        landing_file(path, text, at("2025-03-30") + timedelta(days=n // 2 % 2))
+        for n, (path, text) in enumerate(texts.items())
+    ]
 
 
 def _events(dice: random.Random) -> list[dict]:
@@ -157,7 +166,8 @@ def _events(dice: random.Random) -> list[dict]:
             "status": dice.choice(["RUNNING", "COMPLETED", "FAILED", "failed", None]),
             "metrics": dice.choice([{"num_output_rows": count(), "num_input_rows": count()}] * 4 + [{}, None, "x", 5]),
             "data_quality": dice.choice(
-                [{"expectations": value} for value in ([check(), 3, None, [check()], check()], [], check(), None, "x")] + [7]
+                [{"expectations": value} for value in ([check(), 3, None, [check()], check()], [], check(), None, "x")]
+                + [7]
             ),
         }
         text = json.dumps({kind: {name: value for name, value in members.items() if dice.random() < 0.9}}, indent=1)

@@ -91,7 +91,11 @@ def test_dates_agree_with_python_on_random_spellings(spark):
 
     dice, texts = random.Random(1), set()
     for _ in range(5000):
-        parts = [str(dice.randrange(1896, 2104)), f"{dice.randrange(14):02}", f"{dice.randrange(33):0{dice.choice('122')}}"]
+        parts = [
+            str(dice.randrange(1896, 2104)),
+            f"{dice.randrange(14):02}",
+            f"{dice.randrange(33):0{dice.choice('122')}}",
+        ]
         first, second, third = dice.sample(parts, 3)
         texts.add(first + dice.choice("-/.") + second + dice.choice("-/") + third)
     assert evaluate(spark, cleaning.calendar_date, texts) == {text: parse(text) for text in texts}

@@ -1,5 +1,6 @@
 """What the maintenance jobs promise beyond their result: the stored state, and that repeating them is harmless."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -12,12 +13,12 @@ from caudal.operators.star import STAR_TABLES
 from caudal.plans import cycle
 from caudal.plans.access import ProtectedTable
 from caudal.plans.gold import repair_enriched
-from caudal.plans.silver import RESENT_SINCE, YEAR_START, merge_delivery, write_in_folders
+from caudal.plans.silver import RESENT_SINCE, YEAR_START, current_users, merge_delivery, quarantine, write_in_folders
 from caudal.plans.star_schema import create_star, refresh_star, star_table
 from caudal.sources.declarations import MERCHANTS, TRANSACTIONS, USERS
 from tests.comparing import assert_same_rows, run_sql, tuples
 from tests.failures import STOP_MESSAGE, stopping_after
-from tests.tables import file_of, land, merchant, transaction, user
+from tests.tables import deliver, file_of, land, merchant, transaction, user
 
 
 def assert_holds(stored, data_dir, statement):
@@ -70,7 +71,8 @@ def test_a_stopped_star_refresh_leaves_whole_tables_and_can_be_run_again(spark,
 
     written = []
     refreshed = refresh_star(Lakehouse(spark, lakehouse.root.path, on_commit=lambda table, _: written.append(table)))
-    assert written == ["gold.fact_transactions", "gold.dim_merchant", "gold.dim_user", "gold.dim_channel", "gold.dim_date"]
+    order = ["fact_transactions", "dim_merchant", "dim_user", "dim_channel", "dim_date"]
+    assert written == [f"gold.{name}" for name in order]
     for name in STAR_TABLES:
         assert_holds(refreshed[name], odd_dir, name)
 
@@ -94,7 +96,11 @@ def test_cycles_are_repeatable_and_environments_separate(spark, tmp_path, capsys
 
     cli.main(["dashboard", prod.root.path, "--report-date", "2024-06-01"])
     assert "overall_rejection_rate" in capsys.readouterr().out
-    assert tuples(prod.versioned_table("dashboard.rejected_by_source").read()) == [("transactions", "amount inválido", 1)]
+    rejected = prod.versioned_table("dashboard.rejected_by_source").read()
+    assert tuples(rejected) == [("transactions", "amount inválido", 1)]
+
+    cli.main(["views", prod.root.path])
+    assert re.search(r"v_processed_records_by_layer *\|10 ", capsys.readouterr().out)
 
 
 def test_a_failing_load_is_tried_three_times_and_never_refreshes_the_star(spark, tmp_path, monkeypatch):
@@ -121,3 +127,29 @@ def test_command_line_lists_and_runs_queries(spark, odd_dir, tmp_path, capsys):
     assert "dim_channel" in capsys.readouterr().out
     cli.main(["query", "dim_channel", odd_dir, "--output", str(tmp_path / "result")])
     assert_holds(spark.read.parquet(str(tmp_path / "result")), odd_dir, "dim_channel")
+
+
+def test_a_stream_started_from_the_command_line_continues_in_its_root(lakehouse, tmp_path):
+    for number in (1, 2):
+        data_dir = deliver(tmp_path / "data", raw_transactions=[transaction(number)])
+        cli.main(["query", "stream_distinct_transaction_records", data_dir, "--root", lakehouse.root.path])
+    table = lakehouse.append_table("bronze.transactions_distinct")
+    assert [table.count_under(f"transactions_distinct-{batch:08d}") for batch in (0, 1)] == [1, 1]
+
+
+def test_a_report_takes_no_root(spark, odd_dir, tmp_path):
+    with pytest.raises(SystemExit, match="stores no tables"):
+        cli.main(["query", "parsed_amounts", odd_dir, "--root", str(tmp_path)])
+
+
+def test_applying_the_same_changes_again_alters_no_stored_row(spark, odd_dir, lakehouse):
+    current_users(spark, odd_dir, lakehouse.root.path)
+    first = lakehouse.current(USERS).read()
+    current_users(spark, odd_dir, lakehouse.root.path)
+    assert_same_rows(lakehouse.current(USERS).read(), first)
+
+
+def test_a_job_that_appends_whole_tables_refuses_a_used_root(spark, odd_dir, tmp_path):
+    (tmp_path / "silver").mkdir()
+    with pytest.raises(FileExistsError, match="not empty"):
+        quarantine(spark, odd_dir, tmp_path)

@@ -77,15 +77,17 @@ def test_as_of_join_takes_the_last_entry_at_or_before(spark, as_on_a_cluster):
         since = max((since for other, since in history if other == key and since <= time), default=None)
         return since, history.get((key, since))
 
+    entries = [(*entry, value) for entry, value in history.items()]
     joined = as_of_join(
         spark.createDataFrame(probes, "id int, key string, time int"),
-        spark.createDataFrame([(*entry, value) for entry, value in history.items()], "key string, since int, value int"),
+        spark.createDataFrame(entries, "key string, since int, value int"),
         ["key"],
         at="time",
         since="since",
         name="found",
     )
-    assert tuples(joined, "id", "found.since", "found.value") == [(n, *brute_force(key, time)) for n, key, time in probes]
+    expected = [(number, *brute_force(key, time)) for number, key, time in probes]
+    assert tuples(joined, "id", "found.since", "found.value") == expected
 
 
 def test_links_are_followed_through_long_chains_stars_and_loops(spark, as_on_a_cluster):
