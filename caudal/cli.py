@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from caudal import catalog
 from caudal.feeds import open_feeds
@@ -15,13 +15,12 @@ from caudal.monitoring.dashboard import Dashboard
 from caudal.monitoring.layers import LayerReport
 from caudal.operators.frames import row_counts
 from caudal.operators.protection import ENGINEERING
-from caudal.plans.access import protect_users
+from caudal.plans.access import protect_personal_data, register_tables
 from caudal.plans.cycle import run_cycle
 from caudal.plans.ingestion import run_load
 from caudal.plans.observability import publish_views
 from caudal.plans.star_schema import refresh_star
 from caudal.session import build_session
-from caudal.sources.declarations import USERS
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -46,8 +45,8 @@ def _star(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _protect(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Attach the masks and the row filter to the current users."""
-    protect_users(Lakehouse(spark, options.lakehouse).current(USERS), options.authorized_group)
+    """Attach masks and row filters to the tables that hold personal data."""
+    protect_personal_data(Lakehouse(spark, options.lakehouse), options.authorized_group)
 
 
 def _views(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -79,6 +78,16 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         result = query(spark, options.data_dir, root=options.root)
     else:
         raise SystemExit(f"{options.name} stores no tables, so it takes no --root.")
+    _deliver(result, options)
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a SQL statement over the stored tables, as a caller with the given groups may see them."""
+    register_tables(Lakehouse(spark, options.lakehouse), options.groups)
+    _deliver(spark.sql(options.statement), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -92,6 +101,8 @@ def _parser() -> argparse.ArgumentParser:
         "root": {"help": "the folder that holds one lakehouse per environment"},
         "name": {"choices": catalog.queries(), "metavar": "name", "help": "a query's name, as shown by list"},
         "data_dir": {"help": "a folder of input tables; for reports also a loaded lakehouse"},
+        "statement": {"help": "Spark SQL, in which table layer.name is called layer_name"},
+        "--groups": {"nargs": "+", "default": [], "help": "the caller's groups"},
         "--sources": {"nargs": "+", "help": "the sources to load (default: all active ones)"},
         "--environment": {"default": "dev"},
         "--authorized-group": {"default": ENGINEERING, "help": "the group that may see personal data"},
@@ -108,6 +119,7 @@ def _parser() -> argparse.ArgumentParser:
         "dashboard": (_dashboard, ["lakehouse", "--report-date"]),
         "cycle": (_cycle, ["landing", "root", "--environment", "--report-date", "--authorized-group"]),
         "query": (_query, ["name", "data_dir", "--root", "--output"]),
+        "sql": (_sql, ["lakehouse", "statement", "--groups", "--output"]),
     }
     parser = argparse.ArgumentParser(prog="caudal", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit has set it")

@@ -22,7 +22,10 @@ PERSONAL_DATA_MASKS = {
 
 @dataclass(frozen=True)
 class Policy:
-    """What callers outside the authorized group get: masked columns, and with ``row_filter`` no rows."""
+    """What callers outside the authorized group get: masked columns, and with ``row_filter`` no rows.
+
+    They never get the content hash, because it would confirm a guess at the hidden values.
+    """
 
     authorized_group: str = ENGINEERING
     masks: Mapping[str, str] = field(default_factory=dict)
@@ -35,4 +38,4 @@ class Policy:
         if self.authorized_group in caller_groups:
             return rows
         masked = rows.withColumns({column: MASKS[mask](F.col(column)) for column, mask in self.masks.items()})
-        return masked.where(F.lit(not self.row_filter))
+        return masked.drop("record_hash").where(F.lit(not self.row_filter))

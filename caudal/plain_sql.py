@@ -22,9 +22,9 @@ def names() -> list[str]:
     return sorted(_texts())
 
 
-def statement(name: str) -> str:
+def statement(name: str, over_landing_files: bool = False) -> str:
     """The named statement over the input tables alone, with those that it selects from defined before it."""
-    texts = _texts() | (_PARSED_RAW_TABLES if name in OVER_LANDING_FILES else {})
+    texts = _texts() | (_PARSED_RAW_TABLES if over_landing_files or name in OVER_LANDING_FILES else {})
     needs, pending = {}, [name]
     while pending:
         current = pending.pop()

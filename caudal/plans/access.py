@@ -5,18 +5,20 @@ table's files has to be closed by the file system's permissions.
 """
 
 import json
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from caudal.feeds import open_feeds
-from caudal.lakehouse import Lakehouse, Root
+from caudal.lakehouse import EVENT_LOG, Lakehouse, Root
 from caudal.operators.enrichment import ENRICHED_COLUMNS, MERCHANT_ATTRIBUTES, USER_ATTRIBUTES, Enricher
 from caudal.operators.frames import stack
 from caudal.operators.protection import ENGINEERING, PERSONAL_DATA_MASKS, Policy
+from caudal.operators.star import STAR_TABLES
+from caudal.plans.star_schema import star_table
 from caudal.sources.declarations import MERCHANTS, TRANSACTIONS, USERS
-from caudal.storage.tables import VersionedTable
+from caudal.storage.tables import AppendTable, VersionedTable
 
 # The groups that read the data without being authorized for personal data.
 RISK, AUDIT = "riesgo", "auditoria"
@@ -27,13 +29,13 @@ PREVIEW_ROWS = 20
 class ProtectedTable:
     """A stored table with its policy. The policy lies beside the data, which it never alters, and outlasts loads."""
 
-    def __init__(self, table: VersionedTable):
+    def __init__(self, table: AppendTable | VersionedTable):
         self._table = table
         self._history = table.location / "_policy"
 
-    def attach_masks(self, authorized_group: str = ENGINEERING) -> None:
-        """Mask the personal columns for everyone outside the group."""
-        self._amend(authorized_group=authorized_group, masks=PERSONAL_DATA_MASKS)
+    def attach_masks(self, authorized_group: str = ENGINEERING, masks: Mapping[str, str] = PERSONAL_DATA_MASKS) -> None:
+        """Mask the personal columns, or the given ones, for everyone outside the group."""
+        self._amend(authorized_group=authorized_group, masks=masks)
 
     def attach_row_filter(self, authorized_group: str = ENGINEERING) -> None:
         """Hide all rows from everyone outside the group."""
@@ -46,7 +48,7 @@ class ProtectedTable:
 
     def read(self, caller_groups: Collection[str]) -> DataFrame:
         """The table as the policy in force shows it to a caller with these groups."""
-        return self.policy().apply(self._table.read().drop("record_hash"), caller_groups)
+        return self.policy().apply(self._table.read(), caller_groups)
 
     def _amend(self, **changes: object) -> None:
         policy = self.policy()
@@ -66,6 +68,29 @@ def protect_users(table: VersionedTable, authorized_group: str = ENGINEERING) ->
     return protected
 
 
+def protect_personal_data(lakehouse: Lakehouse, authorized_group: str = ENGINEERING) -> None:
+    """Protect the current users, and every other table into which their personal data is copied."""
+    protect_users(lakehouse.current(USERS), authorized_group)
+    for table in (lakehouse.enriched, star_table(lakehouse, "dim_user")):
+        ProtectedTable(table).attach_masks(authorized_group)
+    ProtectedTable(lakehouse.quarantine).attach_masks(authorized_group, {"raw_record": "hide_all"})
+    for bronze_table in (lakehouse.raw, lakehouse.changes, lakehouse.valid_changes, lakehouse.invalid_changes):
+        ProtectedTable(bronze_table(USERS)).attach_row_filter(authorized_group)
+
+
+def register_tables(lakehouse: Lakehouse, caller_groups: Collection[str]) -> list[str]:
+    """Make each stored table ``layer.name`` readable in SQL as ``layer_name``, and return those names.
+
+    The views belong to the session. They show the tables as they are now, and as this caller may see them.
+    """
+    star = {f"gold.{name}": star_table(lakehouse, name) for name in STAR_TABLES}
+    tables = {**lakehouse.data_tables(), **star, EVENT_LOG: lakehouse.event_log}
+    views = {name.replace(".", "_"): table for name, table in tables.items() if table.exists()}
+    for view, table in views.items():
+        ProtectedTable(table).read(caller_groups).createOrReplaceTempView(view)
+    return list(views)
+
+
 def secured_users_job(
     spark: SparkSession, data_dir: str, authorized_group: str = ENGINEERING, root: Root = None
 ) -> DataFrame:

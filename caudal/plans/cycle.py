@@ -13,11 +13,10 @@ from caudal.lakehouse import ENRICHED, Lakehouse, Root
 from caudal.monitoring.layers import REPORT_DATE
 from caudal.operators.frames import row_counts
 from caudal.operators.protection import ENGINEERING
-from caudal.plans.access import ProtectedTable, protect_users
+from caudal.plans.access import protect_personal_data
 from caudal.plans.ingestion import run_load
 from caudal.plans.observability import publish_views
-from caudal.plans.star_schema import refresh_star, star_table
-from caudal.sources.declarations import USERS
+from caudal.plans.star_schema import refresh_star
 from caudal.sources.input_tables import landing_files_table
 
 RETRIES = 2
@@ -50,9 +49,7 @@ def run_cycle(
 
     lakehouse = with_retries(lambda: run_load(spark, landing, output), retry_wait_seconds)
     star = with_retries(lambda: refresh_star(lakehouse), retry_wait_seconds)
-    protect_users(lakehouse.current(USERS), authorized_group)
-    for copy_of_personal_data in (lakehouse.enriched, star_table(lakehouse, "dim_user")):
-        ProtectedTable(copy_of_personal_data).attach_masks(authorized_group)
+    protect_personal_data(lakehouse, authorized_group)
     views = publish_views(lakehouse, report_date, prefix=f"{environment}_v_")
 
     outputs = {

@@ -14,16 +14,18 @@ from caudal.sources.declarations import Source
 from caudal.sources.records import ORIGIN_COLUMNS, rescue_columns, spread_in_chunks
 
 BYTE_ORDER_MARK = r"\A\ufeff"
+BLANK_LINES = r"(?:[^\S\n]*+\n)*+"
 NOT_BLANK = r"\S"
 
 
 def parse_files(files: DataFrame, source: Source) -> DataFrame:
     """The records of files that come whole, in a ``file_text`` column."""
-    all_lines = F.split(F.regexp_replace("file_text", BYTE_ORDER_MARK, ""), r"\r?\n")
-    split = files.select(*ORIGIN_COLUMNS, F.filter(all_lines, lambda line: line.rlike(NOT_BLANK)).alias("lines"))
+    from_header_on = F.regexp_replace("file_text", f"{BYTE_ORDER_MARK}?{BLANK_LINES}", "")
+    lines = F.split(F.replace(from_header_on, F.lit("\r\n"), F.lit("\n")), "\n")
+    split = files.select(*ORIGIN_COLUMNS, lines.alias("lines"))
     bodies = split.withColumns({"header": F.get("lines", 0), "lines": F.slice("lines", 2, F.size("lines"))})
     chunks = _with_layout(spread_in_chunks(bodies, "lines"), source)
-    return _records(chunks.withColumn("line", F.explode("lines")), source)
+    return _records(chunks.withColumn("line", F.explode("lines")).where(F.col("line").rlike(NOT_BLANK)), source)
 
 
 def parse_lines(lines: DataFrame, source: Source) -> DataFrame:

@@ -60,8 +60,7 @@ class InputTable:
         return self._file_stream(folder, min(math.ceil(files / BACKLOG_BATCHES), MAX_FILES_PER_BATCH))
 
     def _file_stream(self, location: Location, files_per_batch: int) -> DataFrame:
-        # A file source takes a folder or a pattern, so a single file is named by a pattern that only it matches.
-        path = f"{location.parent.path}/{{{location.name}}}" if location.is_file() else location.path
+        path = location.pattern if location.is_file() else location.path
         return file_stream(self.spark, files_per_batch).schema(self.schema).parquet(path)
 
     def _spread(self, rows: DataFrame) -> DataFrame:

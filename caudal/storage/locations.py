@@ -35,6 +35,11 @@ class Location:
         """The folder in which this lies."""
         return Location(self.spark, self.path.removesuffix(self.name) or ".")
 
+    @property
+    def pattern(self) -> str:
+        """A glob that only this path matches. A file stream takes one even for a file, or for a missing folder."""
+        return f"{self.parent.path}/{{{self.name}}}"
+
     def exists(self) -> bool:
         """Whether a file or folder lies here."""
         return self._file_system.exists(self._hadoop_path)

@@ -184,7 +184,7 @@ class KeyedTable(VersionedTable):
         new = self._state([upsert])
         if not earlier:
             old = new.limit(0)
-        elif self._touches_little([upsert], earlier):
+        elif self._keys_fit_in_memory([upsert]):
             old = self._merged(self._with_keys_of([upsert], self._versions(earlier), "left_semi"))
         else:
             old = self._state(earlier)
@@ -197,10 +197,9 @@ class KeyedTable(VersionedTable):
 
     def compact(self) -> bool:
         """Fold pending changes into one commit if they have piled up. Returns whether it did."""
-        base, *pending = _in_force(self.commits())
-        if not pending:
-            return False
-        if len(pending) < COMPACTION_COMMITS and self._count(pending) <= COMPACTION_SHARE * self._count([base]):
+        commits = _in_force(self.commits())
+        base, pending = commits[:1], commits[1:]
+        if len(pending) < COMPACTION_COMMITS and not self._are_many(pending, base):
             return False
         self._commit(self.read(), FULL, "compacted")
         return True
@@ -223,7 +222,7 @@ class KeyedTable(VersionedTable):
         base, pending = commits[:1], commits[1:]
         if not pending:
             return self._versions(base).drop("version")
-        if not self._touches_little(pending, base):
+        if self._are_many(pending, base) or not self._keys_fit_in_memory(pending):
             return self._merged(self._versions(commits))
         untouched = self._with_keys_of(pending, self._versions(base), "left_anti").drop("version")
         touched = self._with_keys_of(pending, self._versions(commits), "left_semi")
@@ -236,10 +235,13 @@ class KeyedTable(VersionedTable):
     def _merged(self, versions: DataFrame) -> DataFrame:
         return self._merge(versions, self.key).drop("version")
 
-    def _touches_little(self, changes: Sequence[Commit], stored: Sequence[Commit]) -> bool:
-        """Whether the changes are few beside the stored rows, and few enough for their keys to be broadcast."""
-        most_keys = setting(self.spark, BROADCAST_BYTES) / BYTES_PER_KEY_HASH
-        return self._count(changes) <= min(most_keys, COMPACTION_SHARE * self._count(stored))
+    def _are_many(self, changes: Sequence[Commit], stored: Sequence[Commit]) -> bool:
+        """Whether the changes are many beside the stored rows."""
+        return self._count(changes) > COMPACTION_SHARE * self._count(stored)
+
+    def _keys_fit_in_memory(self, changes: Sequence[Commit]) -> bool:
+        """Whether the changes are few enough for their key hashes to be broadcast."""
+        return self._count(changes) * BYTES_PER_KEY_HASH <= setting(self.spark, BROADCAST_BYTES)
 
     def _with_keys_of(self, changes: Sequence[Commit], rows: DataFrame, how: str) -> DataFrame:
         """Semi or anti join on the changes' key hashes. A collision only sends one more row through the merge."""

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from caudal.functions.measures import has_status, indicator, is_approved_payment, total_amount
 from caudal.lakehouse import Lakehouse, Root
 from caudal.operators.versions import UNCHANGED, merge_action
-from caudal.session import concurrently
 from caudal.sources.declarations import TRANSACTIONS
 from caudal.storage.tables import KeyedTable
 from caudal.streaming.current import batch_winners
@@ -30,8 +29,10 @@ def keep_daily_totals(lakehouse: Lakehouse, records: DataFrame) -> None:
         current.upsert(batch_winners(rows, TRANSACTIONS), batch.label)
         totals.upsert(adjustments(current.with_old_rows(batch.label)), batch.label)
 
+    # Each table is compacted just before it is read: the transactions by the batches, the totals by their users.
+    current.compact()
     run_flows(lakehouse, Flow("merchant_daily_totals", records, write))
-    concurrently(lakehouse.spark, current.compact, totals.compact)
+    totals.compact()
 
 
 def adjustments(upserted: DataFrame) -> DataFrame:

@@ -99,6 +99,10 @@ def test_cycles_are_repeatable_and_environments_separate(spark, tmp_path, capsys
     rejected = prod.versioned_table("dashboard.rejected_by_source").read()
     assert tuples(rejected) == [("transactions", "amount inválido", 1)]
 
+    statement = "SELECT full_name FROM gold_fact_transactions JOIN gold_dim_user USING (user_id)"
+    cli.main(["sql", prod.root.path, statement, "--groups", "auditoria"])
+    assert "***MASKED***" in capsys.readouterr().out
+
     cli.main(["views", prod.root.path])
     assert re.search(r"v_processed_records_by_layer *\|10 ", capsys.readouterr().out)
 

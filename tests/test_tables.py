@@ -46,7 +46,10 @@ def test_reading_a_table_that_was_never_written_says_so(lakehouse):
         lakehouse.enriched.read()
 
 
-def test_upserts_merge_by_key_and_remember_what_they_replaced(spark, lakehouse):
+@pytest.mark.parametrize("keys_fit_in_memory", [True, False])
+def test_upserts_merge_by_key_and_remember_what_they_replaced(spark, lakehouse, request, keys_fit_in_memory):
+    if not keys_fit_in_memory:
+        request.getfixturevalue("as_on_a_cluster")
     table = lakehouse.keyed_table("silver.things", ["key"])
     table.upsert(pairs(spark, ("a", 5), ("b", 5)), "first")
     table.upsert(pairs(spark, ("b", 1), ("c", 1)), "second")
