@@ -45,6 +45,7 @@ def propose_levels(training: DataFrame, merchants: DataFrame) -> DataFrame:
     """Add ``predicted_level``, from a multinomial regression on the log-odds of declines and of reversals.
 
     The shares are drawn towards the overall ones, so three transactions with one decline make nobody risky.
+    Category and country are left out, because they made the proposals for held-out merchants worse.
     """
     overall = training.selectExpr(
         "collect_set(risk_level) AS levels",

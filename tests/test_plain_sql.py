@@ -20,6 +20,7 @@ SIZE_DEPENDENT = (
     "landing_file_audit",
     "status_transitions",
     "merchant_history",
+    "monthly_restatements",
     "risk_score_at_ingestion",
     "blocked_merchant_payments",
     "reversal_reconciliation",
