@@ -89,7 +89,8 @@ def _amount_habits(transactions: DataFrame) -> DataFrame:
         F.count("*").alias("weight"), F.sum(size).alias("total"), F.sum(size * size).alias("squares")
     )
     everyone = transactions.groupBy("currency").agg(F.avg(size).alias("mean"), F.avg(size * size).alias("mean_square"))
-    return own.join(everyone, "currency").selectExpr(
+    # One row for each of the catalog's currencies.
+    return own.join(F.broadcast(everyone), "currency").selectExpr(
         "user_id",
         "currency",
         f"weight + {PRIOR_WEIGHT} AS weight",

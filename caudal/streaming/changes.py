@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.functions.cleaning import calendar_date
+from caudal.functions.dates import month_number
 from caudal.lakehouse import Lakehouse, Root
 from caudal.operators.changes import AUDIT_COLUMNS, as_changes, audit
 from caudal.operators.frames import union_all
@@ -50,25 +51,25 @@ def keep_quarantine(lakehouse: Lakehouse, streams: Mapping[Source, DataFrame]) -
 def keep_distinct_transactions(lakehouse: Lakehouse, records: DataFrame) -> AppendTable:
     """Append each distinct transaction record the first time it is seen.
 
-    A repeat may come at any later time, so stream state would grow forever. The table is the memory
-    instead. A repeat bears the same business date as its first copy, so a batch is compared only with the
-    stored records of its own dates. Copies within a batch are folded in each task before any shuffle.
+    A repeat may come at any later time, so stream state would grow forever. The table is the memory instead.
+    A repeat bears the same business date as its first copy, so a batch is compared only with the stored records
+    of its own months. The files are sorted by month, which lets Parquet skip the pages of all others.
+    Copies within a batch are folded in each task before any shuffle.
     """
     table = lakehouse.append_table("bronze.transactions_distinct")
-    business_day = F.coalesce(F.unix_date(calendar_date(F.col("transaction_date"))), F.lit(0))
+    business_month = F.coalesce(month_number(calendar_date(F.col("transaction_date"))), F.lit(0))
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        unseen = rows.distinct()
+        hashed = as_changes(audit(rows, TRANSACTIONS)).withColumn("business_month", business_month)
+        unseen = hashed.selectExpr("record_hash", *TRANSACTIONS.columns, "business_month").distinct()
         if table.exists():
-            # The calendar bounds the number of days.
-            days = F.broadcast(rows.select("business_day").distinct())
-            seen = table.read().join(days, "business_day", "left_semi").select("record_hash")
+            # The calendar bounds the number of months.
+            months = [month for (month,) in hashed.select("business_month").distinct().collect()]
+            seen = table.read().where(F.col("business_month").isin(months)).select("record_hash")
             unseen = unseen.join(seen, "record_hash", "left_anti")
-        table.append(unseen, batch.label)
+        table.append(unseen.sortWithinPartitions("business_month"), batch.label)
 
-    hashed = as_changes(audit(records, TRANSACTIONS)).withColumn("business_day", business_day)
-    content = hashed.select("record_hash", *TRANSACTIONS.columns, "business_day")
-    run_flows(lakehouse, Flow("transactions_distinct", content, write))
+    run_flows(lakehouse, Flow("transactions_distinct", records, write))
     return table
 
 
@@ -91,4 +92,4 @@ def stream_distinct_transaction_records(spark: SparkSession, data_dir: str, root
     """Every distinct raw transaction record once, however often it was delivered."""
     lakehouse = Lakehouse(spark, root)
     table = keep_distinct_transactions(lakehouse, raw_stream(lakehouse, data_dir, TRANSACTIONS))
-    return table.read().drop("business_day")
+    return table.read().drop("business_month")
