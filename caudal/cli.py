@@ -18,7 +18,7 @@ from caudal.operators.protection import ENGINEERING
 from caudal.plans.access import protect_personal_data, register_tables
 from caudal.plans.cycle import run_cycle
 from caudal.plans.ingestion import run_load
-from caudal.plans.observability import publish_views
+from caudal.plans.observability import open_views, publish_views
 from caudal.plans.star_schema import refresh_star
 from caudal.session import build_session
 
@@ -52,7 +52,7 @@ def _protect(spark: SparkSession, options: argparse.Namespace) -> None:
 def _views(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the monitoring views and show how many rows each has."""
     published = publish_views(Lakehouse(spark, options.lakehouse), options.report_date, database=options.database)
-    row_counts({view: spark.table(view) for view in published.values()}, "view_name", "total").show(truncate=False)
+    row_counts(open_views(spark, published), "view_name", "total").show(truncate=False)
 
 
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:

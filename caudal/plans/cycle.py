@@ -15,7 +15,7 @@ from caudal.operators.frames import row_counts
 from caudal.operators.protection import ENGINEERING
 from caudal.plans.access import protect_personal_data
 from caudal.plans.ingestion import run_load
-from caudal.plans.observability import publish_views
+from caudal.plans.observability import open_views, publish_views
 from caudal.plans.star_schema import refresh_star
 from caudal.sources.input_tables import landing_files_table
 
@@ -55,7 +55,7 @@ def run_cycle(
     outputs = {
         **{name: lakehouse.data_tables()[name].read() for name in RECONCILED_TABLES},
         **{f"gold.{name}": rows for name, rows in star.items()},
-        **{f"observability.v_{name}": spark.table(views[name]) for name in RECONCILED_VIEWS},
+        **open_views(spark, {f"observability.v_{name}": views[name] for name in RECONCILED_VIEWS}),
     }
     return row_counts(outputs, "object_name", "total")
 

@@ -1,11 +1,14 @@
 """The Spark session, the library's own settings, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 BROADCAST_BYTES = "spark.caudal.broadcastBytes"
 HOT_KEY_ROWS = "spark.caudal.hotKeyRows"
 
@@ -16,6 +19,8 @@ _DEFAULTS = {
     HOT_KEY_ROWS: 10_000,
 }
 
+_changing_partitions = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line and for tests. The jobs give the same results in any other."""
@@ -42,7 +47,19 @@ def setting(spark: SparkSession, name: str) -> int:
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which a shuffle spreads its rows."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Change the session's number of shuffle partitions for a moment. A stream started meanwhile keeps it."""
+    with _changing_partitions:
+        before = spark.conf.get(SHUFFLE_PARTITIONS)
+        spark.conf.set(SHUFFLE_PARTITIONS, partitions)
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, before)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -1,7 +1,7 @@
 """Running streams into stored tables."""
 
 from collections.abc import Callable
-from contextlib import ExitStack
+from contextlib import ExitStack, nullcontext
 from functools import partial
 from typing import NamedTuple
 
@@ -10,11 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from caudal.lakehouse import Lakehouse
 from caudal.operators.frames import empty_like
-from caudal.session import concurrently
+from caudal.session import concurrently, shuffle_partitions
 from caudal.sources.declarations import SOURCES, Source
 from caudal.sources.input_tables import raw_table
 from caudal.storage.tables import AppendTable, KeyedTable
 
+# Spark keeps a state store per shuffle partition and commits each one in every batch. A few thousand groups
+# must not be spread over as many partitions as a large cluster uses for its joins.
+SMALL_STATE_PARTITIONS = 4
+
 
 class Batch(NamedTuple):
     """Identifies one batch of one flow. Spark gives a retried batch the same number and the same rows."""
@@ -29,12 +33,16 @@ class Batch(NamedTuple):
 
 
 class Flow(NamedTuple):
-    """A stream with what to do with each of its batches. The name selects its checkpoint."""
+    """A stream with what to do with each of its batches. The name selects its checkpoint.
+
+    ``state_partitions`` spreads its state over that many partitions instead of the session's number.
+    """
 
     name: str
     stream: DataFrame
     write: Callable[[DataFrame, Batch], object]
     output_mode: str = "append"
+    state_partitions: int | None = None
 
 
 def run_flows(lakehouse: Lakehouse, *flows: Flow) -> None:
@@ -57,7 +65,7 @@ def keep_appended(lakehouse: Lakehouse, name: str, stream: DataFrame, table: App
 
 
 def keep_aggregate(lakehouse: Lakehouse, name: str, aggregate: DataFrame, table: KeyedTable) -> None:
-    """Run a streaming aggregate and upsert the groups that each batch changes."""
+    """Run a streaming aggregate that has few groups, and upsert those that each batch changes."""
 
     def write(changed: DataFrame, batch: Batch) -> None:
         if table.has(batch.label):
@@ -66,7 +74,7 @@ def keep_aggregate(lakehouse: Lakehouse, name: str, aggregate: DataFrame, table:
         else:
             table.upsert(changed, batch.label)
 
-    run_flows(lakehouse, Flow(name, aggregate, write, output_mode="update"))
+    run_flows(lakehouse, Flow(name, aggregate, write, output_mode="update", state_partitions=SMALL_STATE_PARTITIONS))
     table.compact()
 
 
@@ -82,10 +90,11 @@ def raw_streams(lakehouse: Lakehouse, data_dir: str) -> dict[Source, DataFrame]:
 
 
 def _start(lakehouse: Lakehouse, flow: Flow) -> StreamingQuery:
-    return (
+    writer = (
         flow.stream.writeStream.foreachBatch(lambda rows, number: flow.write(rows, Batch(flow.name, number)))
         .outputMode(flow.output_mode)
         .option("checkpointLocation", lakehouse.checkpoint(flow.name).path)
         .trigger(availableNow=True)
-        .start()
     )
+    with shuffle_partitions(lakehouse.spark, flow.state_partitions) if flow.state_partitions else nullcontext():
+        return writer.start()

@@ -7,10 +7,11 @@ import pytest
 
 from caudal.feeds import Feeds
 from caudal.monitoring.events import rule_totals
+from caudal.session import SHUFFLE_PARTITIONS
 from caudal.sources.declarations import MERCHANTS, TRANSACTIONS, USERS
 from caudal.sources.input_tables import event_log_table
 from caudal.streaming import changes, current, health, matching, totals
-from caudal.streaming.flows import raw_stream, raw_streams
+from caudal.streaming.flows import SMALL_STATE_PARTITIONS, raw_stream, raw_streams
 from tests.comparing import assert_same_rows, run_sql, sql_rows, tuples
 from tests.failures import STOP_MESSAGE, stopping_after
 from tests.tables import SCHEMAS, deliver, merchant, reversal, transaction, transaction_id, user
@@ -102,6 +103,13 @@ def test_stream_that_starts_before_any_delivery_leaves_an_empty_table(spark, emp
     assert STREAMS[name][0](lakehouse, deliver(tmp_path)).count() == 0
 
 
+def test_a_small_aggregate_keeps_few_state_stores_and_leaves_the_session_as_it_was(spark, odd_dir, lakehouse):
+    before = spark.conf.get(SHUFFLE_PARTITIONS)
+    flow_status(lakehouse, odd_dir)
+    assert len((lakehouse.checkpoint("flow_status") / "state" / "0").names()) == SMALL_STATE_PARTITIONS < int(before)
+    assert spark.conf.get(SHUFFLE_PARTITIONS) == before
+
+
 def test_a_correction_moves_a_payment_and_a_late_old_version_does_not(lakehouse, tmp_path):
     versions = [
         transaction(1, "2024-06-01", merchant=1),
