@@ -1,5 +1,6 @@
 """Expressions that turn a sender's text into a clean, typed value. None of them can fail on a value."""
 
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
@@ -14,9 +15,8 @@ PLAIN_AMOUNT = r"-?(?:\d++\.?\d*+|\.\d++)"
 DECIMAL_COMMA_AMOUNT = r"\d++,\d{1,2}"
 GROUPED_AMOUNT = r"\d{1,3}(?:,\d{3})++(?:\.\d++)?"
 
-# Spellings of a date: yyyy-MM-dd or yyyy/MM/dd, and dd/MM/yyyy or dd-MM-yyyy. There is no year 0.
-YEAR_FIRST_DATE = r"(?!0000)\d{4}([-/])\d\d\1\d\d"
-DAY_FIRST_DATE = r"\d\d([-/])\d\d\1(?!0000)\d{4}"
+# The digits that each part of a date format stands for. There is no year 0.
+DATE_PARTS = {"yyyy": r"(?!0000)\d{4}", "MM": r"\d\d", "dd": r"\d\d"}
 
 
 def anchored(pattern: str) -> str:
@@ -67,16 +67,16 @@ def amount(raw: Column) -> Column:
 
 
 def calendar_date(raw: Column) -> Column:
-    """A real date in one of the four accepted spellings, else null.
+    """A real date in one of the accepted formats, else null.
 
-    The text is rearranged to ISO order and cast once. Trying a formatter per spelling would
-    raise and swallow an exception for every spelling that doesn't fit.
+    The text is rearranged to ISO order and cast once. Trying a formatter per format would
+    raise and swallow an exception for every format that doesn't fit.
     """
     written = F.trim(raw)
     day, month, year = written.substr(1, 2), written.substr(4, 2), written.substr(7, 4)
     iso = (
-        F.when(matches(written, YEAR_FIRST_DATE), F.replace(written, F.lit("/"), F.lit("-")))
-        .when(matches(written, DAY_FIRST_DATE), F.concat_ws("-", year, month, day))
+        F.when(matches(written, _dates_beginning_with("yyyy")), F.replace(written, F.lit("/"), F.lit("-")))
+        .when(matches(written, _dates_beginning_with("dd")), F.concat_ws("-", year, month, day))
     )
     return iso.try_cast("date")
 
@@ -113,6 +113,12 @@ def segment(raw: Column) -> Column:
     return _respell(lower_text(raw), words.SEGMENT_SPELLINGS)
 
 
+def _dates_beginning_with(first_part: str) -> str:
+    """A pattern for the accepted date formats that begin with this part."""
+    layouts = "|".join(layout for layout in words.DATE_FORMATS if layout.startswith(first_part))
+    return re.sub("|".join(DATE_PARTS), lambda part: DATE_PARTS[part[0]], layouts)
+
+
 def _respell(value: Column, spellings: Mapping[str | None, Sequence[str]]) -> Column:
     """Look the value up among the known spellings. Unknown values pass through for the rules to judge."""
     proper = {other: word for word, others in spellings.items() for other in others}

@@ -71,7 +71,9 @@ def _tally(feeds: Feeds) -> DataFrame:
     """Per source, one row with its valid ``records`` and ``keys``, and one per date and reason of rejection."""
     outcomes = {
         source.name: feeds.validated(source).selectExpr(
-            f"IF(is_valid, {source.key}, NULL) AS key", "IF(is_valid, NULL, load_date) AS load_date", "rejection_reason"
+            f"IF(rejection_reason IS NULL, {source.key}, NULL) AS key",
+            "IF(rejection_reason IS NULL, NULL, load_date) AS load_date",
+            "rejection_reason",
         )
         for source in SOURCES
     }

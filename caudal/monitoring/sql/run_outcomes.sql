@@ -1,6 +1,7 @@
 WITH events AS (
     SELECT *, json_extract_string(
-               CASE WHEN event_type = 'update_progress' AND json_valid(details) THEN details END, '$.update_progress.state'
+               CASE WHEN event_type = 'update_progress' AND json_valid(details) THEN details END,
+               '$.update_progress.state'
            ) AS state
     FROM flow_event_log
 )

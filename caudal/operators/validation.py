@@ -8,23 +8,21 @@ from caudal.sources.declarations import Source
 
 REASON_SEPARATOR = "; "
 
-_EVENT_COLUMNS = (
-    "is_valid", "quality_errors", "cdc_operation", "sequence_ts", "record_hash", *AUDIT_COLUMNS, "processed_at",
-)
+_EVENT_COLUMNS = ("cdc_operation", "sequence_ts", "record_hash", *AUDIT_COLUMNS, "processed_at")
 
 
 def validate(changes: DataFrame, source: Source) -> DataFrame:
     """Clean change events and add ``is_valid``, ``rejection_reason`` and ``quality_errors``.
 
-    Every broken rule is reported, in the order of declaration. Messages are only put together for
-    the few rows that fail.
+    Every broken rule is reported, in the order of declaration. The verdict and the reason don't depend on each
+    other, so a plan that needs only one of them contains the rules only once.
     """
     passes_all = " AND ".join(f"({condition})" for condition in source.rules.values())
     messages = ", ".join(f"IF({condition}, NULL, {message!r})" for message, condition in source.rules.items())
     return (
         clean(changes, source)
         .selectExpr("*", f"({passes_all}) IS TRUE AS is_valid")
-        .selectExpr("*", f"IF(is_valid, NULL, concat_ws('{REASON_SEPARATOR}', {messages})) AS rejection_reason")
+        .selectExpr("*", f"nullif(concat_ws('{REASON_SEPARATOR}', {messages}), '') AS rejection_reason")
         .withColumn("quality_errors", F.coalesce(broken_rules(F.col("rejection_reason")), F.array()))
     )
 
@@ -41,13 +39,14 @@ def broken_rules(rejection_reason: Column) -> Column:
 
 def valid_changes(validated: DataFrame, source: Source) -> DataFrame:
     """The changes that may reach the current table."""
-    return _processed(validated, "is_valid").selectExpr(*source.typed_columns, *_EVENT_COLUMNS)
+    verdict = ["true AS is_valid", "CAST(array() AS ARRAY<STRING>) AS quality_errors"]
+    return _processed(validated, "is_valid").selectExpr(*source.typed_columns, *verdict, *_EVENT_COLUMNS)
 
 
 def invalid_changes(validated: DataFrame, source: Source) -> DataFrame:
     """The rejected changes, with their original content so that they can be repaired."""
-    rejected = _processed(validated, "NOT is_valid")
-    return rejected.selectExpr(*source.typed_columns, *_EVENT_COLUMNS, "rejection_reason", "raw_record")
+    rejected, verdict = _processed(validated, "rejection_reason IS NOT NULL"), ["false AS is_valid", "quality_errors"]
+    return rejected.selectExpr(*source.typed_columns, *verdict, *_EVENT_COLUMNS, "rejection_reason", "raw_record")
 
 
 def quarantine_rows(invalid: DataFrame, source: Source) -> DataFrame:

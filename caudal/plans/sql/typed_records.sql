@@ -1,12 +1,16 @@
 -- Every delivered record, cleaned. A source has one date column, so the three share their parsing.
 WITH trimmed AS (
     SELECT source_name, raw_record, source_file, ingested_at, load_date, amount,
-           trim(COLUMNS(* EXCLUDE (source_name, raw_record, source_file, ingested_at, load_date, amount)), ' ') AS 'text_\0'
+           trim(COLUMNS(* EXCLUDE (source_name, raw_record, source_file, ingested_at, load_date, amount)), ' ')
+               AS 'text_\0'
     FROM delivered_records
 ), present AS (
     SELECT source_name, raw_record, source_file, ingested_at, load_date, amount,
-           CASE WHEN NOT upper(COLUMNS('^text_(.*)')) SIMILAR TO '|N/?A|NULL|NONE|NO[ _]?DISPONIBLE|SIN[ _]CORREO|SIN NOMBRE|DESCONOCIDO'
-                THEN COLUMNS('^text_(.*)') END AS '\1'
+           -- What senders write when they have no value.
+           CASE WHEN upper(COLUMNS('^text_(.*)')) NOT IN (
+               '', 'N/A', 'NA', 'NULL', 'NONE', 'NODISPONIBLE', 'NO DISPONIBLE', 'NO_DISPONIBLE',
+               'SIN_CORREO', 'SIN CORREO', 'SIN NOMBRE', 'DESCONOCIDO'
+           ) THEN COLUMNS('^text_(.*)') END AS '\1'
     FROM trimmed
 ), parts AS (
     SELECT *, coalesce(transaction_date, affiliation_date, registration_date) AS date_text,
@@ -26,11 +30,16 @@ SELECT source_name, raw_record, source_file, ingested_at, load_date,
             WHEN 'merchants active' THEN 'activo' WHEN 'merchants suspended' THEN 'suspendido' ELSE lower(status)
        END AS status,
        nullif(lower(risk_level), 'sin clasificar') AS risk_level,
-       CASE WHEN upper(country) SIMILAR TO 'PER[UÚ]?|COL(OMBIA)?|ARG(ENTINA)?|ECU(ADOR)?|BRA([SZ]IL)?' THEN upper(country)[:2]
-            WHEN upper(country) SIMILAR TO 'MEX|M[EÉ]XICO' THEN 'MX'
-            WHEN upper(country) SIMILAR TO 'CHI(LE)?' THEN 'CL'
+       -- The other spellings in which countries and segments arrive.
+       CASE WHEN upper(country) IN ('PER', 'PERU', 'PERÚ') THEN 'PE'
+            WHEN upper(country) IN ('COL', 'COLOMBIA') THEN 'CO'
+            WHEN upper(country) IN ('MEX', 'MEXICO', 'MÉXICO') THEN 'MX'
+            WHEN upper(country) IN ('CHI', 'CHILE') THEN 'CL'
+            WHEN upper(country) IN ('ARG', 'ARGENTINA') THEN 'AR'
+            WHEN upper(country) IN ('ECU', 'ECUADOR') THEN 'EC'
+            WHEN upper(country) IN ('BRA', 'BRASIL', 'BRAZIL') THEN 'BR'
             ELSE upper(country) END AS country,
-       CASE WHEN lower(segment) SIMILAR TO 'standard|std|regular|estándar' THEN 'estandar'
+       CASE WHEN lower(segment) IN ('standard', 'std', 'regular', 'estándar') THEN 'estandar'
             WHEN lower(segment) = 'vip' THEN 'premium'
             WHEN lower(segment) = 'new' THEN 'nuevo'
             ELSE lower(segment) END AS segment,

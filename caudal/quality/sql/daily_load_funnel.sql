@@ -1,5 +1,6 @@
 WITH numbered AS (
-    SELECT *, row_number() OVER versions AS version, count(*) OVER (PARTITION BY source_name, record_key, is_valid) AS last
+    SELECT *, row_number() OVER versions AS version,
+           count(*) OVER (PARTITION BY source_name, record_key, is_valid) AS last
     FROM validated_records
     WINDOW versions AS (PARTITION BY source_name, record_key, is_valid ORDER BY ingested_at, source_file, record_hash)
 )

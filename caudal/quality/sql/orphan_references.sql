@@ -8,6 +8,7 @@ WITH mentions AS (
     ANTI JOIN current_records known ON known.source_name = m.source_name AND known.record_key = missing_id
     GROUP BY ALL
 )
-SELECT *, EXISTS (SELECT 1 FROM validated_records sent WHERE sent.source_name = o.source_name AND record_key = missing_id)
-           AS was_quarantined
+SELECT *, EXISTS (
+    SELECT 1 FROM validated_records sent WHERE sent.source_name = o.source_name AND record_key = missing_id
+) AS was_quarantined
 FROM orphans o

@@ -1,5 +1,6 @@
 WITH checks AS (
-    SELECT source_name, list_bool_and([result.holds IS TRUE FOR result IN results]) AS is_valid, unnest(results) AS result
+    SELECT source_name, list_bool_and([result.holds IS TRUE FOR result IN results]) AS is_valid,
+           unnest(results) AS result
     FROM rule_results
 )
 SELECT 'bronze.' || source_name || '_valid_changes' AS flow_name, result.rule AS rule_message,

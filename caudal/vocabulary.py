@@ -6,6 +6,9 @@ MISSING_VALUE_WORDS = (
     "SIN_CORREO", "SIN CORREO", "SIN NOMBRE", "DESCONOCIDO",
 )
 
+# The formats in which dates are accepted, leading zeros included.
+DATE_FORMATS = ("yyyy-MM-dd", "dd/MM/yyyy", "yyyy/MM/dd", "dd-MM-yyyy")
+
 # Forms of the ids. They allow 100,000 merchants and 1,000,000 transacting users at most,
 # which bounds every table that has one row per merchant or per transacting user.
 TRANSACTION_ID_PATTERN = "TXN-[0-9]{8}-[0-9]{5}"

@@ -11,6 +11,9 @@ from caudal.quality.profiling import parsed_amounts
 from caudal.sources import input_tables
 from caudal.sources.declarations import TRANSACTIONS
 
+# The JVM only ever interprets a larger method.
+LARGEST_COMPILED_METHOD_BYTES = 8000
+
 
 @pytest.fixture
 def plan_of(spark, capsys, monkeypatch):
@@ -18,8 +21,8 @@ def plan_of(spark, capsys, monkeypatch):
     monkeypatch.setattr(input_tables, "SMALLEST_SPLIT_BYTES", 1)
     spark.conf.set("spark.sql.debug.maxToStringFields", 1000)
 
-    def explain(rows) -> str:
-        rows.explain("formatted")
+    def explain(rows, mode: str = "formatted") -> str:
+        rows.explain(mode)
         return capsys.readouterr().out
 
     yield explain
@@ -35,6 +38,18 @@ def test_keeping_valid_rows_cleans_each_value_in_one_place(spark, odd_dir, plan_
     assert sum("regexp_replace(amount" in step for step in steps) == 1
 
 
+def test_the_code_generated_for_cleaning_is_small_enough_to_be_compiled(spark, odd_dir, plan_of):
+    feeds = Feeds(spark, odd_dir)
+    # An adaptive plan has no code until it runs.
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    try:
+        for rows in (feeds.validated(TRANSACTIONS), feeds.valid(TRANSACTIONS), feeds.quarantine(), feeds.enriched()):
+            sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen"))
+            assert max(map(int, sizes)) < LARGEST_COMPILED_METHOD_BYTES
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
 def test_versions_are_reduced_before_their_only_shuffle(spark, odd_dir, plan_of):
     steps = operators(plan_of(Feeds(spark, odd_dir).current(TRANSACTIONS)))
     assert steps.count("Exchange") == 1
