@@ -52,7 +52,8 @@ def _protect(spark: SparkSession, options: argparse.Namespace) -> None:
 def _views(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the monitoring views and show how many rows each has."""
     published = publish_views(Lakehouse(spark, options.lakehouse), options.report_date, database=options.database)
-    row_counts(open_views(spark, published), "view_name", "total").show(truncate=False)
+    views = open_views(spark, {view: view for view in published.values()})
+    row_counts(views, "view_name", "total").show(truncate=False)
 
 
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
