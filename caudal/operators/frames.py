@@ -1,9 +1,9 @@
 """Small helpers for combining, filtering and measuring DataFrames."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -28,6 +28,12 @@ def empty_like(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.range(0).select(*nulls)
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows of settings as constants of the plan, so that reading them starts no Python on the executors."""
+    structs = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
+    return spark.range(1, numPartitions=1).select(F.inline(structs.cast(f"array<struct<{schema}>>")))
+
+
 def measured(action: Callable[[DataFrame], object], rows: DataFrame, aggregate: str = "count(*)") -> tuple:
     """The result of an action on the rows, and a SQL aggregate over them that the same pass computes."""
     observation = Observation()

@@ -8,7 +8,7 @@ from pyspark.sql.types import AtomicType, StringType
 
 from caudal.operators.frames import measured
 from caudal.operators.skew import find_hot_keys
-from caudal.session import BROADCAST_BYTES, setting
+from caudal.session import broadcast_limit
 from caudal.storage.workspace import checkpoint, materialize
 
 # What a field costs in memory beyond the bytes of its text: its slot and padding.
@@ -25,15 +25,22 @@ class Lookup:
     def __init__(self, table: DataFrame, key: Sequence[str]):
         self._table, size = measured(checkpoint, table, _bytes_sql(table))
         self._key = list(key)
-        self._fits_in_memory = size <= setting(table.sparkSession, BROADCAST_BYTES)
+        self._fits_in_memory = size <= broadcast_limit(table.sparkSession)
+        self.is_empty = size == 0
 
     def attach_to(self, rows: DataFrame) -> DataFrame:
         """The rows with the table's columns added; nulls where it lacks their key."""
         if self._fits_in_memory:
-            return rows.join(F.broadcast(self._table), self._key, "left")
+            return self.join(rows, "left")
         stored, count = measured(materialize, rows)
         return salted_join(stored, self._table, self._key, at_most=count)
 
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner or any left join for rows that are stored, or cheaper to compute twice than to store."""
+        if self._fits_in_memory:
+            return rows.join(F.broadcast(self._table), self._key, how)
+        return salted_join(rows, self._table, self._key, how)
+
 
 def salted_join(
     rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left", at_most: int | None = None

@@ -19,6 +19,9 @@ _DEFAULTS = {
     HOT_KEY_ROWS: 10_000,
 }
 
+# A broadcast table is assembled in the application's own JVM, at several times its size and beside others.
+BROADCASTS_PER_HEAP = 16
+
 _changing_partitions = threading.Lock()
 
 
@@ -45,6 +48,12 @@ def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes up to which a measured table is broadcast: the setting, or less where memory is short."""
+    heap = spark._jvm.Runtime.getRuntime().maxMemory()
+    return min(setting(spark, BROADCAST_BYTES), heap // BROADCASTS_PER_HEAP)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which a shuffle spreads its rows."""
     return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)

@@ -40,6 +40,11 @@ class Location:
         """A glob that only this path matches. A file stream takes one even for a file, or for a missing folder."""
         return f"{self.parent.path}/{{{self.name}}}"
 
+    @property
+    def uri(self) -> str:
+        """The absolute address, with its scheme."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether a file or folder lies here."""
         return self._file_system.exists(self._hadoop_path)
@@ -63,13 +68,6 @@ class Location:
         """An unused place nearby that readers skip, in which to prepare what will be renamed to this one."""
         return self.parent / "_staging" / uuid4().hex
 
-    def temporary_folder(self, purpose: str) -> Location:
-        """Make a new folder below this one. It is removed when the Spark application ends."""
-        folder = self / f"{purpose}-{uuid4().hex}"
-        self._file_system.mkdirs(folder._hadoop_path)
-        self._file_system.deleteOnExit(folder._hadoop_path)
-        return folder
-
     def rename(self, target: Location) -> None:
         """Move to a name that is still free, in one atomic step."""
         self._file_system.mkdirs(target._hadoop_path.getParent())
@@ -82,9 +80,13 @@ class Location:
 
     def write_text(self, content: str) -> None:
         """Create a small file of metadata. An existing file is never overwritten."""
+        self.write_bytes(content.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file. An existing file is never overwritten."""
         stream = self._file_system.create(self._hadoop_path, False)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -108,3 +110,20 @@ class Location:
     @cached_property
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class TemporaryFolder(Location):
+    """A folder that this application makes under a new name. It is gone when the application ends, at the latest.
+
+    Nothing else is ever removed by the library.
+    """
+
+    def __init__(self, parent: Location, purpose: str):
+        super().__init__(parent.spark, f"{parent.path}/{purpose}-{uuid4().hex}")
+        self._file_system.mkdirs(self._hadoop_path)
+        self._file_system.deleteOnExit(self._hadoop_path)
+
+    def remove(self) -> None:
+        """Give the space back now."""
+        self._file_system.delete(self._hadoop_path, True)
+        self._file_system.cancelDeleteOnExit(self._hadoop_path)

@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caudal.storage.locations import Location
+from caudal.storage.locations import Location, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -19,15 +19,52 @@ def new_workspace(spark: SparkSession, purpose: str) -> Location:
     return _shared_folder(spark) / f"{purpose}-{uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new folder below the shared one, for results that end with the application."""
+    return TemporaryFolder(_shared_folder(spark), "scratch")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a temporary Parquet table, for results that are large or read in part.
 
     Unlike a checkpoint, the table tells the optimizer its true size, which keeps the estimates
     of iterated joins from growing without bound.
     """
-    path = (_shared_folder(rows.sparkSession).temporary_folder("scratch") / "rows").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written_to(scratch_folder(rows.sparkSession), rows)
+
+
+class Scratch:
+    """The intermediate tables of one computation. Their space is given back when the ``with`` block ends."""
+
+    def __init__(self):
+        self._tables: list[tuple[DataFrame, TemporaryFolder]] = []
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        while self._tables:
+            self._tables.pop()[1].remove()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once into a Parquet table, as ``materialize`` does."""
+        folder = scratch_folder(rows.sparkSession)
+        table = _written_to(folder, rows)
+        self._tables.append((table, folder))
+        return table
+
+    def release(self, table: DataFrame) -> None:
+        """Give back the space of a stored table that nothing will read again."""
+        self._take(table).remove()
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a stored table last as long as the application, because the result reads it."""
+        self._take(table)
+        return table
+
+    def _take(self, table: DataFrame) -> TemporaryFolder:
+        position = next(position for position, (stored, _) in enumerate(self._tables) if stored is table)
+        return self._tables.pop(position)[1]
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -36,6 +73,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _written_to(folder: Location, rows: DataFrame) -> DataFrame:
+    path = (folder / "rows").path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
@@ -48,7 +91,7 @@ def _shared_folder(spark: SparkSession) -> Location:
 
 def _private_folder(master: str) -> str:
     """A temporary folder that ends with this process. Only a single machine can work in one."""
-    if not master.startswith("local"):
+    if master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
     folder = tempfile.TemporaryDirectory(prefix="caudal-", ignore_cleanup_errors=True)
     atexit.register(folder.cleanup)
