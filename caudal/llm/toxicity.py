@@ -1,6 +1,6 @@
 """Toxicity by a classifier chain (Read et al., 2011).
 
-Each category has a logistic model over the terms that a text holds and the probabilities of the categories before
+Each category has a logistic model over the density of a text's terms and the probabilities of the categories before
 it. In training, those probabilities come from models that have not seen the document, so later links learn to trust
 them only as far as they hold on new texts.
 """
@@ -35,12 +35,17 @@ CATEGORY_SEEDS = {
 TERM_PREFIXES = (None, 4, 6)
 # A term is used if this many documents of a category hold it, this many standard deviations more than by chance.
 MIN_SUPPORT, MIN_SURPRISE = 3, 4.0
+# A term's density is its count per so many words, in a text taken to be so many words longer than it is.
+DENSITY_WORDS, PADDING_WORDS = 400, 100
+# Densities stay in this range, so that neither a long text hides a term nor one repeated word outweighs all others.
+DENSITY_RANGE = (1.0, 8.0)
 
 # The spreads of the priors: of a term's weight per unit of its log odds ratio, of an earlier category, of the bias.
 TERM_SPREAD, CATEGORY_SPREAD, BIAS_SPREAD = 0.5, 3.0, 10.0
 
 _SEPARATORS = bytes(range(0x21)) + string.punctuation.encode()
-_WIDE_PUNCTUATION = re.compile("[\x80-\xbf -⁯　-〃]")
+# The signs and spaces of Latin-1, general punctuation, and the East Asian space, comma and full stop.
+_WIDE_PUNCTUATION = re.compile(r"[\x80-\xbf\u2000-\u206f\u3000-\u3002]")
 _FILTER_BITS = 18
 
 
@@ -82,7 +87,7 @@ def fit_toxicity_chain(
     holds one of the seed words. The words only split labels; they never enter a score themselves.
 
     The sample holds at most ``max_documents`` whole texts, thinned so that a crowd of copies counts about once. Terms
-    are counted on the executors. All that is collected is which of at most ``max_terms`` terms each text holds.
+    are counted on the executors. All that is collected is each text's density of at most ``max_terms`` terms.
 
     Rows with a null label or id are not learned from, and a repeated id counts once. A null text is the empty text.
     Other columns are ignored. A category without examples gets a probability near 0, and without any labelled
@@ -91,7 +96,8 @@ def fit_toxicity_chain(
     seeds = seeds or {}
     given = [f"label_{position}" for position in range(len(categories))]
     marks = [*(F.col(given[-1]) * _holds_any(words).cast("int") for words in seeds.values()), *map(F.col, given)]
-    sample = labelled_sample(docs, labels.select("doc_id", *categories).toDF("doc_id", *given), given, max_documents, seed)
+    known = labels.select("doc_id", *categories).toDF("doc_id", *given)
+    sample = labelled_sample(docs, known, given, max_documents, seed)
     with Scratch() as scratch:
         examples, (count, *positives) = measured(
             scratch.store,
@@ -99,12 +105,12 @@ def fit_toxicity_chain(
             f"struct(count(*), {', '.join(f'count_if(marks[{link}] = 1)' for link in range(len(marks)))})",
         )
         terms = _telling_terms(examples, [share / max(count, 1) for share in positives], max_terms)
-        listed = map_batches(examples, partial(_list_terms, terms=terms), "draw long, marks array<int>, terms array<int>")
-        collected = listed.toArrow().sort_by("draw")
+        listed = "draw long, marks array<int>, terms array<int>, densities array<double>"
+        collected = map_batches(examples, partial(_list_terms, terms=terms), listed).toArrow().sort_by("draw")
 
-    held = collected["terms"].combine_chunks()
+    held, densities = collected["terms"].combine_chunks(), collected["densities"].combine_chunks()
     rows, columns = held.value_parent_indices().to_numpy(), held.flatten().to_numpy().astype(np.intp)
-    present = SparseMatrix(rows, columns, np.ones(len(rows)), (count, len(terms)))
+    present = SparseMatrix(rows, columns, densities.flatten().to_numpy(), (count, len(terms)))
     targets = collected["marks"].combine_chunks().flatten().to_numpy().reshape(count, len(marks))
     return ToxicityChain((*seeds, *categories), terms, fit_links(present, targets, np.arange(count) % folds))
 
@@ -128,7 +134,8 @@ def fit_links(present: SparseMatrix, targets: np.ndarray, fold_of: np.ndarray) -
 def _fit_link(features: SparseMatrix, present: SparseMatrix, target: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """A term may weigh the more, the higher its odds are within the category (Wang and Manning, 2012)."""
     share = (counts @ target + 1) / (counts.sum() + 2)
-    inside, outside = present.transposed_times(counts * target), present.transposed_times(counts * (1 - target))
+    holds = present._replace(values=np.ones(len(present.values)))
+    inside, outside = holds.transposed_times(counts * target), holds.transposed_times(counts * (1 - target))
     log_odds_ratio = np.log((inside / share + 1) / (outside / (1 - share) + 1))
     earlier = np.full(features.shape[1] - present.shape[1] - 1, CATEGORY_SPREAD)
     spreads = np.concatenate([TERM_SPREAD * np.maximum(log_odds_ratio, 0), [BIAS_SPREAD], earlier])
@@ -156,8 +163,9 @@ def _without_copies(examples: DataFrame) -> DataFrame:
 def _telling_terms(examples: DataFrame, shares: Sequence[float], max_terms: int) -> np.ndarray:
     """The terms that are most surprisingly frequent in some category, given each category's share of the examples."""
     names = [f"in_{link}" for link in range(len(shares))]
-    partial_counts = map_batches(examples, _count_terms, ", ".join(f"{name} long" for name in ["term", "total", *names]))
-    counts = partial_counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in ["total", *names]))
+    schema = ", ".join(f"{name} long" for name in ["term", "total", *names])
+    sums = [F.sum(name).alias(name) for name in ["total", *names]]
+    counts = map_batches(examples, _count_terms, schema).groupBy("term").agg(*sums)
     total, surprises = F.col("total"), [F.lit(0.0)]
     for inside, share in zip(map(F.col, names), shares):
         deviations = F.try_divide(inside - total * share, F.sqrt(total * share * (1 - share)))
@@ -180,12 +188,13 @@ def _count_terms(batches: Iterator[pa.RecordBatch]):
 def _list_terms(batches: Iterator[pa.RecordBatch], terms: np.ndarray):
     for rows, texts in row_chunks(batches):
         present = _terms_present(texts, terms)
-        borders = offsets(np.bincount(present.rows, minlength=len(texts)))
-        yield rows["draw"], rows["marks"], np.split(present.columns.astype(np.int32), borders[1:-1])
+        borders = offsets(np.bincount(present.rows, minlength=len(texts)))[1:-1]
+        columns = present.columns.astype(np.int32)
+        yield rows["draw"], rows["marks"], np.split(columns, borders), np.split(present.values, borders)
 
 
 def _terms_present(texts: list[bytes], vocabulary: np.ndarray) -> SparseMatrix:
-    """A row per text with a 1 for each term of the sorted vocabulary that it holds."""
+    """A row per text with the density of each term of the sorted vocabulary that it holds."""
     owners, terms = _terms(texts)
     # A table of the hashes' low bits rules out nearly all terms before the binary search.
     low_bits, may_be_known = (1 << _FILTER_BITS) - 1, np.zeros(1 << _FILTER_BITS, bool)
@@ -193,8 +202,10 @@ def _terms_present(texts: list[bytes], vocabulary: np.ndarray) -> SparseMatrix:
     kind, word = np.nonzero(may_be_known[terms & low_bits])
     columns = np.minimum(np.searchsorted(vocabulary, terms[kind, word]), len(vocabulary) - 1)
     cells = (owners[word] * len(vocabulary) + columns)[vocabulary[columns] == terms[kind, word]]
-    rows, columns = np.divmod(_distinct(cells), len(vocabulary))
-    return SparseMatrix(rows, columns, np.ones(len(rows)), (len(texts), len(vocabulary)))
+    cells, counts = np.unique(cells, return_counts=True)
+    rows, columns = np.divmod(cells, len(vocabulary))
+    densities = counts * DENSITY_WORDS / (np.bincount(owners)[rows] + PADDING_WORDS)
+    return SparseMatrix(rows, columns, densities.clip(*DENSITY_RANGE), (len(texts), len(vocabulary)))
 
 
 def _terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
