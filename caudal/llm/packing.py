@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caudal.llm.tokenizing import ID_BYTES, Vocabulary
-from caudal.llm.workers import id_and_text, map_batches, row_chunks
+from caudal.llm.workers import id_and_text, map_batches
 from caudal.operators.joins import Lookup
 from caudal.storage.workspace import materialize
 
@@ -60,10 +60,10 @@ def pack_documents(
 
 
 def _cut(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, max_length: int):
-    encode, part, seen = vocabulary.encoder(), TaskContext.get().partitionId(), Counter()
-    for rows, texts in row_chunks(batches):
+    part, seen = TaskContext.get().partitionId(), Counter()
+    for documents in vocabulary.encode_rows(batches):
         pieces = []
-        for doc_id, ids in zip(rows["doc_id"].to_pylist(), map(encode, texts)):
+        for doc_id, ids in documents:
             tokens, start = len(ids) // ID_BYTES, 0
             for length in piece_lengths(tokens, max_length):
                 piece = ids[start * ID_BYTES : (start + length) * ID_BYTES]

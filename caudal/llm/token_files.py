@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from caudal.llm import simple8b
 from caudal.llm.tokenizing import ID_BYTES, ID_TYPE, Vocabulary
-from caudal.llm.workers import id_and_text, map_batches, row_chunks
+from caudal.llm.workers import id_and_text, map_batches
 from caudal.session import shuffle_width
 from caudal.storage.locations import Location
 
@@ -125,21 +125,19 @@ def _write_file(batches: Iterator[pa.RecordBatch], folder: str, vocabulary: Voca
 
 
 def _segments(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, segment_ids: int) -> Iterator[Segment]:
-    encode = vocabulary.encoder()
     doc_ids, doc_ends, ids = [], [], bytearray()
 
     def closed() -> Segment:
         named = np.array([doc_id for doc_id in doc_ids if doc_id is not None], np.int64)
         return Segment(named, np.array(doc_ends), simple8b.encode(np.frombuffer(ids, ID_TYPE)))
 
-    for rows, texts in row_chunks(batches):
-        for doc_id, text in zip(rows["doc_id"].to_pylist(), texts):
-            ids += encode(text)
-            doc_ids.append(doc_id)
-            doc_ends.append(len(ids) // ID_BYTES)
-            if doc_ends[-1] >= segment_ids:
-                yield closed()
-                doc_ids, doc_ends, ids = [], [], bytearray()
+    for doc_id, document in chain.from_iterable(vocabulary.encode_rows(batches)):
+        ids += document
+        doc_ids.append(doc_id)
+        doc_ends.append(len(ids) // ID_BYTES)
+        if doc_ends[-1] >= segment_ids:
+            yield closed()
+            doc_ids, doc_ends, ids = [], [], bytearray()
     if doc_ends:
         yield closed()
 

@@ -2,19 +2,26 @@
 
 import json
 import os
-from collections.abc import Callable
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import lru_cache, partial
+from itertools import pairwise
 from pathlib import Path
-from struct import pack
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from caudal.llm.workers import row_chunks
+
 # Token ids travel as little-endian unsigned 32-bit integers in a binary column.
 ID_TYPE, ID_BYTES = "<u4", 4
 
-# Each Python worker remembers the ids of this many words of at most this length: about 100 MB.
-CACHED_WORDS, CACHED_WORD_BYTES = 600_000, 40
+# Each Python worker remembers the ids of this many words of at most this length: about 150 MB.
+CACHED_WORDS, CACHED_WORD_BYTES = 1_000_000, 40
+# A word is looked up once for this much text. Unknown words go to the tokenizer this many at a time.
+LOOKUP_BYTES, WORDS_PER_CALL = 4 << 20, 200
 
 # Normalizers that treat a word alike whatever stands beyond the white space around it.
 _WORDWISE_NORMALIZERS = (
@@ -44,51 +51,79 @@ class Vocabulary:
     def __init__(self, spark: SparkSession, path: str | os.PathLike, end_id: int):
         definition = Path(os.environ.get("TOKENIZER_DIR", ""), path).read_bytes()
         self._definition = spark.sparkContext.broadcast(definition)
-        self._end = pack("<I", end_id)
-
-    def encoder(self) -> Callable[[bytes], bytes]:
-        """Within a task: a function from a whole text to its ids, without special tokens but with the end id."""
-        encode = _text_encoder(self._definition.value)
-        return lambda text: encode(text) + self._end
-
-
-class _WordCache(dict):
-    """The ids of words seen so far. Frequent words come early, so a full cache forgets its newer half."""
-
-    def __init__(self, encode: Callable[[bytes], bytes]):
-        super().__init__()
-        self._encode = encode
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode(word)
-        if len(self) >= CACHED_WORDS:
-            for _ in range(CACHED_WORDS // 2):
-                self.popitem()
-        if len(word) <= CACHED_WORD_BYTES:
-            self[word] = ids
+        self._end = end_id.to_bytes(ID_BYTES, "little")
+
+    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+        """The ids of each whole text, without special tokens but with the end id."""
+        return [ids + self._end for ids in _text_encoder(self._definition.value)(texts)]
+
+    def encode_rows(self, batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple[int | None, bytes]]]:
+        """Within a task: the ``doc_id`` and the ids of each row's ``text``, in runs of a few megabytes."""
+        for rows, texts in row_chunks(batches, LOOKUP_BYTES):
+            yield list(zip(rows["doc_id"].to_pylist(), self.encode(texts)))
+
+
+class _WordwiseEncoder:
+    """Tokenizes each distinct word only once. Frequent words come early, so a full cache forgets its newest."""
+
+    # Stands between the words of one call. Words whose own ids hold its id are tokenized one by one.
+    SEPARATOR = b" \x7f "
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._encode = partial(_encode_each, tokenizer)
+        self._separator_ids = np.frombuffer(self._encode([self.SEPARATOR])[0], ID_TYPE)
+        self._cache: dict[bytes, bytes] = {}
+
+    def __call__(self, texts: Sequence[bytes]) -> list[bytes]:
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_binary()).view(pa.large_string()))
+        words = split.flatten().view(pa.large_binary()).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array(self._ids_of(distinct), pa.large_binary()).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), pa.scalar(b"", ids.type)).to_pylist()
+
+    def _ids_of(self, words: list[bytes]) -> list[bytes]:
+        ids = list(map(self._cache.get, words))
+        unknown = [place for place, known in enumerate(ids) if known is None]
+        if len(self._cache) >= CACHED_WORDS:
+            while len(self._cache) > 0.9 * CACHED_WORDS:
+                self._cache.popitem()
+        for start in range(0, len(unknown), WORDS_PER_CALL):
+            places = unknown[start : start + WORDS_PER_CALL]
+            for place, found in zip(places, self._encode_together([words[place] for place in places])):
+                ids[place] = found
+                if len(words[place]) <= CACHED_WORD_BYTES:
+                    self._cache[words[place]] = found
         return ids
 
+    def _encode_together(self, words: list[bytes]) -> list[bytes]:
+        (ids,) = self._encode([self.SEPARATOR.join(words)])
+        cuts = ID_BYTES * np.flatnonzero(np.isin(np.frombuffer(ids, ID_TYPE), self._separator_ids))
+        if len(self._separator_ids) != 1 or len(cuts) != len(words) - 1:
+            return self._encode(words)
+        return [ids[after + ID_BYTES : before] for after, before in pairwise([-ID_BYTES, *cuts.tolist(), len(ids)])]
+
 
 @lru_cache(maxsize=1)
-def _text_encoder(definition: bytes) -> Callable[[bytes], bytes]:
-    """Loaded once per Python worker. Where that gives the same ids, each distinct word is tokenized only once."""
+def _text_encoder(definition: bytes) -> Callable[[Sequence[bytes]], list[bytes]]:
+    """Loaded once per Python worker, which has one core to itself."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    if _encodes_word_by_word(json.loads(definition)):
+        return _WordwiseEncoder(tokenizer)
+    return partial(_encode_each, tokenizer)
 
-    def encode(text: bytes) -> bytes:
-        ids = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return pack(f"<{len(ids)}I", *ids)
 
-    if not _encodes_word_by_word(json.loads(definition)):
-        return encode
-    ids_of = _WordCache(encode).__getitem__
-    return lambda text: b"".join(map(ids_of, text.split()))
+def _encode_each(tokenizer: Tokenizer, texts: Sequence[bytes]) -> list[bytes]:
+    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+    return [np.array(encode([text.decode(errors="replace")])[0].ids, ID_TYPE).tobytes() for text in texts]
 
 
 def _encodes_word_by_word(config: dict) -> bool:
     """Whether the ids of any text are those of its white-space separated words, one after the other."""
-    normalizers, splitters = _steps(config, "normalizer", "normalizers"), _steps(config, "pre_tokenizer", "pretokenizers")
+    normalizers = _steps(config, "normalizer", "normalizers")
+    splitters = _steps(config, "pre_tokenizer", "pretokenizers")
     return (
         all(step in _WORDWISE_NORMALIZERS for step in normalizers)
         and any(step in _WORDWISE_SPLITTERS for step in splitters[:1])

@@ -61,23 +61,25 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text_bytes())
 
 
-def text_chunks(texts: pa.Array) -> Iterator[list[bytes]]:
-    """Whole texts, in consecutive runs of about ``CHUNK_BYTES``."""
+def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[list[bytes]]:
+    """Whole texts, in consecutive runs of about ``chunk_bytes``."""
     chunk, size = [], 0
     for text in texts:
         chunk.append(text.as_py())
         size += len(chunk[-1])
-        if size >= CHUNK_BYTES:
+        if size >= chunk_bytes:
             yield chunk
             chunk, size = [], 0
     if chunk:
         yield chunk
 
 
-def row_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+def row_chunks(
+    batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
+) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Consecutive runs of rows, each with the values of its ``text`` column."""
     for batch in batches:
         done = 0
-        for texts in text_chunks(batch["text"]):
+        for texts in text_chunks(batch["text"], chunk_bytes):
             yield batch.slice(done, len(texts)), texts
             done += len(texts)
