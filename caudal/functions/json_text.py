@@ -3,6 +3,8 @@
 _STRICT_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"
 )
+# The start of a string whose first character is an opening brace or bracket, plain or escaped.
+_STRING_LIKE_A_STRUCTURE = r'"([{\[]|\\u00[57][bB])'
 
 
 def whole_json_sql(text: str, schema: str) -> str:
@@ -10,10 +12,12 @@ def whole_json_sql(text: str, schema: str) -> str:
 
     ``from_json`` alone ignores whatever follows the first value and can return half a record. The
     text is therefore parsed inside an envelope whose last member is only reached after a whole value.
+    A value followed by a comma could go on with members of that envelope, but never be an array's only element.
     """
     envelope = f"""concat('{{"value":', {text}, ',"reached_end":true}}')"""
     parsed = f"from_json({envelope}, 'value {schema}, reached_end BOOLEAN, error STRING', {_STRICT_OPTIONS})"
-    return f"get(filter(array({parsed}), parsed -> parsed.reached_end AND parsed.error IS NULL), 0).value"
+    is_whole = f"parsed.reached_end AND parsed.error IS NULL AND json_array_length(concat('[', {text}, ']')) = 1"
+    return f"get(filter(array({parsed}), parsed -> {is_whole}), 0).value"
 
 
 def count_sql(member: str) -> str:
@@ -22,8 +26,19 @@ def count_sql(member: str) -> str:
 
 
 def member_json_sql(member: str, document: str, path: str) -> str:
-    """A JSON member read as text, as JSON again. Only a scalar, having lost its quotes, is looked up anew."""
+    """A member of a JSON document that was read as text, as JSON again. ``path`` leads to it, like ``a.b``.
+
+    As text a string has lost its quotes and may look like a structure. Unless the document has no such string,
+    the member is looked up anew, through a wildcard because that keeps the quotes.
+    """
     return (
-        f"CASE WHEN left({member}, 1) IN ('{{', '[') THEN {member} "
-        f"WHEN {member} IS NOT NULL THEN to_json(variant_get(try_parse_json({document}), '{path}')) END"
+        f"CASE WHEN left({member}, 1) IN ('{{', '[') AND NOT {document} RLIKE r'{_STRING_LIKE_A_STRUCTURE}' "
+        f"THEN {member} "
+        f"WHEN {member} IS NOT NULL THEN get_json_object(concat('[', {document}, ']'), '$[*].{path}') END"
     )
+
+
+def objects_sql(array: str) -> str:
+    """The texts of the objects in a JSON array that has no white space between its tokens; null for a non-array."""
+    without_lookalikes = rf"""regexp_replace({array}, r'(?<=[\[,]")[{{]', '')"""
+    return f"filter(from_json({without_lookalikes}, 'ARRAY<STRING>'), element -> startswith(element, '{{'))"

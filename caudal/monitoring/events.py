@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.functions.dates import MICROS_PER_SECOND
-from caudal.functions.json_text import count_sql, whole_json_sql
+from caudal.functions.json_text import count_sql, objects_sql, whole_json_sql
 from caudal.functions.measures import ratio_or_zero
 from caudal.monitoring import views
 from caudal.sources.input_tables import event_log_table
@@ -30,8 +30,7 @@ def expectation_results(event_log: DataFrame) -> DataFrame:
     counts = ("passed_records", "failed_records")
     return (
         expectation_events(event_log)
-        .withColumn("element", F.explode(F.from_json("expectations_json", "array<string>")))
-        .where(F.col("element").startswith("{"))
+        .withColumn("element", F.explode(F.expr(objects_sql("expectations_json"))))
         .withColumn("result", F.from_json("element", "name string, passed_records string, failed_records string"))
         .selectExpr(
             "event_date",

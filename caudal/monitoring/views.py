@@ -37,10 +37,11 @@ FLOW_PROGRESS = f"""
            progress.name AS flow_name, {_layer_sql("progress.name")} AS layer, progress.status AS flow_status,
            {count_sql("counts.num_input_rows")} AS input_rows,
            {count_sql("counts.num_output_rows")} AS output_rows,
-           {member_json_sql("progress.metrics", "details", "$.flow_progress.metrics")} AS metrics_json,
-           {member_json_sql("progress.data_quality", "details", "$.flow_progress.data_quality")} AS data_quality_json
+           metrics_json,
+           {member_json_sql("progress.data_quality", "details", "flow_progress.data_quality")} AS data_quality_json
     FROM (
-        SELECT *, from_json(progress.metrics, 'num_input_rows STRING, num_output_rows STRING') AS counts
+        SELECT *, {member_json_sql("progress.metrics", "details", "flow_progress.metrics")} AS metrics_json,
+               from_json(metrics_json, 'num_input_rows STRING, num_output_rows STRING') AS counts
         FROM {_progress_events_sql("name: STRING, status: STRING, metrics: STRING, data_quality: STRING")}
     )
 """
@@ -48,7 +49,7 @@ FLOW_PROGRESS = f"""
 _EXPECTATIONS = "data_quality.expectations"
 QUALITY_EXPECTATIONS = f"""
     SELECT event_id, event_timestamp, event_date, progress.name AS flow_name, {_layer_sql("progress.name")} AS layer,
-           {member_json_sql("progress." + _EXPECTATIONS, "details", "$.flow_progress." + _EXPECTATIONS)}
+           {member_json_sql("progress." + _EXPECTATIONS, "details", "flow_progress." + _EXPECTATIONS)}
                AS expectations_json
     FROM {_progress_events_sql("name: STRING, data_quality: STRUCT<expectations: STRING>")}
     WHERE progress.{_EXPECTATIONS} IS NOT NULL
