@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
 from caudal.operators.frames import measured
-from caudal.operators.skew import find_hot_keys
+from caudal.operators.skew import HotKeys, find_hot_keys
 from caudal.session import broadcast_limit
 from caudal.storage.workspace import checkpoint, materialize
 
 # What a field costs in memory beyond the bytes of its text: its slot and padding.
 FIELD_OVERHEAD_BYTES = 16
 
+# What an entry with a 64-bit key costs in a broadcast hash table, and the bits that a key sets in a Bloom filter.
+BYTES_PER_HASH_ENTRY = 64
+BLOOM_BITS_PER_KEY = 4
+
 
 class Lookup:
     """A table with one row per key, computed and measured once, to be attached to any number of others.
@@ -50,7 +54,11 @@ def salted_join(
     The rows of a hot key are dealt out by a hash of their content, and the table's row for that key is
     repeated for each piece. All other keys are joined as usual. ``at_most`` bounds the number of rows.
     """
-    hot = find_hot_keys(rows, key, at_most)
+    return join_with_hot_keys(rows, table, key, how, find_hot_keys(rows, key, at_most))
+
+
+def join_with_hot_keys(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, hot: HotKeys | None) -> DataFrame:
+    """The same, for a caller that knows the hot keys already."""
     if hot is None:
         return rows.join(table, list(key), how)
     pieces = F.when(hot.is_hot, hot.pieces).otherwise(1)
@@ -59,6 +67,21 @@ def salted_join(
     return dealt.join(repeated, [*key, "salt"], how).drop("salt")
 
 
+def sieve(rows: DataFrame, others: DataFrame, key: Sequence[str], at_most: int, how: str = "left_semi") -> DataFrame:
+    """The rows whose key may be among the ``at_most`` keys of ``others``, found without shuffling the rows.
+
+    A few more can pass, so an exact step must follow. ``left_anti`` gives the rest, whose keys are surely not there.
+    The keys' hashes are broadcast if they fit the limit, and else a Bloom filter of that size, one word per row.
+    """
+    hashed, entries = f"xxhash64({', '.join(key)})", broadcast_limit(rows.sparkSession) // BYTES_PER_HASH_ENTRY
+    if at_most <= entries:
+        return rows.join(F.broadcast(others.selectExpr(f"{hashed} AS wanted")), F.expr(f"{hashed} = wanted"), how)
+    word = f"shiftrightunsigned({hashed}, {6 * BLOOM_BITS_PER_KEY}) % {max(entries, 1)}"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {6 * n}) & 63))" for n in range(BLOOM_BITS_PER_KEY))
+    bloom = others.groupBy(F.expr(f"{word} AS bloom_word")).agg(F.expr(f"bit_or({bits}) AS bloom_bits"))
+    return rows.join(F.broadcast(bloom), F.expr(f"{word} = bloom_word AND ({bits}) & ~bloom_bits = 0"), how)
+
+
 def _bytes_sql(table: DataFrame) -> str:
     """An aggregate for the bytes that the rows take in memory. Spark's estimate of a derived table can be far off."""
     variable = [

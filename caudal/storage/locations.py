@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cache, cached_property
 from os import PathLike
 from uuid import uuid4
 
@@ -57,13 +57,20 @@ class Location:
         """The sorted names of the folder's entries other than hidden ones; none if it doesn't exist yet."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
-        return sorted(name for name in names if not name.startswith(HIDDEN_PREFIXES))
+        # The JVM joins the paths into one string, as fetching each entry by itself takes several round trips.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._file_system.listStatus(self._hadoop_path))
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in listing.split("\0"))
+        return sorted(name for name in names if name and not name.startswith(HIDDEN_PREFIXES))
 
     def size(self) -> int:
         """The bytes of the file, or of everything below the folder."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
+    def modified(self) -> float:
+        """When the file or folder last changed, in seconds since the epoch."""
+        return self._file_system.getFileStatus(self._hadoop_path).getModificationTime() / 1000
+
     def draft(self) -> Location:
         """An unused place nearby that readers skip, in which to prepare what will be renamed to this one."""
         return self.parent / "_staging" / uuid4().hex
@@ -74,9 +81,9 @@ class Location:
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise FileExistsError(f"Cannot publish {target.path}; is another job writing the same table?")
 
-    def set_modified(self, epoch_seconds: int) -> None:
+    def set_modified(self, epoch_seconds: float) -> None:
         """Set the file's modification time."""
-        self._file_system.setTimes(self._hadoop_path, epoch_seconds * 1000, -1)
+        self._file_system.setTimes(self._hadoop_path, round(epoch_seconds * 1000), -1)
 
     def write_text(self, content: str) -> None:
         """Create a small file of metadata. An existing file is never overwritten."""
@@ -100,12 +107,23 @@ class Location:
 
     def parquet_sql(self) -> str:
         """Spark SQL for the Parquet files that lie here at the moment a query reads them."""
+        return f"parquet.{self._quoted}"
+
+    def listing_sql(self) -> str:
+        """Spark SQL for a row per file that lies here at that moment. Its folder columns cost no read."""
+        return f"binaryFile.{self._quoted}"
+
+    @property
+    def _quoted(self) -> str:
         absolute = self._file_system.makeQualified(self._hadoop_path).toString()
-        return "parquet.`{}`".format(absolute.replace("`", "``"))
+        return "`{}`".format(absolute.replace("`", "``"))
+
+    def _java(self, name: str):
+        return _java_class(self.spark._jvm, name)
 
     @cached_property
     def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):
@@ -127,3 +145,8 @@ class TemporaryFolder(Location):
         """Give the space back now."""
         self._file_system.delete(self._hadoop_path, True)
         self._file_system.cancelDeleteOnExit(self._hadoop_path)
+
+
+@cache
+def _java_class(jvm, name: str):
+    return getattr(jvm, name)

@@ -9,6 +9,8 @@ DataFrame keeps showing the state in which it was read.
 
 import json
 import logging
+import re
+import time
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -17,19 +19,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caudal.operators.frames import measured
-from caudal.session import BROADCAST_BYTES, setting
+from caudal.operators.joins import sieve
 from caudal.storage.locations import Location
 
 COMMIT_PREFIX = "commit="
 SUMMARY_FILE = "_summary.json"
-FULL, CHANGES = "full", "changes"
 
-# A keyed table is rewritten once its pending changes reach this share of its size, or this number.
+# A commit holds a table's whole content, some changes, or all changes since the last whole content.
+FULL, CHANGES, FOLDED = "full", "changes", "folded"
+# The label of a commit that only stores anew what the table held already.
+COMPACTED = "compacted"
+
+# Once an append table has been rebuilt, the names of its commits begin with the number of the rebuild.
+GENERATION_PATTERN = "^(rebuild-[0-9]{8}[.])?"
+
+# A keyed table is rewritten once its pending changes reach this share of its size.
 COMPACTION_SHARE = 0.25
+# Smaller changes are folded into one commit once there are this many.
 COMPACTION_COMMITS = 32
 
-# What the 64-bit hash of one key costs in a broadcast hash table.
-BYTES_PER_KEY_HASH = 64
+_LATEST = "(SELECT * FROM latest)"
 
 logger = logging.getLogger(__name__)
 
@@ -70,31 +79,60 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", self.location.path)
         return reader.parquet(*[(self.location / folder).path for folder in folders]).selectExpr(*schema.names)
 
+    def _sql(self, latest: str, query: str) -> str:
+        """A query over the ``stored`` rows of all commits. ``_LATEST`` in it is this aggregate of the commits' names.
+
+        The names are listed first, so the rows of whichever commit they point to are among those listed afterwards.
+        Spark skips the folders of the commits that the query rules out.
+        """
+        names = f"SELECT {latest} FROM {self.location.listing_sql()}"
+        return f"WITH latest AS ({names}), stored AS (SELECT * FROM {self.location.parquet_sql()}) {query}"
+
 
 class AppendTable(Table):
-    """A table that only grows. Writers with different labels can append at the same time."""
+    """A table that only grows, until it is rebuilt. Writers with different labels can append at the same time."""
 
     def append(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add the rows unless the label is there already. Returns the rows stored under the label."""
-        if not self.has(label):
-            self._publish(rows, COMMIT_PREFIX + label, label, partition_by)
-        return self._scan([COMMIT_PREFIX + label]).drop("commit")
+        folder = self._folder_of(label)
+        if not (self.location / folder).exists():
+            self._publish(rows, folder, label, partition_by)
+        return self._scan([folder]).drop("commit")
+
+    def replace(self, rows: DataFrame, label: str) -> DataFrame:
+        """Put the rows in the place of all appended so far, in one step, and return them as stored."""
+        rebuilds = int("0" + "".join(filter(str.isdigit, _generation(self._folders()))))
+        self._publish(rows, f"{COMMIT_PREFIX}rebuild-{rebuilds + 1:08d}.{label}", label, ())
+        return self.read()
 
-    def has(self, label: str) -> bool:
-        """Whether rows have been appended under the label."""
-        return (self.location / (COMMIT_PREFIX + label)).exists()
+    def labels(self) -> list[str]:
+        """The labels under which the present rows were written."""
+        return [re.sub(GENERATION_PATTERN, "", folder.removeprefix(COMMIT_PREFIX)) for folder in self._present()]
 
     def count_under(self, label: str) -> int:
         """How many rows were appended under the label. They were counted as they were written."""
-        return self._summary(COMMIT_PREFIX + label)["rows"]
+        return self._summary(self._folder_of(label))["rows"]
 
     def read(self) -> DataFrame:
         """All rows appended so far."""
-        return self._scan(self._folders()).drop("commit")
+        return self._scan(self._present()).drop("commit")
+
+    def rows_sql(self) -> str:
+        """Spark SQL for the rows at the moment the query runs."""
+        generation = f"regexp_extract(commit, '{GENERATION_PATTERN}', 0)"
+        return self._sql(f"max({generation})", f"SELECT * EXCEPT (commit) FROM stored WHERE {generation} = {_LATEST}")
 
     def count_sql(self) -> str:
         """Spark SQL for the number of rows at the moment the query runs."""
-        return f"SELECT count(*) AS records FROM {self.location.parquet_sql()}"
+        return f"SELECT count(*) AS records FROM ({self.rows_sql()})"
+
+    def _folder_of(self, label: str) -> str:
+        return COMMIT_PREFIX + _generation(self._folders()) + label
+
+    def _present(self) -> list[str]:
+        folders = self._folders()
+        prefix = COMMIT_PREFIX + _generation(folders)
+        return [folder for folder in folders if folder.startswith(prefix)]
 
 
 class Commit(NamedTuple):
@@ -126,11 +164,25 @@ class VersionedTable(Table):
         parts = (folder.removeprefix(COMMIT_PREFIX).split(".", 2) for folder in self._folders())
         return [Commit(int(version), kind, label) for version, kind, label in parts]
 
-    def superseded(self) -> list[str]:
-        """The folders that new readers no longer need, for a retention job to clear."""
-        commits = self.commits()
-        outdated = commits[: len(commits) - len(_in_force(commits))]
-        return [(self.location / commit.folder).path for commit in outdated]
+    def rows_sql(self) -> str:
+        """Spark SQL for the latest content at the moment the query runs."""
+        return self._sql("max(commit)", f"SELECT * EXCEPT (commit) FROM stored WHERE commit = {_LATEST}")
+
+    def content_version(self) -> int:
+        """The version of the last write that can have altered a row. Compactions and empty upserts can't."""
+        first, *later = self.commits()
+        writes = (commit for commit in reversed(later) if commit.label != COMPACTED)
+        return next((commit for commit in writes if commit.kind == FULL or self._count([commit])), first).version
+
+    def superseded(self, grace_seconds: float = 0) -> list[str]:
+        """The folders that no reader has needed who began within the grace period, for a retention job to clear."""
+        commits, deadline = self.commits(), time.time() - grace_seconds
+        whole = (commit for commit in reversed(commits) if commit.kind == FULL)
+        settled = next((commit.version for commit in whole if (self.location / commit.folder).modified() <= deadline), 0)
+        return [(self.location / commit.folder).path for commit in commits if commit.version < settled]
+
+    def _count(self, commits: Sequence[Commit]) -> int:
+        return sum(self._summary(commit.folder)["rows"] for commit in commits)
 
     def _commit(self, rows: DataFrame, kind: str, label: str, partition_by: Sequence[str] = ()) -> None:
         version = max((commit.version for commit in self.commits()), default=0) + 1
@@ -177,56 +229,77 @@ class KeyedTable(VersionedTable):
         """How many rows were written under the label. They were counted as they were written."""
         return self._count([self._labelled(label)])
 
-    def with_old_rows(self, label: str) -> DataFrame:
-        """The rows upserted under the label; struct ``old`` is what their key held before, if anything."""
+    def as_of(self, version: int) -> DataFrame | None:
+        """The rows as they were after that version; None if a retention job has cleared it."""
+        commits = [commit for commit in self.commits() if commit.version <= version]
+        return self._state(commits) if commits else None
+
+    def with_old_rows(self, label: str, columns: Sequence[str] | None = None) -> DataFrame:
+        """The rows upserted under the label; struct ``old`` is what their key held before, if anything.
+
+        Only the stored rows of those keys are shuffled, and only ``columns`` of them are read, if those are given.
+        """
         upsert = self._labelled(label)
         earlier = _in_force([commit for commit in self.commits() if commit.version < upsert.version])
         new = self._state([upsert])
-        if not earlier:
-            old = new.limit(0)
-        elif self._keys_fit_in_memory([upsert]):
-            old = self._merged(self._with_keys_of([upsert], self._versions(earlier), "left_semi"))
-        else:
-            old = self._state(earlier)
-        return new.join(old.select(*self.key, F.struct("*").alias("old")), self.key, "left")
+        wanted = new.columns if columns is None else [*self.key, *columns]
+        old = new.select(*wanted).limit(0)
+        if earlier:
+            old = self._merged(self._with_keys_of([upsert], self._versions(earlier).select(*wanted, "version")))
+        return new.join(old.select(*self.key, F.struct(*wanted).alias("old")), self.key, "left")
 
-    def written_since(self, version: int) -> DataFrame:
-        """One row per key written after that version. It may have lost to an earlier row of its key."""
-        later = [commit for commit in self.commits() if commit.version > version]
-        return self._state(later) if later else self.read().limit(0)
+    def written_since(self, version: int) -> DataFrame | None:
+        """One row per key upserted after that version. It may have lost to an earlier row of its key.
+
+        None if upserts are not all that happened: the table was replaced, or a retention job has cleared some.
+        """
+        commits = self.commits()
+        later = [commit for commit in commits if commit.version > version and commit.label != COMPACTED]
+        if commits[0].version > version + 1 or any(commit.kind == FULL for commit in later):
+            return None
+        return self._state(later) if later else self._state(commits[-1:]).limit(0)
 
     def compact(self) -> bool:
-        """Fold pending changes into one commit if they have piled up. Returns whether it did."""
+        """Store pending changes anew if they have piled up. Returns whether it did.
+
+        Many changed rows are merged into the table. Many small commits are only folded into each other.
+        """
         commits = _in_force(self.commits())
         base, pending = commits[:1], commits[1:]
-        if len(pending) < COMPACTION_COMMITS and not self._are_many(pending, base):
+        if self._are_many(pending, base):
+            self._commit(self.read(), FULL, COMPACTED)
+        elif len(pending) >= COMPACTION_COMMITS:
+            self._commit(self._merged(self._versions(pending)), FOLDED, COMPACTED)
+        else:
             return False
-        self._commit(self.read(), FULL, "compacted")
         return True
 
+    def rows_sql(self) -> str:
+        """There is no such SQL, as only ``merge`` knows how a key's rows combine."""
+        raise TypeError("A keyed table can't be published as a view; store its rows in a versioned table first.")
+
     def count_sql(self) -> str:
-        """Spark SQL for the number of rows at the moment the query runs. Upserts never remove a key."""
-        base = _in_force(self.commits())[0].folder.removeprefix(COMMIT_PREFIX)
-        key = ", ".join(self.key)
-        return f"SELECT count(DISTINCT {key}) AS records FROM {self.location.parquet_sql()} WHERE commit >= '{base}'"
+        """Spark SQL for the number of rows at the moment the query runs: the last whole content and the keys since."""
+        key, base = ", ".join(self.key), f"FROM stored WHERE commit = {_LATEST}"
+        added = f"SELECT {key} FROM stored WHERE commit > {_LATEST} EXCEPT SELECT {key} {base}"
+        return self._sql(
+            f"ifnull(max(commit) FILTER (WHERE split_part(commit, '.', 2) = '{FULL}'), min(commit))",
+            f"SELECT count(*) AS records FROM (SELECT 1 {base} UNION ALL SELECT 1 FROM ({added}))",
+        )
 
     def _labelled(self, label: str) -> Commit:
         return next(commit for commit in self.commits() if commit.label == label)
 
-    def _count(self, commits: Sequence[Commit]) -> int:
-        return sum(self._summary(commit.folder)["rows"] for commit in commits)
-
     def _state(self, commits: Sequence[Commit]) -> DataFrame:
         """One row per key after these commits. Under few changes, the rows they don't touch skip the shuffle."""
         commits = _in_force(commits)
         base, pending = commits[:1], commits[1:]
         if not pending:
             return self._versions(base).drop("version")
-        if self._are_many(pending, base) or not self._keys_fit_in_memory(pending):
+        if self._are_many(pending, base):
             return self._merged(self._versions(commits))
         untouched = self._with_keys_of(pending, self._versions(base), "left_anti").drop("version")
-        touched = self._with_keys_of(pending, self._versions(commits), "left_semi")
-        return untouched.unionByName(self._merged(touched))
+        return untouched.unionByName(self._merged(self._with_keys_of(pending, self._versions(commits))))
 
     def _versions(self, commits: Sequence[Commit]) -> DataFrame:
         rows = self._scan([commit.folder for commit in commits])
@@ -239,18 +312,18 @@ class KeyedTable(VersionedTable):
         """Whether the changes are many beside the stored rows."""
         return self._count(changes) > COMPACTION_SHARE * self._count(stored)
 
-    def _keys_fit_in_memory(self, changes: Sequence[Commit]) -> bool:
-        """Whether the changes are few enough for their key hashes to be broadcast."""
-        return self._count(changes) * BYTES_PER_KEY_HASH <= setting(self.spark, BROADCAST_BYTES)
-
-    def _with_keys_of(self, changes: Sequence[Commit], rows: DataFrame, how: str) -> DataFrame:
-        """Semi or anti join on the changes' key hashes. A collision only sends one more row through the merge."""
-        key_hash = F.xxhash64(*self.key)
-        changed = self._versions(changes).select(key_hash.alias("changed_key"))
-        return rows.join(F.broadcast(changed), key_hash == F.col("changed_key"), how)
+    def _with_keys_of(self, changes: Sequence[Commit], rows: DataFrame, how: str = "left_semi") -> DataFrame:
+        """A row that passes by chance only goes through the merge in vain."""
+        return sieve(rows, self._versions(changes), self.key, self._count(changes), how)
 
 
 def _in_force(commits: Sequence[Commit]) -> Sequence[Commit]:
-    """The last full commit and everything after it."""
-    start = max((position for position, commit in enumerate(commits) if commit.kind == FULL), default=0)
-    return commits[start:]
+    """The last full commit, or else the first, and the changes since."""
+    last = {commit.kind: position for position, commit in enumerate(commits)}
+    base = last.get(FULL, 0)
+    return [*commits[base : base + 1], *commits[max(base + 1, last.get(FOLDED, 0)) :]]
+
+
+def _generation(folders: Sequence[str]) -> str:
+    """What the names of an append table's present commits begin with."""
+    return max((re.match(GENERATION_PATTERN, folder.removeprefix(COMMIT_PREFIX))[0] for folder in folders), default="")

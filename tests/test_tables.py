@@ -6,7 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from caudal.storage import workspace
+from caudal.operators.joins import sieve
+from caudal.session import BROADCAST_BYTES
+from caudal.storage import tables, workspace
 from caudal.storage.locations import Location
 from tests.comparing import tuples
 
@@ -77,6 +79,56 @@ def test_compaction_waits_for_enough_changes_and_alters_no_row(spark, lakehouse)
     assert table.compact() and not table.compact()
     assert tuples(table.read()) == before
     assert len(table.superseded()) == 3 and all(Path(folder).exists() for folder in table.superseded())
+    assert table.superseded(grace_seconds=3600) == []
+
+
+def test_many_small_commits_are_folded_without_rewriting_the_table(spark, lakehouse, monkeypatch):
+    def add_up(rows, key):
+        return rows.groupBy(*key).agg(F.sum("value").alias("value"))
+
+    monkeypatch.setattr(tables, "COMPACTION_COMMITS", 2)
+    table = lakehouse.keyed_table("silver.things", ["key"], add_up)
+    table.upsert(spark.range(100).selectExpr("id AS key", "1L AS value"), "base")
+    for number in range(3):
+        table.upsert(spark.range(99, 101).selectExpr("id AS key", "1L AS value"), f"small-{number}")
+        assert table.compact() == (number > 0)
+    assert tables.FULL not in [commit.kind for commit in table.commits()]
+    assert tuples(table.read().where("key >= 98")) == [(98, 1), (99, 4), (100, 3)]
+    assert tuples(spark.sql(table.count_sql())) == [(101,)]
+    assert (table.content_version(), tuples(table.written_since(1))) == (5, [(99, 3), (100, 3)])
+
+
+def test_counting_reads_no_superseded_commit(spark, lakehouse):
+    table = lakehouse.keyed_table("silver.things", ["id"])
+    for count in (9, 5, 3):
+        table.replace(spark.range(count, numPartitions=1))
+    table.upsert(spark.range(2, 4), "more")
+    # A superseded file is ruined on purpose.
+    next(Path(table.superseded()[1]).glob("*.parquet")).write_text("ruined")
+    assert tuples(spark.sql(table.count_sql())) == [(4,)]
+
+
+def test_keys_too_many_to_broadcast_still_sieve_out_most_other_rows(spark):
+    spark.conf.set(BROADCAST_BYTES, 64 * 200)
+    try:
+        rows, others = spark.range(20_000), spark.range(0, 20_000, 20)
+        passed, rest = (tuples(sieve(rows, others, ["id"], 1000, how)) for how in ("left_semi", "left_anti"))
+    finally:
+        spark.conf.unset(BROADCAST_BYTES)
+    assert set(tuples(others)) <= set(passed) and len(passed) < 1500
+    assert sorted(passed + rest) == tuples(rows)
+
+
+def test_scratch_tables_are_freed_unless_they_are_kept(spark):
+    def exists(table):
+        return all(Path(path.removeprefix("file:")).exists() for path in table.inputFiles())
+
+    with workspace.Scratch() as scratch:
+        released, forgotten, kept = (scratch.store(spark.range(3)) for _ in range(3))
+        scratch.release(released)
+        scratch.keep(kept)
+        assert (exists(released), exists(forgotten)) == (False, True)
+    assert (exists(forgotten), exists(kept)) == (False, True)
 
 
 def test_publishing_never_replaces_an_existing_folder(spark, tmp_path):
