@@ -5,7 +5,7 @@ the user's *other* transactions, and 0 for one that is typical. A user's habits
 so a short history neither hides an oddity nor makes everything look odd.
 """
 
-from functools import partial
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from caudal.feeds import open_feeds
 from caudal.operators.enrichment import user_lookup, with_merchant_codes
 from caudal.operators.joins import Lookup
-from caudal.session import concurrently
+from caudal.operators.skew import find_hot_keys
 from caudal.sources.declarations import TRANSACTIONS, USERS
 from caudal.storage.workspace import materialize
 
 ASPECTS = ("amount", "channel", "merchant", "pace")
+CHOICES = {"channel": "channel", "merchant": "merchant_id"}
 
 # Everyone's habits weigh as much as this many of the user's own transactions or days.
 PRIOR_WEIGHT = 5
@@ -40,29 +41,24 @@ def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     scored = with_review_rank(materialize(score_anomalies(materialize(transactions))))
     users = user_lookup(feeds.current(USERS, "segment"))
-    in_context = users.attach_to(with_merchant_codes(scored, feeds.merchant_codes()))
+    in_context = users.join(with_merchant_codes(scored, feeds.merchant_codes()), "left")
     return in_context.select(*scored.columns, "risk_level", "user_segment")
 
 
 def score_anomalies(transactions: DataFrame) -> DataFrame:
     """Add the surprises, ``anomaly_score`` and ``main_reason`` to stored transactions.
 
-    Habits are aggregated first and then looked up, so no task sees all transactions of a user.
+    Ordinary users are shuffled once, and their habits taken by windows. Those of a user with more rows than one task
+    should hold are aggregated first and then looked up.
     """
-    habits = {
-        "currency": _amount_habits(transactions),
-        "channel": _choice_surprises(transactions, "channel", "channel_surprise"),
-        "merchant_id": _choice_surprises(transactions, "merchant_id", "merchant_surprise"),
-        "transaction_date": _pace_surprises(transactions),
-    }
-    lookups = [partial(Lookup, table, ["user_id", column]) for column, table in habits.items()]
-    rows = transactions
-    for lookup in concurrently(transactions.sparkSession, *lookups):
-        rows = lookup.attach_to(rows)
+    rows, hot = _with_everyones_habits(transactions), find_hot_keys(transactions, ["user_id"])
+    scored = _with_surprises((rows.where(~hot.is_hot) if hot else rows).repartition("user_id"), _by_window)
+    if hot:
+        scored = scored.unionByName(_with_surprises(rows.where(hot.is_hot), _by_lookup))
 
     surprises = [F.col(f"{aspect}_surprise") for aspect in ASPECTS]
     largest = F.greatest(*[F.expr(f"struct({aspect}_surprise AS size, '{aspect}' AS aspect)") for aspect in ASPECTS])
-    return rows.withColumn("amount_surprise", _amount_surprise()).select(
+    return scored.select(
         *transactions.columns,
         *surprises,
         F.round(sum(surprises), SCORE_DECIMALS).alias("anomaly_score"),
@@ -82,54 +78,65 @@ def with_review_rank(scored: DataFrame) -> DataFrame:
     return scored.join(F.broadcast(ranks), "anomaly_score").select(*scored.columns, "review_rank")
 
 
-def _amount_habits(transactions: DataFrame) -> DataFrame:
-    """Per user and currency, the moments of the logarithm of the amount, everyone's included as the prior."""
-    size = F.log("amount")
-    own = transactions.groupBy("user_id", "currency").agg(
-        F.count("*").alias("weight"), F.sum(size).alias("total"), F.sum(size * size).alias("squares")
-    )
-    everyone = transactions.groupBy("currency").agg(F.avg(size).alias("mean"), F.avg(size * size).alias("mean_square"))
-    # One row for each of the catalog's currencies.
-    return own.join(F.broadcast(everyone), "currency").selectExpr(
-        "user_id",
-        "currency",
-        f"weight + {PRIOR_WEIGHT} AS weight",
-        f"total + {PRIOR_WEIGHT} * mean AS total",
-        f"squares + {PRIOR_WEIGHT} * mean_square AS squares",
-    )
+def _with_everyones_habits(transactions: DataFrame) -> DataFrame:
+    """Add the moments of the logarithm of the amount in each currency, and each channel's and merchant's popularity.
+
+    Catalogs bound the currencies and channels, and the form of the ids allows 100,000 merchants.
+    """
+    size, total = F.log("amount"), max(transactions.count(), 1)
+    moments = transactions.groupBy("currency").agg(F.avg(size).alias("mean"), F.avg(size * size).alias("mean_square"))
+    rows = transactions.join(F.broadcast(moments), "currency")
+    for choice in CHOICES.values():
+        popularity = transactions.groupBy(choice).agg((F.count("*") / total).alias(f"{choice}_popularity"))
+        rows = rows.join(F.broadcast(popularity), choice)
+    return rows
+
+
+def _with_surprises(rows: DataFrame, with_totals: Callable[[DataFrame, list[str], Mapping], DataFrame]) -> DataFrame:
+    """Add the four surprises. ``with_totals`` adds aggregates over the rows that share some key."""
+    size, count = F.log("amount"), F.count("*")
+    rows = with_totals(rows, ["user_id"], {"user_count": count})
+    rows = with_totals(rows, ["user_id", "currency"], {"weight": count, "total": F.sum(size), "squares": F.sum(size**2)})
+    for column in (*CHOICES.values(), "transaction_date"):
+        rows = with_totals(rows, ["user_id", column], {f"{column}_count": count})
+    usual = {f"usual_{choice}": F.avg(_rarity(choice)) for choice in CHOICES.values()}
+    rows = with_totals(rows, ["user_id"], {**usual, "days": F.round(F.sum(1 / F.col("transaction_date_count")))})
+    # A choice surprises by how much less likely it is than the user's choices usually are.
+    by_choice = {
+        f"{aspect}_surprise": F.greatest(F.round(_rarity(choice) - F.col(f"usual_{choice}"), 9), F.lit(0.0))
+        for aspect, choice in CHOICES.items()
+    }
+    return rows.withColumns({"amount_surprise": _amount_surprise(), **by_choice, "pace_surprise": _pace_surprise()})
+
+
+def _by_window(rows: DataFrame, key: list[str], totals: Mapping[str, Column]) -> DataFrame:
+    return rows.withColumns({name: total.over(Window.partitionBy(*key)) for name, total in totals.items()})
+
+
+def _by_lookup(rows: DataFrame, key: list[str], totals: Mapping[str, Column]) -> DataFrame:
+    return Lookup(rows.groupBy(*key).agg(*[total.alias(name) for name, total in totals.items()]), key).join(rows)
 
 
 def _amount_surprise() -> Column:
-    size, others = F.log("amount"), F.col("weight") - 1
-    mean = (F.col("total") - size) / others
-    variance = F.greatest((F.col("squares") - size * size) / others - mean * mean, F.lit(LEAST_LOG_VARIANCE))
-    return _tail_surprise((size - mean) / F.sqrt(variance))
-
-
-def _choice_surprises(transactions: DataFrame, choice: str, name: str) -> DataFrame:
-    """Per user and channel or merchant, how much less likely that choice is than the user's choices usually are."""
-    user, uses = Window.partitionBy("user_id"), F.col("count")
-    # One row per channel or merchant, 100,000 at most.
-    popularity = transactions.groupBy(choice).agg((F.count("*") / max(transactions.count(), 1)).alias("popularity"))
-    likelihood = (uses - 1 + PRIOR_WEIGHT * F.col("popularity")) / (F.sum(uses).over(user) - 1 + PRIOR_WEIGHT)
-    usual = F.sum(F.col("surprise") * uses).over(user) / F.sum(uses).over(user)
-    return (
-        transactions.groupBy("user_id", choice)
-        .count()
-        .join(F.broadcast(popularity), choice)
-        .withColumn("surprise", -F.log(likelihood))
-        .select("user_id", choice, F.greatest(F.col("surprise") - usual, F.lit(0.0)).alias(name))
-    )
+    """How far the logarithm of the amount lies from the user's others in that currency, blended with everyone's."""
+    size, others = F.log("amount"), F.col("weight") - 1 + PRIOR_WEIGHT
+    mean = (F.col("total") - size + PRIOR_WEIGHT * F.col("mean")) / others
+    mean_square = (F.col("squares") - size * size + PRIOR_WEIGHT * F.col("mean_square")) / others
+    return _tail_surprise((size - mean) / F.sqrt(F.greatest(mean_square - mean * mean, F.lit(LEAST_LOG_VARIANCE))))
+
+
+def _rarity(choice: str) -> Column:
+    """The negative logarithm of the likelihood of a row's channel or merchant, given the user's other rows."""
+    uses = F.col(f"{choice}_count") - 1 + PRIOR_WEIGHT * F.col(f"{choice}_popularity")
+    return -F.log(uses / (F.col("user_count") - 1 + PRIOR_WEIGHT))
 
 
-def _pace_surprises(transactions: DataFrame) -> DataFrame:
-    """Per user and day, how far the transactions beyond the first exceed those of the user's other active days."""
-    user, extra = Window.partitionBy("user_id"), F.col("count") - 1
-    other_extras, other_days = F.sum(extra).over(user) - extra, F.count("*").over(user) - 1
+def _pace_surprise() -> Column:
+    """How far the day's transactions beyond the first exceed those of the user's other active days."""
+    extra = F.col("transaction_date_count") - 1
+    other_extras, other_days = F.col("user_count") - F.col("days") - extra, F.col("days") - 1
     expected = (other_extras + PRIOR_WEIGHT * PRIOR_EXTRA_PER_DAY) / (other_days + PRIOR_WEIGHT)
-    excess = F.greatest(extra - F.col("expected"), F.lit(0.0)) / F.sqrt("expected")
-    days = transactions.groupBy("user_id", "transaction_date").count().withColumn("expected", expected)
-    return days.select("user_id", "transaction_date", _tail_surprise(excess).alias("pace_surprise"))
+    return _tail_surprise(F.greatest(extra - expected, F.lit(0.0)) / F.sqrt(expected))
 
 
 def _tail_surprise(deviations: Column) -> Column:

@@ -1,7 +1,10 @@
 """Proposing a risk level for unrated merchants from how the rated ones' transactions turn out."""
 
+from collections.abc import Mapping
+from itertools import product
+
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caudal.feeds import open_feeds
@@ -17,6 +20,10 @@ HELD_OUT_DIGITS = ("0", "1", "2")
 # A merchant's shares start from the overall ones, weighted like this many transactions.
 PRIOR_TRANSACTIONS = 20
 
+# Every value of these has a coefficient per level, held back as if by so many merchants that show no effect.
+ATTRIBUTES = ("category", "country")
+PENALTIES = (1, 10, 100, 1000)
+
 
 def merchant_risk_level_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every merchant with transactions, its part in the experiment, its rating and the level proposed for it."""
@@ -35,18 +42,19 @@ def merchant_risk_level_model(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.substring("merchant_id", -1, 1).isin(*HELD_OUT_DIGITS), "test")
         .otherwise("train")
     )
-    ratings = feeds.current(MERCHANTS, "risk_level").withColumn("data_role", role)
+    ratings = feeds.current(MERCHANTS, "risk_level", *ATTRIBUTES).withColumn("data_role", role)
     merchants = checkpoint(ratings.join(behaviour, "merchant_id"))
-    proposed = propose_levels(merchants.where("data_role = 'train'"), merchants)
-    return proposed.select("merchant_id", "data_role", "risk_level", "predicted_level")
+    return propose_levels(merchants).select("merchant_id", "data_role", "risk_level", "predicted_level")
 
 
-def propose_levels(training: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Add ``predicted_level``, from a multinomial regression on the log-odds of declines and of reversals.
+def propose_levels(merchants: DataFrame) -> DataFrame:
+    """Add ``predicted_level``, learned from the merchants whose ``data_role`` is ``train``.
 
-    The shares are drawn towards the overall ones, so three transactions with one decline make nobody risky.
-    Category and country are left out, because they made the proposals for held-out merchants worse.
+    A multinomial regression on the log-odds of declines and of reversals comes first. The shares are drawn towards
+    the overall ones, so three transactions with one decline make nobody risky. Category and country then each add
+    a coefficient per value, whose penalty is chosen by leaving out one training merchant at a time.
     """
+    training = merchants.where("data_role = 'train'")
     overall = training.selectExpr(
         "collect_set(risk_level) AS levels",
         *[f"(sum({events}) + 1) / (sum(transactions) + 2) AS {events}" for events in ("declines", "reversals")],
@@ -58,8 +66,43 @@ def propose_levels(training: DataFrame, merchants: DataFrame) -> DataFrame:
         return (F.col(events) + PRIOR_TRANSACTIONS * overall[events]) / (F.col("transactions") + PRIOR_TRANSACTIONS)
 
     levels = F.lit([level for level in RISK_LEVELS if level in overall.levels])
-    examples = training.withColumn("label", F.array_position(levels, F.col("risk_level")) - 1)
+    label = F.when(F.col("data_role") == "train", F.array_position(levels, F.col("risk_level")) - 1)
     regression = LogisticRegression(family="multinomial", regParam=0.01, tol=1e-4)
-    scores = F.array(*fit_scores(regression, examples, [log_odds(share("declines")), log_odds(share("reversals"))]))
+    behaviour = [log_odds(share("declines")), log_odds(share("reversals"))]
+    odds = [F.exp(score) for score in fit_scores(regression, training.withColumn("label", label), behaviour)]
+    chances = {f"chance_{level}": own / sum(odds) for level, own in enumerate(odds)}
+    tallied = checkpoint(_with_tallies(merchants.withColumns({"label": label, **chances}), len(odds)))
+
+    choices = [dict(zip(ATTRIBUTES, penalties)) for penalties in product(PENALTIES[::-1], repeat=len(ATTRIBUTES))]
+    losses = tallied.selectExpr(*[_log_loss_sql(_odds_sql(choice, len(odds))) for choice in choices]).first()
+    scores = F.expr(_odds_sql(choices[losses.index(min(losses))], len(odds)))
     best = F.array_position(scores, F.array_max(scores)).cast("int")
-    return merchants.withColumn("predicted_level", F.element_at(levels, best))
+    return tallied.select(*merchants.columns, F.element_at(levels, best).alias("predicted_level"))
+
+
+def _with_tallies(merchants: DataFrame, levels: int) -> DataFrame:
+    """Add how many other training merchants of the same category or country have each level, and were expected to.
+
+    The form of the ids allows 100,000 merchants, which bounds each window.
+    """
+    tallies = {}
+    for attribute, level in product(ATTRIBUTES, range(levels)):
+        seen, expected = (F.col("label") == level).cast("double"), F.col(f"chance_{level}")
+        for name, value in {"seen": seen, "expected": expected}.items():
+            own = F.when(F.col("label").isNotNull(), value).otherwise(0.0)
+            tallies[f"{attribute}_{name}_{level}"] = F.sum(own).over(Window.partitionBy(attribute)) - own
+    return merchants.withColumns(tallies)
+
+
+def _odds_sql(penalties: Mapping[str, int], levels: int) -> str:
+    """An array with each level's chance by behaviour, times the penalized ratio of seen to expected per attribute."""
+    ratio = "({0}_seen_{2} + {1}) / ({0}_expected_{2} + {1})"
+    odds = (
+        " * ".join([f"chance_{level}", *(ratio.format(*penalty, level) for penalty in penalties.items())])
+        for level in range(levels)
+    )
+    return f"array({', '.join(odds)})"
+
+
+def _log_loss_sql(odds: str) -> str:
+    return f"avg(ln(aggregate({odds}, 0D, (total, one) -> total + one) / {odds}[label]))"
