@@ -26,6 +26,8 @@ STEP_SIZE = 8 * _CONVERGENCE_RATE
 MOMENTUM = _CONVERGENCE_RATE**2
 STEPS_PER_CHECKPOINT = 4
 EXPOSURE_TOLERANCE = 1e-8
+# At that rate about sixteen steps reach the tolerance.
+MAX_STEPS = 100
 
 
 def user_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,12 +84,14 @@ def merchant_exposures(pairs: DataFrame, bases: DataFrame) -> DataFrame:
     by_user = pairs.repartition("user_id").sortWithinPartitions("user_id").persist()
     try:
         state = checkpoint(bases.selectExpr("merchant_id", "base", "base AS exposure", "0D AS move"))
-        while True:
+        for _ in range(MAX_STEPS // STEPS_PER_CHECKPOINT):
             for _ in range(STEPS_PER_CHECKPOINT):
                 state = _relax(by_user, state)
             state = checkpoint(state)
             if state.where(F.abs("residual") > EXPOSURE_TOLERANCE).isEmpty():
                 break
+        else:
+            raise RuntimeError(f"The exposures have not settled after {MAX_STEPS} steps.")
     finally:
         by_user.unpersist()
     lowest, highest = min(RISK_LEVEL_POINTS.values()), max(RISK_LEVEL_POINTS.values())

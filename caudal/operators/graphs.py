@@ -1,14 +1,14 @@
 """Walks over graphs of any size, in a number of passes that grows with the logarithm of their depth.
 
-Every pass is written to the shared folder, so a lost executor costs one pass at most.
+Every pass is written to the shared folder, so a lost executor costs one pass at most, and is freed afterwards.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caudal.operators.frames import measured, union_all
+from caudal.operators.frames import empty_like, measured, union_all
 from caudal.operators.joins import salted_join
-from caudal.storage.workspace import materialize
+from caudal.storage.workspace import Scratch, materialize
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -18,23 +18,24 @@ def follow_links(links: DataFrame) -> DataFrame:
     ends. Each pass adds the target's own progress to a walk, doubling its reach. The unfinished walk
     closest to an end always finishes in the next pass, so a pass that finishes none leaves only loops.
     """
-    walking, count = measured(materialize, links.selectExpr("node", "target", "1L AS steps", "false AS ended"))
-    finished, count_before = [], None
-    while count not in (0, count_before):
-        onward = union_all([walking, *finished]).selectExpr("node AS target", "struct(target, steps, ended) AS onward")
-        extended = salted_join(walking, onward, ["target"], at_most=count).selectExpr(
-            "node",
-            "ifnull(onward.target, target) AS target",
-            "steps + ifnull(onward.steps, 0) AS steps",
-            "ifnull(onward.ended, true) AS ended",
-        )
-        count_before = count
-        walks, count = measured(materialize, extended, "count_if(NOT ended)")
-        finished.append(walks.where("ended"))
-        walking = walks.where("NOT ended")
-    return union_all([*finished, walking]).selectExpr(
-        "node", "IF(ended, target, NULL) AS target", "IF(ended, steps, NULL) AS steps"
-    )
+    with Scratch() as scratch:
+        walking, count = measured(scratch.store, links.selectExpr("node", "target", "1L AS steps", "false AS ended"))
+        finished, count_before = [], None
+        while count not in (0, count_before):
+            known = union_all([walking, *finished])
+            onward = known.selectExpr("node AS target", "struct(target, steps, ended) AS onward")
+            extended = salted_join(walking, onward, ["target"], at_most=count).selectExpr(
+                "node",
+                "ifnull(onward.target, target) AS target",
+                "steps + ifnull(onward.steps, 0) AS steps",
+                "ifnull(onward.ended, true) AS ended",
+            )
+            count_before = count
+            walks, count = measured(scratch.store, extended, "count_if(NOT ended)")
+            finished.append(walks.where("ended"))
+            walking = walks.where("NOT ended")
+        ends = ["IF(ended, target, NULL) AS target", "IF(ended, steps, NULL) AS steps"]
+        return materialize(union_all([*finished, walking]).selectExpr("node", *ends))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -44,13 +45,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     so formed shrink to their roots. A root that attracts nobody joins in the next pass, so the nodes that
     still have edges halve every second pass at least.
     """
-    remaining, count = measured(materialize, _downhill(edges))
-    joined = [remaining.limit(0)]
-    while count:
-        roots = follow_links(remaining.groupBy("node").agg(F.min("target").alias("target"))).drop("steps")
-        joined.append(roots)
-        turned = materialize(_redirect(remaining, count, roots).selectExpr("target AS node", "node AS target"))
-        remaining, count = measured(materialize, _downhill(_redirect(turned, count, roots)))
+    with Scratch() as scratch:
+        remaining, count = measured(scratch.store, _downhill(edges))
+        joined = [empty_like(remaining)]
+        while count:
+            roots = follow_links(remaining.groupBy("node").agg(F.min("target").alias("target"))).drop("steps")
+            joined.append(roots)
+            turned = scratch.store(_redirect(remaining, count, roots).selectExpr("target AS node", "node AS target"))
+            scratch.release(remaining)
+            remaining, count = measured(scratch.store, _downhill(_redirect(turned, count, roots)))
+            scratch.release(turned)
     return follow_links(union_all(joined)).selectExpr("node", "target AS component")
 
 
