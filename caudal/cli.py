@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
@@ -15,12 +16,15 @@ from caudal.monitoring.dashboard import Dashboard
 from caudal.monitoring.layers import LayerReport
 from caudal.operators.frames import row_counts
 from caudal.operators.protection import ENGINEERING
-from caudal.plans.access import protect_personal_data, register_tables
+from caudal.plans.access import protect_personal_data, readable_tables, register_tables
 from caudal.plans.cycle import run_cycle
 from caudal.plans.ingestion import run_load
-from caudal.plans.observability import open_views, publish_views
+from caudal.plans.observability import open_views, publish_star, publish_views
+from caudal.plans.reloading import full_refresh
 from caudal.plans.star_schema import refresh_star
-from caudal.session import build_session
+from caudal.session import CALLER_GROUPS, build_session
+from caudal.sources.edits import RuleEdits
+from caudal.storage.tables import VersionedTable
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -31,7 +35,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     else:
         logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
         logging.getLogger("caudal").setLevel(logging.INFO)
-        options.run(SparkSession.getActiveSession() or build_session(options.master), options)
+        spark = SparkSession.getActiveSession() or build_session(options.master)
+        groups_before = spark.conf.get(CALLER_GROUPS, "")
+        spark.conf.set(CALLER_GROUPS, ",".join(getattr(options, "groups", [])) or groups_before)
+        try:
+            options.run(spark, options)
+        finally:
+            spark.conf.set(CALLER_GROUPS, groups_before)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -39,14 +49,22 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     run_load(spark, options.landing, options.lakehouse, options.sources)
 
 
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rebuild the validated, silver and gold tables from the stored changes, under edited rules."""
+    full_refresh(Lakehouse(spark, options.lakehouse), RuleEdits(**options.edits))
+
+
 def _star(spark: SparkSession, options: argparse.Namespace) -> None:
     """Create or refresh the star schema."""
-    row_counts(refresh_star(Lakehouse(spark, options.lakehouse)), "table_name", "total").show(truncate=False)
+    lakehouse = Lakehouse(spark, options.lakehouse)
+    row_counts(refresh_star(lakehouse), "table_name", "total").show(truncate=False)
+    if options.database:
+        publish_star(lakehouse, database=options.database)
 
 
 def _protect(spark: SparkSession, options: argparse.Namespace) -> None:
     """Attach masks and row filters to the tables that hold personal data."""
-    protect_personal_data(Lakehouse(spark, options.lakehouse), options.authorized_group)
+    protect_personal_data(Lakehouse(spark, options.lakehouse), options.authorized_group, options.layers)
 
 
 def _views(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -63,11 +81,16 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _cycle(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load, refresh the star, protect and publish the views, for one environment."""
-    totals = run_cycle(
-        spark, options.landing, options.root, options.environment, options.report_date, options.authorized_group
-    )
-    totals.show(truncate=False)
+    """Protect, load, refresh the star and publish the views, for one environment."""
+    arguments = (options.landing, options.root, options.environment, options.report_date, options.authorized_group)
+    run_cycle(spark, *arguments, database=options.database).show(truncate=False)
+
+
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders of earlier table states that a retention job may clear."""
+    for table in readable_tables(Lakehouse(spark, options.lakehouse)).values():
+        for folder in table.superseded(options.grace_hours * 3600) if isinstance(table, VersionedTable) else ():
+            print(folder)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -108,18 +131,23 @@ def _parser() -> argparse.ArgumentParser:
         "--environment": {"default": "dev"},
         "--authorized-group": {"default": ENGINEERING, "help": "the group that may see personal data"},
         "--report-date": {"type": date.fromisoformat, "default": datetime.now(timezone.utc).date()},
-        "--database": {"help": "an existing database of the catalog (default: views for this run only)"},
+        "--database": {"help": "the database of the catalog in which to publish lasting names"},
+        "--layers": {"type": json.loads, "help": 'the layers that other groups may read, like {"riesgo": ["gold"]}'},
+        "--edits": {"type": json.loads, "default": {}, "help": "date_formats, spellings and conditions, as JSON"},
+        "--grace-hours": {"type": float, "default": 168, "help": "how long a reader may take (default: a week)"},
         "--root": {"help": "where the query stores its tables and progress (default: a new shared folder)"},
         "--output": {"help": "a new folder for the result as Parquet"},
     }
     commands = {
         "load": (_load, ["landing", "lakehouse", "--sources"]),
-        "star": (_star, ["lakehouse"]),
-        "protect": (_protect, ["lakehouse", "--authorized-group"]),
+        "refresh": (_refresh, ["lakehouse", "--edits"]),
+        "star": (_star, ["lakehouse", "--database"]),
+        "protect": (_protect, ["lakehouse", "--authorized-group", "--layers"]),
         "views": (_views, ["lakehouse", "--report-date", "--database"]),
-        "dashboard": (_dashboard, ["lakehouse", "--report-date"]),
-        "cycle": (_cycle, ["landing", "root", "--environment", "--report-date", "--authorized-group"]),
-        "query": (_query, ["name", "data_dir", "--root", "--output"]),
+        "dashboard": (_dashboard, ["lakehouse", "--report-date", "--groups"]),
+        "cycle": (_cycle, ["landing", "root", "--environment", "--report-date", "--authorized-group", "--database"]),
+        "superseded": (_superseded, ["lakehouse", "--grace-hours"]),
+        "query": (_query, ["name", "data_dir", "--root", "--groups", "--output"]),
         "sql": (_sql, ["lakehouse", "statement", "--groups", "--output"]),
     }
     parser = argparse.ArgumentParser(prog="caudal", description=__doc__)

@@ -1,5 +1,6 @@
 """The three sources at each stage of refinement, as lazy DataFrames for reports and rebuilds."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -12,8 +13,11 @@ from caudal.operators.enrichment import Enricher
 from caudal.operators.frames import union_all
 from caudal.operators.validation import invalid_changes, quarantine_rows, valid_changes, validate_records
 from caudal.operators.versions import SEQUENCE, latest, winners
+from caudal.session import session_groups
 from caudal.sources.declarations import MERCHANTS, SOURCES, TRANSACTIONS, USERS, Source
 from caudal.sources.input_tables import raw_table
+from caudal.storage.protected import ProtectedTable
+from caudal.storage.tables import AppendTable, KeyedTable
 
 
 @dataclass(frozen=True)
@@ -70,31 +74,49 @@ class Feeds:
         return self.enricher().enrich(self.current(TRANSACTIONS))
 
 
+@dataclass(frozen=True)
 class StoredFeeds(Feeds):
-    """Reads each stage from the lakehouse at ``data_dir``, where a load has already stored it."""
+    """Reads each stage from the lakehouse at ``data_dir``, as its protection shows it to these ``caller_groups``."""
+
+    caller_groups: Collection[str] = ()
 
     @property
-    def _lakehouse(self) -> Lakehouse:
+    def lakehouse(self) -> Lakehouse:
+        """Where a load has stored the stages."""
         return Lakehouse(self.spark, self.data_dir)
 
     def raw(self, source: Source) -> DataFrame:
-        return self._lakehouse.raw(source).read().select(*source.columns, "source_file", "ingested_at")
+        return self._read(self.lakehouse.raw(source)).select(*source.columns, "source_file", "ingested_at")
 
     def validated(self, source: Source) -> DataFrame:
-        return self.valid(source).unionByName(self._lakehouse.invalid_changes(source).read(), allowMissingColumns=True)
+        invalid = self._read(self.lakehouse.invalid_changes(source))
+        return self.valid(source).unionByName(invalid, allowMissingColumns=True)
 
     def valid(self, source: Source) -> DataFrame:
-        return self._lakehouse.valid_changes(source).read()
+        return self._read(self.lakehouse.valid_changes(source))
 
     def current(self, source: Source, *columns: str) -> DataFrame:
-        stored = self._lakehouse.current(source).read()
+        stored = self._read(self.lakehouse.current(source))
         return stored.select(source.key, *columns) if columns else stored
 
     def quarantine(self) -> DataFrame:
-        return self._lakehouse.quarantine.read()
-
-
-def open_feeds(spark: SparkSession, data_dir: str) -> Feeds:
-    """The feeds in a folder of raw tables or in a loaded lakehouse, so that a report runs on either."""
-    is_lakehouse = Lakehouse(spark, data_dir).current(TRANSACTIONS).exists()
-    return (StoredFeeds if is_lakehouse else Feeds)(spark, data_dir)
+        return self._read(self.lakehouse.quarantine)
+
+    def _read(self, table: AppendTable | KeyedTable) -> DataFrame:
+        """Reports order versions by their hash, so it is withheld, as null, only where there is personal data."""
+        protected = ProtectedTable(table)
+        protected.require_access(self.caller_groups)
+        rows = table.read()
+        visible = protected.policy().apply(rows, self.caller_groups) if protected.has_policy() else rows
+        withheld = set(rows.columns) - set(visible.columns)
+        return visible.withColumns({name: F.lit(None).cast("string") for name in withheld})
+
+
+def open_feeds(spark: SparkSession, data_dir: str, caller_groups: Collection[str] | None = None) -> Feeds:
+    """The feeds in a folder of raw tables or in a loaded lakehouse, so that a report runs on either.
+
+    A lakehouse is read on behalf of ``caller_groups``, or else of the session's groups.
+    """
+    if not Lakehouse(spark, data_dir).current(TRANSACTIONS).exists():
+        return Feeds(spark, data_dir)
+    return StoredFeeds(spark, data_dir, caller_groups=session_groups(spark) if caller_groups is None else caller_groups)

@@ -81,6 +81,13 @@ def calendar_date(raw: Column) -> Column:
     return iso.try_cast("date")
 
 
+def date_in_format(raw: Column, layout: str) -> Column:
+    """A real date written exactly in this layout of ``yyyy``, ``MM`` and ``dd``, else null."""
+    written = F.trim(raw)
+    parts = [written.substr(layout.index(part) + 1, len(part)) for part in DATE_PARTS]
+    return F.when(matches(written, _date_pattern(re.escape(layout))), F.concat_ws("-", *parts)).try_cast("date")
+
+
 def phone(raw: Column) -> Column:
     """The digits of a phone number, in international form where the country can be told."""
     written = text(raw)
@@ -95,32 +102,35 @@ def phone(raw: Column) -> Column:
 
 def country(raw: Column) -> Column:
     """The two-letter code of a known country; any other country in upper case."""
-    return _respell(upper_text(raw), words.COUNTRY_SPELLINGS)
+    return respell(upper_text(raw), words.COUNTRY_SPELLINGS)
 
 
 def merchant_status(raw: Column) -> Column:
     """A merchant's status in the catalog's spelling."""
-    return _respell(lower_text(raw), words.MERCHANT_STATUS_SPELLINGS)
+    return respell(lower_text(raw), words.MERCHANT_STATUS_SPELLINGS)
 
 
 def risk_level(raw: Column) -> Column:
     """A merchant's risk level; null if it is unrated."""
-    return _respell(lower_text(raw), words.RISK_LEVEL_SPELLINGS)
+    return respell(lower_text(raw), words.RISK_LEVEL_SPELLINGS)
 
 
 def segment(raw: Column) -> Column:
     """A user's segment in the catalog's spelling."""
-    return _respell(lower_text(raw), words.SEGMENT_SPELLINGS)
-
-
-def _dates_beginning_with(first_part: str) -> str:
-    """A pattern for the accepted date formats that begin with this part."""
-    layouts = "|".join(layout for layout in words.DATE_FORMATS if layout.startswith(first_part))
-    return re.sub("|".join(DATE_PARTS), lambda part: DATE_PARTS[part[0]], layouts)
+    return respell(lower_text(raw), words.SEGMENT_SPELLINGS)
 
 
-def _respell(value: Column, spellings: Mapping[str | None, Sequence[str]]) -> Column:
+def respell(value: Column, spellings: Mapping[str | None, Sequence[str]]) -> Column:
     """Look the value up among the known spellings. Unknown values pass through for the rules to judge."""
     proper = {other: word for word, others in spellings.items() for other in others}
     dictionary = F.map_from_arrays(F.lit(list(proper)), F.lit(list(proper.values())).cast("array<string>"))
     return F.when(value.isin(*proper), dictionary[value]).otherwise(value)
+
+
+def _dates_beginning_with(first_part: str) -> str:
+    """A pattern for the accepted date formats that begin with this part."""
+    return _date_pattern("|".join(layout for layout in words.DATE_FORMATS if layout.startswith(first_part)))
+
+
+def _date_pattern(layouts: str) -> str:
+    return re.sub("|".join(DATE_PARTS), lambda part: DATE_PARTS[part[0]], layouts)

@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What readers see in place of hidden text.
+# What readers see in place of hidden text, and what all of that begins with.
+MASK_PREFIX = "***"
 HIDDEN_TEXT = "***MASKED***"
 HIDDEN_MAILBOX = "***@"
 HIDDEN_EMAIL = "***MASKED_EMAIL***"
@@ -16,6 +17,11 @@ def hide_all(value: Column) -> Column:
     return F.when(value.isNotNull(), HIDDEN_TEXT)
 
 
+def hide_if_from_users(record: Column) -> Column:
+    """Nothing of a user's record, in a table whose ``source_name`` tells those from the other sources' records."""
+    return F.when(F.col("source_name") != "users", record).otherwise(hide_all(record))
+
+
 def keep_domain(email: Column) -> Column:
     """Only the domain of an email address."""
     has_domain = email.contains("@")
@@ -29,4 +35,4 @@ def keep_last_digits(phone: Column) -> Column:
 
 
 # The names by which a stored policy refers to the masks.
-MASKS = {"hide_all": hide_all, "keep_domain": keep_domain, "keep_last_digits": keep_last_digits}
+MASKS = {mask.__name__: mask for mask in (hide_all, hide_if_from_users, keep_domain, keep_last_digits)}

@@ -9,13 +9,17 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 
 from caudal.operators.versions import last_write_wins, newer_or_rewritten_wins, newer_version_wins
+from caudal.session import CALLER_GROUPS, session_groups
 from caudal.sources.declarations import SOURCES, Source
 from caudal.storage.locations import Location
+from caudal.storage.protected import read_grants
 from caudal.storage.tables import AppendTable, KeyedTable, VersionedTable
+from caudal.storage.values import StoredValue
 from caudal.storage.workspace import new_workspace
 
 QUARANTINE = "silver.quarantine"
 ENRICHED = "gold.transactions_enriched"
+ENRICHED_JOURNAL = "gold.transactions_enriched_journal"
 EVENT_LOG = "observability.event_log"
 
 Root = str | PathLike | None
@@ -33,10 +37,21 @@ class Lakehouse:
         self.root = new_workspace(spark, "lakehouse") if root is None else Location(spark, root)
         self._on_commit = on_commit
 
+    @classmethod
+    def for_job(cls, spark: SparkSession, root: Root = None) -> Lakehouse:
+        """The lakehouse for a job that returns stored rows as they are. If protected, only its authorized group may."""
+        lakehouse = cls(spark, root)
+        grants = read_grants(lakehouse.root)
+        if grants and grants.authorized_group not in session_groups(spark):
+            raise PermissionError(
+                f"{lakehouse.root.path} is protected: {CALLER_GROUPS} must name its authorized group to run this job."
+            )
+        return lakehouse
+
     @classmethod
     def fresh(cls, spark: SparkSession, root: Root = None) -> Lakehouse:
         """An empty lakehouse, for a job that appends whole tables and so can't continue an earlier run."""
-        lakehouse = cls(spark, root)
+        lakehouse = cls.for_job(spark, root)
         if lakehouse.root.names():
             raise FileExistsError(f"This job starts from empty tables, but {lakehouse.root.path} is not empty.")
         return lakehouse
@@ -61,6 +76,10 @@ class Lakehouse:
         """The latest valid version of every key."""
         return self.keyed_table(f"silver.{source.name}", [source.key], newer_version_wins)
 
+    def export(self, source: Source) -> VersionedTable:
+        """The current table in folders, for other systems to fetch."""
+        return self.versioned_table(f"export.{source.name}")
+
     @property
     def quarantine(self) -> AppendTable:
         """The rejected records of all sources."""
@@ -87,6 +106,11 @@ class Lakehouse:
             tables[f"silver.{source.name}"] = self.current(source)
         return {**tables, QUARANTINE: self.quarantine, ENRICHED: self.enriched}
 
+    @property
+    def last_refresh(self) -> StoredValue:
+        """The ``edits`` of the last full refresh, the ``batches`` that it covers, and whether it ``is_complete``."""
+        return StoredValue(self.root / "_refresh")
+
     @property
     def stream_inputs(self) -> Location:
         """Where inputs are kept that had to be prepared for streaming."""

@@ -123,7 +123,7 @@ def dashboard_refresh_job(
     spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE, root: Root = None
 ) -> DataFrame:
     """Store every data set of the unfiltered dashboard and return its three headline figures."""
-    return _dashboard(spark, data_dir, report_date).refresh(Lakehouse(spark, root))["headline"]
+    return _dashboard(spark, data_dir, report_date).refresh(Lakehouse.for_job(spark, root))["headline"]
 
 
 def dashboard_processed_by_layer(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:

@@ -1,4 +1,4 @@
-"""How many records each layer holds and how many were rejected, computed straight from the raw tables."""
+"""How many records each layer holds and how many were rejected: in a lakehouse, or once raw tables are loaded."""
 
 from __future__ import annotations
 
@@ -8,8 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caudal.feeds import Feeds, open_feeds
-from caudal.lakehouse import ENRICHED
+from caudal.feeds import Feeds, StoredFeeds, open_feeds
+from caudal.lakehouse import ENRICHED, Lakehouse
 from caudal.monitoring import views
 from caudal.operators.frames import stack
 from caudal.sources.declarations import SOURCES, TRANSACTIONS
@@ -18,6 +18,12 @@ from caudal.storage.workspace import checkpoint
 # The close of the reporting year, for reports that are given no other date.
 REPORT_DATE = date(2025, 3, 31)
 
+# The tables whose sizes are monitored.
+MAIN_TABLES = (
+    *[name.format(source.name) for name in ("bronze.{}", "bronze.{}_valid_changes", "silver.{}") for source in SOURCES],
+    ENRICHED,
+)
+
 
 class LayerReport(NamedTuple):
     """The rows of the ``processed_records_by_layer`` and ``rejected_records`` views, and what follows from them."""
@@ -27,10 +33,13 @@ class LayerReport(NamedTuple):
 
     @classmethod
     def of(cls, feeds: Feeds, report_date: date) -> LayerReport:
-        """Both views from one scan of each raw table.
+        """Both views, from the stored tables of a lakehouse or from one scan of each raw table.
 
-        The scan leaves one row per day and combination of rules. In one partition, those need no further shuffle.
+        That leaves one row per day and combination of rules. In one partition, those need no further shuffle.
         """
+        if isinstance(feeds, StoredFeeds):
+            stored = _stored_processed(feeds.lakehouse, report_date), _rejected(feeds)
+            return cls(*[checkpoint(view).coalesce(1) for view in stored])
         counted = checkpoint(_tally(feeds)).coalesce(1)
         rejected = views.evaluate(views.REJECTED_RECORDS, rejections=counted.dropna(subset="rejection_reason"))
         return cls(_processed(counted, report_date), rejected)
@@ -48,13 +57,15 @@ class LayerReport(NamedTuple):
 
 def processed_records_by_layer(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """The sizes of the ten main tables, labelled by layer."""
-    return _processed(_tally(open_feeds(spark, data_dir)), report_date)
+    feeds = open_feeds(spark, data_dir)
+    if isinstance(feeds, StoredFeeds):
+        return _stored_processed(feeds.lakehouse, report_date)
+    return _processed(_tally(feeds), report_date)
 
 
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined records per load date, source and combination of reasons."""
-    rejections = open_feeds(spark, data_dir).quarantine().withColumn("records", F.lit(1))
-    return views.evaluate(views.REJECTED_RECORDS, rejections=rejections)
+    return _rejected(open_feeds(spark, data_dir))
 
 
 def rejection_rate_by_layer(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
@@ -67,6 +78,27 @@ def observability_summary(spark: SparkSession, data_dir: str, report_date: date
     return LayerReport.of(open_feeds(spark, data_dir), report_date).summary()
 
 
+def table_sizes_sql(lakehouse: Lakehouse, must_exist: bool = True) -> str:
+    """Spark SQL for the rows that each main table holds when the query runs.
+
+    Unless they ``must_exist``, those that nothing has been written to yet count as empty.
+    """
+    tables = {name: lakehouse.data_tables()[name] for name in MAIN_TABLES}
+    counts = {name: table.count_sql() if must_exist or table.exists() else "SELECT 0L" for name, table in tables.items()}
+    sizes = " UNION ALL ".join(f"SELECT '{name}', * FROM ({count})" for name, count in counts.items())
+    return f"SELECT * FROM ({sizes}) AS sizes (flow_name, records)"
+
+
+def _stored_processed(lakehouse: Lakehouse, report_date: date) -> DataFrame:
+    """The sizes of the stored tables, so that one that lags behind the others shows."""
+    sizes = lakehouse.spark.sql(table_sizes_sql(lakehouse, must_exist=False))
+    return views.evaluate(views.PROCESSED_RECORDS_BY_LAYER, table_sizes=sizes, report_date=report_date.isoformat())
+
+
+def _rejected(feeds: Feeds) -> DataFrame:
+    return views.evaluate(views.REJECTED_RECORDS, rejections=feeds.quarantine().withColumn("records", F.lit(1)))
+
+
 def _tally(feeds: Feeds) -> DataFrame:
     """Per source, one row with its valid ``records`` and ``keys``, and one per date and reason of rejection."""
     outcomes = {

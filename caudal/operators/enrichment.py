@@ -81,15 +81,24 @@ class Enricher:
         return compared.where("merchant_changed OR user_changed")
 
 
+def merchant_attributes(merchants: DataFrame) -> DataFrame:
+    """Whichever attributes the current merchants come with, under their names in an enriched transaction."""
+    return _attributes(merchants, "merchant_id", MERCHANT_ATTRIBUTES)
+
+
+def user_attributes(users: DataFrame) -> DataFrame:
+    """The same for current users. Those whose id no valid transaction can carry are left out."""
+    return _attributes(users.where(matches(F.col("user_id"), words.USER_ID_PATTERN)), "user_id", USER_ATTRIBUTES)
+
+
 def merchant_lookup(merchants: DataFrame) -> Lookup:
-    """Whichever attributes the current merchants come with, ready to be attached to transactions."""
-    return Lookup(_attributes(merchants, "merchant_id", MERCHANT_ATTRIBUTES), ["merchant_id"])
+    """The merchants' attributes, ready to be attached to transactions."""
+    return Lookup(merchant_attributes(merchants), ["merchant_id"])
 
 
 def user_lookup(users: DataFrame) -> Lookup:
-    """The same for current users. Those whose id no valid transaction can carry are left out."""
-    reachable = users.where(matches(F.col("user_id"), words.USER_ID_PATTERN))
-    return Lookup(_attributes(reachable, "user_id", USER_ATTRIBUTES), ["user_id"])
+    """The users' attributes, ready to be attached to transactions."""
+    return Lookup(user_attributes(users), ["user_id"])
 
 
 def with_merchant_codes(rows: DataFrame, merchants: DataFrame) -> DataFrame:

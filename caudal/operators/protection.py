@@ -1,6 +1,6 @@
-"""Column masks and a row filter that depend on who is reading."""
+"""Column masks, a row filter and access to layers, all depending on who is reading."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -33,9 +33,28 @@ class Policy:
 
     def apply(self, rows: DataFrame, caller_groups: Collection[str]) -> DataFrame:
         """The rows as a caller with these groups may see them. Group names match exactly."""
-        if isinstance(caller_groups, str):
-            raise TypeError("Pass the caller's groups as a collection; one string would match by substring.")
-        if self.authorized_group in caller_groups:
+        if is_member(self.authorized_group, caller_groups):
             return rows
         masked = rows.withColumns({column: MASKS[mask](F.col(column)) for column, mask in self.masks.items()})
         return masked.drop("record_hash").where(F.lit(not self.row_filter))
+
+
+@dataclass(frozen=True)
+class Grants:
+    """The authorized group reads everything. Each other group reads its ``layers``; without those, every layer."""
+
+    authorized_group: str = ENGINEERING
+    layers: Mapping[str, Sequence[str]] | None = None
+
+    def allow(self, layer: str, caller_groups: Collection[str]) -> bool:
+        """Whether a caller with these groups may read the layer's tables at all."""
+        if is_member(self.authorized_group, caller_groups) or self.layers is None:
+            return True
+        return any(layer in self.layers.get(group, ()) for group in caller_groups)
+
+
+def is_member(group: str, caller_groups: Collection[str]) -> bool:
+    """Whether the caller has exactly this group."""
+    if isinstance(caller_groups, str):
+        raise TypeError("Pass the caller's groups as a collection; one string would match by substring.")
+    return group in caller_groups

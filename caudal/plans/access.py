@@ -1,65 +1,42 @@
-"""Protecting personal data: policies stored with a table, and reads on behalf of a caller.
+"""Protecting the personal data in a lakehouse, and what each reader then gets to see."""
 
-The protection holds for whoever reads through this module, such as a query service. Direct access to the
-table's files has to be closed by the file system's permissions.
-"""
-
-import json
-from collections.abc import Collection, Mapping
-from dataclasses import asdict, replace
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from caudal.feeds import open_feeds
-from caudal.lakehouse import EVENT_LOG, Lakehouse, Root
+from caudal.feeds import Feeds, open_feeds
+from caudal.functions.masking import MASK_PREFIX
+from caudal.lakehouse import ENRICHED, ENRICHED_JOURNAL, EVENT_LOG, QUARANTINE, Lakehouse, Root
 from caudal.operators.enrichment import ENRICHED_COLUMNS, MERCHANT_ATTRIBUTES, USER_ATTRIBUTES, Enricher
-from caudal.operators.frames import stack
-from caudal.operators.protection import ENGINEERING, PERSONAL_DATA_MASKS, Policy
+from caudal.operators.frames import literal_rows, stack
+from caudal.operators.protection import ENGINEERING, PERSONAL_DATA_MASKS, Grants, Policy
 from caudal.operators.star import STAR_TABLES
-from caudal.plans.star_schema import star_table
-from caudal.sources.declarations import MERCHANTS, TRANSACTIONS, USERS
+from caudal.plans.ingestion import backfill
+from caudal.plans.star_schema import star_table, store_star_table
+from caudal.sources.declarations import MERCHANTS, SOURCES, TRANSACTIONS, USERS
+from caudal.storage.protected import ProtectedTable, read_grants, write_grants
 from caudal.storage.tables import AppendTable, VersionedTable
 
-# The groups that read the data without being authorized for personal data.
+# The groups that read the data without being authorized for personal data, and the layers that they need.
 RISK, AUDIT = "riesgo", "auditoria"
+READER_LAYERS = {RISK: ("silver", "gold"), AUDIT: ("gold",)}
+
+# The columns of the loaded tables and the star that hold personal data.
+PERSONAL_COLUMNS = {
+    QUARANTINE: ["raw_record"],
+    **dict.fromkeys(
+        [
+            *[f"bronze.users{stage}" for stage in ("", "_changes", "_valid_changes", "_invalid_changes")],
+            *["silver.users", ENRICHED, "gold.dim_user"],
+        ],
+        list(PERSONAL_DATA_MASKS),
+    ),
+}
 
 PREVIEW_ROWS = 20
 
 
-class ProtectedTable:
-    """A stored table with its policy. The policy lies beside the data, which it never alters, and outlasts loads."""
-
-    def __init__(self, table: AppendTable | VersionedTable):
-        self._table = table
-        self._history = table.location / "_policy"
-
-    def attach_masks(self, authorized_group: str = ENGINEERING, masks: Mapping[str, str] = PERSONAL_DATA_MASKS) -> None:
-        """Mask the personal columns, or the given ones, for everyone outside the group."""
-        self._amend(authorized_group=authorized_group, masks=masks)
-
-    def attach_row_filter(self, authorized_group: str = ENGINEERING) -> None:
-        """Hide all rows from everyone outside the group."""
-        self._amend(authorized_group=authorized_group, row_filter=True)
-
-    def policy(self) -> Policy:
-        """The policy in force; an open one if none was attached."""
-        versions = self._history.names()
-        return Policy(**json.loads((self._history / versions[-1]).read_text())) if versions else Policy()
-
-    def read(self, caller_groups: Collection[str]) -> DataFrame:
-        """The table as the policy in force shows it to a caller with these groups."""
-        return self.policy().apply(self._table.read(), caller_groups)
-
-    def _amend(self, **changes: object) -> None:
-        policy = self.policy()
-        amended = replace(policy, **changes)
-        if amended != policy:
-            version = self._history / f"{len(self._history.names()) + 1:08d}.json"
-            draft = version.draft()
-            draft.write_text(json.dumps(asdict(amended)))
-            draft.rename(version)
-
-
 def protect_users(table: VersionedTable, authorized_group: str = ENGINEERING) -> ProtectedTable:
     """Attach the masks and the row filter to a table of users. Doing so again changes nothing."""
     protected = ProtectedTable(table)
@@ -68,27 +45,94 @@ def protect_users(table: VersionedTable, authorized_group: str = ENGINEERING) ->
     return protected
 
 
-def protect_personal_data(lakehouse: Lakehouse, authorized_group: str = ENGINEERING) -> None:
-    """Protect the current users, and every other table into which their personal data is copied."""
-    protect_users(lakehouse.current(USERS), authorized_group)
-    for table in (lakehouse.enriched, star_table(lakehouse, "dim_user")):
+def protect_personal_data(
+    lakehouse: Lakehouse, authorized_group: str = ENGINEERING, layers: Mapping[str, Sequence[str]] | None = None
+) -> None:
+    """Protect the current users, and every other table into which their personal data is or will be copied.
+
+    Call it before the first load, so that there is no moment without protection. ``layers`` names the layers that
+    each other group may read at all. Without it those granted earlier stay; if none were, every layer is open.
+    """
+    if layers is None and (granted := read_grants(lakehouse.root)):
+        layers = granted.layers
+    write_grants(lakehouse.root, Grants(authorized_group, layers))
+    for table in (lakehouse.current(USERS), lakehouse.export(USERS)):
+        protect_users(table, authorized_group)
+    for table in (lakehouse.enriched, lakehouse.append_table(ENRICHED_JOURNAL), star_table(lakehouse, "dim_user")):
         ProtectedTable(table).attach_masks(authorized_group)
-    ProtectedTable(lakehouse.quarantine).attach_masks(authorized_group, {"raw_record": "hide_all"})
+    ProtectedTable(lakehouse.quarantine).attach_masks(authorized_group, {"raw_record": "hide_if_from_users"})
     for bronze_table in (lakehouse.raw, lakehouse.changes, lakehouse.valid_changes, lakehouse.invalid_changes):
         ProtectedTable(bronze_table(USERS)).attach_row_filter(authorized_group)
 
 
+def readable_tables(lakehouse: Lakehouse) -> dict[str, AppendTable | VersionedTable]:
+    """The tables that readers are offered, by name, whether or not they have been written yet."""
+    return {
+        **lakehouse.data_tables(),
+        **{f"gold.{name}": star_table(lakehouse, name) for name in STAR_TABLES},
+        **{f"export.{source.name}": lakehouse.export(source) for source in SOURCES},
+        **{name: lakehouse.append_table(name) for name in (ENRICHED_JOURNAL, EVENT_LOG)},
+    }
+
+
 def register_tables(lakehouse: Lakehouse, caller_groups: Collection[str]) -> list[str]:
-    """Make each stored table ``layer.name`` readable in SQL as ``layer_name``, and return those names.
+    """Make each stored table ``layer.name`` that the caller may read a view ``layer_name``, and return those names.
 
     The views belong to the session. They show the tables as they are now, and as this caller may see them.
     """
-    star = {f"gold.{name}": star_table(lakehouse, name) for name in STAR_TABLES}
-    tables = {**lakehouse.data_tables(), **star, EVENT_LOG: lakehouse.event_log}
-    views = {name.replace(".", "_"): table for name, table in tables.items() if table.exists()}
-    for view, table in views.items():
-        ProtectedTable(table).read(caller_groups).createOrReplaceTempView(view)
-    return list(views)
+    views = []
+    for name, table in readable_tables(lakehouse).items():
+        view, protected = name.replace(".", "_"), ProtectedTable(table)
+        lakehouse.spark.catalog.dropTempView(view)
+        if table.exists() and protected.may_read(caller_groups):
+            protected.read(caller_groups).createTempView(view)
+            views.append(view)
+    return views
+
+
+def governed_access_job(
+    spark: SparkSession,
+    data_dir: str,
+    authorized_group: str = ENGINEERING,
+    layers: Mapping[str, Sequence[str]] = READER_LAYERS,
+    root: Root = None,
+) -> DataFrame:
+    """Protect a lakehouse, load it, and count what each group sees of every column that holds personal data."""
+    lakehouse = Lakehouse.fresh(spark, root)
+    protect_personal_data(lakehouse, authorized_group, layers)
+    backfill(lakehouse, Feeds(spark, data_dir))
+    store_star_table(lakehouse, "dim_user", lakehouse.enriched.read())
+    return exposure_report(lakehouse, list(dict.fromkeys([authorized_group, *layers])))
+
+
+def exposure_report(lakehouse: Lakehouse, groups: Sequence[str]) -> DataFrame:
+    """Per group and personal column, the rows and values that its own read shows; nulls where it may not read."""
+    tables = {name: ProtectedTable(readable_tables(lakehouse)[name]) for name in PERSONAL_COLUMNS}
+    allowed = {(group, name) for group in groups for name, table in tables.items() if table.may_read([group])}
+    asked = literal_rows(
+        lakehouse.spark,
+        [
+            (group, name, column, (group, name) in allowed, f"{name} {group}")
+            for group in groups
+            for name, columns in PERSONAL_COLUMNS.items()
+            for column in columns
+        ],
+        "caller_group string, table_name string, column_name string, may_read boolean, reading string",
+    )
+    seen = {"": literal_rows(lakehouse.spark, [], "column_name string, value string")} | {
+        f"{name} {group}": tables[name].read([group]).unpivot([], PERSONAL_COLUMNS[name], "column_name", "value")
+        for group, name in sorted(allowed)
+    }
+    counts = {
+        "visible_rows": F.count("*"),
+        "filled_values": F.count("value"),
+        "masked_values": F.count_if(F.col("value").startswith(MASK_PREFIX)),
+        "distinct_values": F.count_distinct("value"),
+    }
+    counted = stack(seen, "reading").groupBy("reading", "column_name").agg(*[counts[name].alias(name) for name in counts])
+    return asked.join(counted, ["reading", "column_name"], "left").selectExpr(
+        *asked.drop("reading").columns, *[f"IF(may_read, ifnull({name}, 0), NULL) AS {name}" for name in counts]
+    )
 
 
 def secured_users_job(
@@ -112,9 +156,8 @@ def secured_users_job(
 def users_masked(
     spark: SparkSession, data_dir: str, caller_groups: Collection[str] = (RISK,), authorized_group: str = ENGINEERING
 ) -> DataFrame:
-    """The current users under the masks alone."""
-    users = open_feeds(spark, data_dir).current(USERS, *USER_ATTRIBUTES)
-    return Policy(authorized_group, PERSONAL_DATA_MASKS).apply(users, caller_groups)
+    """The current users under the masks alone, or in a protected lakehouse under its own policy."""
+    return _users_as_seen(spark, data_dir, caller_groups, Policy(authorized_group, PERSONAL_DATA_MASKS))
 
 
 def users_preview(
@@ -124,16 +167,28 @@ def users_preview(
     authorized_group: str = ENGINEERING,
 ) -> DataFrame:
     """The first twenty users by id that the caller may see under masks and row filter."""
-    users = open_feeds(spark, data_dir).current(USERS, *USER_ATTRIBUTES)
-    visible = Policy(authorized_group, PERSONAL_DATA_MASKS, row_filter=True).apply(users, caller_groups)
-    return visible.orderBy("user_id").limit(PREVIEW_ROWS)
+    policy = Policy(authorized_group, PERSONAL_DATA_MASKS, row_filter=True)
+    return _users_as_seen(spark, data_dir, caller_groups, policy).orderBy("user_id").limit(PREVIEW_ROWS)
 
 
 def enriched_masked(
     spark: SparkSession, data_dir: str, caller_groups: Collection[str] = (AUDIT,), authorized_group: str = ENGINEERING
 ) -> DataFrame:
-    """Enriched transactions with the users' personal data masked, once per user and before the join."""
-    feeds = open_feeds(spark, data_dir)
+    """Enriched transactions with the users' personal data masked, once per user and before the join.
+
+    A protected lakehouse gives its stored ones, under its own policy.
+    """
+    stored = ProtectedTable(Lakehouse(spark, data_dir).enriched)
+    if stored.has_policy():
+        return stored.read(caller_groups).selectExpr(*ENRICHED_COLUMNS)
+    feeds = open_feeds(spark, data_dir, caller_groups)
     users = users_masked(spark, data_dir, caller_groups, authorized_group)
     enricher = Enricher(feeds.current(MERCHANTS, *MERCHANT_ATTRIBUTES), users)
     return enricher.enrich(feeds.current(TRANSACTIONS)).selectExpr(*ENRICHED_COLUMNS)
+
+
+def _users_as_seen(spark: SparkSession, data_dir: str, caller_groups: Collection[str], default: Policy) -> DataFrame:
+    """The default applies only where no policy is stored, so a caller's arguments never loosen a stored one."""
+    users = open_feeds(spark, data_dir, caller_groups).current(USERS, *USER_ATTRIBUTES)
+    is_protected = ProtectedTable(Lakehouse(spark, data_dir).current(USERS)).has_policy()
+    return users if is_protected else default.apply(users, caller_groups)

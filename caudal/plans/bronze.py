@@ -13,7 +13,7 @@ from caudal.session import concurrently
 from caudal.sources.declarations import MERCHANTS, SOURCES, TRANSACTIONS, USERS, Source
 from caudal.sources.inlets import Inlet, LandingTable
 from caudal.sources.input_tables import landing_files_table
-from caudal.streaming.flows import Batch, Flow, run_flows
+from caudal.streaming.flows import Batch, Flow, require_sole_writers, run_flows
 
 # The batch in which a whole raw table is loaded at once.
 BACKFILL = Batch("backfill", 0)
@@ -25,7 +25,9 @@ def ingest_files(lakehouse: Lakehouse, inlet: Inlet, source: Source) -> None:
     def write(files: DataFrame, batch: Batch) -> None:
         lakehouse.raw(source).append(audit(inlet.records(files, source), source), batch.label)
 
-    run_flows(lakehouse, Flow(f"{source.name}_files", inlet.stream(source), write))
+    flow = Flow(f"{source.name}_files", inlet.stream(source), write)
+    require_sole_writers([flow.name], lakehouse.raw(source))
+    run_flows(lakehouse, flow)
 
 
 def ingest_transaction_files(spark: SparkSession, data_dir: str, root: Root = None) -> DataFrame:
@@ -86,7 +88,7 @@ def validated_users(spark: SparkSession, data_dir: str, root: Root = None) -> Da
 
 
 def _ingested(spark: SparkSession, data_dir: str, source: Source, root: Root) -> DataFrame:
-    lakehouse = Lakehouse(spark, root)
+    lakehouse = Lakehouse.for_job(spark, root)
     ingest_files(lakehouse, LandingTable(landing_files_table(spark, data_dir)), source)
     return lakehouse.raw(source).read().drop("raw_record")
 

@@ -1,4 +1,4 @@
-"""One operating cycle: load, star refresh, protection and monitoring, closed by a count of the outputs."""
+"""One operating cycle: protection, load, star refresh and monitoring, closed by a count of the outputs."""
 
 import logging
 import re
@@ -15,7 +15,7 @@ from caudal.operators.frames import row_counts
 from caudal.operators.protection import ENGINEERING
 from caudal.plans.access import protect_personal_data
 from caudal.plans.ingestion import run_load
-from caudal.plans.observability import open_views, publish_views
+from caudal.plans.observability import open_views, publish_star, publish_views
 from caudal.plans.star_schema import refresh_star
 from caudal.sources.input_tables import landing_files_table
 
@@ -37,20 +37,26 @@ def run_cycle(
     report_date: date,
     authorized_group: str = ENGINEERING,
     retry_wait_seconds: float = RETRY_WAIT_SECONDS,
+    database: str | None = None,
 ) -> DataFrame:
     """Run the cycle for one environment, and return the number of rows in each of its main outputs.
 
     An environment has its own lakehouse, ``root/<environment>``, and its own views, ``<environment>_v_*``.
-    Where ``landing`` contains ``{environment}`` it has its own landing area too.
+    Where ``landing`` contains ``{environment}`` it has its own landing area too. Given a ``database``, the views
+    and the star tables, as ``<environment>_<table>``, are published there and outlast the session.
+    The protection comes first, so personal data is never stored without it, whichever step fails.
     """
     if not re.fullmatch("[a-z][a-z0-9_]*", environment):
         raise ValueError(f"An environment is named by a lower-case word such as dev or prod, not {environment!r}.")
     landing, output = landing.replace("{environment}", environment), f"{root}/{environment}"
 
-    lakehouse = with_retries(lambda: run_load(spark, landing, output), retry_wait_seconds)
-    star = with_retries(lambda: refresh_star(lakehouse), retry_wait_seconds)
+    lakehouse = Lakehouse(spark, output)
     protect_personal_data(lakehouse, authorized_group)
-    views = publish_views(lakehouse, report_date, prefix=f"{environment}_v_")
+    with_retries(lambda: run_load(spark, landing, output), retry_wait_seconds)
+    star = with_retries(lambda: refresh_star(lakehouse), retry_wait_seconds)
+    views = publish_views(lakehouse, report_date, f"{environment}_v_", database)
+    if database:
+        publish_star(lakehouse, f"{environment}_", database)
 
     outputs = {
         **{name: lakehouse.data_tables()[name].read() for name in RECONCILED_TABLES},
@@ -75,5 +81,5 @@ def operating_cycle_job(
     spark: SparkSession, data_dir: str, environment: str = "dev", report_date: date = REPORT_DATE, root: Root = None
 ) -> DataFrame:
     """Run one cycle over the landing files, and count the rows of its main outputs."""
-    landing, output = landing_files_table(spark, data_dir).location.path, Lakehouse(spark, root).root.path
+    landing, output = landing_files_table(spark, data_dir).location.path, Lakehouse.for_job(spark, root).root.path
     return run_cycle(spark, landing, output, environment, report_date, retry_wait_seconds=0)

@@ -1,9 +1,7 @@
 """The Spark session, the library's own settings, and running independent Spark actions side by side."""
 
-import threading
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -11,6 +9,7 @@ from pyspark.sql import SparkSession
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 BROADCAST_BYTES = "spark.caudal.broadcastBytes"
 HOT_KEY_ROWS = "spark.caudal.hotKeyRows"
+CALLER_GROUPS = "spark.caudal.callerGroups"
 
 _DEFAULTS = {
     # A measured table up to this size is sent to every executor instead of being shuffled.
@@ -22,8 +21,6 @@ _DEFAULTS = {
 # A broadcast table is assembled in the application's own JVM, at several times its size and beside others.
 BROADCASTS_PER_HEAP = 16
 
-_changing_partitions = threading.Lock()
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line and for tests. The jobs give the same results in any other."""
@@ -59,16 +56,17 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
 
 
-@contextmanager
-def shuffle_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
-    """Change the session's number of shuffle partitions for a moment. A stream started meanwhile keeps it."""
-    with _changing_partitions:
-        before = spark.conf.get(SHUFFLE_PARTITIONS)
-        spark.conf.set(SHUFFLE_PARTITIONS, partitions)
-        try:
-            yield
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS, before)
+def session_groups(spark: SparkSession) -> tuple[str, ...]:
+    """The groups of whoever uses this session, as its comma-separated setting names them; none by default."""
+    return tuple(filter(None, spark.conf.get(CALLER_GROUPS, "").split(",")))
+
+
+def sibling_session(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A new session with this one's settings, except for the given ones, and none of its temporary views."""
+    sibling = spark.newSession()
+    for name, value in {**spark.conf.getAll, **(settings or {})}.items() - sibling.conf.getAll.items():
+        sibling.conf.set(name, value)
+    return sibling
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

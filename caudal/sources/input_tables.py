@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from caudal.sources.declarations import Source
 from caudal.storage.locations import Location
+from caudal.storage.values import StoredValue
 
 LANDING_FILES_SCHEMA = "file_path string, source_name string, arrived_at timestamp, file_text string"
 EVENT_LOG_SCHEMA = (
@@ -24,6 +25,9 @@ EVENT_LOG_SCHEMA = (
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
+# Each batch of a table that is one file is cut into pieces of about this many rows, but into no more than this many.
+PIECE_ROWS, PIECES_PER_BATCH = 10_000, 64
+
 # Spark cuts no Parquet split finer than the first size, but cleaning the second is work enough for a task.
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 SMALLEST_TASK_BYTES = 256 * 1024
@@ -52,9 +56,11 @@ class InputTable:
     def stream_in_steps(self, workspace: Location) -> DataFrame:
         """The rows as a stream that works off a backlog in several batches, so that a stop loses little work.
 
-        Batches consist of whole files. A table that is one file is therefore cut into pieces in the workspace,
-        once and in the order in which its rows were stored; a folder is read in place.
+        Batches consist of whole files. A folder is read in place. A table that is one file is cut into pieces in
+        the workspace, by the position of its rows alone. The workspace then belongs to this folder, or to this
+        state of the file, and refuses any other.
         """
+        self._claim(workspace)
         folder = self._pieces(workspace) if self.location.is_file() else self.location
         files = max(len(InputTable(folder, self.schema).scan().inputFiles()), 1)
         return self._file_stream(folder, min(math.ceil(files / BACKLOG_BATCHES), MAX_FILES_PER_BATCH))
@@ -71,14 +77,27 @@ class InputTable:
             return rows
         return rows.repartition(tasks, F.col("_metadata.row_index"))
 
+    def _claim(self, workspace: Location) -> None:
+        identity = {"path": self.location.uri}
+        if self.location.is_file():
+            identity |= {"bytes": self.location.size(), "modified": self.location.modified()}
+        origin = StoredValue(workspace / "_origins" / self.location.name)
+        if (known := origin.read()) not in (None, identity):
+            raise ValueError(
+                f"The streams in {workspace.parent.path} have read {known}, and can't go on with {identity}. "
+                "Keep a table that grows as one folder to which files are added, or start in a new root."
+            )
+        origin.write(identity)
+
     def _pieces(self, workspace: Location) -> Location:
-        """A folder with the file's rows in enough files to keep the cores busy in each batch."""
+        """A folder with the file's rows in equally many equal pieces for each batch."""
         folder = workspace / self.location.name
         if not folder.exists():
-            tasks = math.ceil(self.location.size() / BACKLOG_BATCHES / SMALLEST_TASK_BYTES)
-            pieces = BACKLOG_BATCHES * min(tasks, self.spark.sparkContext.defaultParallelism)
             rows, draft = self.scan(), folder.draft()
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(draft.path)
+            count = max(rows.count(), 1)
+            pieces = BACKLOG_BATCHES * min(math.ceil(count / BACKLOG_BATCHES / PIECE_ROWS), PIECES_PER_BATCH)
+            piece = F.expr(f"int(_metadata.row_index * {pieces} div {count})")
+            rows.repartitionById(pieces, piece).write.parquet(draft.path)
             # Streams take files by modification time.
             names = draft.names()
             for moment, name in enumerate(names, start=int(time.time()) - len(names)):

@@ -9,13 +9,15 @@ from caudal.functions.cleaning import calendar_date
 from caudal.functions.dates import month_number
 from caudal.lakehouse import Lakehouse, Root
 from caudal.operators.changes import AUDIT_COLUMNS, as_changes, audit
-from caudal.operators.frames import union_all
+from caudal.operators.frames import measured, union_all
+from caudal.operators.joins import sieve
 from caudal.operators.validation import invalid_changes, quarantine_rows, valid_changes, validate, validate_records
 from caudal.session import concurrently
 from caudal.sources.declarations import TRANSACTIONS, Source
 from caudal.sources.input_tables import InputTable
 from caudal.storage.tables import AppendTable
-from caudal.streaming.flows import Batch, Flow, keep_appended, raw_stream, raw_streams, run_flows
+from caudal.storage.workspace import Scratch
+from caudal.streaming.flows import Batch, Flow, keep_appended, raw_stream, raw_streams, require_sole_writers, run_flows
 
 
 def route_changes(lakehouse: Lakehouse, source: Source, records: DataFrame) -> None:
@@ -23,7 +25,8 @@ def route_changes(lakehouse: Lakehouse, source: Source, records: DataFrame) -> N
 
     The two hops keep separate checkpoints, so validation can fall behind or stop without holding up intake.
     """
-    changes = lakehouse.changes(source)
+    changes, validation = lakehouse.changes(source), f"{source.name}_validation"
+    require_sole_writers([validation], lakehouse.valid_changes(source), lakehouse.invalid_changes(source))
 
     def split(rows: DataFrame, batch: Batch) -> None:
         validated = validate(rows, source)
@@ -36,7 +39,7 @@ def route_changes(lakehouse: Lakehouse, source: Source, records: DataFrame) -> N
     events = as_changes(audit(records, source))
     keep_appended(lakehouse, f"{source.name}_changes", events, changes)
     stored_events = InputTable(changes.location, events.schema).stream()
-    run_flows(lakehouse, Flow(f"{source.name}_validation", stored_events, split))
+    run_flows(lakehouse, Flow(validation, stored_events, split))
 
 
 def keep_quarantine(lakehouse: Lakehouse, streams: Mapping[Source, DataFrame]) -> None:
@@ -54,7 +57,8 @@ def keep_distinct_transactions(lakehouse: Lakehouse, records: DataFrame) -> Appe
     A repeat may come at any later time, so stream state would grow forever. The table is the memory instead.
     A repeat bears the same business date as its first copy, so a batch is compared only with the stored records
     of its own months. The files are sorted by month, which lets Parquet skip the pages of all others.
-    Copies within a batch are folded in each task before any shuffle.
+    Of those months only the records that the batch repeats are shuffled, and copies within a batch are folded
+    in each task first.
     """
     table = lakehouse.append_table("bronze.transactions_distinct")
     business_month = F.coalesce(month_number(calendar_date(F.col("transaction_date"))), F.lit(0))
@@ -62,12 +66,13 @@ def keep_distinct_transactions(lakehouse: Lakehouse, records: DataFrame) -> Appe
     def write(rows: DataFrame, batch: Batch) -> None:
         hashed = as_changes(audit(rows, TRANSACTIONS)).withColumn("business_month", business_month)
         unseen = hashed.selectExpr("record_hash", *TRANSACTIONS.columns, "business_month").distinct()
-        if table.exists():
-            # The calendar bounds the number of months.
-            months = [month for (month,) in hashed.select("business_month").distinct().collect()]
-            seen = table.read().where(F.col("business_month").isin(months)).select("record_hash")
-            unseen = unseen.join(seen, "record_hash", "left_anti")
-        table.append(unseen.sortWithinPartitions("business_month"), batch.label)
+        with Scratch() as scratch:
+            if table.exists():
+                # The calendar bounds the number of months.
+                new, (count, months) = measured(scratch.store, unseen, "struct(count(*), collect_set(business_month))")
+                seen = table.read().where(F.col("business_month").isin(months)).select("record_hash")
+                unseen = new.join(sieve(seen, new, ["record_hash"], count), "record_hash", "left_anti")
+            table.append(unseen.sortWithinPartitions("business_month"), batch.label)
 
     run_flows(lakehouse, Flow("transactions_distinct", records, write))
     return table
@@ -75,7 +80,7 @@ def keep_distinct_transactions(lakehouse: Lakehouse, records: DataFrame) -> Appe
 
 def stream_valid_transaction_changes(spark: SparkSession, data_dir: str, root: Root = None) -> DataFrame:
     """The stored valid changes after streaming all raw transactions through the change table."""
-    lakehouse = Lakehouse(spark, root)
+    lakehouse = Lakehouse.for_job(spark, root)
     route_changes(lakehouse, TRANSACTIONS, raw_stream(lakehouse, data_dir, TRANSACTIONS))
     valid = lakehouse.valid_changes(TRANSACTIONS).read()
     return valid.select(*TRANSACTIONS.typed_columns, "cdc_operation", "sequence_ts", "record_hash", *AUDIT_COLUMNS)
@@ -83,13 +88,13 @@ def stream_valid_transaction_changes(spark: SparkSession, data_dir: str, root: R
 
 def stream_quarantine(spark: SparkSession, data_dir: str, root: Root = None) -> DataFrame:
     """The stored quarantine after streaming all three raw tables."""
-    lakehouse = Lakehouse(spark, root)
+    lakehouse = Lakehouse.for_job(spark, root)
     keep_quarantine(lakehouse, raw_streams(lakehouse, data_dir))
     return lakehouse.quarantine.read().drop("quality_errors", "processed_at")
 
 
 def stream_distinct_transaction_records(spark: SparkSession, data_dir: str, root: Root = None) -> DataFrame:
     """Every distinct raw transaction record once, however often it was delivered."""
-    lakehouse = Lakehouse(spark, root)
+    lakehouse = Lakehouse.for_job(spark, root)
     table = keep_distinct_transactions(lakehouse, raw_stream(lakehouse, data_dir, TRANSACTIONS))
     return table.read().drop("business_month")

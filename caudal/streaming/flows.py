@@ -1,19 +1,22 @@
 """Running streams into stored tables."""
 
-from collections.abc import Callable
-from contextlib import ExitStack, nullcontext
+import json
+from collections.abc import Callable, Collection
+from contextlib import ExitStack
 from functools import partial
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from caudal.lakehouse import Lakehouse
 from caudal.operators.frames import empty_like
-from caudal.session import concurrently, shuffle_partitions
+from caudal.session import SHUFFLE_PARTITIONS, concurrently, sibling_session
 from caudal.sources.declarations import SOURCES, Source
 from caudal.sources.input_tables import raw_table
 from caudal.storage.tables import AppendTable, KeyedTable
+from caudal.storage.values import StoredValue
 
 # Spark keeps a state store per shuffle partition and commits each one in every batch. A few thousand groups
 # must not be spread over as many partitions as a large cluster uses for its joins.
@@ -50,6 +53,7 @@ def run_flows(lakehouse: Lakehouse, *flows: Flow) -> None:
 
     A failing flow doesn't hold back the others; its error is raised when all have ended.
     A flow for which nothing has ever arrived writes one empty batch, so that its tables can be read.
+    A flow whose checkpoint is lost is refused: it would number its batches anew, and the tables would skip them.
     """
     with ExitStack() as running:
         for flow in flows:
@@ -59,8 +63,19 @@ def run_flows(lakehouse: Lakehouse, *flows: Flow) -> None:
             flow.write(empty_like(flow.stream), Batch(flow.name, None))
 
 
+def require_sole_writers(flows: Collection[str], *tables: AppendTable) -> None:
+    """Refuse tables that another flow has filled. It keeps its own progress, so the same rows would be added twice."""
+    for table in tables:
+        if others := {label.rpartition("-")[0] for label in table.labels()}.difference(flows):
+            raise FileExistsError(
+                f"{table.location.path} is filled by {sorted(others)}, so {sorted(flows)} can't add to it. "
+                "Go on with the job that began it, or use another root."
+            )
+
+
 def keep_appended(lakehouse: Lakehouse, name: str, stream: DataFrame, table: AppendTable) -> None:
     """Run a stream and append each of its rows exactly once."""
+    require_sole_writers([name], table)
     run_flows(lakehouse, Flow(name, stream, lambda rows, batch: table.append(rows, batch.label)))
 
 
@@ -90,11 +105,36 @@ def raw_streams(lakehouse: Lakehouse, data_dir: str) -> dict[Source, DataFrame]:
 
 
 def _start(lakehouse: Lakehouse, flow: Flow) -> StreamingQuery:
-    writer = (
-        flow.stream.writeStream.foreachBatch(lambda rows, number: flow.write(rows, Batch(flow.name, number)))
-        .outputMode(flow.output_mode)
-        .option("checkpointLocation", lakehouse.checkpoint(flow.name).path)
-        .trigger(availableNow=True)
-    )
-    with shuffle_partitions(lakehouse.spark, flow.state_partitions) if flow.state_partitions else nullcontext():
-        return writer.start()
+    # The stream's identity is kept with the tables, apart from its checkpoint, before they take its first batch.
+    checkpoint, identity = lakehouse.checkpoint(flow.name), StoredValue(lakehouse.root / "_flows" / flow.name)
+    known = identity.read()
+
+    def checkpointed() -> dict | None:
+        has_progress = (checkpoint / "metadata").exists() and (checkpoint / "offsets").names()
+        return json.loads((checkpoint / "metadata").read_text()) if has_progress else None
+
+    def write(rows: DataFrame, number: int) -> None:
+        nonlocal known
+        if known is None:
+            identity.write(known := checkpointed())
+        flow.write(rows, Batch(flow.name, number))
+
+    if known is not None and known != checkpointed():
+        raise FileNotFoundError(
+            f"The tables hold batches of flow {flow.name}, but its checkpoint {checkpoint.path} is lost or "
+            "another stream's. Restore it, or load into a new root."
+        )
+    stream = _with_partitions(flow.stream, flow.state_partitions) if flow.state_partitions else flow.stream
+    writer = stream.writeStream.foreachBatch(write).outputMode(flow.output_mode).trigger(availableNow=True)
+    return writer.option("checkpointLocation", checkpoint.path).start()
+
+
+def _with_partitions(stream: DataFrame, partitions: int) -> DataFrame:
+    """The stream in a session of its own, so that no other query gets its number of shuffle partitions."""
+    spark, name = stream.sparkSession, f"stream_{uuid4().hex}"
+    stream.createGlobalTempView(name)
+    try:
+        view = f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}"
+        return sibling_session(spark, {SHUFFLE_PARTITIONS: str(partitions)}).readStream.table(view)
+    finally:
+        spark.catalog.dropGlobalTempView(name)

@@ -84,19 +84,19 @@ def log_validation(lakehouse: Lakehouse, streams: Mapping[Source, DataFrame]) ->
 
 def stream_rejection_alerts(spark: SparkSession, data_dir: str, root: Root = None) -> DataFrame:
     """Every source's 24-hour periods with their rejection rate, after streaming all three raw tables."""
-    lakehouse = Lakehouse(spark, root)
+    lakehouse = Lakehouse.for_job(spark, root)
     return keep_rejection_alerts(lakehouse, raw_streams(lakehouse, data_dir)).read()
 
 
 def stream_flow_status(spark: SparkSession, data_dir: str, root: Root = None) -> DataFrame:
     """The status board after streaming the whole event log."""
-    lakehouse = Lakehouse(spark, root)
+    lakehouse = Lakehouse.for_job(spark, root)
     events = event_log_table(spark, data_dir).stream_in_steps(lakehouse.stream_inputs)
     return keep_flow_status(lakehouse, events).read()
 
 
 def run_metrics_events(spark: SparkSession, data_dir: str, root: Root = None) -> DataFrame:
     """Passed and failed records per rule, totalled from the events that streaming the raw tables logs."""
-    lakehouse = Lakehouse(spark, root)
+    lakehouse = Lakehouse.for_job(spark, root)
     log_validation(lakehouse, raw_streams(lakehouse, data_dir))
     return rule_totals(lakehouse.event_log.read())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from caudal.functions.dates import MICROS_PER_HOUR
 from caudal.lakehouse import Lakehouse, Root
-from caudal.operators.joins import salted_join
+from caudal.operators.joins import salted_join, sieve
 from caudal.operators.validation import valid_changes, validate_records
 from caudal.sources.declarations import TRANSACTIONS
 from caudal.storage.tables import KeyedTable
@@ -25,18 +25,21 @@ MAX_HOURS_APART = 720
 def keep_reversal_matches(lakehouse: Lakehouse, records: DataFrame, max_hours: int = MAX_HOURS_APART) -> KeyedTable:
     """Store each reversal's match as soon as both sides have been seen.
 
-    A batch is matched only against the waiting spans of its own periods and their neighbours. The stored
-    periods depend on ``max_hours``, so one lakehouse has to keep to one value.
+    A batch reads the waiting spans of its own periods and their neighbours, which sorted files let Parquet find,
+    and shuffles only those of its own transactions.
+    The stored periods depend on ``max_hours``, so one lakehouse has to keep to one value.
     """
     waiting = lakehouse.append_table("silver.transaction_sightings")
     matches = lakehouse.keyed_table("gold.reversal_matches", ["reversal_id", "original_id"], _first_match)
     reach = max_hours * MICROS_PER_HOUR
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        new = waiting.append(spans(rows, reach).withColumn("batch", F.lit(batch.label)), batch.label)
+        sighted = spans(rows, reach).withColumn("batch", F.lit(batch.label))
+        new = waiting.append(sighted.sortWithinPartitions("period"), batch.label)
         # The calendar bounds the number of periods.
         periods = {period + step for (period,) in new.select("period").distinct().collect() for step in (-1, 0, 1)}
-        near = waiting.read().where(F.col("period").isin(sorted(periods)))
+        in_reach = waiting.read().where(F.col("period").isin(sorted(periods)))
+        near = sieve(in_reach, new, ["original_id"], waiting.count_under(batch.label))
         matches.upsert(match(near.withColumn("is_new", F.col("batch") == batch.label), reach), batch.label)
 
     valid = valid_changes(validate_records(records, TRANSACTIONS), TRANSACTIONS)
@@ -80,7 +83,7 @@ def match(seen: DataFrame, reach: int) -> DataFrame:
 
 def stream_reversal_matching(spark: SparkSession, data_dir: str, root: Root = None) -> DataFrame:
     """Each reversal with the transaction it undoes, if both were loaded within thirty days of each other."""
-    lakehouse = Lakehouse(spark, root)
+    lakehouse = Lakehouse.for_job(spark, root)
     return keep_reversal_matches(lakehouse, raw_stream(lakehouse, data_dir, TRANSACTIONS)).read()
 
 

@@ -7,39 +7,43 @@ from pyspark.sql import functions as F
 
 from caudal.functions.measures import has_status, indicator, is_approved_payment, total_amount
 from caudal.lakehouse import Lakehouse, Root
-from caudal.operators.versions import UNCHANGED, merge_action
+from caudal.operators.validation import valid_changes, validate_records
+from caudal.operators.versions import SEQUENCE, UNCHANGED, latest, merge_action, newer_version_wins
 from caudal.sources.declarations import TRANSACTIONS
 from caudal.storage.tables import KeyedTable
-from caudal.streaming.current import batch_winners
 from caudal.streaming.flows import Batch, Flow, raw_stream, run_flows
 from caudal.vocabulary import APPROVED, MONEY_TOTAL, PENDING
 
 TOTALS_KEY = ("merchant_id", "transaction_date", "currency")
+COUNTED_COLUMNS = (*TOTALS_KEY, "transaction_type", "is_reverse", "status", "amount")
+COUNTED_VERSIONS = "state.merchant_daily_totals"
 
 
 def keep_daily_totals(lakehouse: Lakehouse, records: DataFrame) -> None:
-    """Apply a stream of transaction records to the current transactions and to the totals.
+    """Apply a stream of transaction records to the totals.
 
-    A batch's adjustments come from comparing it with the table as it was before that batch, so they are
+    The flow remembers the version of each transaction that it has counted in a narrow table of its own.
+    A batch's adjustments come from comparing it with that table as it was before the batch, so they are
     the same when the batch is retried after the table has already taken it.
     """
-    current, totals = lakehouse.current(TRANSACTIONS), _totals_table(lakehouse)
+    counted = lakehouse.keyed_table(COUNTED_VERSIONS, [TRANSACTIONS.key], newer_version_wins)
+    totals = _totals_table(lakehouse)
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        current.upsert(batch_winners(rows, TRANSACTIONS), batch.label)
-        totals.upsert(adjustments(current.with_old_rows(batch.label)), batch.label)
+        valid = valid_changes(validate_records(rows, TRANSACTIONS), TRANSACTIONS)
+        counted.upsert(latest(valid.select(*counted.key, *COUNTED_COLUMNS, *SEQUENCE), counted.key), batch.label)
+        totals.upsert(adjustments(counted.with_old_rows(batch.label)), batch.label)
 
-    # Each table is compacted just before it is read: the transactions by the batches, the totals by their users.
-    current.compact()
+    # Each table is compacted just before it is read: the versions by the batches, the totals by their users.
+    counted.compact()
     run_flows(lakehouse, Flow("merchant_daily_totals", records, write))
     totals.compact()
 
 
 def adjustments(upserted: DataFrame) -> DataFrame:
     """What upserted rows change in the totals: each new winner is added, and the ``old`` one taken back."""
-    columns = [*TOTALS_KEY, "transaction_type", "is_reverse", "status", "amount"]
-    added = F.struct(*columns, F.lit(1).alias("sign"))
-    taken_back = F.struct(*[f"old.{column}" for column in columns], F.lit(-1).alias("sign"))
+    added = F.struct(*COUNTED_COLUMNS, F.lit(1).alias("sign"))
+    taken_back = F.struct(*[f"old.{column}" for column in COUNTED_COLUMNS], F.lit(-1).alias("sign"))
     entries = F.when(F.col("old").isNull(), F.array(added)).otherwise(F.array(added, taken_back))
     signed = upserted.where(merge_action() != UNCHANGED).select(F.inline(entries))
     return (
@@ -62,7 +66,7 @@ def daily_totals(lakehouse: Lakehouse) -> DataFrame:
 
 def stream_merchant_daily_totals(spark: SparkSession, data_dir: str, root: Root = None) -> DataFrame:
     """Counts and amounts per merchant, business date and currency after streaming all raw transactions."""
-    lakehouse = Lakehouse(spark, root)
+    lakehouse = Lakehouse.for_job(spark, root)
     keep_daily_totals(lakehouse, raw_stream(lakehouse, data_dir, TRANSACTIONS))
     return daily_totals(lakehouse)
 

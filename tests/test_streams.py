@@ -71,7 +71,7 @@ STREAMS = {
     "stream_distinct_transaction_records": (distinct_records, "bronze.transactions_distinct"),
     "stream_current_transactions": (current_transactions, "silver.transactions"),
     "stream_enriched_transactions": (enriched, "gold.transactions_enriched"),
-    "stream_merchant_daily_totals": (daily_totals, "silver.transactions"),
+    "stream_merchant_daily_totals": (daily_totals, totals.COUNTED_VERSIONS),
     "stream_reversal_matching": (matches, "silver.transaction_sightings"),
     "stream_rejection_alerts": (alerts, "observability.rejection_alerts"),
     "stream_flow_status": (flow_status, "observability.flow_status"),
@@ -144,7 +144,7 @@ def test_the_journal_keeps_the_attributes_of_the_moment(lakehouse, tmp_path):
         raw_users=[user(1)],
     )
     with pytest.raises(Exception, match=STOP_MESSAGE):
-        run(stopping_after(lakehouse, "silver.transactions"))
+        run(stopping_after(lakehouse, current.JOURNALLED_VERSIONS))
     assert tuples(run(lakehouse), "batch_id", "transaction_id", "risk_level", "full_name") == [
         (0, transaction_id(1), "bajo", None),
         (0, transaction_id(2), "bajo", None),
