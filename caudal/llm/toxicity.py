@@ -33,8 +33,9 @@ CATEGORY_SEEDS = {
 
 # A term is a whole word or its first few bytes, which its inflections and compounds share.
 TERM_PREFIXES = (None, 4, 6)
-# A term is used if this many documents of a category hold it, this many standard deviations more than by chance.
-MIN_SUPPORT, MIN_SURPRISE = 3, 4.0
+# A term is used if this many documents of a category hold it, this many standard deviations more than by chance,
+# and it multiplies the category's odds by this much. Common words of a language or of long texts don't.
+MIN_SUPPORT, MIN_SURPRISE, MIN_ODDS_RATIO = 3, 4.0, 3.0
 # A term's density is its count per so many words, in a text taken to be so many words longer than it is.
 DENSITY_WORDS, PADDING_WORDS = 400, 100
 # Densities stay in this range, so that neither a long text hides a term nor one repeated word outweighs all others.
@@ -78,6 +79,7 @@ def fit_toxicity_chain(
     seeds: Mapping[str, Sequence[str]] | None = None,
     max_documents: int = 30_000,
     max_terms: int = 4096,
+    max_entries: int = 1_000_000,
     folds: int = 5,
     seed: int = 0,
 ) -> ToxicityChain:
@@ -87,7 +89,8 @@ def fit_toxicity_chain(
     holds one of the seed words. The words only split labels; they never enter a score themselves.
 
     The sample holds at most ``max_documents`` whole texts, thinned so that a crowd of copies counts about once. Terms
-    are counted on the executors. All that is collected is each text's density of at most ``max_terms`` terms.
+    are counted on the executors. All that is collected is each text's density of the ``max_terms`` most telling ones,
+    or of fewer if that would be more than ``max_entries`` numbers.
 
     Rows with a null label or id are not learned from, and a repeated id counts once. A null text is the empty text.
     Other columns are ignored. A category without examples gets a probability near 0, and without any labelled
@@ -104,7 +107,7 @@ def fit_toxicity_chain(
             _without_copies(sample.select("draw", F.array(*marks).alias("marks"), text_bytes())),
             f"struct(count(*), {', '.join(f'count_if(marks[{link}] = 1)' for link in range(len(marks)))})",
         )
-        terms = _telling_terms(examples, [share / max(count, 1) for share in positives], max_terms)
+        terms = _telling_terms(examples, [share / max(count, 1) for share in positives], max_terms, max_entries)
         listed = "draw long, marks array<int>, terms array<int>, densities array<double>"
         collected = map_batches(examples, partial(_list_terms, terms=terms), listed).toArrow().sort_by("draw")
 
@@ -160,7 +163,7 @@ def _without_copies(examples: DataFrame) -> DataFrame:
     return first.drop("least")
 
 
-def _telling_terms(examples: DataFrame, shares: Sequence[float], max_terms: int) -> np.ndarray:
+def _telling_terms(examples: DataFrame, shares: Sequence[float], max_terms: int, max_entries: int) -> np.ndarray:
     """The terms that are most surprisingly frequent in some category, given each category's share of the examples."""
     names = [f"in_{link}" for link in range(len(shares))]
     schema = ", ".join(f"{name} long" for name in ["term", "total", *names])
@@ -169,10 +172,12 @@ def _telling_terms(examples: DataFrame, shares: Sequence[float], max_terms: int)
     total, surprises = F.col("total"), [F.lit(0.0)]
     for inside, share in zip(map(F.col, names), shares):
         deviations = F.try_divide(inside - total * share, F.sqrt(total * share * (1 - share)))
-        surprises.append(F.when(inside >= MIN_SUPPORT, deviations))
-    ranked = counts.select("term", F.greatest(*surprises).alias("surprise")).where(F.col("surprise") >= MIN_SURPRISE)
+        raises_odds = inside * (1 - share) >= MIN_ODDS_RATIO * (total - inside) * share
+        surprises.append(F.when((inside >= MIN_SUPPORT) & raises_odds, deviations))
+    ranked = counts.withColumn("surprise", F.greatest(*surprises)).where(F.col("surprise") >= MIN_SURPRISE)
     best = ranked.orderBy(F.desc("surprise"), "term").take(max_terms)
-    return np.sort(np.array([row.term for row in best], np.int64))
+    fits = np.cumsum([row.total for row in best]) <= max_entries
+    return np.sort(np.array([row.term for row in best], np.int64)[fits])
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]):
