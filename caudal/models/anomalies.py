@@ -100,7 +100,7 @@ def _with_surprises(rows: DataFrame, with_totals: Callable[[DataFrame, list[str]
     for column in (*CHOICES.values(), "transaction_date"):
         rows = with_totals(rows, ["user_id", column], {f"{column}_count": count})
     usual = {f"usual_{choice}": F.avg(_rarity(choice)) for choice in CHOICES.values()}
-    rows = with_totals(rows, ["user_id"], {**usual, "days": F.round(F.sum(1 / F.col("transaction_date_count")))})
+    rows = with_totals(rows, ["user_id"], {**usual, "days": F.sum(1 / F.col("transaction_date_count"))})
     # A choice surprises by how much less likely it is than the user's choices usually are.
     by_choice = {
         f"{aspect}_surprise": F.greatest(F.round(_rarity(choice) - F.col(f"usual_{choice}"), 9), F.lit(0.0))
@@ -133,8 +133,8 @@ def _rarity(choice: str) -> Column:
 
 def _pace_surprise() -> Column:
     """How far the day's transactions beyond the first exceed those of the user's other active days."""
-    extra = F.col("transaction_date_count") - 1
-    other_extras, other_days = F.col("user_count") - F.col("days") - extra, F.col("days") - 1
+    extra, days = F.col("transaction_date_count") - 1, F.round("days")
+    other_extras, other_days = F.col("user_count") - days - extra, days - 1
     expected = (other_extras + PRIOR_WEIGHT * PRIOR_EXTRA_PER_DAY) / (other_days + PRIOR_WEIGHT)
     return _tail_surprise(F.greatest(extra - expected, F.lit(0.0)) / F.sqrt(expected))
 

@@ -61,10 +61,12 @@ def join_with_hot_keys(rows: DataFrame, table: DataFrame, key: Sequence[str], ho
     """The same, for a caller that knows the hot keys already."""
     if hot is None:
         return rows.join(table, list(key), how)
-    pieces = F.when(hot.is_hot, hot.pieces).otherwise(1)
-    dealt = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), pieces))
-    repeated = table.withColumn("salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return dealt.join(repeated, [*key, "salt"], how).drop("salt")
+    pieces, salt = F.when(hot.is_hot, hot.pieces).otherwise(1), "salt"
+    while salt in map(str.lower, rows.columns):
+        salt += "_"
+    dealt = rows.withColumn(salt, F.pmod(F.hash(*rows.columns), pieces))
+    repeated = table.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return dealt.join(repeated, [*key, salt], how).drop(salt)
 
 
 def sieve(rows: DataFrame, others: DataFrame, key: Sequence[str], at_most: int, how: str = "left_semi") -> DataFrame:
