@@ -170,8 +170,9 @@ class InnerProductIndex:
 
 def _top_in_shard(tree: BallTree, block: pa.RecordBatch, k: int):
     queries = matrix(block["vector"], tree.vectors.shape[1])
-    floor_scores, floor_ids = block["floor_score"].fill_null(_NO_SCORE), block["floor_id"].fill_null(_NO_ID)
-    return TreeSearch(tree, block["query_id"].to_numpy(), queries, floor_scores.to_numpy(), floor_ids.to_numpy(), k).run()
+    floor_scores = block["floor_score"].fill_null(_NO_SCORE).to_numpy()
+    floor_ids = block["floor_id"].fill_null(_NO_ID).to_numpy()
+    return TreeSearch(tree, block["query_id"].to_numpy(), queries, floor_scores, floor_ids, k).run()
 
 
 def _beats(scores, ids, other_scores, other_ids) -> np.ndarray:

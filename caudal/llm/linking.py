@@ -85,7 +85,7 @@ def _stray_tiles(members: DataFrame) -> DataFrame:
 
 
 def _span_tiles(members: DataFrame, make_test: Callable) -> DataFrame:
-    """Each member that its tile connects with others, the least of those as ``target``, and the ``pivots`` among them."""
+    """Each member that its tile connects with others, with the least of those as ``target`` and their ``pivots``."""
     tiles = members.select("group", "tile", "node", "is_pivot", "payload").repartition("group", "tile")
     ordered = tiles.sortWithinPartitions("group", "tile", "node")
     span = partial(_span, make_test=make_test)

@@ -53,7 +53,7 @@ class Banding:
 
     @classmethod
     def for_similarity(cls, similarity: float, miss_probability: float, max_hashes: int, seed: int) -> "Banding":
-        """The longest bands within ``max_hashes`` that find a pair of this similarity, and the strictest test it passes.
+        """The longest bands within ``max_hashes`` that find a pair this similar, and the strictest test it passes.
 
         Each of the two fails with at most ``miss_probability``.
         """
@@ -67,7 +67,8 @@ class Banding:
 
     def minima(self, shingles: np.ndarray, borders: np.ndarray) -> np.ndarray:
         """A row per set with its minimum under each universal hash ``a * x + b mod 2^32``; zeros for an empty set."""
-        factors, terms = np.random.default_rng(self.seed).integers(1 << 32, size=(2, self.bands * self.rows), dtype="u4")
+        random = np.random.default_rng(self.seed)
+        factors, terms = random.integers(1 << 32, size=(2, self.bands * self.rows), dtype=np.uint32)
         keys, filled = (shingles >> np.uint64(32)).astype(np.uint32), np.flatnonzero(np.diff(borders))
         starts, hashed = borders[filled], np.empty_like(keys)
         minima = np.zeros((len(borders) - 1, len(factors)), np.uint32)

@@ -120,13 +120,14 @@ class HammingIndex:
             raise ValueError("k must be at least 1, and recall above 0 and at most 1.")
         with Scratch() as scratch:
             vectors = store_vectors(_searchable(rows), scratch.store)
-            drawn = vectors.rows.orderBy(F.xxhash64("vec_id", F.lit(seed)), "vec_id").select("vec_id").limit(sample_rows)
-            sampled = vectors.rows.join(F.broadcast(drawn), "vec_id").toArrow().sort_by("vec_id")
-            sample = matrix(sampled["vector"], vectors.dimension)
+            draw = F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(max(vectors.count, 1)))
+            drawn = vectors.rows.where(draw < sample_rows).orderBy(draw, "vec_id").limit(sample_rows)
+            sample = matrix(drawn.toArrow()["vector"], vectors.dimension)
             self.k = k
             self.quantizer = Quantizer.fit(sample, seed)
             self.radius = _radius_for(sample, self.quantizer.codes(sample), k, recall)
-            self._shards = Shards(vectors, CodeTables, partial(CodeTables.build, quantizer=self.quantizer), shard_values)
+            build = partial(CodeTables.build, quantizer=self.quantizer)
+            self._shards = Shards(vectors, CodeTables, build, shard_values)
 
     def nearest(self, queries: DataFrame) -> DataFrame:
         """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and the distance as ``score``.
@@ -137,7 +138,7 @@ class HammingIndex:
         return self._search(queries, self.radius)
 
     def measure_recall(self, queries: DataFrame) -> float:
-        """The share of the queries' true nearest, by a scan of all rows, that ``nearest`` finds; 1 if there are none."""
+        """The share of the true nearest, by a scan of all rows, that ``nearest`` finds; 1 if there are none."""
         found = self.nearest(queries).select("query_id", "vec_id", F.lit(1).alias("hit"))
         compared = self._search(queries, None).join(found, ["query_id", "vec_id"], "left")
         return compared.selectExpr("ifnull(avg(ifnull(hit, 0)), 1D)").first()[0]

@@ -75,7 +75,7 @@ def find_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
-    """The rows that ``find_near_duplicates`` keeps, with their columns unchanged. Of rows that share an id one stays."""
+    """The rows that ``find_near_duplicates`` keeps, unchanged. Of rows that share an id, one stays."""
     verdicts = find_near_duplicates(docs, shingle_words, similarity).where("doc_id IS NOT NULL")
     irregular = materialize(verdicts.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1"))
     unique = Lookup(irregular.select("doc_id"), ["doc_id"]).join(docs, "left_anti")

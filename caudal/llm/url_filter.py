@@ -106,7 +106,7 @@ class _RuleBook:
         self._lengths, self._verdicts = Lookup(lengths, ["domain"]), Lookup(verdicts, ["domain", "prefix"])
 
     def judge(self, urls: DataFrame) -> DataFrame:
-        """Add the winning ``rule`` and whether it ``allows``, or nulls, to distinct rows with a ``host`` and ``path``."""
+        """Add the winning ``rule`` and whether it ``allows``, or nulls, to distinct rows with ``host`` and ``path``."""
         labels = F.split("host", r"\.")
         domains = urls.select(
             "*", F.explode(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(MAX_LABELS)))).alias("depth")
@@ -127,7 +127,8 @@ class _RuleBook:
 def _address(url: Column) -> Column:
     """The URL under one scheme and without its fragment; null if it has no host."""
     host, path = url_host(url), url_path(url)
-    return F.when(host != "", F.concat(F.lit("http://"), host, F.when(path == "", "/").otherwise(path), _part(url, _QUERY)))
+    address = F.concat(F.lit("http://"), host, F.when(path == "", "/").otherwise(path), _part(url, _QUERY))
+    return F.when(host != "", address)
 
 
 def _resolved(reference: Column, base: Column) -> Column:

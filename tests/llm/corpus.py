@@ -54,7 +54,8 @@ def prose(seed: int, count: int = 80) -> str:
 def junk(seed: int, count: int = 80) -> str:
     """Text spoiled in one of three ways: symbols, shouting or stuttering."""
     plain = words(seed, count)
-    spoiled = ([f"{word}$$$" for word in plain], [f"{word.upper()}!!" for word in plain], sorted(plain[:3] * (count // 3)))
+    stutter = sorted(plain[:3] * (count // 3))
+    spoiled = ([f"{word}$$$" for word in plain], [f"{word.upper()}!!" for word in plain], stutter)
     return " ".join(spoiled[seed % 3])
 
 

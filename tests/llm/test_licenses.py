@@ -62,7 +62,8 @@ def test_odd_rows_give_one_row_per_id(scanned):
 
 def test_own_templates_are_located_and_unusable_ones_ignored(spark, as_on_a_cluster):
     templates = [("house", "Own", "share it, with thanks")] * 2 + [("short", "Own", "share it"), ("none", "Own", None)]
-    found = scan_licenses(frame(spark, [(1, "You may Share it with thanks.")]), frame(spark, templates, TEMPLATE_SCHEMA))
+    docs = frame(spark, [(1, "You may Share it with thanks.")])
+    found = scan_licenses(docs, frame(spark, templates, TEMPLATE_SCHEMA))
     assert tuples(found) == [(1, ["Own"], [("house", "Own", 1.0, 2, 5)])]
 
 

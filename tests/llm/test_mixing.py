@@ -23,7 +23,8 @@ PIECE = ("slot", "offset", "source", "doc_id", "epoch", "start", "length")
 
 @pytest.fixture(scope="module")
 def mixture(spark):
-    return mix_sources(with_clashes(frame(spark, ROWS, SCHEMA)), frame(spark, WEIGHTS, WEIGHT_SCHEMA), block_words=BLOCK)
+    docs = with_clashes(frame(spark, ROWS, SCHEMA))
+    return mix_sources(docs, frame(spark, WEIGHTS, WEIGHT_SCHEMA), block_words=BLOCK)
 
 
 @pytest.fixture(scope="module")

@@ -29,7 +29,8 @@ def brute_force(texts: dict[int, str], width: int, percent: int) -> list[tuple]:
     for doc_id, text in texts.items():
         words = text.encode().lower().split()
         sets[doc_id] = {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, 1))}
-    links = [(a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    pairs = combinations(sets, 2)
+    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     least = least_reachable(sets, links)
     return sorted((doc_id, len(sets[doc_id]), least[doc_id], least[doc_id] == doc_id) for doc_id in sets)
 
@@ -44,7 +45,8 @@ def test_stars_find_the_components_of_a_chain_a_hub_and_a_random_graph(spark):
     edges = [*zip(chain, chain[1:]), *((250, leaf) for leaf in range(100, 400))]
     edges += [(chance.randrange(400, 700), chance.randrange(400, 700)) for _ in range(160)]
     found = star_components(frame(spark, [*edges, *edges[:9], (None, 3), (800, None)], "node long, target long"))
-    assert tuples(found) == [(node, least) for node, least in least_reachable(range(700), edges).items() if node != least]
+    expected = least_reachable(range(700), edges)
+    assert tuples(found) == [(node, least) for node, least in expected.items() if node != least]
 
 
 def test_a_hub_is_salted_without_changing_its_component(spark, as_on_a_cluster):
@@ -63,7 +65,8 @@ def test_bands_are_chosen_to_miss_no_pair_at_the_threshold(similarity):
 
 def test_minima_agree_as_often_as_the_sets_overlap_and_independently_within_a_band():
     banding = Banding.for_similarity(0.8, 1e-6, 288, seed=0)
-    texts = [" ".join(f"{pair}-{word}" for word in range(start, start + 90)) for pair in range(200) for start in (0, 10)]
+    spans = (range(90), range(10, 100))
+    texts = [" ".join(f"{pair}-{word}" for word in span) for pair in range(200) for span in spans]
     minima = banding.minima(*shingle_sets([text.encode() for text in texts], 1))
     buckets = banding.buckets(minima)
     assert np.mean(minima[::2] == minima[1::2]) == pytest.approx(0.8, abs=0.01)
@@ -95,8 +98,8 @@ def test_no_link_is_lost_or_false_when_buckets_and_clusters_span_many_tiles(spar
 
 def test_odd_rows_have_their_stated_results(spark, as_on_a_cluster):
     long_text = dict(ODD_DOCUMENTS)[5]
-    more = [(30, None), (31, ""), (32, "ONE\tid"), (33, "with two texts"), (34, "É"), (35, "é"), (36, long_text + " end")]
-    rows = [*ODD_DOCUMENTS, *more, (37, "no id at all")]
+    more = [(30, None), (31, ""), (32, "ONE\tid"), (33, "with two texts"), (34, "É"), (35, "é")]
+    rows = [*ODD_DOCUMENTS, *more, (36, long_text + " end"), (37, "no id at all")]
     found = tuples(find_near_duplicates(with_clashes(frame(spark, rows))))
     copies = {32: 3, 33: 3, 36: 5}
     expected = Counter((doc_id, copies.get(doc_id, doc_id), doc_id not in copies) for doc_id, _ in rows)

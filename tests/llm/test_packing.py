@@ -19,7 +19,8 @@ def vocabulary(spark):
 
 @pytest.fixture(scope="module")
 def sequences(spark, vocabulary):
-    packed = pack_documents(with_clashes(frame(spark, ROWS)).repartition(3), vocabulary, max_length=64, batch_tokens=128)
+    docs = with_clashes(frame(spark, ROWS)).repartition(3)
+    packed = pack_documents(docs, vocabulary, max_length=64, batch_tokens=128)
     return packed.toArrow().sort_by("sequence_id").to_pylist()
 
 

@@ -46,7 +46,7 @@ def test_the_gradient_matches_finite_differences():
 
 
 def test_passages_cover_a_text_and_do_not_depend_on_its_neighbours():
-    texts = [b"", prose(1, 64).encode(), b" ", prose(1, 65).encode(), b"a a a a", b"a a a a", prose(3, 1000).encode(), b""]
+    texts = [text.encode() for text in ("", prose(1, 64), " ", prose(1, 65), "a a a a", "a a a a", prose(3, 1000), "")]
     passages, borders = describe_passages(texts)
     assert np.diff(borders).tolist() == [1, 1, 1, 2, 1, 1, 16, 1]
     assert np.array_equal(passages, np.vstack([describe_passages([text])[0] for text in texts]))
@@ -66,7 +66,8 @@ def test_attention_finds_the_bad_passage_without_having_been_told(docs, model):
 
 def test_the_end_of_a_very_long_text_counts(spark, model):
     good = prose(1, 20_000)
-    (_, clean), (_, spoiled) = tuples(frame(spark, [(1, good), (2, f"{good} {junk(0, 3000)}")]).select("doc_id", model.score()))
+    docs = frame(spark, [(1, good), (2, f"{good} {junk(0, 3000)}")])
+    (_, clean), (_, spoiled) = tuples(docs.select("doc_id", model.score()))
     assert spoiled < 0.3 < clean
 
 
@@ -78,7 +79,8 @@ def test_odd_rows_all_get_a_score_and_null_that_of_the_empty_text(spark, model):
 
 def test_the_sample_is_bounded_and_the_same_for_any_partitioning(spark, docs):
     labels = frame(spark, [(number, 1) for number in range(2000)] * 2, LABELS)
-    one, other = (tuples(labelled_sample(rows, labels, ["quality"], 25, 0), "doc_id") for rows in (docs, docs.repartition(3)))
+    samples = [labelled_sample(rows, labels, ["quality"], 25, 0) for rows in (docs, docs.repartition(3))]
+    one, other = (tuples(sample, "doc_id") for sample in samples)
     assert one == other and len(set(one)) == len(one) == 25
 
 

@@ -59,7 +59,8 @@ def test_stored_tokens_are_the_tokenizers(spark, sample_dir):
 
 def test_packed_pieces_cover_the_tokenizers_ids(spark, sample_dir):
     texts, done = column_by_id(sample_dir, "documents", "text"), Counter()
-    for doc_id, start, length, checksum, tokens, _, offset, _ in tuples(queries.packed_piece_digests(spark, sample_dir)):
+    pieces = tuples(queries.packed_piece_digests(spark, sample_dir))
+    for doc_id, start, length, checksum, tokens, _, offset, _ in pieces:
         ids = token_bytes(texts[doc_id], 2)
         assert (start, offset, 4 * tokens, 4096 % length) == (done[doc_id], 0, len(ids), 0)
         assert checksum == zlib.crc32(ids[4 * start : 4 * (start + length)])
@@ -80,7 +81,8 @@ def test_nearest_embeddings_reach_their_recall(spark, larger_dir):
 
 
 @pytest.mark.parametrize(
-    ("query", "verdict", "label"), [(queries.quality_scores, "predicted", "quality"), (queries.toxicity_scores, "toxic", "toxic")]
+    ("query", "verdict", "label"),
+    [(queries.quality_scores, "predicted", "quality"), (queries.toxicity_scores, "toxic", "toxic")],
 )
 def test_both_classes_are_recognised_among_the_held_out_documents(spark, larger_dir, query, verdict, label):
     labels = column_by_id(larger_dir, "labels", label)
@@ -88,12 +90,14 @@ def test_both_classes_are_recognised_among_the_held_out_documents(spark, larger_
     assert [row[0] for row in judged] == list(column_by_id(larger_dir, "documents", "source"))
     assert all(held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0) for doc_id, held_out, _ in judged)
     for wanted in (0, 1):
-        assert np.mean([said == wanted for doc_id, held_out, said in judged if held_out and labels.get(doc_id) == wanted]) > 0.9
+        verdicts = [said for doc_id, held_out, said in judged if held_out and labels.get(doc_id) == wanted]
+        assert verdicts.count(wanted) > 0.9 * len(verdicts)
 
 
 def test_the_mixture_meets_every_target(spark, sample_dir):
     shares = queries.mixture_shares(spark, sample_dir).toArrow().to_pandas()
-    sizes = {doc_id: len(text.encode().split()) for doc_id, text in column_by_id(sample_dir, "documents", "text").items()}
+    texts = column_by_id(sample_dir, "documents", "text")
+    sizes = {doc_id: len(text.encode().split()) for doc_id, text in texts.items()}
     assert dict(zip(shares["doc_id"], shares["size"])) == sizes and (shares["taken"] <= 3 * shares["size"]).all()
     sources = shares.groupby("source").agg({"target": "first", "taken": "sum"})
     assert sources["target"].sum() == pytest.approx(sum(sizes.values()))

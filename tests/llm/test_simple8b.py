@@ -7,7 +7,8 @@ from hypothesis import strategies as st
 
 from caudal.llm import simple8b
 
-RUNS = st.lists(st.tuples(st.integers(0, 40) | st.integers(0, 2**32 - 1), st.sampled_from([1, 1, 2, 7, 300])), max_size=30)
+IDS = st.integers(0, 40) | st.integers(0, 2**32 - 1)
+RUNS = st.lists(st.tuples(IDS, st.sampled_from([1, 1, 2, 7, 300])), max_size=30)
 
 
 def selectors(coded):
@@ -37,7 +38,8 @@ def test_every_word_holds_as_many_codes_as_fit_before_the_end_of_its_block():
     for block in np.split(ids, range(simple8b.BLOCK_IDS, len(ids), simple8b.BLOCK_IDS)):
         codes = [code_of.get(value, 0) for value in block.tolist()]
         while codes:
-            fits = [count <= len(codes) and max(codes[:count]) < 2**bits for count, bits in zip(simple8b.COUNTS, simple8b.BITS)]
+            layouts = zip(simple8b.COUNTS, simple8b.BITS)
+            fits = [count <= len(codes) and max(codes[:count]) < 2**bits for count, bits in layouts]
             expected.append(fits.index(True))
             codes = codes[simple8b.COUNTS[expected[-1]] :]
     assert selectors(coded) == expected

@@ -27,7 +27,7 @@ def example(number: int) -> tuple[str, int, int]:
 EXAMPLES = {number: example(number) for number in range(100, 1600)}
 # A crowd of near copies of one insult, which must not make its ordinary words look abusive.
 EXAMPLES |= {-copy: (edited(example(147)[0], copy, 1), 1, 0) for copy in range(10, 700)}
-TRAINING = [(number, insult, threat, insult | threat) for number, (_, insult, threat) in EXAMPLES.items() if number < 1200]
+TRAINING = [(number, *marks, max(marks)) for number, (_, *marks) in EXAMPLES.items() if number < 1200]
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +47,8 @@ def chances(rows, chain) -> list[tuple]:
 
 def test_the_regression_ends_where_its_gradient_vanishes():
     random_values = np.random.default_rng(0)
-    dense, counts, spreads = random_values.normal(size=(300, 4)), random_values.integers(0, 3, 300), np.array([1, 2, 3, 9.0])
+    dense, counts = random_values.normal(size=(300, 4)), random_values.integers(0, 3, 300)
+    spreads = np.array([1, 2, 3, 9.0])
     labels = random_values.random(300) < sigmoid(dense @ [2, -1, 0, 1])
     nothing = SparseMatrix(np.zeros(0, int), np.zeros(0, int), np.zeros(0), (300, 0))
     weights = fit_logistic(nothing.beside(dense), labels, counts, spreads)

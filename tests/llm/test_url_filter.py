@@ -54,7 +54,8 @@ def test_links_are_read_in_any_spelling_and_made_absolute(spark):
         '<meta http-equiv="refresh" content="30"><!-- never closed ' + "x" * 500_000: [],
     }
     pages = frame(spark, [(n, "https://a.test/one/two/three?old", html) for n, html in enumerate(cases)], PAGES)
-    assert tuples(pages.select("page_id", declared_aliases(F.col("url"), F.col("html")))) == list(enumerate(cases.values()))
+    found = pages.select("page_id", declared_aliases(F.col("url"), F.col("html")))
+    assert tuples(found) == list(enumerate(cases.values()))
 
 
 def test_a_block_reaches_every_alias_that_is_not_explicitly_allowed(spark, as_on_a_cluster):
@@ -71,10 +72,9 @@ def test_a_block_reaches_every_alias_that_is_not_explicitly_allowed(spark, as_on
         (9, None, canonical(blocked)),
         *((100 + n, f"https://crowd.test/{n % 50}", canonical("https://mirror.test/a")) for n in range(100)),
     ]
-    redirects = [("http://short.test/1", "http://hop.test/"), ("http://hop.test/", "http://mirror.test/a"), (None, blocked)]
-    judged = filter_urls(
-        frame(spark, pages, PAGES), frame(spark, URL_RULES, URL_RULE_SCHEMA), frame(spark, redirects, "url string, target string")
-    )
+    hops = [("http://short.test/1", "http://hop.test/"), ("http://hop.test/", "http://mirror.test/a"), (None, blocked)]
+    redirects = frame(spark, hops, "url string, target string")
+    judged = filter_urls(frame(spark, pages, PAGES), frame(spark, URL_RULES, URL_RULE_SCHEMA), redirects)
     assert tuples(judged, "page_id", "rule", "verdict", "blocked_alias") == [
         (1, "net/es/", "block", None),
         (2, "com/", "allow", None),

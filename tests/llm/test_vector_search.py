@@ -24,7 +24,8 @@ UNUSABLE = [
 
 def clustered(count: int, dimension: int, seed: int = 0) -> np.ndarray:
     random = np.random.default_rng(seed)
-    return random.normal(size=(20, dimension))[random.integers(20, size=count)] + random.normal(0, 0.2, (count, dimension))
+    centres = random.normal(size=(20, dimension))
+    return centres[random.integers(20, size=count)] + random.normal(0, 0.2, (count, dimension))
 
 
 def embeddings(spark, vectors: np.ndarray):
@@ -34,7 +35,8 @@ def embeddings(spark, vectors: np.ndarray):
 def brute_force_top(vectors: dict[int, list[int]], queries, k: int) -> list[tuple]:
     rows = []
     for query in queries:
-        scores = [(-sum(map(int.__mul__, vectors[query], row)), other) for other, row in vectors.items() if other != query]
+        others = set(vectors) - {query}
+        scores = [(-sum(map(int.__mul__, vectors[query], vectors[other])), other) for other in others]
         rows += [(query, rank, other, -score) for rank, (score, other) in enumerate(sorted(scores)[:k], 1)]
     return rows
 

@@ -33,4 +33,5 @@ def test_shingle_sets_have_the_sizes_and_overlaps_of_sets_of_word_tuples(texts,
     shingles, borders = shingle_sets(texts, width)
     hashed, expected = np.split(shingles, borders[1:-1]), list(map(plain, texts))
     assert list(map(len, hashed)) == list(map(len, expected))
-    assert [len(np.intersect1d(a, b)) for a in hashed for b in hashed] == [len(a & b) for a in expected for b in expected]
+    overlaps = [len(np.intersect1d(a, b)) for a in hashed for b in hashed]
+    assert overlaps == [len(a & b) for a in expected for b in expected]
