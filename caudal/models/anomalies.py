@@ -96,7 +96,8 @@ def _with_surprises(rows: DataFrame, with_totals: Callable[[DataFrame, list[str]
     """Add the four surprises. ``with_totals`` adds aggregates over the rows that share some key."""
     size, count = F.log("amount"), F.count("*")
     rows = with_totals(rows, ["user_id"], {"user_count": count})
-    rows = with_totals(rows, ["user_id", "currency"], {"weight": count, "total": F.sum(size), "squares": F.sum(size**2)})
+    moments = {"weight": count, "total": F.sum(size), "squares": F.sum(size * size)}
+    rows = with_totals(rows, ["user_id", "currency"], moments)
     for column in (*CHOICES.values(), "transaction_date"):
         rows = with_totals(rows, ["user_id", column], {f"{column}_count": count})
     usual = {f"usual_{choice}": F.avg(_rarity(choice)) for choice in CHOICES.values()}

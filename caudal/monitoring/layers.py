@@ -84,7 +84,8 @@ def table_sizes_sql(lakehouse: Lakehouse, must_exist: bool = True) -> str:
     Unless they ``must_exist``, those that nothing has been written to yet count as empty.
     """
     tables = {name: lakehouse.data_tables()[name] for name in MAIN_TABLES}
-    counts = {name: table.count_sql() if must_exist or table.exists() else "SELECT 0L" for name, table in tables.items()}
+    counted = {name: table.count_sql() for name, table in tables.items() if must_exist or table.exists()}
+    counts = dict.fromkeys(tables, "SELECT 0L") | counted
     sizes = " UNION ALL ".join(f"SELECT '{name}', * FROM ({count})" for name, count in counts.items())
     return f"SELECT * FROM ({sizes}) AS sizes (flow_name, records)"
 

@@ -57,7 +57,9 @@ def salted_join(
     return join_with_hot_keys(rows, table, key, how, find_hot_keys(rows, key, at_most))
 
 
-def join_with_hot_keys(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, hot: HotKeys | None) -> DataFrame:
+def join_with_hot_keys(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, hot: HotKeys | None
+) -> DataFrame:
     """The same, for a caller that knows the hot keys already."""
     if hot is None:
         return rows.join(table, list(key), how)

@@ -129,7 +129,8 @@ def exposure_report(lakehouse: Lakehouse, groups: Sequence[str]) -> DataFrame:
         "masked_values": F.count_if(F.col("value").startswith(MASK_PREFIX)),
         "distinct_values": F.count_distinct("value"),
     }
-    counted = stack(seen, "reading").groupBy("reading", "column_name").agg(*[counts[name].alias(name) for name in counts])
+    aggregates = [count.alias(name) for name, count in counts.items()]
+    counted = stack(seen, "reading").groupBy("reading", "column_name").agg(*aggregates)
     return asked.join(counted, ["reading", "column_name"], "left").selectExpr(
         *asked.drop("reading").columns, *[f"IF(may_read, ifnull({name}, 0), NULL) AS {name}" for name in counts]
     )

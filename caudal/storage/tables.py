@@ -178,7 +178,8 @@ class VersionedTable(Table):
         """The folders that no reader has needed who began within the grace period, for a retention job to clear."""
         commits, deadline = self.commits(), time.time() - grace_seconds
         whole = (commit for commit in reversed(commits) if commit.kind == FULL)
-        settled = next((commit.version for commit in whole if (self.location / commit.folder).modified() <= deadline), 0)
+        old_enough = (commit for commit in whole if (self.location / commit.folder).modified() <= deadline)
+        settled = next((commit.version for commit in old_enough), 0)
         return [(self.location / commit.folder).path for commit in commits if commit.version < settled]
 
     def _count(self, commits: Sequence[Commit]) -> int:

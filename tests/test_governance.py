@@ -24,7 +24,10 @@ HIDDEN = "***MASKED***"
 def protected(spark, tmp_path_factory) -> Lakehouse:
     """A lakehouse for the group ``datos``, whose first cycle failed at the star refresh."""
     folder = tmp_path_factory.mktemp("governed")
-    records = {TRANSACTIONS: [transaction(1), transaction(2, amount="0")], USERS: [user(1), user(2, registration_date="")]}
+    records = {
+        TRANSACTIONS: [transaction(1), transaction(2, amount="0")],
+        USERS: [user(1), user(2, registration_date="")],
+    }
     landing = land(folder / "landing", *[file_of(source, "1", rows) for source, rows in records.items()])
     with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(cycle, "refresh_star", lambda _: 1 / 0)

@@ -24,7 +24,9 @@ DETAILS = [
     progress(metrics=COUNTS, data_quality="[1]"),
     progress(metrics=COUNTS).replace('"{', '"\\u007b'),
     progress(data_quality={"expectations": json.dumps([CHECK])}),
-    progress(metrics={"z": "{", "num_input_rows": 7}, data_quality={"expectations": ["{oops", CHECK, json.dumps(CHECK)]}),
+    progress(
+        metrics={"z": "{", "num_input_rows": 7}, data_quality={"expectations": ["{oops", CHECK, json.dumps(CHECK)]}
+    ),
     '{"flow_progress": {"metrics": {"z": 1, "a": "[", "z": 2}}}',
 ]
 STATES = ['{"update_progress":{"state":"RUNNING"}}', '{"update_progress":{"state":"COMPLETED"}},"x":1']
