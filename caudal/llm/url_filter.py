@@ -40,9 +40,9 @@ def url_path(url: Column) -> Column:
 def declared_aliases(url: Column, html: Column) -> Column:
     """The absolute URLs that a page names in a canonical link or a refresh tag."""
     tags = F.array_remove(F.regexp_extract_all(html, F.lit(_HEAD_TAG), 1), "")
-    references = F.transform(tags, lambda tag: F.concat(_part(tag, _CANONICAL), _part(tag, _REFRESH)))
-    unescaped = F.transform(F.array_remove(references, ""), lambda text: F.replace(text, F.lit("&amp;"), F.lit("&")))
-    return F.transform(unescaped, lambda reference: _resolved(reference, url))
+    hrefs = F.transform(tags, lambda tag: F.concat(_part(tag, _CANONICAL), _part(tag, _REFRESH)))
+    unescaped = F.transform(F.array_remove(hrefs, ""), lambda text: F.replace(text, F.lit("&amp;"), F.lit("&")))
+    return F.transform(unescaped, lambda href: _resolved(href, url))
 
 
 def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
@@ -131,17 +131,17 @@ def _address(url: Column) -> Column:
     return F.when(host != "", address)
 
 
-def _resolved(reference: Column, base: Column) -> Column:
+def _resolved(href: Column, base: Column) -> Column:
     """A link's target as an absolute URL; null for other schemes, such as ``mailto:``, and for mere fragments."""
     origin, path = F.concat(F.lit("http://"), url_host(base)), url_path(base)
-    folder = F.when(reference.startswith("/"), "").otherwise(F.concat(_part(path, r"(?s)^(.*)/"), F.lit("/")))
-    local_path = _without_dot_segments(F.concat(folder, _part(reference, r"^([^?#]*)")))
+    folder = F.when(href.startswith("/"), "").otherwise(F.concat(_part(path, r"(?s)^(.*)/"), F.lit("/")))
+    local_path = _without_dot_segments(F.concat(folder, _part(href, r"^([^?#]*)")))
     return (
-        F.when(reference.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), reference)
-        .when(reference.rlike(r"^(#|[A-Za-z][A-Za-z0-9+.-]*:)"), None)
-        .when(reference.startswith("//"), F.concat(F.lit("http:"), reference))
-        .when(reference.startswith("?"), F.concat(origin, path, reference))
-        .otherwise(F.concat(origin, local_path, _part(reference, r"(?s)([?#].*)")))
+        F.when(href.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), href)
+        .when(href.rlike(r"^(#|[A-Za-z][A-Za-z0-9+.-]*:)"), None)
+        .when(href.startswith("//"), F.concat(F.lit("http:"), href))
+        .when(href.startswith("?"), F.concat(origin, path, href))
+        .otherwise(F.concat(origin, local_path, _part(href, r"(?s)([?#].*)")))
     )
 
 

@@ -86,7 +86,7 @@ class Shards:
     def search(self, queries: DataFrame, answer: Callable, score_type: str, steps: range | None = None) -> DataFrame:
         """The ``query_id``, ``vec_id`` and ``score`` columns that ``answer(index, block)`` gives for blocks of queries.
 
-        Each query begins at a shard of its own and goes round. ``steps`` says which part of that round to do.
+        Each query begins at a shard of its own and visits the others in turn. ``steps`` says which visits to make.
         """
         steps = range(self.count) if steps is None else steps
         visits = queries.withColumn("shard", F.explode(F.sequence(F.lit(steps[0]), F.lit(steps[-1]))))
