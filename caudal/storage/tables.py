@@ -289,7 +289,7 @@ class KeyedTable(VersionedTable):
         )
 
     def _labelled(self, label: str) -> Commit:
-        return next(commit for commit in self.commits() if commit.label == label)
+        return next(commit for commit in reversed(self.commits()) if commit.label == label)
 
     def _state(self, commits: Sequence[Commit]) -> DataFrame:
         """One row per key after these commits. Under few changes, the rows they don't touch skip the shuffle."""

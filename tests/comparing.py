@@ -12,12 +12,16 @@ from caudal import plain_sql
 from tests.tables import SCHEMAS
 
 
-def run_sql(data_dir: str, name: str) -> pa.Table:
-    """The result of one of the library's plain SQL statements."""
+def run_sql(data_dir: str, name: str, rewordings: dict[str, str] | None = None) -> pa.Table:
+    """The result of one of the library's plain SQL statements, with some passages replaced if asked."""
+    statement = plain_sql.statement(name)
+    for passage, replacement in (rewordings or {}).items():
+        assert statement.count(passage) == 1
+        statement = statement.replace(passage, replacement)
     with duckdb.connect() as database:
         for table in SCHEMAS:
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        return database.sql(plain_sql.statement(name)).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def sql_rows(data_dir: str, name: str) -> list[dict]:
