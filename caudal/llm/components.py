@@ -4,15 +4,21 @@ Every edge points from a ``node`` to a smaller ``target``. Both steps keep the c
 number of edges. They end with each component as a star around its least member.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from caudal.operators.frames import measured
-from caudal.operators.joins import salted_join
+from caudal.operators.joins import join_with_hot_keys
+from caudal.operators.skew import PIECES_PER_SHARE, HotKeys
+from caudal.session import shuffle_width
 from caudal.storage.workspace import Scratch
 
 # Proofs allow for a number of passes that grows with the squared logarithm of the nodes; a few dozen occur.
 MAX_PASSES = 1000
+# A node is a hub if it has more edges than a task's fair share, and more than this.
+LEAST_HUB_EDGES = 100
 
 
 def star_components(edges: DataFrame) -> DataFrame:
@@ -26,13 +32,12 @@ def star_components(edges: DataFrame) -> DataFrame:
         "greatest(node, target) AS node", "least(node, target) AS target"
     )
     with Scratch() as scratch:
-        current, count = measured(scratch.store, downhill.distinct())
-        moved = count
+        current = scratch.store(downhill.distinct())
         for _ in range(MAX_PASSES):
-            if not moved:
-                return scratch.keep(current).selectExpr("node", "target AS component")
-            stepped = _small_star(_large_star(current.select("node", "target"), count), count)
-            following, (count, moved) = measured(scratch.store, stepped, "struct(count(*), count_if(moved))")
+            unsettled, hubs = _inspect(current)
+            if not unsettled:
+                return scratch.keep(current).withColumnRenamed("target", "component")
+            following = scratch.store(_small_star(_large_star(current, hubs), hubs))
             scratch.release(current)
             current = following
     raise RuntimeError(f"The components have not settled after {MAX_PASSES} passes.")
@@ -43,21 +48,37 @@ def with_centres(components: DataFrame) -> DataFrame:
     return components.unionByName(components.selectExpr("component AS node", "component").distinct())
 
 
-def _large_star(edges: DataFrame, count: int) -> DataFrame:
+def _inspect(edges: DataFrame) -> tuple[int, dict[int, float]]:
+    """How many nodes are neither a star's centre nor its leaf, and each hub's hash with its edges in tasks' shares.
+
+    There are fewer hubs than twice the tasks.
+    """
+    tasks = shuffle_width(edges.sparkSession)
+    ends = edges.selectExpr("stack(2, node, 1, target, 0) AS (node, points_down)")
+    degrees = ends.groupBy("node").agg(F.count("*").alias("edges"), F.sum("points_down").alias("downward"))
+
+    def largest(nodes: DataFrame) -> list[Row]:
+        busy = nodes.where(F.col("edges") > LEAST_HUB_EDGES).select(F.xxhash64("node"), "edges")
+        return busy.orderBy(F.desc("edges")).take(2 * tasks)
+
+    totals = "struct(sum(downward), count_if(downward > 0 AND edges > 1))"
+    busiest, (count, unsettled) = measured(largest, degrees, totals)
+    return unsettled, {node: degree * tasks / count for node, degree in busiest if degree * tasks > count}
+
+
+def _large_star(edges: DataFrame, hubs: dict[int, float]) -> DataFrame:
     """Every node hands its larger neighbours over to its least neighbour, if that is smaller than itself."""
-    onward = _least_neighbours(edges).withColumnRenamed("node", "target")
-    return salted_join(edges, onward, ["target"], at_most=count).selectExpr(
-        "node", "ifnull(least, target) AS target", "least IS NOT NULL AS moved"
-    )
+    return _with_least_neighbour_of("target", edges, hubs).selectExpr("node", "ifnull(least, target) AS target")
 
 
-def _small_star(edges: DataFrame, count: int) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: dict[int, float]) -> DataFrame:
     """Every node keeps its least neighbour and hands its other smaller neighbours over to it."""
-    handed = salted_join(edges, _least_neighbours(edges), ["node"], "inner", at_most=count).selectExpr(
-        "IF(target = least, node, target) AS node", "least AS target", "moved OR target != least AS moved"
-    )
-    return handed.groupBy("node", "target").agg(F.max("moved").alias("moved"))
+    handed = ["IF(target = least, node, target) AS node", "least AS target"]
+    return _with_least_neighbour_of("node", edges, hubs).selectExpr(*handed).distinct()
 
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("target").alias("least"))
+def _with_least_neighbour_of(end: str, edges: DataFrame, hubs: dict[int, float]) -> DataFrame:
+    """Add ``least``: the least of the smaller neighbours of each edge's ``end``, if it has any."""
+    least = edges.groupBy("node").agg(F.min("target")).toDF(end, "least")
+    hot = HotKeys(F.xxhash64(end).isin(list(hubs)), math.ceil(PIECES_PER_SHARE * max(hubs.values()))) if hubs else None
+    return join_with_hot_keys(edges, least, [end], "left", hot)
