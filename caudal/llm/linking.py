@@ -5,10 +5,11 @@ A group that fits into one tile is done with that. A larger one takes two passes
 
 1. Its members are dealt into tiles, each of which also gets the same few pivots. Whoever is connected with the most
    popular pivot belongs to the core. Members of the core need never be compared with each other again.
-2. Every block of the remaining strays meets every other block of the group.
+2. Every block of the remaining strays meets every other block of the group. Where strays are many, those that
+   provably have no link at all are set aside first.
 
-So no link is lost, and a group of mutual near copies costs time in proportion to its size. Only its strays cost more:
-their number times the size of the group, spread evenly over tiles.
+So no link is lost, and a group of mutual near copies, or of texts that share only some boilerplate, costs time in
+proportion to its size. Only the remaining strays cost more: their number times the size of the group, spread evenly.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -23,23 +24,30 @@ from pyspark.sql import functions as F
 
 from caudal.llm.minhash import LinkTest
 from caudal.llm.workers import map_batches
+from caudal.operators.frames import measured
 from caudal.operators.joins import Lookup
 from caudal.storage.workspace import Scratch
 
 PIVOTS = 8
+# Beyond this many blocks of strays in a group, looking for loners costs less than comparing them.
+CROWDED_BLOCKS = 16
 ROWS_PER_BATCH = 10_000
 
+_STRAY_BLOCKS = "ceil(sum(IF(in_core, 0, load)))"
+
 
 def spanning_edges(
     members: DataFrame,
     make_test: Callable[[Sequence[bytes]], LinkTest],
+    find_loners: Callable[[DataFrame], DataFrame],
     block_members: int,
     block_bytes: int,
     scratch: Scratch,
 ) -> DataFrame:
     """Edges (``node``, ``target``) that connect exactly the members that links within their groups connect.
 
-    ``members`` has a ``group``, a ``node`` and the ``payload`` from which ``make_test`` tells links. A block holds
+    ``members`` has a ``group``, a ``node`` and the ``payload`` from which ``make_test`` tells links. ``find_loners``
+    picks, from a table of nodes, some that are surely linked with no other in it. A block holds
     about ``block_members`` members and ``block_bytes`` of payload at most, and a tile one or two blocks.
     """
     load = F.expr(f"least(greatest(length(payload) / {block_bytes}, 1 / {block_members}), 1)")
@@ -53,7 +61,10 @@ def spanning_edges(
     forest = _span_tiles(dealt.withColumn("tile", F.explode(F.expr(tiles))), make_test)
     if not large_groups.is_empty:
         forest = scratch.store(forest)
-        marked = scratch.store(_with_core_marked(large_groups.join(members, "left_semi"), forest))
+        in_large_groups = _with_core_marked(large_groups.join(members, "left_semi"), forest)
+        marked, stray_blocks = measured(scratch.store, in_large_groups, _STRAY_BLOCKS)
+        if stray_blocks > CROWDED_BLOCKS:
+            marked = scratch.store(_without_loners(marked, find_loners))
         forest = forest.unionByName(_span_tiles(_stray_tiles(marked), make_test))
     return forest.where("node != target").select("node", "target")
 
@@ -67,10 +78,19 @@ def _with_core_marked(members: DataFrame, forest: DataFrame) -> DataFrame:
     return members.join(core.distinct(), ["group", "node"], "left").fillna(False, ["in_core"])
 
 
+def _without_loners(members: DataFrame, find_loners: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Take those members out of the crowded groups that can't be linked with any other member of such a group."""
+    groups = members.groupBy("group").agg(F.expr(f"{_STRAY_BLOCKS} > {CROWDED_BLOCKS} AS is_crowded"))
+    crowded = Lookup(groups.where("is_crowded"), ["group"])
+    crowds = crowded.join(members, "left_semi")
+    hopeful = crowds.join(find_loners(crowds.select("node").distinct()), "node", "left_anti")
+    return crowded.join(members, "left_anti").unionByName(hopeful)
+
+
 def _stray_tiles(members: DataFrame) -> DataFrame:
     """Deal strays and core into separate blocks, strays first, and pair each block of strays with all later ones."""
     blocks = members.groupBy("group").agg(
-        F.expr("ceil(sum(IF(in_core, 0, load))) AS stray_blocks"),
+        F.expr(f"{_STRAY_BLOCKS} AS stray_blocks"),
         F.expr("ceil(sum(IF(in_core, load, 0))) AS core_blocks"),
     )
     own = "IF(in_core, stray_blocks + pmod(xxhash64(node), core_blocks), pmod(xxhash64(node), stray_blocks))"

@@ -49,6 +49,7 @@ def find_near_duplicates(
     if shingle_words < 1 or not 0 < similarity <= 1:
         raise ValueError("shingle_words must be at least 1, and similarity above 0 and at most 1.")
     texts, banding = id_and_text(docs), Banding.for_similarity(similarity, miss_probability, MAX_HASHES, seed)
+    threshold = Fraction(similarity).limit_denominator(1_000_000)
     with Scratch() as scratch:
         sketches = scratch.store(
             map_batches(
@@ -58,12 +59,11 @@ def find_near_duplicates(
             )
         )
         copies, originals = _split_off_copies(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL"))
-        candidates = spanning_edges(
-            _bucket_members(originals), banding.signature_test, BLOCK_SIGNATURES, BLOCK_BYTES, scratch
-        )
+        loners = partial(_loners, texts, shingle_words=shingle_words, similarity=threshold)
+        span = partial(spanning_edges, find_loners=loners, block_bytes=BLOCK_BYTES, scratch=scratch)
+        candidates = span(_bucket_members(originals), banding.signature_test, block_members=BLOCK_SIGNATURES)
         members = _cluster_members(texts, with_centres(star_components(candidates)), shingle_words)
-        is_similar = partial(jaccard_test, similarity=Fraction(similarity).limit_denominator(1_000_000))
-        links = spanning_edges(members, is_similar, BLOCK_SETS, BLOCK_BYTES, scratch)
+        links = span(members, partial(jaccard_test, similarity=threshold), block_members=BLOCK_SETS)
 
         components = star_components(links.unionByName(copies)).withColumnRenamed("node", "doc_id")
         placed = sketches.select("doc_id", "n_shingles").join(components, "doc_id", "left")
@@ -131,12 +131,38 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
 
 def _cluster_members(texts: DataFrame, clusters: DataFrame, shingle_words: int) -> DataFrame:
     """The members of every cluster, with their full shingle sets."""
-    clustered = Lookup(clusters.withColumnRenamed("node", "doc_id"), ["doc_id"]).join(texts).distinct()
-    sets = partial(_shingle, shingle_words=shingle_words)
-    return map_batches(clustered, sets, "group long, node long, payload binary")
+
+    def with_sets(batches: Iterator[pa.RecordBatch]):
+        for rows, sets in _with_shingle_sets(batches, shingle_words):
+            yield rows["component"], rows["doc_id"], [shingles.tobytes() for shingles in sets]
+
+    return map_batches(_texts_of(clusters, texts), with_sets, "group long, node long, payload binary")
+
+
+def _loners(texts: DataFrame, nodes: DataFrame, shingle_words: int, similarity: Fraction) -> DataFrame:
+    """The nodes that share too few of their shingles with all the others together to be linked with any one."""
+
+    def with_sets(batches: Iterator[pa.RecordBatch]):
+        for rows, sets in _with_shingle_sets(batches, shingle_words):
+            yield rows["doc_id"], [shingles.view(np.int64) for shingles in sets]
+
+    sets = map_batches(_texts_of(nodes, texts), with_sets, "node long, shingles array<long>")
+    # Every text gets a hash of its own as one more shingle, so that it is counted even if it shares all the others.
+    named = sets.withColumns({"size": F.size("shingles"), "hash": F.xxhash64("node", "shingles")})
+    entries = named.selectExpr("node", "size", "hash", "explode(array_append(shingles, hash)) AS shingle")
+    holders = entries.groupBy("shingle").agg(
+        F.count("*").alias("holders"), *(F.min(name).alias(name) for name in ("node", "size", "hash"))
+    )
+    unshared = holders.where("holders = 1").groupBy("node", "size", "hash").count()
+    is_loner = f"(size - (count - 1)) * {similarity.denominator} < size * {similarity.numerator}L"
+    return unshared.groupBy("node").agg(F.expr(f"every({is_loner}) AS is_loner")).where("is_loner").select("node")
+
+
+def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    return Lookup(nodes.withColumnRenamed("node", "doc_id"), ["doc_id"]).join(texts).distinct()
 
 
-def _shingle(batches: Iterator[pa.RecordBatch], shingle_words: int):
+def _with_shingle_sets(batches: Iterator[pa.RecordBatch], shingle_words: int):
     for rows, texts in row_chunks(batches):
         shingles, borders = shingle_sets(texts, shingle_words)
-        yield rows["component"], rows["doc_id"], [part.tobytes() for part in np.split(shingles, borders[1:-1])]
+        yield rows, np.split(shingles, borders[1:-1])

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from caudal.llm import near_duplicates
+from caudal.llm import linking, near_duplicates
 from caudal.llm.components import star_components
 from caudal.llm.minhash import Banding, shingle_sets
 from caudal.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -76,6 +76,7 @@ def test_minima_agree_as_often_as_the_sets_overlap_and_independently_within_a_ba
 def test_no_link_is_lost_or_false_when_buckets_and_clusters_span_many_tiles(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_SIGNATURES", 12)
     monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 12)
+    monkeypatch.setattr(linking, "CROWDED_BLOCKS", 1)
     base, passage, long_text = prose(1, 150), prose(2, 60), prose(3, 400).split()
     numbers = [f"n{number}" for number in range(22)]
     texts = shuffled_ids(
@@ -96,6 +97,17 @@ def test_no_link_is_lost_or_false_when_buckets_and_clusters_span_many_tiles(spar
     assert 80 < sum(kept for *_, kept in expected) < 150
 
 
+def test_texts_that_share_only_boilerplate_are_not_all_compared(spark, monkeypatch):
+    compared, tiles = set(), linking._stray_tiles
+    monkeypatch.setattr(linking, "_stray_tiles", lambda rows: compared.update(tuples(rows, "node")) or tiles(rows))
+    monkeypatch.setattr(near_duplicates, "BLOCK_SIGNATURES", 4)
+    monkeypatch.setattr(linking, "CROWDED_BLOCKS", 0)
+    texts = {number: f"{prose(0, 70)} {prose(number, 25)}" for number in range(1, 300)}
+    texts[300] = texts[7] + " end"
+    assert tuples(find_near_duplicates(frame(spark, list(texts.items())), 3, 0.85)) == brute_force(texts, 3, 85)
+    assert 0 < len(compared) < 30
+
+
 def test_odd_rows_have_their_stated_results(spark, as_on_a_cluster):
     long_text = dict(ODD_DOCUMENTS)[5]
     more = [(30, None), (31, ""), (32, "ONE\tid"), (33, "with two texts"), (34, "É"), (35, "é")]
