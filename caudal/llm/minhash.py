@@ -8,7 +8,8 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 
-from caudal.llm.words import Words, mix, offsets, ranges, run_hashes
+from caudal.llm.arrays import offsets, ranges
+from caudal.llm.words import Words, mix, run_hashes
 
 # Tells which of the members at the given positions are linked with the member at the first.
 LinkTest = Callable[[int, np.ndarray], np.ndarray]

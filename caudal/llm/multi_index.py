@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caudal.llm.arrays import offsets, ranges
 from caudal.llm.vectors import SHARD_VALUES, Shards, best_per_query, finite_vectors, matrix, store_vectors
-from caudal.llm.words import offsets, ranges
 from caudal.storage.workspace import Scratch
 
 CODE_BITS = 64

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from caudal.llm.words import Words, mix, offsets, ranges, run_hashes
+from caudal.llm.arrays import offsets, ranges
+from caudal.llm.words import Words, mix, run_hashes
 
 PASSAGE_WORDS = 64
 

@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caudal.llm.arrays import offsets, ranges
 from caudal.llm.passages import FEATURES, describe_passages
 from caudal.llm.training import apply_to_texts, labelled_sample, sigmoid
-from caudal.llm.words import offsets, ranges
 from caudal.llm.workers import map_batches, row_chunks, text_bytes
 from caudal.storage.workspace import Scratch
 

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from caudal.llm.words import offsets
+from caudal.llm.arrays import offsets
 
 # For each selector, the number of codes in a word and the bits of each.
 COUNTS = np.array([240, 120, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])

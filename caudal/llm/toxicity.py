@@ -16,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caudal.llm.arrays import distinct_numbers, offsets
 from caudal.llm.logistic import SparseMatrix, fit_logistic
 from caudal.llm.minhash import shingle_sets
 from caudal.llm.training import apply_to_texts, labelled_sample, sigmoid
-from caudal.llm.words import Words, offsets
+from caudal.llm.words import Words
 from caudal.llm.workers import map_batches, row_chunks, text_bytes
 from caudal.operators.frames import measured
 from caudal.storage.workspace import Scratch
@@ -186,7 +187,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]):
         marks = rows["marks"].flatten().to_numpy().reshape(len(texts), -1)
         owners, terms = _terms(texts)
         distinct, number = np.unique(terms, return_inverse=True)
-        term, owner = np.divmod(_distinct(number * len(texts) + owners), len(texts))
+        term, owner = np.divmod(distinct_numbers(number * len(texts) + owners), len(texts))
         yield distinct, np.bincount(term), *(np.bincount(term, mark[owner]).astype(np.int64) for mark in marks.T)
 
 
@@ -219,9 +220,3 @@ def _terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     words = Words(folded, _SEPARATORS)
     hashes = [words.hashes(prefix) + np.uint64(kind) for kind, prefix in enumerate(TERM_PREFIXES)]
     return words.owners(), np.array(hashes).view(np.int64)
-
-
-def _distinct(numbers: np.ndarray) -> np.ndarray:
-    """Numbers from 0 up, in order and once each."""
-    ordered = np.sort(numbers, axis=None)
-    return ordered[np.diff(ordered, prepend=-1) > 0]

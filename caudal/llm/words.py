@@ -5,6 +5,8 @@ from collections.abc import Sequence
 import numpy as np
 import xxhash
 
+from caudal.llm.arrays import offsets
+
 WHITE_SPACE = b" \t\n\v\f\r"
 
 # Longer words are hashed one at a time.
@@ -69,14 +71,3 @@ def mix(values: np.ndarray) -> np.ndarray:
     values = (values ^ values >> np.uint64(30)) * _MIX_1
     values = (values ^ values >> np.uint64(27)) * _MIX_2
     return values ^ values >> np.uint64(31)
-
-
-def offsets(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
-    """Where each of some consecutive stretches begins, followed by where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-
-
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The positions of several stretches, one stretch after the other."""
-    begins = offsets(lengths)
-    return np.arange(begins[-1]) + np.repeat(starts - begins[:-1], lengths)
