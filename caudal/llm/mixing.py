@@ -204,4 +204,4 @@ def _source_key() -> Column:
 
 def _content() -> Column:
     """What identifies a row in every run, even if its id is null or shared with another text."""
-    return F.struct("doc_id", F.xxhash64("source", "text").alias("digest"))
+    return F.concat_ws(" ", "doc_id", F.xxhash64(_source_key(), "text"))
