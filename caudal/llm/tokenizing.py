@@ -18,10 +18,12 @@ from caudal.llm.workers import row_chunks
 # Token ids travel as little-endian unsigned 32-bit integers in a binary column.
 ID_TYPE, ID_BYTES = "<u4", 4
 
-# Each Python worker remembers the ids of this many words of at most this length: about 150 MB.
-CACHED_WORDS, CACHED_WORD_BYTES = 1_000_000, 40
+# Each Python worker remembers words and their ids up to this size, which is over a million words.
+CACHE_BYTES = 48 << 20
 # A word is looked up once for this much text. Unknown words go to the tokenizer this many at a time.
-LOOKUP_BYTES, WORDS_PER_CALL = 4 << 20, 200
+LOOKUP_BYTES, WORDS_PER_CALL = 2 << 20, 200
+
+_CACHE_SCHEMA = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 
 # Normalizers that treat a word alike whatever stands beyond the white space around it.
 _WORDWISE_NORMALIZERS = (
@@ -61,6 +63,8 @@ class Vocabulary:
         """Within a task: the ``doc_id`` and the ids of each row's ``text``, in runs of a few megabytes."""
         for rows, texts in row_chunks(batches, LOOKUP_BYTES):
             yield list(zip(rows["doc_id"].to_pylist(), self.encode(texts)))
+        # The worker lives on for other tasks, and Arrow's allocator would keep its largest buffers meanwhile.
+        pa.default_memory_pool().release_unused()
 
 
 class _WordwiseEncoder:
@@ -72,32 +76,37 @@ class _WordwiseEncoder:
     def __init__(self, tokenizer: Tokenizer):
         self._encode = partial(_encode_each, tokenizer)
         self._separator_ids = np.frombuffer(self._encode([self.SEPARATOR])[0], ID_TYPE)
-        self._cache: dict[bytes, bytes] = {}
+        self._cache: list[pa.RecordBatch] = []
 
     def __call__(self, texts: Sequence[bytes]) -> list[bytes]:
-        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_binary()).view(pa.large_string()))
-        words = split.flatten().view(pa.large_binary()).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = pa.array(self._ids_of(distinct), pa.large_binary()).take(words.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), pa.scalar(b"", ids.type)).to_pylist()
-
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        ids = list(map(self._cache.get, words))
-        unknown = [place for place, known in enumerate(ids) if known is None]
-        if len(self._cache) >= CACHED_WORDS:
-            while len(self._cache) > 0.9 * CACHED_WORDS:
-                self._cache.popitem()
-        for start in range(0, len(unknown), WORDS_PER_CALL):
-            places = unknown[start : start + WORDS_PER_CALL]
-            for place, found in zip(places, self._encode_together([words[place] for place in places])):
-                ids[place] = found
-                if len(words[place]) <= CACHED_WORD_BYTES:
-                    self._cache[words[place]] = found
-        return ids
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        words = split.flatten().view(pa.binary()).dictionary_encode()
+        ids = self._ids_of(words.dictionary).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The cache is plain columns, a quarter of the size of a dictionary, and is run past a table of the words."""
+        cached = pa.Table.from_batches(self._cache, _CACHE_SCHEMA)
+        places = pc.index_in(cached["word"], words)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(words)), known)
+        new_words = words.take(unknown)
+        calls = np.split(new_words.to_numpy(zero_copy_only=False), range(0, len(unknown), WORDS_PER_CALL))[1:]
+        new_ids = pa.array([ids for call in calls for ids in self._encode_together(call.tolist())], pa.binary())
+        self._remember(pa.record_batch([new_words, new_ids], schema=_CACHE_SCHEMA))
+        found = pa.concat_arrays([*cached["ids"].filter(places.is_valid()).chunks, new_ids])
+        return found.take(np.argsort(np.concatenate([known, unknown])))
+
+    def _remember(self, entries: pa.RecordBatch) -> None:
+        if self._cache and self._cache[-1].nbytes < CACHE_BYTES / 100:
+            entries = pa.concat_batches([self._cache.pop(), entries])
+        while self._cache and sum(part.nbytes for part in self._cache) + entries.nbytes > CACHE_BYTES:
+            self._cache.pop()
+        self._cache.append(entries)
 
     def _encode_together(self, words: list[bytes]) -> list[bytes]:
         (ids,) = self._encode([self.SEPARATOR.join(words)])
-        cuts = ID_BYTES * np.flatnonzero(np.isin(np.frombuffer(ids, ID_TYPE), self._separator_ids))
+        cuts = ID_BYTES * np.flatnonzero(np.frombuffer(ids, ID_TYPE)[:, None] == self._separator_ids)
         if len(self._separator_ids) != 1 or len(cuts) != len(words) - 1:
             return self._encode(words)
         return [ids[after + ID_BYTES : before] for after, before in pairwise([-ID_BYTES, *cuts.tolist(), len(ids)])]

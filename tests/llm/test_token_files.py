@@ -14,7 +14,7 @@ from tests.comparing import tuples
 from tests.llm.corpus import ODD_DOCUMENTS, frame, prose, token_bytes, with_clashes
 
 ROWS = [*ODD_DOCUMENTS, *((1000 - number, prose(number, number)) for number in range(60))]
-AWKWARD_PARTS = ["Σ", "e", "\u0301", "'s", "'", "1", "!", " ", "\n", "\x0b", "\x1c", "\x7f", "\x85", "\u00a0", "<|endoftext|>"]
+AWKWARD_PARTS = [*"Σe\u0301'1! \n\x0b\x1c\x7f\x85\u00a0", "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +31,7 @@ def folder(spark, vocabulary, tmp_path_factory):
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_ids_are_those_of_the_whole_text_whether_or_not_white_space_matters(spark, monkeypatch, name):
-    monkeypatch.setattr(tokenizing, "CACHED_WORDS", 8)
+    monkeypatch.setattr(tokenizing, "CACHE_BYTES", 2000)
     vocabulary = Vocabulary(spark, name, end_id=5)
 
     @settings(deadline=None, max_examples=300)
