@@ -7,6 +7,7 @@ from caudal.operators.changes import AUDIT_COLUMNS, as_changes, audit, clean
 from caudal.sources.declarations import Source
 
 REASON_SEPARATOR = "; "
+REJECTION_COLUMNS = ("rejection_reason", "raw_record")
 
 _EVENT_COLUMNS = ("cdc_operation", "sequence_ts", "record_hash", *AUDIT_COLUMNS, "processed_at")
 
@@ -49,6 +50,13 @@ def invalid_changes(validated: DataFrame, source: Source) -> DataFrame:
     return rejected.selectExpr(*source.typed_columns, *verdict, *_EVENT_COLUMNS, "rejection_reason", "raw_record")
 
 
+def judged_changes(validated: DataFrame, source: Source) -> DataFrame:
+    """Valid and rejected changes together, in the columns of the rejected. The valid have no ``REJECTION_COLUMNS``."""
+    verdict = ["rejection_reason IS NULL AS is_valid", "quality_errors"]
+    rejection = ["rejection_reason", "IF(rejection_reason IS NULL, NULL, raw_record) AS raw_record"]
+    return _processed(validated, "true").selectExpr(*source.typed_columns, *verdict, *_EVENT_COLUMNS, *rejection)
+
+
 def quarantine_rows(invalid: DataFrame, source: Source) -> DataFrame:
     """Rejected changes in the form that all sources share."""
     return invalid.selectExpr(

@@ -8,11 +8,11 @@ from caudal.feeds import Feeds
 from caudal.lakehouse import Lakehouse, Root
 from caudal.operators.changes import AUDIT_COLUMNS, as_changes, audit, clean
 from caudal.operators.frames import stack
-from caudal.operators.validation import invalid_changes, valid_changes
 from caudal.session import concurrently
 from caudal.sources.declarations import MERCHANTS, SOURCES, TRANSACTIONS, USERS, Source
 from caudal.sources.inlets import Inlet, LandingTable
 from caudal.sources.input_tables import landing_files_table
+from caudal.streaming.changes import store_validated
 from caudal.streaming.flows import Batch, Flow, require_sole_writers, run_flows
 
 # The batch in which a whole raw table is loaded at once.
@@ -100,10 +100,6 @@ def _typed(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
 
 def _validated(spark: SparkSession, data_dir: str, source: Source, root: Root) -> DataFrame:
     validated, lakehouse = Feeds(spark, data_dir).validated(source), Lakehouse.fresh(spark, root)
-    valid, invalid = concurrently(
-        spark,
-        lambda: lakehouse.valid_changes(source).append(valid_changes(validated, source), BACKFILL.label),
-        lambda: lakehouse.invalid_changes(source).append(invalid_changes(validated, source), BACKFILL.label),
-    )
+    valid, invalid = store_validated(lakehouse, source, validated, BACKFILL.label)
     stored = valid.unionByName(invalid, allowMissingColumns=True)
     return stored.select(*source.typed_columns, "is_valid", "rejection_reason", "record_hash", *AUDIT_COLUMNS)

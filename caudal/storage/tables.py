@@ -11,16 +11,16 @@ import json
 import logging
 import re
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from caudal.operators.frames import measured
+from caudal.operators.frames import empty_like, measured
 from caudal.operators.joins import sieve
-from caudal.storage.locations import Location
+from caudal.storage.locations import Location, TemporaryFolder
 
 COMMIT_PREFIX = "commit="
 SUMMARY_FILE = "_summary.json"
@@ -61,7 +61,10 @@ class Table:
     def _publish(self, rows: DataFrame, folder: str, label: str, partition_by: Sequence[str]) -> None:
         staging = (self.location / folder).draft()
         _, count = measured(lambda out: out.write.parquet(staging.path, partitionBy=list(partition_by) or None), rows)
-        (staging / SUMMARY_FILE).write_text(json.dumps({"rows": count, "schema": rows.schema.jsonValue()}))
+        self._adopt(staging, count, rows.schema, folder, label)
+
+    def _adopt(self, staging: Location, count: int, schema: StructType, folder: str, label: str) -> None:
+        (staging / SUMMARY_FILE).write_text(json.dumps({"rows": count, "schema": schema.jsonValue()}))
         staging.rename(self.location / folder)
         logger.info("Wrote %d rows to %s as %s.", count, self.location.path, label)
         if self._on_commit:
@@ -99,6 +102,28 @@ class AppendTable(Table):
             self._publish(rows, folder, label, partition_by)
         return self._scan([folder]).drop("commit")
 
+    @staticmethod
+    def append_routed(rows: DataFrame, label: str, columns_of: Mapping["AppendTable", Sequence[str]]) -> None:
+        """Add each row to the table whose position is its ``route``, with one write for all of them.
+
+        Each table shows only its own columns. One that has the label already is left as it is.
+        """
+        folders = {table: table._folder_of(label) for table in columns_of}
+        lacking = [table for table, folder in folders.items() if not (table.location / folder).exists()]
+        if not lacking:
+            return
+        staging = TemporaryFolder(lacking[0].location / "_staging", "routed")
+        sizes = ", ".join(f"count_if(route = {route})" for route in range(len(columns_of)))
+        written = staging / "rows"
+        _, counts = measured(lambda out: out.write.parquet(written.path, partitionBy="route"), rows, f"struct({sizes})")
+        for table in lacking:
+            route, shown = list(columns_of).index(table), rows.select(*columns_of[table])
+            if counts[route]:
+                table._adopt(written / f"route={route}", counts[route], shown.schema, folders[table], label)
+            else:
+                table.append(empty_like(shown), label)
+        staging.remove()
+
     def replace(self, rows: DataFrame, label: str) -> DataFrame:
         """Put the rows in the place of all appended so far, in one step, and return them as stored."""
         rebuilds = int("0" + "".join(filter(str.isdigit, _generation(self._folders()))))
@@ -109,6 +134,10 @@ class AppendTable(Table):
         """The labels under which the present rows were written."""
         return [re.sub(GENERATION_PATTERN, "", folder.removeprefix(COMMIT_PREFIX)) for folder in self._present()]
 
+    def written_under(self, label: str) -> DataFrame:
+        """The rows that were appended under the label."""
+        return self._scan([self._folder_of(label)]).drop("commit")
+
     def count_under(self, label: str) -> int:
         """How many rows were appended under the label. They were counted as they were written."""
         return self._summary(self._folder_of(label))["rows"]

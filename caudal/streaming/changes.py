@@ -11,8 +11,14 @@ from caudal.lakehouse import Lakehouse, Root
 from caudal.operators.changes import AUDIT_COLUMNS, as_changes, audit
 from caudal.operators.frames import measured, union_all
 from caudal.operators.joins import sieve
-from caudal.operators.validation import invalid_changes, quarantine_rows, valid_changes, validate, validate_records
-from caudal.session import concurrently
+from caudal.operators.validation import (
+    REJECTION_COLUMNS,
+    invalid_changes,
+    judged_changes,
+    quarantine_rows,
+    validate,
+    validate_records,
+)
 from caudal.sources.declarations import TRANSACTIONS, Source
 from caudal.sources.input_tables import InputTable
 from caudal.storage.tables import AppendTable
@@ -20,6 +26,17 @@ from caudal.storage.workspace import Scratch
 from caudal.streaming.flows import Batch, Flow, keep_appended, raw_stream, raw_streams, require_sole_writers, run_flows
 
 
+def store_validated(lakehouse: Lakehouse, source: Source, validated: DataFrame, label: str) -> list[DataFrame]:
+    """Append a batch to the valid and the invalid changes, cleaning each record only once. Returns both as stored."""
+    judged = judged_changes(validated, source)
+    tables = {
+        lakehouse.valid_changes(source): judged.drop(*REJECTION_COLUMNS).columns,
+        lakehouse.invalid_changes(source): judged.columns,
+    }
+    AppendTable.append_routed(judged.selectExpr("*", "IF(is_valid, 0, 1) AS route"), label, tables)
+    return [table.written_under(label) for table in tables]
+
+
 def route_changes(lakehouse: Lakehouse, source: Source, records: DataFrame) -> None:
     """Append a stream of records to the change table, and stream that table on into valid and invalid changes.
 
@@ -29,12 +46,7 @@ def route_changes(lakehouse: Lakehouse, source: Source, records: DataFrame) -> N
     require_sole_writers([validation], lakehouse.valid_changes(source), lakehouse.invalid_changes(source))
 
     def split(rows: DataFrame, batch: Batch) -> None:
-        validated = validate(rows, source)
-        concurrently(
-            lakehouse.spark,
-            lambda: lakehouse.valid_changes(source).append(valid_changes(validated, source), batch.label),
-            lambda: lakehouse.invalid_changes(source).append(invalid_changes(validated, source), batch.label),
-        )
+        store_validated(lakehouse, source, validate(rows, source), batch.label)
 
     events = as_changes(audit(records, source))
     keep_appended(lakehouse, f"{source.name}_changes", events, changes)
