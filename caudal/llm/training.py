@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caudal.llm.workers import ship_library, text_bytes, text_chunks
+from caudal.llm.workers import prepare_workers, text_bytes, text_chunks
 
 HELD_OUT_ONE_IN = 5
 
@@ -33,7 +33,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, names: Sequence[str], si
 
 def apply_to_texts(predict: Callable[[list[bytes]], pa.Array], result_type: str, text: Column | str) -> Column:
     """The column of what ``predict`` gives for runs of whole texts. Null counts as the empty text."""
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def run(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([predict(chunk) for chunk in text_chunks(texts)])

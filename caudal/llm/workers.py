@@ -18,11 +18,21 @@ from caudal.storage.workspace import scratch_folder
 # Texts are worked on in runs of about this size, which keeps the arrays derived from them in the processor's cache.
 CHUNK_BYTES = 512 * 1024
 
+# By default Spark hands Python up to 64 MB of rows at once, and each side keeps several copies outside the heap.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the library importable on the executors, and keep Arrow batches small unless the session sets their size."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Send the library to the application's executors, once, so that it need not be installed there."""
     context, package = spark.sparkContext, Path(caudal.__file__).parent
     with _shipping:
@@ -40,7 +50,7 @@ def ship_library(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable], schema: str) -> DataFrame:
     """Run ``work`` on each partition's Arrow batches. It yields lists of columns in the order of ``schema``."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_fields = to_arrow_schema(fields)
 
