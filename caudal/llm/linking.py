@@ -26,9 +26,12 @@ from caudal.llm.minhash import LinkTest
 from caudal.llm.workers import map_batches
 from caudal.operators.frames import measured
 from caudal.operators.joins import Lookup
+from caudal.session import shuffle_width
 from caudal.storage.workspace import Scratch
 
 PIVOTS = 8
+# In a smaller block too few members would find a way to the pivots.
+LEAST_BLOCK_MEMBERS = 8 * PIVOTS
 # Beyond this many blocks of strays in a group, looking for loners costs less than comparing them.
 CROWDED_BLOCKS = 16
 ROWS_PER_BATCH = 10_000
@@ -48,10 +51,13 @@ def spanning_edges(
 
     ``members`` has a ``group``, a ``node`` and the ``payload`` from which ``make_test`` tells links. ``find_loners``
     picks, from a table of nodes, some that are surely linked with no other in it. A block holds
-    about ``block_members`` members and ``block_bytes`` of payload at most, and a tile one or two blocks.
+    about ``block_members`` members and ``block_bytes`` of payload at most, and no more than one task's share of all
+    members. A tile holds one or two blocks.
     """
-    load = F.expr(f"least(greatest(length(payload) / {block_bytes}, 1 / {block_members}), 1)")
-    members = scratch.store(members.select("group", "node", "payload", load.alias("load")))
+    stored, count = measured(scratch.store, members.selectExpr("group", "node", "payload", "length(payload) AS bytes"))
+    fair_share = max(count // shuffle_width(members.sparkSession), LEAST_BLOCK_MEMBERS)
+    load = f"least(greatest(bytes / {block_bytes}, 1 / {min(block_members, fair_share)}), 1)"
+    members = stored.selectExpr("group", "node", "payload", f"{load} AS load")
     groups = members.groupBy("group").agg(F.ceil(F.sum("load")).alias("blocks"), F.count("*").alias("members"))
     large_groups = Lookup(groups.where("blocks > 1"), ["group"])
 
