@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caudal.llm.arrays import offsets, ranges
+from caudal.llm.arrays import distinct_numbers, offsets, ranges
 from caudal.llm.vectors import SHARD_VALUES, Shards, best_per_query, finite_vectors, matrix, store_vectors
 from caudal.storage.workspace import Scratch
 
@@ -81,7 +81,8 @@ class CodeTables(NamedTuple):
             probed.append(rows)
             if reach >= min(radius, CODE_BITS):
                 candidates = np.concatenate(probed)
-                found = np.unique(candidates[np.bitwise_count(self.codes[candidates] ^ np.uint64(code)) <= reach])
+                bits_apart = np.bitwise_count(self.codes.take(candidates) ^ np.uint64(code))
+                found = distinct_numbers(candidates.compress(bits_apart <= reach))
                 if len(found) >= min(at_least, len(self.ids)):
                     break
         return found
@@ -92,8 +93,8 @@ class CodeTables(NamedTuple):
             flips, table = divmod(step, len(self.rows))
             low, high = self.cuts[table : table + 2].tolist()
             values = _substring(code, low, high) ^ _masks(high - low, flips)
-            first = self.starts[table][values]
-            yield self.rows[table][ranges(first, self.starts[table][values + 1] - first)]
+            first, end = self.starts[table].take(values), self.starts[table, 1:].take(values)
+            yield self.rows[table].take(ranges(first, end - first))
 
 
 class HammingIndex:
@@ -159,9 +160,12 @@ def _nearest_in_shard(shard: CodeTables, block: pa.RecordBatch, quantizer: Quant
     for query_id, query, code in zip(block["query_id"].to_pylist(), queries, quantizer.codes(queries).tolist()):
         rows = np.arange(len(shard.ids)) if radius is None else shard.within(code, radius, at_least=k + 1)
         rows = rows[shard.ids[rows] != query_id]
-        distances = np.linalg.norm(shard.vectors[rows] - query, axis=1)
+        differences = shard.vectors.take(rows, axis=0)
+        differences -= query
+        distances = np.sqrt(np.square(differences, out=differences).sum(axis=1))
+        close = np.flatnonzero(distances <= (np.partition(distances, k)[k] if len(rows) > k else np.inf))
         # Rows are in the order of their ids, so a stable sort settles ties.
-        best = np.argsort(distances, kind="stable")[:k]
+        best = close[np.argsort(distances[close], kind="stable")[:k]]
         answers.append((np.full(len(best), query_id), shard.ids[rows[best]], distances[best]))
     return map(np.concatenate, zip(*answers))
 
