@@ -77,11 +77,13 @@ def spanning_edges(
 
 def _with_core_marked(members: DataFrame, forest: DataFrame) -> DataFrame:
     """Add ``in_core``: whether the member has been connected with the pivot that most of its group are."""
-    reached = forest.select("group", "node", F.explode("pivots").alias("pivot"))
-    following = reached.groupBy("group", "pivot").count()
+    followers = forest.where("size(pivots) > 0")
+    trees = followers.where("node = target").select("group", "size", F.explode("pivots").alias("pivot"))
+    following = trees.groupBy("group", "pivot").agg(F.sum("size").alias("count"))
     popular = following.groupBy("group").agg(F.max(F.struct("count", "pivot"))["pivot"].alias("pivot"))
-    core = Lookup(popular, ["group", "pivot"]).join(reached).select("group", "node", F.lit(True).alias("in_core"))
-    return members.join(core.distinct(), ["group", "node"], "left").fillna(False, ["in_core"])
+    reaching = Lookup(popular, ["group"]).join(followers).where("array_contains(pivots, pivot)")
+    core = reaching.select("group", "node", F.lit(True).alias("in_core")).distinct()
+    return members.join(core, ["group", "node"], "left").fillna(False, ["in_core"])
 
 
 def _without_loners(members: DataFrame, find_loners: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -111,11 +113,11 @@ def _stray_tiles(members: DataFrame) -> DataFrame:
 
 
 def _span_tiles(members: DataFrame, make_test: Callable) -> DataFrame:
-    """Each member that its tile connects with others, with the least of those as ``target`` and their ``pivots``."""
+    """Each member that its tile connects with others, with their least as ``target``, ``size`` and ``pivots``."""
     tiles = members.select("group", "tile", "node", "is_pivot", "payload").repartition("group", "tile")
     ordered = tiles.sortWithinPartitions("group", "tile", "node")
     span = partial(_span, make_test=make_test)
-    return map_batches(ordered, span, "group long, node long, target long, pivots array<long>")
+    return map_batches(ordered, span, "group long, node long, target long, size long, pivots array<long>")
 
 
 def _span(batches: Iterator[pa.RecordBatch], make_test: Callable):
@@ -130,7 +132,7 @@ def _span_tile(members: Iterator[tuple], make_test: Callable) -> Iterator[tuple]
     for component in _components(len(nodes), make_test(payloads)):
         pivots = [nodes[member] for member in component if is_pivot[member]]
         for member in component:
-            yield groups[0], nodes[member], nodes[component[0]], pivots
+            yield groups[0], nodes[member], nodes[component[0]], len(component), pivots
 
 
 def _components(count: int, is_linked: LinkTest) -> Iterator[list[int]]:
