@@ -1,10 +1,11 @@
 """Many-to-one joins that hold when one key owns a large part of the rows."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType
+from pyspark.sql.types import AtomicType, StringType, StructField
 
 from caudal.operators.frames import measured
 from caudal.operators.skew import HotKeys, find_hot_keys
@@ -66,7 +67,7 @@ def join_with_hot_keys(
     pieces, salt = F.when(hot.is_hot, hot.pieces).otherwise(1), "salt"
     while salt in map(str.lower, rows.columns):
         salt += "_"
-    dealt = rows.withColumn(salt, F.pmod(F.hash(*rows.columns), pieces))
+    dealt = rows.withColumn(salt, F.pmod(F.hash(*map(_hashable, rows.schema)), pieces))
     repeated = table.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return dealt.join(repeated, [*key, salt], how).drop(salt)
 
@@ -86,6 +87,12 @@ def sieve(rows: DataFrame, others: DataFrame, key: Sequence[str], at_most: int,
     return rows.join(F.broadcast(bloom), F.expr(f"{word} = bloom_word AND ({bits}) & ~bloom_bits = 0"), how)
 
 
+def _hashable(field: StructField) -> Column:
+    """A column of any name and type in a form that Spark can hash. Whatever holds a map or variant becomes text."""
+    column = F.col("`{}`".format(field.name.replace("`", "``")))
+    return column.cast("string") if re.search(r"\b(map|variant)\b", field.dataType.simpleString()) else column
+
+
 def _bytes_sql(table: DataFrame) -> str:
     """An aggregate for the bytes that the rows take in memory. Spark's estimate of a derived table can be far off."""
     variable = [

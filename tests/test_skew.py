@@ -126,3 +126,10 @@ def test_components_equal_a_flood_fill(spark):
 
     found = connected_components(spark.createDataFrame(edges, "node int, target int"))
     assert tuples(found) == sorted((node, least) for node, least in component.items() if node != least)
+
+
+def test_a_hot_key_is_split_by_columns_of_any_name_and_type(spark, skewed, fixed_tasks):
+    rows = skewed.selectExpr("key", "array(map('id', id)) AS `meta.tags`", "parse_json('1') AS `odd``name`")
+    joined = salted_join(rows, spark.range(1000).withColumnRenamed("id", "key"), ["key"])
+    assert joined.dtypes == rows.dtypes and joined.count() == ROWS
+    assert largest_task_share(joined.select("key")) < 0.25
