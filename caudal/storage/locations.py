@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 # Spark's readers skip entries whose name begins with one of these.
 HIDDEN_PREFIXES = ("_", ".")
+STAGING_FOLDER = "_staging"
 
 
 class Location:
@@ -73,7 +74,7 @@ class Location:
 
     def draft(self) -> Location:
         """An unused place nearby that readers skip, in which to prepare what will be renamed to this one."""
-        return self.parent / "_staging" / uuid4().hex
+        return self.parent / STAGING_FOLDER / uuid4().hex
 
     def rename(self, target: Location) -> None:
         """Move to a name that is still free, in one atomic step."""
@@ -99,9 +100,13 @@ class Location:
 
     def read_text(self) -> str:
         """The content of a small file of metadata."""
+        return self.read_bytes().decode()
+
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
         stream = self._file_system.open(self._hadoop_path)
         try:
-            return stream.readAllBytes().decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
