@@ -24,7 +24,6 @@ from caudal.plans.reloading import full_refresh
 from caudal.plans.star_schema import refresh_star
 from caudal.session import CALLER_GROUPS, build_session
 from caudal.sources.edits import RuleEdits
-from caudal.storage.tables import VersionedTable
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -87,9 +86,10 @@ def _cycle(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
-    """List the folders of earlier table states that a retention job may clear."""
+    """List the folders of earlier table states and of failed writes that a retention job may clear."""
+    grace_seconds = options.grace_hours * 3600
     for table in readable_tables(Lakehouse(spark, options.lakehouse)).values():
-        for folder in table.superseded(options.grace_hours * 3600) if isinstance(table, VersionedTable) else ():
+        for folder in table.superseded(grace_seconds) + table.abandoned(grace_seconds):
             print(folder)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from caudal.operators.frames import empty_like, measured
 from caudal.operators.joins import sieve
-from caudal.storage.locations import Location, TemporaryFolder
+from caudal.storage.locations import STAGING_FOLDER, Location, TemporaryFolder
 
 COMMIT_PREFIX = "commit="
 SUMMARY_FILE = "_summary.json"
@@ -55,6 +55,12 @@ class Table:
         """Whether anything, even an empty batch, has been written."""
         return bool(self._folders())
 
+    def abandoned(self, grace_seconds: float) -> list[str]:
+        """The drafts of failed writes, for a retention job to clear. No write may take as long as the grace period."""
+        staging, deadline = self.location / STAGING_FOLDER, time.time() - grace_seconds
+        drafts = (staging / name for name in staging.names())
+        return [draft.path for draft in drafts if draft.modified() <= deadline]
+
     def _folders(self) -> list[str]:
         return [name for name in self.location.names() if name.startswith(COMMIT_PREFIX)]
 
@@ -112,7 +118,7 @@ class AppendTable(Table):
         lacking = [table for table, folder in folders.items() if not (table.location / folder).exists()]
         if not lacking:
             return
-        staging = TemporaryFolder(lacking[0].location / "_staging", "routed")
+        staging = TemporaryFolder(lacking[0].location / STAGING_FOLDER, "routed")
         sizes = ", ".join(f"count_if(route = {route})" for route in range(len(columns_of)))
         written = staging / "rows"
         _, counts = measured(lambda out: out.write.parquet(written.path, partitionBy="route"), rows, f"struct({sizes})")
@@ -155,6 +161,14 @@ class AppendTable(Table):
         """Spark SQL for the number of rows at the moment the query runs."""
         return f"SELECT count(*) AS records FROM ({self.rows_sql()})"
 
+    def superseded(self, grace_seconds: float = 0) -> list[str]:
+        """The folders from before the last rebuild that is older than the grace period, for a retention job."""
+        folders, deadline = self._folders(), time.time() - grace_seconds
+        rebuilt = (folder for folder in reversed(folders) if _generation([folder]))
+        old_enough = (folder for folder in rebuilt if (self.location / folder).modified() <= deadline)
+        settled = next((_generation([folder]) for folder in old_enough), "")
+        return [(self.location / folder).path for folder in folders if _generation([folder]) < settled]
+
     def _folder_of(self, label: str) -> str:
         return COMMIT_PREFIX + _generation(self._folders()) + label
 

@@ -34,6 +34,8 @@ def test_a_failed_write_shows_nothing_and_can_be_repeated(spark, lakehouse):
         table.replace(fails_in_last_task)
     assert table.read().count() == 2
     assert table.replace(spark.range(100)).count() == 100
+    assert [Path(draft).parent.name for draft in table.abandoned(grace_seconds=0)] == ["_staging"]
+    assert table.abandoned(grace_seconds=3600) == []
 
 
 def test_a_reader_keeps_its_state_while_the_table_is_replaced(spark, lakehouse):
@@ -147,3 +149,19 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.new_workspace(SimpleNamespace(sparkContext=context, conf={}), "rows")
+
+
+def test_appended_commits_are_superseded_once_a_rebuild_has_outlasted_the_grace_period(spark, lakehouse):
+    def superseded(grace_seconds):
+        return [Path(folder).name for folder in table.superseded(grace_seconds)]
+
+    table = lakehouse.append_table("bronze.things")
+    table.append(spark.range(1), "loaded")
+    assert superseded(0) == []
+
+    table.replace(spark.range(2), "old")
+    (table.location / "commit=rebuild-00000001.old").set_modified(0)
+    table.replace(spark.range(3), "recent")
+    table.append(spark.range(4), "later")
+    assert superseded(3600) == ["commit=loaded"]
+    assert superseded(0) == ["commit=loaded", "commit=rebuild-00000001.old"]
