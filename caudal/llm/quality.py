@@ -6,19 +6,22 @@ scores the weighted sum. All of these are learned together, so the model finds o
 """
 
 from collections.abc import Iterator
+from os import PathLike
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caudal.llm.arrays import offsets, ranges
 from caudal.llm.passages import FEATURES, describe_passages
-from caudal.llm.training import apply_to_texts, labelled_sample, sigmoid
+from caudal.llm.training import apply_to_texts, labelled_sample, load_arrays, save_arrays, sigmoid
 from caudal.llm.workers import map_batches, row_chunks, text_bytes
 from caudal.storage.workspace import Scratch
 
+MODEL_KIND = "quality model"
+
 ENCODING_WIDTH, ATTENTION_WIDTH = 32, 16
 
 # The settings of Adam with decoupled weight decay. The rate falls to zero over the steps.
@@ -65,6 +68,15 @@ class QualityModel(NamedTuple):
             scorer_bias=np.zeros(1),
         )
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str | PathLike) -> "QualityModel":
+        """The model that ``save`` wrote there."""
+        return cls(**load_arrays(spark, path, MODEL_KIND))
+
+    def save(self, spark: SparkSession, path: str | PathLike) -> None:
+        """Write the weights to a new file, so that later corpora can be scored alike and without labels."""
+        save_arrays(spark, path, MODEL_KIND, self._asdict())
+
     def score(self, text: Column | str = "text") -> Column:
         """How likely each whole text is to be of good quality, from 0 to 1. Null is scored as the empty text."""
         return apply_to_texts(lambda texts: pa.array(self.forward(*describe_passages(texts)).scores), "double", text)

@@ -9,22 +9,25 @@ import re
 import string
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from os import PathLike
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.llm.arrays import distinct_numbers, offsets
 from caudal.llm.logistic import SparseMatrix, fit_logistic
 from caudal.llm.minhash import shingle_sets
-from caudal.llm.training import apply_to_texts, labelled_sample, sigmoid
+from caudal.llm.training import apply_to_texts, labelled_sample, load_arrays, save_arrays, sigmoid
 from caudal.llm.words import Words
 from caudal.llm.workers import map_batches, row_chunks, text_bytes
 from caudal.operators.frames import measured
 from caudal.storage.workspace import Scratch
 
+MODEL_KIND = "toxicity chain"
+
 # English words that mark the kind of a toxic text, for labels that only say whether it is toxic.
 CATEGORY_SEEDS = {
     "insult": ("clown", "dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "stupid"),
@@ -61,6 +64,18 @@ class ToxicityChain(NamedTuple):
     terms: np.ndarray
     weights: list[np.ndarray]
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str | PathLike) -> "ToxicityChain":
+        """The chain that ``save`` wrote there."""
+        arrays = load_arrays(spark, path, MODEL_KIND)
+        categories = tuple(arrays["categories"].tolist())
+        return cls(categories, arrays["terms"], [arrays[f"link_{link}"] for link in range(len(categories))])
+
+    def save(self, spark: SparkSession, path: str | PathLike) -> None:
+        """Write the chain to a new file, so that later corpora can be scored alike and without labels."""
+        links = {f"link_{link}": weights for link, weights in enumerate(self.weights)}
+        save_arrays(spark, path, MODEL_KIND, {"categories": np.array(self.categories), "terms": self.terms, **links})
+
     def probabilities(self, text: Column | str = "text") -> Column:
         """A struct with the probability of each category for each whole text. Null is scored as the empty text."""
         fields = ", ".join(f"`{category}` double" for category in self.categories)

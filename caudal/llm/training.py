@@ -1,6 +1,8 @@
-"""Choosing the labelled documents that a classifier learns from, and applying one to whole texts."""
+"""Choosing the labelled documents that a classifier learns from, saving one, and applying one to whole texts."""
 
-from collections.abc import Callable, Sequence
+import io
+from collections.abc import Callable, Mapping, Sequence
+from os import PathLike
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.llm.workers import prepare_workers, text_bytes, text_chunks
+from caudal.storage.locations import Location
 
 HELD_OUT_ONE_IN = 5
 
@@ -41,6 +44,23 @@ def apply_to_texts(predict: Callable[[list[bytes]], pa.Array], result_type: str,
     return F.arrow_udf(run, result_type)(text_bytes(text))
 
 
+def save_arrays(spark: SparkSession, path: str | PathLike, kind: str, arrays: Mapping[str, np.ndarray]) -> None:
+    """Write a model's arrays as a new ``.npz`` file, on any file system that Spark can reach."""
+    location, content = Location(spark, path), io.BytesIO()
+    if location.exists():
+        raise FileExistsError(f"{location.path} exists already.")
+    np.savez(content, kind=kind, **arrays)
+    location.write_bytes(content.getvalue())
+
+
+def load_arrays(spark: SparkSession, path: str | PathLike, kind: str) -> dict[str, np.ndarray]:
+    """The arrays of a saved model. One of another ``kind`` raises a ``ValueError``."""
+    arrays = dict(np.load(io.BytesIO(Location(spark, path).read_bytes()), allow_pickle=False))
+    if str(arrays.pop("kind", "")) != kind:
+        raise ValueError(f"{path} holds no {kind}.")
+    return arrays
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The logistic function, in a form that can't overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * logits)

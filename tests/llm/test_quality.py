@@ -88,3 +88,12 @@ def test_without_labels_every_score_is_one_half_and_an_empty_table_gives_no_rows
     model = fit_quality_model(frame(spark, []), frame(spark, [], LABELS))
     assert tuples(frame(spark, [(1, "some text")]).select(model.score())) == [(0.5,)]
     assert frame(spark, []).select(model.score()).collect() == []
+
+
+def test_a_saved_model_scores_alike_and_is_never_overwritten(spark, model, tmp_path):
+    path, docs = tmp_path / "quality.npz", frame(spark, [(1, prose(1)), (2, junk(2)), (3, None)])
+    model.save(spark, path)
+    loaded = QualityModel.load(spark, path)
+    assert tuples(docs.select("doc_id", loaded.score())) == tuples(docs.select("doc_id", model.score()))
+    with pytest.raises(FileExistsError):
+        model.save(spark, path)

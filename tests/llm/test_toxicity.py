@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from caudal.llm.logistic import SparseMatrix, fit_logistic
-from caudal.llm.toxicity import CATEGORY_SEEDS, fit_links, fit_toxicity_chain
+from caudal.llm.quality import QualityModel
+from caudal.llm.toxicity import CATEGORY_SEEDS, ToxicityChain, fit_links, fit_toxicity_chain
 from caudal.llm.training import sigmoid
 from tests.comparing import tuples
 from tests.llm.corpus import ODD_DOCUMENTS, edited, frame, prose, with_clashes
@@ -93,3 +94,12 @@ def test_without_labels_nothing_is_toxic_and_an_empty_table_gives_no_rows(spark)
     chain = fit_toxicity_chain(frame(spark, []), frame(spark, [], LABELS), CATEGORIES)
     assert chances(frame(spark, [(1, "some text")]), chain) == [(1, 0.5, 0.5, 0.5)]
     assert chances(frame(spark, []), chain) == []
+
+
+def test_a_saved_chain_scores_alike_and_is_not_taken_for_another_model(spark, chain, tmp_path):
+    path, docs = tmp_path / "toxicity.npz", frame(spark, [(1, "zorgub fleb"), (2, prose(2)), (3, None)])
+    chain.save(spark, path)
+    loaded = ToxicityChain.load(spark, path)
+    assert loaded.categories == CATEGORIES and chances(docs, loaded) == chances(docs, chain)
+    with pytest.raises(ValueError, match="no quality model"):
+        QualityModel.load(spark, path)
