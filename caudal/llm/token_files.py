@@ -95,14 +95,31 @@ def read_token_files(spark: SparkSession, folder: str | PathLike) -> DataFrame:
     ``ids`` is binary, four little-endian bytes per id. Segments are decoded side by side, wherever they lie.
     """
     location = Location(spark, folder)
-    manifest = spark.read.schema(MANIFEST_SCHEMA).parquet((location / "manifest").path)
+    read = partial(_read_documents, folder=location.uri)
+    return map_batches(_placed_segments(location), read, "doc_id long, start long, n_tokens long, ids binary")
+
+
+def read_token_range(spark: SparkSession, folder: str | PathLike, start: int, stop: int) -> DataFrame:
+    """The corpus's ids from position ``start`` up to ``stop``, as a row per segment: ``start``, ``n_tokens``, ``ids``.
+
+    Only the segments that hold them are read, and of those only the blocks that hold them are decoded. Positions
+    outside the corpus are left out, so an empty range gives no rows.
+    """
+    location = Location(spark, folder)
+    first, end = F.greatest("start", F.lit(start)), F.least(F.col("start") + F.col("n_tokens"), F.lit(stop))
+    overlapping = _placed_segments(location).withColumns({"first": first, "end": end}).where(first < end)
+    return map_batches(overlapping, partial(_read_ranges, folder=location.uri), "start long, n_tokens long, ids binary")
+
+
+def _placed_segments(location: Location) -> DataFrame:
+    """The manifest with each segment's ``start`` in the whole corpus, dealt out over all tasks."""
+    manifest = location.spark.read.schema(MANIFEST_SCHEMA).parquet((location / "manifest").path)
     # There is one file per writing task, so this window stays small.
     earlier_files = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     files = manifest.groupBy("file").agg(F.sum("n_tokens").alias("n_tokens"))
     file_starts = files.select("file", F.coalesce(F.sum("n_tokens").over(earlier_files), F.lit(0)).alias("before"))
-    segments = manifest.join(file_starts, "file").repartition(shuffle_width(spark), "file", "byte_offset")
-    read = partial(_read_segments, folder=location.uri)
-    return map_batches(segments, read, "doc_id long, start long, n_tokens long, ids binary")
+    segments = manifest.join(file_starts, "file").withColumn("start", F.col("before") + F.col("start_in_file"))
+    return segments.repartition(shuffle_width(location.spark), "file", "byte_offset")
 
 
 def _write_file(batches: Iterator[pa.RecordBatch], folder: str, vocabulary: Vocabulary, segment_ids: int):
@@ -142,16 +159,27 @@ def _segments(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, segment
         yield closed()
 
 
-def _read_segments(batches: Iterator[pa.RecordBatch], folder: str):
+def _read_segments(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[tuple[dict, Segment]]:
     files, root = FileSystem.from_uri(folder)
     for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
         with files.open_input_file(f"{root}/{entry['file']}") as source:
             segment = Segment.from_bytes(source.read_at(entry["n_bytes"], entry["byte_offset"]))
+        yield entry, segment
+
+
+def _read_ranges(batches: Iterator[pa.RecordBatch], folder: str):
+    for entry, segment in _read_segments(batches, folder):
+        ids = simple8b.decode(segment.coded, entry["first"] - entry["start"], entry["end"] - entry["start"])
+        yield [entry["first"]], [len(ids)], [ids.tobytes()]
+
+
+def _read_documents(batches: Iterator[pa.RecordBatch], folder: str):
+    for entry, segment in _read_segments(batches, folder):
         borders = np.concatenate([[0], segment.doc_ends])
         ids = simple8b.decode(segment.coded)
         yield (
             segment.doc_ids.tolist() + [None] * (len(segment.doc_ends) - len(segment.doc_ids)),
-            entry["before"] + entry["start_in_file"] + borders[:-1],
+            entry["start"] + borders[:-1],
             np.diff(borders),
             [part.tobytes() for part in np.split(ids, borders[1:-1])],
         )

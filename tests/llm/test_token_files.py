@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from caudal.llm import simple8b, tokenizing
 from caudal.llm.queries import TOKENIZER_FILE
-from caudal.llm.token_files import Segment, read_token_files, write_token_files
+from caudal.llm.token_files import Segment, read_token_files, read_token_range, write_token_files
 from caudal.llm.tokenizing import Vocabulary
 from tests.comparing import tuples
 from tests.llm.corpus import ODD_DOCUMENTS, frame, prose, token_bytes, with_clashes
@@ -60,6 +60,15 @@ def test_the_files_hold_the_same_ids_for_a_reader_without_spark(spark, folder):
     assert b"".join(simple8b.decode(segment.coded).tobytes() for segment in segments) == expected
 
 
+def test_any_range_of_positions_is_read_across_blocks_segments_and_files(spark, folder):
+    corpus = b"".join(ids for _, ids in tuples(read_token_files(spark, folder), "start", "ids"))
+    total = len(corpus) // 4
+    for start, stop in [(-5, 3), (50_001, 53_000), (total - 3000, total + 9), (7, 7), (total, total + 1)]:
+        parts, first = tuples(read_token_range(spark, folder, start, stop)), max(start, 0)
+        assert b"".join(ids for *_, ids in parts) == corpus[4 * first : 4 * stop]
+        assert all(count and ids == corpus[4 * place : 4 * (place + count)] for place, count, ids in parts)
+
+
 def test_damage_is_noticed(spark, folder):
     name, _, size = tuples(spark.read.parquet(str(folder / "manifest")), "file", "byte_offset", "n_bytes")[0]
     # One bit is flipped on purpose.
