@@ -110,15 +110,18 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
     """The members of every bucket that has several, with their signatures.
 
     Close copies share most of their bands, so of the buckets with the very same members only one is kept.
+    They are told by a 64-bit sum of hashes and by their least member, as among billions of sums some would collide.
     """
     entries = sketches.select(F.col("doc_id").alias("node"), F.explode("buckets").alias("group"))
     # The two halves of the members' hashes are added up apart, so that the sums can't overflow.
     shared = entries.groupBy("group").agg(
         F.count("*").alias("members"),
+        F.min("node").alias("least"),
         F.expr("sum(shiftright(xxhash64(node), 32)) AS high"),
         F.expr("sum(shiftright(shiftleft(xxhash64(node), 32), 32)) AS low"),
     )
-    distinct = shared.where("members > 1").groupBy("members", "high", "low").agg(F.min("group").alias("group"))
+    alike = shared.where("members > 1").groupBy("members", "least", "high", "low")
+    distinct = alike.agg(F.min("group").alias("group"))
     members = Lookup(distinct.select("group"), ["group"]).join(entries, "left_semi")
     groups_of = members.groupBy(F.col("node").alias("doc_id")).agg(F.collect_set("group").alias("groups"))
     return (
