@@ -16,6 +16,7 @@ AS_IF_LARGE = {TASK_ROWS: 100, "spark.sql.autoBroadcastJoinThreshold": -1}
 # How often each job may send the transactions' bytes through a shuffle.
 MOST_SHUFFLES = {
     reloading.full_refresh_job: 0.6,
+    reloading.incremental_enriched_refresh: 0.6,
 }
 
 
@@ -45,3 +46,8 @@ def test_a_stored_hash_takes_little_more_than_its_32_bytes(spark, lakehouse):
     table = lakehouse.append_table("bronze.things")
     table.append(spark.range(10_000, numPartitions=1).selectExpr("sha2(string(id), 256) AS hash"), "first")
     assert table.location.size() < 40 * 10_000
+
+
+def test_a_second_load_without_rows_rewrites_nothing(spark, tmp_path):
+    data_dir = deliver(tmp_path, raw_transactions=[transaction(1)], raw_merchants=[merchant(1)], raw_users=[user(1)])
+    assert reloading.incremental_enriched_refresh(spark, data_dir).collect() == []
