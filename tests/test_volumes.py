@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from caudal.plans import reloading
+from caudal.plans import observability, reloading
 from caudal.session import TASK_ROWS
 from tests.comparing import assert_same_rows
 from tests.costs import configured, shuffled_bytes
@@ -17,6 +17,7 @@ AS_IF_LARGE = {TASK_ROWS: 100, "spark.sql.autoBroadcastJoinThreshold": -1}
 MOST_SHUFFLES = {
     reloading.full_refresh_job: 0.6,
     reloading.incremental_enriched_refresh: 0.6,
+    observability.published_catalog_job: 0.6,
 }
 
 
@@ -51,3 +52,16 @@ def test_a_stored_hash_takes_little_more_than_its_32_bytes(spark, lakehouse):
 def test_a_second_load_without_rows_rewrites_nothing(spark, tmp_path):
     data_dir = deliver(tmp_path, raw_transactions=[transaction(1)], raw_merchants=[merchant(1)], raw_users=[user(1)])
     assert reloading.incremental_enriched_refresh(spark, data_dir).collect() == []
+
+
+def test_compaction_shuffles_only_the_keys_that_several_commits_hold(spark, lakehouse):
+    def rows(start, end, version):
+        return spark.range(start, end).selectExpr("nullif(id, 1000) AS key", f"sha2(id || {version}, 512) AS value")
+
+    table = lakehouse.keyed_table("silver.things", ["key"])
+    table.upsert(rows(0, 1010, 1), "first")
+    table.upsert(rows(990, 2000, 2), "second")
+    with configured(spark, AS_IF_LARGE):
+        compacted, size = shuffled_bytes(spark, table.compact)
+    assert compacted and size < 2000 * 128 / 2
+    assert_same_rows(table.read(), rows(0, 990, 1).union(rows(990, 2000, 2)))
