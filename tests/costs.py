@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager, suppress
 from pathlib import Path
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -34,3 +35,19 @@ def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> tuple:
         with suppress(FileNotFoundError):
             size += file.stat().st_size
     return result, size
+
+
+def tasks_by_stage(spark: SparkSession, action: Callable[[], object]) -> tuple:
+    """The action's result, and the number of tasks in each stage that it ran, in any thread or stream."""
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    def next_stage() -> int:
+        context.setLocalProperty("spark.jobGroup.id", group := uuid4().hex)
+        spark.range(1, numPartitions=1).collect()
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return tracker.getJobInfo(tracker.getJobIdsForGroup(group)[0]).stageIds[0]
+
+    first, result, last = next_stage(), action(), next_stage()
+    stages = map(tracker.getStageInfo, range(first + 1, last))
+    return result, [stage.numCompletedTasks for stage in stages if stage]

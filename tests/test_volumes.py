@@ -4,11 +4,12 @@ import random
 
 import pytest
 
-from caudal.plans import observability, reloading
+from caudal.plans import ingestion, observability, reloading
 from caudal.session import TASK_ROWS
+from caudal.sources.declarations import TRANSACTIONS
 from tests.comparing import assert_same_rows
-from tests.costs import configured, shuffled_bytes
-from tests.tables import deliver, merchant, transaction, user
+from tests.costs import configured, shuffled_bytes, tasks_by_stage
+from tests.tables import deliver, file_of, land, merchant, transaction, user
 
 ROWS, BULK_BYTES = 600, 2000
 AS_IF_LARGE = {TASK_ROWS: 100, "spark.sql.autoBroadcastJoinThreshold": -1}
@@ -65,3 +66,12 @@ def test_compaction_shuffles_only_the_keys_that_several_commits_hold(spark, lake
         compacted, size = shuffled_bytes(spark, table.compact)
     assert compacted and size < 2000 * 128 / 2
     assert_same_rows(table.read(), rows(0, 990, 1).union(rows(990, 2000, 2)))
+
+
+def test_small_landing_files_do_not_get_a_task_each(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    files = [file_of(TRANSACTIONS, f"{number}.csv", [transaction(number)]) for number in range(40 + 4 * cores)]
+    landing = land(tmp_path / "landing", *files)
+    lakehouse, tasks = tasks_by_stage(spark, lambda: ingestion.run_load(spark, landing, str(tmp_path / "lake")))
+    assert max(tasks) <= 2 * cores
+    assert lakehouse.enriched.read().count() == len(files)
