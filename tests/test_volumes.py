@@ -6,7 +6,9 @@ import pytest
 
 from caudal.plans import ingestion, observability, reloading
 from caudal.session import TASK_ROWS
+from caudal.sources import input_tables
 from caudal.sources.declarations import TRANSACTIONS
+from caudal.streaming.flows import Flow, raw_stream, run_flows
 from tests.comparing import assert_same_rows
 from tests.costs import configured, shuffled_bytes, tasks_by_stage
 from tests.tables import deliver, file_of, land, merchant, transaction, user
@@ -19,6 +21,7 @@ MOST_SHUFFLES = {
     reloading.full_refresh_job: 0.6,
     reloading.incremental_enriched_refresh: 0.6,
     observability.published_catalog_job: 0.6,
+    ingestion.ingestion_job_restart: 0.6,
 }
 
 
@@ -36,6 +39,19 @@ def bulky_dir(tmp_path_factory) -> str:
     return deliver(folder, raw_merchants=merchants, raw_users=[user(1)], flow_event_log=[])
 
 
+@pytest.fixture
+def many_splits_dir(spark, tmp_path, monkeypatch) -> str:
+    """Twelve files of one transaction for each core. Each file counts as a whole split."""
+    monkeypatch.setattr(input_tables, "RAW_SPLIT_BYTES", 1000)
+    for number in range(12 * spark.sparkContext.defaultParallelism):
+        deliver(tmp_path / "data", raw_transactions=[transaction(number)])
+    return str(tmp_path / "data")
+
+
+def most_rows_in_a_task(rows) -> int:
+    return rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().agg({"count": "max"}).first()[0]
+
+
 @pytest.mark.parametrize("job", MOST_SHUFFLES, ids=lambda job: job.__name__)
 def test_rows_that_meet_no_other_version_are_not_shuffled(spark, bulky_dir, job):
     with configured(spark, AS_IF_LARGE):
@@ -75,3 +91,9 @@ def test_small_landing_files_do_not_get_a_task_each(spark, tmp_path):
     lakehouse, tasks = tasks_by_stage(spark, lambda: ingestion.run_load(spark, landing, str(tmp_path / "lake")))
     assert max(tasks) <= 2 * cores
     assert lakehouse.enriched.read().count() == len(files)
+
+
+def test_a_larger_batch_gets_more_tasks_and_not_larger_ones(lakehouse, many_splits_dir):
+    sizes, stream = [], raw_stream(lakehouse, many_splits_dir, TRANSACTIONS)
+    run_flows(lakehouse, Flow("sizes", stream, lambda rows, _: sizes.append(most_rows_in_a_task(rows))))
+    assert sizes == [1, 1, 1]
