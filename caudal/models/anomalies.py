@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from caudal.feeds import open_feeds
 from caudal.operators.enrichment import user_lookup, with_merchant_codes
+from caudal.operators.frames import spread_by
 from caudal.operators.joins import Lookup
 from caudal.operators.skew import find_hot_keys
+from caudal.session import tasks_for
 from caudal.sources.declarations import TRANSACTIONS, USERS
 from caudal.storage.workspace import materialize
 
@@ -51,8 +53,10 @@ def score_anomalies(transactions: DataFrame) -> DataFrame:
     Ordinary users are shuffled once, and their habits taken by windows. Those of a user with more rows than one task
     should hold are aggregated first and then looked up.
     """
-    rows, hot = _with_everyones_habits(transactions), find_hot_keys(transactions, ["user_id"])
-    scored = _with_surprises((rows.where(~hot.is_hot) if hot else rows).repartition("user_id"), _by_window)
+    count = transactions.count()
+    rows = _with_everyones_habits(transactions, count)
+    hot = find_hot_keys(transactions, ["user_id"], least_tasks=tasks_for(transactions.sparkSession, count))
+    scored = _with_surprises(spread_by(rows.where(~hot.is_hot) if hot else rows, ["user_id"], count), _by_window)
     if hot:
         scored = scored.unionByName(_with_surprises(rows.where(hot.is_hot), _by_lookup))
 
@@ -78,12 +82,12 @@ def with_review_rank(scored: DataFrame) -> DataFrame:
     return scored.join(F.broadcast(ranks), "anomaly_score").select(*scored.columns, "review_rank")
 
 
-def _with_everyones_habits(transactions: DataFrame) -> DataFrame:
+def _with_everyones_habits(transactions: DataFrame, count: int) -> DataFrame:
     """Add the moments of the logarithm of the amount in each currency, and each channel's and merchant's popularity.
 
     Catalogs bound the currencies and channels, and the form of the ids allows 100,000 merchants.
     """
-    size, total = F.log("amount"), max(transactions.count(), 1)
+    size, total = F.log("amount"), max(count, 1)
     moments = transactions.groupBy("currency").agg(F.avg(size).alias("mean"), F.avg(size * size).alias("mean_square"))
     rows = transactions.join(F.broadcast(moments), "currency")
     for choice in CHOICES.values():

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from caudal.session import tasks_for
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name."""
@@ -34,6 +36,15 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.range(1, numPartitions=1).select(F.inline(structs.cast(f"array<struct<{schema}>>")))
 
 
+def spread_by(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
+    """Shuffle about ``count`` rows by key, over so many tasks that each can sort its share in memory.
+
+    Spark sizes tasks by compressed bytes and never makes more than the session's number, which suits few rows only.
+    """
+    tasks, cores = tasks_for(rows.sparkSession, count), rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(tasks, *key) if tasks > cores else rows.repartition(*key)
+
+
 def measured(action: Callable[[DataFrame], object], rows: DataFrame, aggregate: str = "count(*)") -> tuple:
     """The result of an action on the rows, and a SQL aggregate over them that the same pass computes."""
     observation = Observation()

@@ -21,14 +21,17 @@ class HotKeys(NamedTuple):
     pieces: int
 
 
-def find_hot_keys(rows: DataFrame, key: Sequence[str], at_most: int | None = None) -> HotKeys | None:
+def find_hot_keys(
+    rows: DataFrame, key: Sequence[str], at_most: int | None = None, least_tasks: int = 1
+) -> HotKeys | None:
     """The keys with more rows than a task's fair share, if there are any.
 
     There are fewer of those than tasks, so their hashes are few enough to become part of a plan.
     Only the key columns are scanned; pass a stored table, or its lineage is computed once more.
     ``at_most`` bounds the number of rows, where the caller knows it, and saves the scan of a small table.
+    ``least_tasks`` is for a shuffle over more tasks than the session's number.
     """
-    least, tasks = setting(rows.sparkSession, HOT_KEY_ROWS), shuffle_width(rows.sparkSession)
+    least, tasks = setting(rows.sparkSession, HOT_KEY_ROWS), max(shuffle_width(rows.sparkSession), least_tasks)
     if at_most is not None and at_most <= least:
         return None
 

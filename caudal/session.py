@@ -1,5 +1,6 @@
 """The Spark session, the library's own settings, and running independent Spark actions side by side."""
 
+import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
@@ -60,6 +61,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The number of tasks that so many rows are worth."""
+    return max(math.ceil(rows / setting(spark, TASK_ROWS)), 1)
+
+
 def session_groups(spark: SparkSession) -> tuple[str, ...]:
     """The groups of whoever uses this session, as its comma-separated setting names them; none by default."""
     return tuple(filter(None, spark.conf.get(CALLER_GROUPS, "").split(",")))

@@ -4,8 +4,9 @@ import random
 
 import pytest
 
+from caudal.models.anomalies import score_anomalies
 from caudal.plans import ingestion, observability, reloading
-from caudal.session import TASK_ROWS
+from caudal.session import TASK_ROWS, shuffle_width
 from caudal.sources import input_tables
 from caudal.sources.declarations import TRANSACTIONS
 from caudal.streaming.flows import Flow, raw_stream, run_flows
@@ -97,3 +98,15 @@ def test_a_larger_batch_gets_more_tasks_and_not_larger_ones(lakehouse, many_spli
     sizes, stream = [], raw_stream(lakehouse, many_splits_dir, TRANSACTIONS)
     run_flows(lakehouse, Flow("sizes", stream, lambda rows, _: sizes.append(most_rows_in_a_task(rows))))
     assert sizes == [1, 1, 1]
+
+
+def test_more_transactions_are_scored_in_more_tasks(spark):
+    tasks = 4 * shuffle_width(spark)
+    transactions = spark.range(100 * tasks).selectExpr(
+        *("string(id div 2) AS user_id", "string(id % 7) AS merchant_id", "DATE'2024-06-01' AS transaction_date"),
+        *("'web' AS channel", "1 + id % 50 AS amount", "'PEN' AS currency"),
+    )
+    with configured(spark, AS_IF_LARGE):
+        scored, stages = tasks_by_stage(spark, lambda: score_anomalies(transactions).toArrow())
+    assert max(stages) == tasks
+    assert_same_rows(scored, score_anomalies(transactions))
