@@ -5,7 +5,7 @@ import random
 import pytest
 
 from caudal.models.anomalies import score_anomalies
-from caudal.plans import ingestion, observability, reloading
+from caudal.plans import access, ingestion, observability, reloading
 from caudal.session import TASK_ROWS, shuffle_width
 from caudal.sources import input_tables
 from caudal.sources.declarations import TRANSACTIONS
@@ -23,6 +23,7 @@ MOST_SHUFFLES = {
     reloading.incremental_enriched_refresh: 0.6,
     observability.published_catalog_job: 0.6,
     ingestion.ingestion_job_restart: 0.6,
+    access.governed_access_job: 0.6,
 }
 
 
