@@ -9,6 +9,7 @@ from caudal.plans import access, ingestion, observability, reloading
 from caudal.session import TASK_ROWS, shuffle_width
 from caudal.sources import input_tables
 from caudal.sources.declarations import TRANSACTIONS
+from caudal.streaming.current import stream_enriched_transactions
 from caudal.streaming.flows import Flow, raw_stream, run_flows
 from tests.comparing import assert_same_rows
 from tests.costs import configured, shuffled_bytes, tasks_by_stage
@@ -24,6 +25,7 @@ MOST_SHUFFLES = {
     observability.published_catalog_job: 0.6,
     ingestion.ingestion_job_restart: 0.6,
     access.governed_access_job: 0.6,
+    stream_enriched_transactions: 1.5,
 }
 
 
