@@ -26,6 +26,7 @@ MOST_SHUFFLES = {
     ingestion.ingestion_job_restart: 0.6,
     access.governed_access_job: 0.6,
     stream_enriched_transactions: 1.5,
+    observability.observability_job: 0.6,
 }
 
 
