@@ -49,11 +49,11 @@ class InputTable:
 
     def scan(self) -> DataFrame:
         """All rows, partitioned as they are stored."""
-        return self.spark.read.schema(self.schema).parquet(self.location.path)
+        return self._scan(self.spark)
 
     def read(self) -> DataFrame:
         """All rows, for work that is heavy per row."""
-        return self._spread(self.scan())
+        return self._split(lambda spark: self._spread(self._scan(spark)))
 
     def stream(self) -> DataFrame:
         """The rows as a stream, read in place. Files added to a folder later are picked up by later runs."""
@@ -75,6 +75,9 @@ class InputTable:
     def _split(self, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
         return read_in_splits(self.spark, self.location.size() // self._split_bytes if self._split_bytes else 0, read)
 
+    def _scan(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(self.location.path)
+
     def _file_stream(self, spark: SparkSession, location: Location, files_per_batch: int) -> DataFrame:
         path = location.pattern if location.is_file() else location.path
         return file_stream(spark, files_per_batch).schema(self.schema).parquet(path)

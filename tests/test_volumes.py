@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from caudal.feeds import Feeds
 from caudal.models.anomalies import score_anomalies
 from caudal.plans import access, ingestion, observability, reloading
 from caudal.session import TASK_ROWS, shuffle_width
@@ -114,3 +115,10 @@ def test_more_transactions_are_scored_in_more_tasks(spark):
         scored, stages = tasks_by_stage(spark, lambda: score_anomalies(transactions).toArrow())
     assert max(stages) == tasks
     assert_same_rows(scored, score_anomalies(transactions))
+
+
+def test_a_larger_raw_table_is_validated_in_more_tasks_and_the_session_stays_as_it_is(spark, many_splits_dir):
+    settings = spark.conf.getAll
+    validated = Feeds(spark, many_splits_dir).validated(TRANSACTIONS)
+    assert most_rows_in_a_task(validated) == 1
+    assert validated.sparkSession is spark and spark.conf.getAll == settings
