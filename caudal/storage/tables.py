@@ -14,14 +14,14 @@ import time
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caudal.operators.frames import empty_like, measured
 from caudal.operators.joins import KeyFilter, sieve
 from caudal.operators.versions import merge_repeated
-from caudal.session import TASK_ROWS, setting
+from caudal.session import TASK_ROWS, read_in_splits, setting, tasks_for
 from caudal.storage.locations import STAGING_FOLDER, Location, TemporaryFolder
 
 COMMIT_PREFIX = "commit="
@@ -89,9 +89,14 @@ class Table:
         """The rows of these commits, followed by a ``commit`` column."""
         if not folders:
             raise FileNotFoundError(f"Nothing has been written to {self.location.path} yet.")
-        schema = StructType.fromJson(self._summary(folders[-1])["schema"]).add("commit", "string")
-        reader = self.spark.read.schema(schema).option("basePath", self.location.path)
-        return reader.parquet(*[(self.location / folder).path for folder in folders]).selectExpr(*schema.names)
+        summaries = [self._summary(folder) for folder in folders]
+        schema = StructType.fromJson(summaries[-1]["schema"]).add("commit", "string")
+
+        def read(spark: SparkSession) -> DataFrame:
+            reader = spark.read.schema(schema).option("basePath", self.location.path)
+            return reader.parquet(*[(self.location / folder).path for folder in folders]).selectExpr(*schema.names)
+
+        return read_in_splits(self.spark, tasks_for(self.spark, sum(summary["rows"] for summary in summaries)), read)
 
     def _sql(self, latest: str, query: str) -> str:
         """A query over the ``stored`` rows of all commits. ``_LATEST`` in it is this aggregate of the commits' names.

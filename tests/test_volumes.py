@@ -122,3 +122,10 @@ def test_a_larger_raw_table_is_validated_in_more_tasks_and_the_session_stays_as_
     validated = Feeds(spark, many_splits_dir).validated(TRANSACTIONS)
     assert most_rows_in_a_task(validated) == 1
     assert validated.sparkSession is spark and spark.conf.getAll == settings
+
+
+def test_a_larger_stored_table_is_read_in_more_tasks(spark, lakehouse):
+    table, files = lakehouse.keyed_table("silver.things", ["id"]), 4 * spark.sparkContext.defaultParallelism
+    table.upsert(spark.range(100 * files, numPartitions=files), "first")
+    with configured(spark, AS_IF_LARGE):
+        assert most_rows_in_a_task(table.read()) == 100
