@@ -10,7 +10,7 @@ from caudal.functions.dates import month_number
 from caudal.lakehouse import Lakehouse, Root
 from caudal.operators.changes import AUDIT_COLUMNS, as_changes, audit
 from caudal.operators.frames import measured, union_all
-from caudal.operators.joins import sieve
+from caudal.operators.joins import KeyFilter, sieve
 from caudal.operators.validation import (
     REJECTION_COLUMNS,
     invalid_changes,
@@ -76,14 +76,19 @@ def keep_distinct_transactions(lakehouse: Lakehouse, records: DataFrame) -> Appe
     business_month = F.coalesce(month_number(calendar_date(F.col("transaction_date"))), F.lit(0))
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        hashed = as_changes(audit(rows, TRANSACTIONS)).withColumn("business_month", business_month)
-        unseen = hashed.selectExpr("record_hash", *TRANSACTIONS.columns, "business_month").distinct()
+        # The hash is larger than the record, so it is added after the shuffle.
+        distinct = rows.groupBy(*TRANSACTIONS.columns).agg(F.min("ingested_at").alias("ingested_at"))
+        hashed = as_changes(audit(distinct, TRANSACTIONS)).withColumn("business_month", business_month)
+        unseen = hashed.selectExpr("record_hash", *TRANSACTIONS.columns, "business_month")
         with Scratch() as scratch:
             if table.exists():
                 # The calendar bounds the number of months.
                 new, (count, months) = measured(scratch.store, unseen, "struct(count(*), collect_set(business_month))")
                 seen = table.read().where(F.col("business_month").isin(months)).select("record_hash")
-                unseen = new.join(sieve(seen, new, ["record_hash"], count), "record_hash", "left_anti")
+                repeats, repeated = measured(scratch.store, sieve(seen, new, ["record_hash"], count))
+                suspects = KeyFilter.of(repeats, ["record_hash"], repeated)
+                cleared = suspects.matching(new).join(repeats, "record_hash", "left_anti")
+                unseen = suspects.others(new).unionByName(cleared)
             table.append(unseen.sortWithinPartitions("business_month"), batch.label)
 
     run_flows(lakehouse, Flow("transactions_distinct", records, write))

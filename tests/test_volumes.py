@@ -10,6 +10,7 @@ from caudal.plans import access, ingestion, observability, reloading
 from caudal.session import TASK_ROWS, shuffle_width
 from caudal.sources import input_tables
 from caudal.sources.declarations import TRANSACTIONS
+from caudal.streaming.changes import stream_distinct_transaction_records
 from caudal.streaming.current import stream_enriched_transactions
 from caudal.streaming.flows import Flow, raw_stream, run_flows
 from tests.comparing import assert_same_rows
@@ -129,3 +130,13 @@ def test_a_larger_stored_table_is_read_in_more_tasks(spark, lakehouse):
     table.upsert(spark.range(100 * files, numPartitions=files), "first")
     with configured(spark, AS_IF_LARGE):
         assert most_rows_in_a_task(table.read()) == 100
+
+
+def test_a_record_that_is_new_to_the_stream_is_shuffled_once(spark, tmp_path):
+    # The references are made up, and so long that they outweigh all else.
+    rows = [transaction(n, reference_id=random.Random(n).randbytes(BULK_BYTES // 2).hex()) for n in range(ROWS)]
+    for part in range(3):
+        data_dir = deliver(tmp_path, raw_transactions=[*rows[part::3], *rows[:4]])
+    with configured(spark, AS_IF_LARGE):
+        count, size = shuffled_bytes(spark, lambda: stream_distinct_transaction_records(spark, data_dir).count())
+    assert count == ROWS and size < 1.4 * ROWS * BULK_BYTES
