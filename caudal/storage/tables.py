@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from caudal.operators.frames import empty_like, measured
+from caudal.operators.frames import empty_like, measured, spread_by
 from caudal.operators.joins import KeyFilter, sieve
 from caudal.operators.versions import merge_repeated
 from caudal.session import TASK_ROWS, read_in_splits, setting, tasks_for
@@ -304,7 +304,9 @@ class KeyedTable(VersionedTable):
         old = new.select(*wanted).limit(0)
         if earlier:
             stored = self._versions(earlier).select(*wanted, "version")
-            old = self._merged(among.matching(stored) if among else self._with_keys_of([upsert], stored))
+            stored = among.matching(stored) if among else self._with_keys_of([upsert], stored)
+            count = among.count if among else self._count([upsert])
+            new, old = spread_by(new, self.key, count), self._merged(spread_by(stored, self.key, count))
         return new.join(old.select(*self.key, F.struct(*wanted).alias("old")), self.key, "left")
 
     def written_since(self, version: int) -> DataFrame | None:

@@ -1,6 +1,7 @@
 """How much the jobs shuffle and store, and how much one task holds, when tables are many tasks large."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -140,3 +141,13 @@ def test_a_record_that_is_new_to_the_stream_is_shuffled_once(spark, tmp_path):
     with configured(spark, AS_IF_LARGE):
         count, size = shuffled_bytes(spark, lambda: stream_distinct_transaction_records(spark, data_dir).count())
     assert count == ROWS and size < 1.4 * ROWS * BULK_BYTES
+
+
+def test_a_larger_delivery_meets_its_old_rows_in_more_tasks(spark, lakehouse):
+    table, count = lakehouse.keyed_table("silver.things", ["id"]), 400 * shuffle_width(spark)
+    table.upsert(spark.range(0, count, 2).selectExpr("id", "1 AS value"), "first")
+    table.upsert(spark.range(count).selectExpr("id", "2 AS value"), "second")
+    with configured(spark, AS_IF_LARGE):
+        compared = table.with_old_rows("second").selectExpr("old.value", "spark_partition_id() AS task").collect()
+    assert Counter(row.value for row in compared) == {1: count // 2, None: count // 2}
+    assert max(Counter(row.task for row in compared).values()) < 200
