@@ -9,10 +9,10 @@ import math
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from caudal.operators.frames import measured
+from caudal.operators.frames import in_few_tasks, measured
 from caudal.operators.joins import join_with_hot_keys
 from caudal.operators.skew import PIECES_PER_SHARE, HotKeys
-from caudal.session import shuffle_width
+from caudal.session import shuffle_width, tasks_for
 from caudal.storage.workspace import Scratch
 
 # Proofs allow for a number of passes that grows with the squared logarithm of the nodes; a few dozen occur.
@@ -21,23 +21,27 @@ MAX_PASSES = 1000
 LEAST_HUB_EDGES = 100
 
 
-def star_components(edges: DataFrame) -> DataFrame:
+def star_components(edges: DataFrame, expected_edges: int | None = None) -> DataFrame:
     """For edges between ``node`` and ``target``, the ``component`` of each node, named by its least member.
 
     That member itself gets no row. Loops, repeated edges and edges with a null end change nothing.
     No task gathers a node's neighbours: the least is an aggregate, and a hub's edges are salted to meet it.
-    Each pass is stored in the shared folder and frees the one before.
+    Each pass is stored in the shared folder and frees the one before. Edges that are only one task's work
+    are not shuffled. ``expected_edges`` is a rough number, by which the first step is sized.
     """
     downhill = edges.where("node != target").selectExpr(
         "greatest(node, target) AS node", "least(node, target) AS target"
     )
     with Scratch() as scratch:
-        current = scratch.store(downhill.distinct())
+        distinct = downhill.distinct() if expected_edges is None else in_few_tasks(downhill.distinct(), expected_edges)
+        current, count = measured(scratch.store, distinct)
         for _ in range(MAX_PASSES):
-            unsettled, hubs = _inspect(current)
+            placed = current.coalesce(1) if tasks_for(edges.sparkSession, count) == 1 else current
+            unsettled, hubs = _inspect(placed)
             if not unsettled:
                 return scratch.keep(current).withColumnRenamed("target", "component")
-            following = scratch.store(_small_star(_large_star(current, hubs), hubs))
+            stepped = in_few_tasks(_small_star(_large_star(placed, hubs), hubs), count)
+            following, count = measured(scratch.store, stepped)
             scratch.release(current)
             current = following
     raise RuntimeError(f"The components have not settled after {MAX_PASSES} passes.")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from caudal.llm.minhash import LinkTest
 from caudal.llm.workers import map_batches
-from caudal.operators.frames import measured
+from caudal.operators.frames import in_few_tasks, measured
 from caudal.operators.joins import Lookup
 from caudal.session import shuffle_width
 from caudal.storage.workspace import Scratch
@@ -59,7 +59,7 @@ def spanning_edges(
     load = f"least(greatest(bytes / {block_bytes}, 1 / {min(block_members, fair_share)}), 1)"
     members = stored.selectExpr("group", "node", "payload", f"{load} AS load")
     groups = members.groupBy("group").agg(F.ceil(F.sum("load")).alias("blocks"), F.count("*").alias("members"))
-    large_groups = Lookup(groups.where("blocks > 1"), ["group"])
+    large_groups = Lookup(in_few_tasks(groups.where("blocks > 1"), count), ["group"])
 
     sized = large_groups.join(members, "left")
     dealt = sized.withColumn("is_pivot", F.expr(f"ifnull(pmod(xxhash64(group, node), members) < {PIVOTS}, false)"))
@@ -67,31 +67,32 @@ def spanning_edges(
     forest = _span_tiles(dealt.withColumn("tile", F.explode(F.expr(tiles))), make_test)
     if not large_groups.is_empty:
         forest = scratch.store(forest)
-        in_large_groups = _with_core_marked(large_groups.join(members, "left_semi"), forest)
+        in_large_groups = _with_core_marked(large_groups.join(members, "left_semi"), forest, count)
         marked, stray_blocks = measured(scratch.store, in_large_groups, _STRAY_BLOCKS)
         if stray_blocks > CROWDED_BLOCKS:
-            marked = scratch.store(_without_loners(marked, find_loners))
+            marked = scratch.store(_without_loners(marked, find_loners, count))
         forest = forest.unionByName(_span_tiles(_stray_tiles(marked), make_test))
     return forest.where("node != target").select("node", "target")
 
 
-def _with_core_marked(members: DataFrame, forest: DataFrame) -> DataFrame:
+def _with_core_marked(members: DataFrame, forest: DataFrame, count: int) -> DataFrame:
     """Add ``in_core``: whether the member has been connected with the pivot that most of its group are."""
     followers = forest.where("size(pivots) > 0")
     trees = followers.where("node = target").select("group", "size", F.explode("pivots").alias("pivot"))
-    following = trees.groupBy("group", "pivot").agg(F.sum("size").alias("count"))
+    following = in_few_tasks(trees.groupBy("group", "pivot").agg(F.sum("size").alias("count")), count)
     popular = following.groupBy("group").agg(F.max(F.struct("count", "pivot"))["pivot"].alias("pivot"))
-    reaching = Lookup(popular, ["group"]).join(followers).where("array_contains(pivots, pivot)")
+    reaching = Lookup(in_few_tasks(popular), ["group"]).join(followers).where("array_contains(pivots, pivot)")
     core = reaching.select("group", "node", F.lit(True).alias("in_core")).distinct()
-    return members.join(core, ["group", "node"], "left").fillna(False, ["in_core"])
+    return in_few_tasks(members.join(core, ["group", "node"], "left").fillna(False, ["in_core"]), count)
 
 
-def _without_loners(members: DataFrame, find_loners: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _without_loners(members: DataFrame, find_loners: Callable[[DataFrame], DataFrame], count: int) -> DataFrame:
     """Take those members out of the crowded groups that can't be linked with any other member of such a group."""
     groups = members.groupBy("group").agg(F.expr(f"{_STRAY_BLOCKS} > {CROWDED_BLOCKS} AS is_crowded"))
-    crowded = Lookup(groups.where("is_crowded"), ["group"])
+    crowded = Lookup(in_few_tasks(groups.where("is_crowded")), ["group"])
     crowds = crowded.join(members, "left_semi")
-    hopeful = crowds.join(find_loners(crowds.select("node").distinct()), "node", "left_anti")
+    loners = find_loners(in_few_tasks(crowds.select("node").distinct(), count))
+    hopeful = in_few_tasks(crowds.join(loners, "node", "left_anti"), count)
     return crowded.join(members, "left_anti").unionByName(hopeful)
 
 
@@ -103,7 +104,7 @@ def _stray_tiles(members: DataFrame) -> DataFrame:
     )
     own = "IF(in_core, stray_blocks + pmod(xxhash64(node), core_blocks), pmod(xxhash64(node), stray_blocks))"
     return (
-        Lookup(blocks.where("stray_blocks > 0"), ["group"])
+        Lookup(in_few_tasks(blocks.where("stray_blocks > 0")), ["group"])
         .join(members)
         .withColumns({"own": F.expr(own), "blocks": F.expr("greatest(stray_blocks + core_blocks, 2)")})
         .withColumn("other", F.expr("explode(sequence(0L, IF(in_core, stray_blocks, blocks) - 1))"))

@@ -21,6 +21,7 @@ from caudal.llm.components import star_components, with_centres
 from caudal.llm.linking import spanning_edges
 from caudal.llm.minhash import Banding, jaccard_test, shingle_sets
 from caudal.llm.workers import id_and_text, map_batches, row_chunks
+from caudal.operators.frames import in_few_tasks, measured
 from caudal.operators.joins import Lookup
 from caudal.storage.workspace import Scratch, materialize
 
@@ -51,22 +52,24 @@ def find_near_duplicates(
     texts, banding = id_and_text(docs), Banding.for_similarity(similarity, miss_probability, MAX_HASHES, seed)
     threshold = Fraction(similarity).limit_denominator(1_000_000)
     with Scratch() as scratch:
-        sketches = scratch.store(
+        sketches, count = measured(
+            scratch.store,
             map_batches(
                 texts,
                 partial(_sketch, shingle_words=shingle_words, banding=banding),
                 "doc_id long, n_shingles long, fingerprint binary, signature binary, buckets array<long>",
-            )
+            ),
         )
-        copies, originals = _split_off_copies(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL"))
+        copies, originals = _split_off_copies(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL"), count)
         loners = partial(_loners, texts, shingle_words=shingle_words, similarity=threshold)
         span = partial(spanning_edges, find_loners=loners, block_bytes=BLOCK_BYTES, scratch=scratch)
-        candidates = span(_bucket_members(originals), banding.signature_test, block_members=BLOCK_SIGNATURES)
-        members = _cluster_members(texts, with_centres(star_components(candidates)), shingle_words)
+        candidates = span(_bucket_members(originals, count), banding.signature_test, block_members=BLOCK_SIGNATURES)
+        clusters = in_few_tasks(with_centres(star_components(candidates, count)), count)
+        members = _cluster_members(texts, clusters, shingle_words)
         links = span(members, partial(jaccard_test, similarity=threshold), block_members=BLOCK_SETS)
 
-        components = star_components(links.unionByName(copies)).withColumnRenamed("node", "doc_id")
-        placed = sketches.select("doc_id", "n_shingles").join(components, "doc_id", "left")
+        components = star_components(links.unionByName(copies), count).withColumnRenamed("node", "doc_id")
+        placed = in_few_tasks(sketches.select("doc_id", "n_shingles").join(components, "doc_id", "left"), count)
         return materialize(
             placed.selectExpr(
                 "doc_id", "n_shingles", "ifnull(component, doc_id) AS component_id", "component IS NULL AS kept"
@@ -98,15 +101,16 @@ def _sketch(batches: Iterator[pa.RecordBatch], shingle_words: int, banding: Band
         )
 
 
-def _split_off_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _split_off_copies(sketches: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
     """Edges from each document to the first with the same set, and the sketches of those first ones."""
     classes = sketches.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    tied = Lookup(classes.where("first < last").drop("last"), ["fingerprint"]).join(sketches, "left")
+    copied = in_few_tasks(classes.where("first < last").drop("last"), count)
+    tied = Lookup(copied, ["fingerprint"]).join(sketches, "left")
     copies = tied.where("doc_id != first").selectExpr("doc_id AS node", "first AS target")
     return copies, tied.where("first IS NULL OR doc_id = first")
 
 
-def _bucket_members(sketches: DataFrame) -> DataFrame:
+def _bucket_members(sketches: DataFrame, count: int) -> DataFrame:
     """The members of every bucket that has several, with their signatures.
 
     Close copies share most of their bands, so of the buckets with the very same members only one is kept.
@@ -122,13 +126,11 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
     )
     alike = shared.where("members > 1").groupBy("members", "least", "high", "low")
     distinct = alike.agg(F.min("group").alias("group"))
-    members = Lookup(distinct.select("group"), ["group"]).join(entries, "left_semi")
+    members = Lookup(in_few_tasks(distinct.select("group"), count), ["group"]).join(entries, "left_semi")
     groups_of = members.groupBy(F.col("node").alias("doc_id")).agg(F.collect_set("group").alias("groups"))
-    return (
-        Lookup(groups_of, ["doc_id"])
-        .join(sketches.select("doc_id", "signature"))
-        .dropDuplicates(["doc_id", "signature"])
-        .selectExpr("explode(groups) AS group", "doc_id AS node", "signature AS payload")
+    signed = Lookup(in_few_tasks(groups_of, count), ["doc_id"]).join(sketches.select("doc_id", "signature"))
+    return in_few_tasks(signed.dropDuplicates(["doc_id", "signature"]), count).selectExpr(
+        "explode(groups) AS group", "doc_id AS node", "signature AS payload"
     )
 
 

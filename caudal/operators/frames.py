@@ -45,6 +45,15 @@ def spread_by(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
     return rows.repartition(tasks, *key) if tasks > cores else rows.repartition(*key)
 
 
+def in_few_tasks(rows: DataFrame, count: int = 0) -> DataFrame:
+    """Run a light last step over about ``count`` rows in as many tasks as they are worth, and one per core at least.
+
+    Where Spark does not merge a shuffle's small partitions, each would cost a task and a file.
+    """
+    spark = rows.sparkSession
+    return rows.coalesce(max(tasks_for(spark, count), spark.sparkContext.defaultParallelism))
+
+
 def measured(action: Callable[[DataFrame], object], rows: DataFrame, aggregate: str = "count(*)") -> tuple:
     """The result of an action on the rows, and a SQL aggregate over them that the same pass computes."""
     observation = Observation()

@@ -12,7 +12,9 @@ from caudal.llm import linking, near_duplicates
 from caudal.llm.components import star_components
 from caudal.llm.minhash import Banding, shingle_sets
 from caudal.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from caudal.session import SHUFFLE_PARTITIONS, TASK_ROWS
 from tests.comparing import tuples
+from tests.costs import configured, tasks_by_stage
 from tests.llm.corpus import ODD_DOCUMENTS, edited, frame, prose, with_clashes
 
 
@@ -129,3 +131,19 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert find_near_duplicates(frame(spark, [])).collect() == []
+
+
+def test_only_the_heavy_steps_take_every_partition_of_a_wide_shuffle(spark):
+    width, words = 5 * spark.sparkContext.defaultParallelism, prose(3, 200).split()
+    texts = shuffled_ids([" ".join(words[start : start + 100]) for start in range(0, 100, 6)])
+    with configured(spark, {SHUFFLE_PARTITIONS: width, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+        found, tasks = tasks_by_stage(spark, lambda: find_near_duplicates(frame(spark, list(texts.items())), 3, 0.85))
+    assert tuples(found) == brute_force(texts, 3, 85)
+    assert sum(count >= width for count in tasks) <= 6
+
+
+def test_edges_that_are_several_tasks_work_give_the_same_components(spark):
+    edges = [*((150, leaf) for leaf in range(300)), *((node, node + 1) for node in range(300, 306))]
+    with configured(spark, {TASK_ROWS: 50}):
+        found = tuples(star_components(frame(spark, edges, "node long, target long")))
+    assert found == [(node, least) for node, least in least_reachable(range(307), edges).items() if node != least]
