@@ -61,7 +61,9 @@ def most_rows_in_a_task(rows) -> int:
 
 
 @pytest.mark.parametrize("job", MOST_SHUFFLES, ids=lambda job: job.__name__)
-def test_rows_that_meet_no_other_version_are_not_shuffled(spark, bulky_dir, job):
+def test_rows_that_meet_no_other_version_are_not_shuffled(spark, bulky_dir, job, monkeypatch):
+    # Only a small input is dealt out to the cores by a shuffle of its own.
+    monkeypatch.setattr(input_tables, "SMALLEST_SPLIT_BYTES", 1)
     with configured(spark, AS_IF_LARGE):
         rows, size = shuffled_bytes(spark, lambda: job(spark, bulky_dir).toArrow())
     assert size < MOST_SHUFFLES[job] * ROWS * BULK_BYTES
