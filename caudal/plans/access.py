@@ -9,7 +9,7 @@ from caudal.feeds import Feeds, open_feeds
 from caudal.functions.masking import MASK_PREFIX
 from caudal.lakehouse import ENRICHED, ENRICHED_JOURNAL, EVENT_LOG, QUARANTINE, Lakehouse, Root
 from caudal.operators.enrichment import ENRICHED_COLUMNS, MERCHANT_ATTRIBUTES, USER_ATTRIBUTES, Enricher
-from caudal.operators.frames import literal_rows, stack
+from caudal.operators.frames import in_few_tasks, literal_rows, stack, union_all
 from caudal.operators.protection import ENGINEERING, PERSONAL_DATA_MASKS, Grants, Policy
 from caudal.operators.star import STAR_TABLES
 from caudal.plans.ingestion import backfill
@@ -109,30 +109,33 @@ def exposure_report(lakehouse: Lakehouse, groups: Sequence[str]) -> DataFrame:
     """Per group and personal column, the rows and values that its own read shows; nulls where it may not read."""
     tables = {name: ProtectedTable(readable_tables(lakehouse)[name]) for name in PERSONAL_COLUMNS}
     allowed = {(group, name) for group in groups for name, table in tables.items() if table.may_read([group])}
+    cells = [(group, name, column) for group in groups for name in tables for column in PERSONAL_COLUMNS[name]]
+    numbers = {cell: number for number, cell in enumerate(cells)}
     asked = literal_rows(
         lakehouse.spark,
-        [
-            (group, name, column, (group, name) in allowed, f"{name} {group}")
-            for group in groups
-            for name, columns in PERSONAL_COLUMNS.items()
-            for column in columns
-        ],
-        "caller_group string, table_name string, column_name string, may_read boolean, reading string",
+        [(*cell, cell[:2] in allowed, numbers[cell]) for cell in cells],
+        "caller_group string, table_name string, column_name string, may_read boolean, cell int",
     )
-    seen = {"": literal_rows(lakehouse.spark, [], "column_name string, value string")} | {
-        f"{name} {group}": tables[name].read([group]).unpivot([], PERSONAL_COLUMNS[name], "column_name", "value")
-        for group, name in sorted(allowed)
-    }
+
+    def values_seen(group: str, name: str) -> DataFrame:
+        pairs = [f"{numbers[group, name, column]}, {column}" for column in PERSONAL_COLUMNS[name]]
+        values = tables[name].read([group]).selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (cell, value)")
+        # Every split of the transactions repeats the same users, a million at most, and each task would send them all.
+        return in_few_tasks(values) if name == ENRICHED else values
+
+    nothing = literal_rows(lakehouse.spark, [], "cell int, value string")
+    seen = union_all([nothing, *[values_seen(group, name) for group, name in sorted(allowed)]])
+    # Exact distinct counts need the values shuffled. Each takes along only a number for its names, and one count.
+    tallied = seen.groupBy("cell", "value").agg(F.count("*").alias("times"))
     counts = {
-        "visible_rows": F.count("*"),
-        "filled_values": F.count("value"),
-        "masked_values": F.count_if(F.col("value").startswith(MASK_PREFIX)),
-        "distinct_values": F.count_distinct("value"),
+        "visible_rows": "sum(times)",
+        "filled_values": "sum(times) FILTER (WHERE value IS NOT NULL)",
+        "masked_values": f"sum(times) FILTER (WHERE startswith(value, '{MASK_PREFIX}'))",
+        "distinct_values": "count(value)",
     }
-    aggregates = [count.alias(name) for name, count in counts.items()]
-    counted = stack(seen, "reading").groupBy("reading", "column_name").agg(*aggregates)
-    return asked.join(counted, ["reading", "column_name"], "left").selectExpr(
-        *asked.drop("reading").columns, *[f"IF(may_read, ifnull({name}, 0), NULL) AS {name}" for name in counts]
+    counted = tallied.groupBy("cell").agg(*[F.expr(count).alias(name) for name, count in counts.items()])
+    return asked.join(counted, "cell", "left").selectExpr(
+        *asked.drop("cell").columns, *[f"IF(may_read, ifnull({name}, 0), NULL) AS {name}" for name in counts]
     )
 
 
