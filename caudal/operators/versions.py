@@ -57,7 +57,7 @@ def winners(valid: DataFrame, source: Source, stored_rows: int = 0) -> DataFrame
     Changes that are stored can be read again cheaply. Given their number, keys with one change skip the shuffle.
     """
     versions = valid.selectExpr(*source.typed_columns, *AUDIT_COLUMNS, "processed_at", "record_hash")
-    return merge_repeated(versions, [source.key], lambda rows: latest(rows, [source.key]), stored_rows)
+    return merge_repeated(versions, [source.key], lambda rows: _latest_change(rows, [source.key]), stored_rows)
 
 
 def merge_action() -> Column:
@@ -81,6 +81,12 @@ def last_write_wins(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return latest(rows, key, ["version"])
 
 
+def _latest_change(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The hash is half of a shuffled change. Its bytes take half the room of its digits, and sort as they do."""
+    packed = changes.withColumn("record_hash", F.unhex("record_hash"))
+    return latest(packed, key).withColumn("record_hash", F.lower(F.hex("record_hash")))
+
+
 def _pick(extreme: str, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     rest = [column for column in rows.columns if column not in (*key, *order)]
     picked = rows.groupBy(*key).agg(F.expr(f"{extreme}(struct({', '.join([*order, *rest])})) AS picked"))
